@@ -16,7 +16,7 @@ def _parser() -> argparse.ArgumentParser:
     defaults = Options()
     parser = argparse.ArgumentParser(
         prog="chattermap",
-        description="Rank a network's authors, cluster them by what they write and name the topics.",
+        description="Rank authors, cluster them by what they write and name their topics.",
         epilog=f"Clusters are labelled if {MODEL_URL_SETTING} and {MODEL_NAME_SETTING} are set.",
     )
     parser.add_argument("data_dir", help="folder with posts.parquet and reactions.parquet")

@@ -1,16 +1,16 @@
 """Small helpers for building expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluated_once(expression: Column | str) -> Column:
-    """The same value, behind a one-row generator.
+def pin_column(frame: DataFrame, name: str) -> DataFrame:
+    """The same rows, with a costly derived column that is computed once however it is used.
 
     Catalyst moves a filter below the projection it depends on by copying the expression. It cannot
-    do so through a generator, so a costly column that is filtered and also used is computed once.
+    do so through a generator, so the column is passed through one that yields a single row.
     """
-    return F.explode(F.array(expression))
+    return frame.withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def ascending(*names: str) -> list[Column]:

@@ -1,5 +1,7 @@
 """Text cleaning and word splitting with built-in expressions."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ SPACE_CLASS = r"\p{Z}\t-\r\x1c-\x1f\x85"
 # What cleaning deletes, in this order: links, mentions, and symbols other than basic punctuation.
 LINK_PATTERN = f"http[^{SPACE_CLASS}]+"
 MENTION_PATTERN = f"@[{WORD_CLASS}]+"
-SYMBOL_PATTERN = f"[^{WORD_CLASS}{SPACE_CLASS}.,?!]"
+# The first inner class settles most characters by one table lookup.
+SYMBOL_PATTERN = f"[^[{string.ascii_letters} .,?!][{WORD_CLASS}{SPACE_CLASS}]]"
 
 WORD_PATTERN = f"[{WORD_CLASS}]+"
 TOKEN_PATTERN = f"[^{SPACE_CLASS}]+"
@@ -29,12 +32,13 @@ MAX_NOISE_LENGTH = 10
 BLANK_TOKEN = "empty_text"
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: str) -> Column:
     """Drop links, mentions and symbols, lower-case the rest and strip its ends. Never null."""
-    cleaned = F.coalesce(text, F.lit(""))
-    for pattern in (LINK_PATTERN, MENTION_PATTERN, SYMBOL_PATTERN):
-        cleaned = F.regexp_replace(cleaned, pattern, "")
-    return F.btrim(F.lower(cleaned), F.lit(WHITE_SPACE))
+    unlinked = F.regexp_replace(F.regexp_replace(text, LINK_PATTERN, ""), MENTION_PATTERN, "")
+    # Most texts hold neither, and a substring test is far cheaper than two regexes.
+    may_link = F.expr(f"contains({text}, 'http') OR contains({text}, '@')")
+    plain = F.when(may_link, unlinked).otherwise(F.expr(f"coalesce({text}, '')"))
+    return F.btrim(F.lower(F.regexp_replace(plain, SYMBOL_PATTERN, "")), F.lit(WHITE_SPACE))
 
 
 def is_usable(cleaned_text: Column | str) -> Column:

@@ -25,6 +25,11 @@ def distance(left: str, right: str) -> Column:
     return F.expr(f"sqrt(aggregate({gaps}, 0D, (s, x) -> s + x * x))")
 
 
+def fingerprint(vector: str) -> Column:
+    """A 128-bit key for finding equal vectors, far cheaper to sort and shuffle than they are."""
+    return F.expr(f"concat(hex(xxhash64(1, {vector})), ':', hex(xxhash64(2, {vector})))")
+
+
 def unit_vector(vector: str) -> Column:
     """An array column scaled to length 1. Zeros stay as they are."""
     scaled = f"squares -> transform({vector}, x -> IF(squares > 0, x / sqrt(squares), 0D))"

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import evaluated_once, expressions
+from chattermap.functions.columns import expressions, pin_column
 from chattermap.functions.vectors import dot, nearest_rows, to_lists, to_matrix
 from chattermap.operators.skew import join_small
 from chattermap.operators.vector_sums import mean_vector, sum_vectors
@@ -71,8 +71,7 @@ def with_nearest_center(
             matched = materialize(matched).withColumn("_match", F.least("_match", match))
     if matched is None:
         matched = vectors.limit(0).withColumn("_match", F.lit(None).cast(_MATCH_TYPE))
-    once = matched.drop("embedding").withColumn("_match", evaluated_once("_match"))
-    return once.select("*", "_match.*").drop("_match")
+    return pin_column(matched.drop("embedding"), "_match").select("*", "_match.*").drop("_match")
 
 
 def _pages(centers: DataFrame, page_size: int) -> Iterator[pa.Table]:

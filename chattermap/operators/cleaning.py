@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import evaluated_once, expressions
+from chattermap.functions.columns import expressions, pin_column
 from chattermap.functions.scores import IS_SCORED
 from chattermap.functions.text import clean_text, encoder_input, is_usable
 from chattermap.functions.times import NETWORK_EPOCH
@@ -27,8 +27,13 @@ def with_cleaned_text(posts: DataFrame) -> DataFrame:
 
 def usable_posts(posts: DataFrame) -> DataFrame:
     """The posts that are long enough to embed once cleaned, with their ``cleaned_text``."""
-    cleaned = posts.withColumn("cleaned_text", evaluated_once(clean_text("text")))
-    return cleaned.where(is_usable("cleaned_text"))
+    cleaned = posts.withColumn("cleaned_text", clean_text("text"))
+    return pin_column(cleaned, "cleaned_text").where(is_usable("cleaned_text"))
+
+
+def keyed(rows: DataFrame) -> DataFrame:
+    """The posts or reactions whose ``post_key`` is neither null nor empty."""
+    return pin_column(rows, "post_key").where(_HAS_KEY)
 
 
 def _latest(fields: Sequence[str]) -> Column:
@@ -50,12 +55,12 @@ def merge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def dedup_posts(posts: DataFrame) -> DataFrame:
     """The latest delivery of every post that has a key, with the number of its ``copies``."""
-    return merge_deliveries(posts.where(_HAS_KEY).withColumn("copies", F.lit(1)))
+    return merge_deliveries(keyed(posts).withColumn("copies", F.lit(1)))
 
 
 def post_authors(posts: DataFrame) -> DataFrame:
     """The ``fid`` that ``dedup_posts`` gives each key, found without reading any text."""
-    latest = posts.where(_HAS_KEY).groupBy("post_key").agg(_latest(["fid"]))
+    latest = keyed(posts).groupBy("post_key").agg(_latest(["fid"]))
     return latest.select("post_key", "latest.fid")
 
 
@@ -67,7 +72,8 @@ def keyless_posts(posts: DataFrame) -> DataFrame:
 def dedup_reactions(reactions: DataFrame) -> DataFrame:
     """One like and one repost per account and post, with its first time and its ``copies``."""
     return (
-        reactions.where(_COUNTABLE)
+        keyed(reactions)
+        .where(_COUNTABLE)
         .groupBy("fid", "post_key", "reaction_type")
         .agg(*expressions("min(datetime) AS first_time", "count(*) AS copies"))
     )

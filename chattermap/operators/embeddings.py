@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import evaluated_once
+from chattermap.functions.columns import pin_column
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.encoders import Encoder
+from chattermap.operators.skew import KeyLoad, co_locate
 from chattermap.operators.timelines import posts_by
 from chattermap.operators.vector_sums import mean_vector
 
 
 def directed_vectors(posts: DataFrame, encoder: Encoder) -> DataFrame:
     """Cleaned posts with their ``embedding``, without those for which it is zero."""
-    encoded = encoder.encode(posts).withColumn("embedding", evaluated_once("embedding"))
+    encoded = pin_column(encoder.encode(posts), "embedding")
     return encoded.where("exists(embedding, value -> value != 0)")
 
 
@@ -20,10 +21,10 @@ def author_vector_sums(posts: DataFrame, encoder: Encoder) -> DataFrame:
     """The sum and number of the vectors of each known author's usable posts.
 
     Texts are far smaller than their vectors, so they are brought together by author before they
-    are encoded. Rebalancing, unlike repartitioning, splits a prolific author over several tasks.
+    are encoded, and hardly more than one sum per author is shuffled afterwards.
     """
     texts = posts.where("fid IS NOT NULL AND has_text").select("fid", "text")
-    by_author = texts.hint("rebalance", "fid").sortWithinPartitions("fid")
+    by_author = co_locate(texts, KeyLoad.measure(posts, "fid"))
     return encoder.sum_by(usable_posts(by_author), "fid")
 
 

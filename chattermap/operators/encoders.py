@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from chattermap.functions.columns import pin_column
 from chattermap.functions.text import WORD_CLASS, encoder_input, tokens, words
 from chattermap.functions.vectors import group_sums, to_lists, to_matrix, unit_rows, unit_vector
 from chattermap.operators.skew import join_lookup
@@ -147,7 +148,9 @@ class HashingEncoder(Encoder):
             dense[np.asarray(rows), np.asarray(places)] = pc.list_flatten(weights)
             return to_lists(dense)
 
-        encoded = self.encode_sparse(posts).withColumn("embedding", densify("buckets", "weights"))
+        # Spark cannot run a Python function whose argument holds a lambda, so none is inlined.
+        sparse = pin_column(self.encode_sparse(posts), "weights")
+        encoded = sparse.withColumn("embedding", densify("buckets", "weights"))
         return encoded.drop("buckets", "weights")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import aggregates
+from chattermap.functions.columns import aggregates, pin_column
 from chattermap.functions.scores import IS_LIKE, IS_RECAST, engagement_score
-from chattermap.operators.skew import join_lookup
+from chattermap.operators.skew import KeyLoad
 
 REACTION_COUNTS = ("total_reactions", "likes_count", "recasts_count")
 COUNTS = (*REACTION_COUNTS, "reply_count")
@@ -48,8 +48,8 @@ def replies_per_post(posts: DataFrame) -> DataFrame:
 
 def engagement_counts(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     """All four counts for every non-null key that a reaction or a reply names."""
-    events = engagement_events(posts, reactions).where("post_key IS NOT NULL")
-    return events.groupBy("post_key").agg(*aggregates("sum", *COUNTS))
+    events = pin_column(engagement_events(posts, reactions), "post_key")
+    return events.where("post_key IS NOT NULL").groupBy("post_key").agg(*aggregates("sum", *COUNTS))
 
 
 def with_score(joined: DataFrame) -> DataFrame:
@@ -59,7 +59,9 @@ def with_score(joined: DataFrame) -> DataFrame:
 
 def with_engagement(posts: DataFrame, counts: DataFrame) -> DataFrame:
     """The posts that have text, each with the counts and the score of its key. Repeats stay."""
-    return with_score(join_lookup(posts.where("has_text"), counts, "post_key", "left"))
+    # Measured before the filter, so that this scan leaves the texts unread.
+    load = KeyLoad.measure(posts, "post_key")
+    return with_score(load.join(posts.where("has_text"), counts, "left"))
 
 
 def post_engagement(posts: DataFrame, reactions: DataFrame) -> DataFrame:

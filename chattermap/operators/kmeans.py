@@ -91,16 +91,13 @@ class KMeans:
                 return Clustering(sample, sample, np.zeros(0, dtype=np.int64))
             return self._fit_all(points, sample, [clusters])[0]
 
-    def fit_each(
-        self, vectors: DataFrame, cluster_counts: Iterable[int], key: str = "user_id"
-    ) -> dict[int, Clustering]:
+    def fit_each(self, points: VectorSet, cluster_counts: Iterable[int]) -> dict[int, Clustering]:
         """Fit each of the counts that is below the number of distinct vectors."""
         wanted = sorted(set(cluster_counts))
-        with VectorSet(vectors.select(key, "embedding"), key) as points:
-            sample = self._sample(points, wanted[-1])
-            distinct = _distinct_rows(sample)
-            counts = [count for count in wanted if count < distinct]
-            return dict(zip(counts, self._fit_all(points, sample, counts))) if counts else {}
+        sample = self._sample(points, wanted[-1])
+        distinct = _distinct_rows(sample)
+        counts = [count for count in wanted if count < distinct]
+        return dict(zip(counts, self._fit_all(points, sample, counts))) if counts else {}
 
     def _sample(self, points: VectorSet, clusters: int) -> np.ndarray:
         """A sample with more than ``clusters`` distinct vectors, or else with all of them."""

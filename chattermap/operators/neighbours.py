@@ -19,6 +19,7 @@ from chattermap.functions.scores import RANK_DECIMALS, rounded
 from chattermap.functions.vectors import (
     ROUNDING_NOISE,
     chunks,
+    fingerprint,
     nearest_rows,
     squared_distances,
     to_lists,
@@ -52,12 +53,12 @@ def nearest_neighbours(
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each user's ``count`` nearest other users, ranked. Exact unless ``recall`` is given."""
-    vectors = vectors.select("user_id", "embedding")
+    vectors = vectors.select("user_id", "embedding", fingerprint("embedding").alias("vector_id"))
     # Ties go to the smaller id, so of many equal vectors only the first few can be neighbours,
     # and the first can search for all. Lists are one longer as they may hold the user too.
     listed = count + 1
     residents = VectorSet(
-        materialize(top_per_group(vectors, "embedding", ["user_id"], listed, rank="copy"))
+        materialize(top_per_group(vectors, "vector_id", ["user_id"], listed, rank="copy"))
     )
     if not residents.size:
         return vectors.sparkSession.createDataFrame([], _RESULT_SCHEMA)
@@ -69,10 +70,10 @@ def nearest_neighbours(
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, neighbour_id, distance))) AS nearest"))
     )
-    by_vector = searchers.join(lists, "user_id").select("embedding", "nearest")
+    by_vector = searchers.join(lists, "user_id").select("vector_id", "nearest")
     others = f"slice(filter(nearest, other -> other.neighbour_id != user_id), 1, {count})"
     return (
-        join_lookup(vectors, by_vector, "embedding")
+        join_lookup(vectors, by_vector, "vector_id")
         .selectExpr("user_id", f"posexplode({others}) AS (place, other)")
         .selectExpr("user_id", "place + 1 AS rank", "other.neighbour_id", "other.distance")
     )

@@ -3,6 +3,7 @@
 All three take deduplicated posts and reactions.
 """
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,12 @@ from chattermap.functions.columns import aggregates
 from chattermap.functions.scores import engagement_score
 from chattermap.operators.engagement import engagement_events
 from chattermap.operators.representatives import member_posts
-from chattermap.operators.skew import MAX_BROADCAST_ROWS, KeyLoad, join_lookup
+from chattermap.operators.skew import KeyLoad, join_lookup
 from chattermap.sources.workspace import cached, materialize
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
+MIN_EDGES_PER_PARTITION = 100_000
 
 _FLOWS = ("likes_count", "recasts_count", "reply_count")
 
@@ -101,15 +103,12 @@ def engagement_graph(posts: DataFrame, reactions: DataFrame) -> DataFrame:
     )
 
 
-def author_influence(
-    graph: DataFrame,
-    iterations: int = PAGERANK_ITERATIONS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def author_influence(graph: DataFrame, iterations: int = PAGERANK_ITERATIONS) -> DataFrame:
     """Weighted PageRank: each account's ``received_weight`` and ``influence``, which sums to 1.
 
-    An account's value is its ``inflow`` along edges plus an even share of all that does not flow
-    along edges. Only inflows are carried between iterations, and the edges are shuffled once.
+    In each iteration, all value that does not flow along edges is shared out evenly. So the final
+    value is the sum of every iteration's even share, carried on by the steps that were left. The
+    steps can be taken without knowing those shares, which keeps global sums out of the loop.
     """
     graph = materialize(graph)
     ends = graph.selectExpr(
@@ -118,25 +117,32 @@ def author_influence(
     accounts = materialize(
         ends.groupBy("fid").agg(*aggregates("sum", "sent_weight", "received_weight"))
     )
-    size = accounts.count()
+    flows = _unit_flows(graph, accounts, iterations)
+    totals = defaultdict(float, flows.groupBy("steps").sum("flow").collect())
+    shares = []
+    for _ in range(iterations + 1):
+        under_way = sum(share * totals[steps] for steps, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - under_way) / max(totals[0], 1))
+    influence = F.sum(F.col("flow") * F.get(F.lit(shares), "steps")).alias("influence")
+    return accounts.drop("sent_weight").join(flows.groupBy("fid").agg(influence), "fid")
+
+
+def _unit_flows(graph: DataFrame, accounts: DataFrame, iterations: int) -> DataFrame:
+    """Where one unit at every account has got to, as ``flow``, after each number of ``steps``."""
     load = KeyLoad.measure(graph, "source")
-    sent = load.replicate(accounts.selectExpr("fid AS source", "sent_weight"))
-    edges = load.salt(graph).repartition(*load.join_keys).join(sent, load.join_keys)
-
-    inflows = accounts.limit(0).selectExpr("fid", "0D AS inflow")
-    even_share = 1 / max(size, 1)
+    sent = accounts.selectExpr("fid AS source", "sent_weight")
+    shares = load.join(graph, sent, "inner").selectExpr(
+        "source", "target", f"{DAMPING}D * weight / sent_weight AS share"
+    )
+    # The edges are partitioned and sorted once; an iteration shuffles only one row per account.
+    configured = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, 1 + load.rows // MIN_EDGES_PER_PARTITION)
+    edges = load.salt(shares).repartition(partitions, *load.join_keys)
+    flows = [accounts.selectExpr("fid", "1D AS flow")]
     with cached(edges.sortWithinPartitions(*load.join_keys)) as edges:
         for _ in range(iterations):
-            known = load.replicate(inflows.withColumnRenamed("fid", "source"))
-            known = F.broadcast(known) if size <= max_broadcast_rows else known
-            flow = f"({even_share}D + coalesce(inflow, 0)) * weight / sent_weight"
-            inflows = materialize(
-                edges.join(known, load.join_keys, "left")
-                .groupBy(F.expr("target AS fid"))
-                .agg(F.expr(f"{DAMPING}D * sum({flow}) AS inflow"))
-            )
-            flowed = inflows.selectExpr("coalesce(sum(inflow), 0D)").first()[0]
-            even_share = (1 - flowed) / max(size, 1)
-    return accounts.join(inflows, "fid", "left").selectExpr(
-        "fid", "received_weight", f"{even_share}D + coalesce(inflow, 0) AS influence"
-    )
+            held = load.replicate(flows[-1].withColumnRenamed("fid", "source"))
+            passed = edges.join(held.hint("merge"), load.join_keys).groupBy(F.expr("target AS fid"))
+            flows.append(materialize(passed.agg(F.expr("sum(share * flow) AS flow"))))
+    numbered = (flow.withColumn("steps", F.lit(steps)) for steps, flow in enumerate(flows))
+    return reduce(DataFrame.union, numbered)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.columns import expressions
 from chattermap.functions.times import month_start
+from chattermap.operators.cleaning import keyed
 
 # 2^14 registers give a standard error below 1%, and small sets are counted almost exactly.
 HLL_PRECISION = 14
@@ -65,7 +66,7 @@ def viral_posts(reactions: DataFrame, share: float = VIRAL_SHARE) -> DataFrame:
     so a cut at three quarters separates the two.
     """
     reported, counters = int(2 / share), int(16 / share)
-    sketched = reactions.where("post_key != ''").selectExpr(
+    sketched = keyed(reactions).selectExpr(
         "count(*) AS total_rows", f"approx_top_k(post_key, {reported}, {counters}) AS frequent"
     )
     return sketched.selectExpr(
@@ -79,7 +80,7 @@ def author_reach(post_authors: DataFrame, reactions: DataFrame) -> DataFrame:
     Each post's audience is sketched before the join, so a viral post enters it as one row.
     """
     audiences = (
-        reactions.where("fid IS NOT NULL")
+        keyed(reactions.where("fid IS NOT NULL"))
         .groupBy("post_key")
         .agg(*expressions("count(*) AS reactions", f"hll_sketch_agg(fid, {HLL_PRECISION}) AS fans"))
     )

@@ -74,6 +74,12 @@ def _bucket(key: str) -> str:
     return f"pmod(xxhash64({key}), {KEY_BUCKETS})"
 
 
+def co_locate(rows: DataFrame, load: KeyLoad) -> DataFrame:
+    """Bring the rows of each key together, a heavy key in several runs."""
+    gathered = load.salt(rows).repartition(*load.join_keys).sortWithinPartitions(load.key)
+    return gathered.drop("_salt")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows with possibly hot keys to a lookup of any size that has one row per key."""
     return KeyLoad.measure(rows, key).join(rows, lookup, how)
@@ -95,6 +101,16 @@ def join_small(
     return join_lookup(rows, lookup, key, how)
 
 
+def semi_join(
+    rows: DataFrame, wanted: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """The rows whose key is in a stored frame. If that is small, the rows are only scanned."""
+    keys = wanted.select(key)
+    if keys.count() <= max_rows:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return join_lookup(rows, keys.distinct(), key, "left_semi")
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with a ``rank``. Tasks keep a heap each; only winners are sorted."""
     rank = F.row_number().over(Window.orderBy(*order))

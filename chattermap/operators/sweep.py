@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.vectors import nearest_rows, to_lists, to_matrix
 from chattermap.operators.kmeans import Clustering, KMeans
-from chattermap.operators.silhouette import estimate_silhouettes
-from chattermap.operators.vector_set import SEED
-from chattermap.sources.workspace import materialize
+from chattermap.operators.silhouette import Assignment, estimate_silhouettes
+from chattermap.operators.vector_set import SEED, VectorSet
 
 CLUSTER_COUNTS = range(5, 21)
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """Fits and their scores by cluster count; ``labelled`` has each user's cluster in every fit."""
+    """Fits of some vectors and their scores, by cluster count."""
 
+    vectors: DataFrame
     fits: Mapping[int, Clustering]
     scores: Mapping[int, float]
-    labelled: DataFrame
 
     @property
     def best_k(self) -> int:
@@ -39,41 +38,43 @@ class Sweep:
             "silhouette_score": pa.array(list(self.scores.values()), pa.float64()),
             "is_best": pa.array([k == self.best_k for k in self.scores], pa.bool_()),
         }
-        return self.labelled.sparkSession.createDataFrame(pa.table(columns)).coalesce(1)
+        return self.vectors.sparkSession.createDataFrame(pa.table(columns)).coalesce(1)
 
     def assignments(self) -> DataFrame:
         """One row per count and user, with that count's score."""
-        counts = F.lit(list(self.fits)).cast("array<int>")
-        rows = self.labelled.select(
-            "user_id", F.inline(F.arrays_zip(counts, "labels")).alias("k", "cluster")
-        )
+        anchors = [fit.anchors for fit in self.fits.values()]
+
+        @F.arrow_udf("array<int>")
+        def label_all(embeddings: pa.Array) -> pa.Array:
+            points = to_matrix(embeddings)
+            labels = np.array([nearest_rows(points, each) for each in anchors], dtype=np.int32)
+            return to_lists(labels.reshape(len(anchors), len(points)).T)
+
+        pairs = F.arrays_zip(F.lit(list(self.fits)).cast("array<int>"), label_all("embedding"))
+        rows = self.vectors.select("user_id", F.inline(pairs).alias("k", "cluster"))
         scored = rows.join(F.broadcast(self.score_table()), "k")
         return scored.select("k", "user_id", "cluster", "silhouette_score", "is_best")
 
 
-def score_fits(vectors: DataFrame, fits: Mapping[int, Clustering], seed: int = SEED) -> Sweep:
-    """Score fits of the same vectors, each with at least two clusters, in shared scans."""
-    anchors = [fit.anchors for fit in fits.values()]
+def score_fits(points: VectorSet, fits: Mapping[int, Clustering], seed: int = SEED) -> Sweep:
+    """Score fits of the same vectors in shared scans. A single cluster has no score."""
 
-    @F.arrow_udf("array<int>")
-    def label_all(embeddings: pa.Array) -> pa.Array:
-        points = to_matrix(embeddings)
-        labels = np.column_stack([nearest_rows(points, each) for each in anchors])
-        return to_lists(labels.astype(np.int32))
+    def assignment(fit: Clustering) -> Assignment:
+        anchors, sizes = fit.anchors, dict(enumerate(fit.sizes))
+        return Assignment(sizes, lambda rows: nearest_rows(to_matrix(rows["embedding"]), anchors))
 
-    labelled = vectors.select("user_id", "embedding", label_all("embedding").alias("labels"))
-    if not fits:
-        return Sweep({}, {}, labelled.limit(0))
-    labelled = materialize(labelled)
-    sizes = [dict(enumerate(fit.sizes)) for fit in fits.values()]
-    return Sweep(fits, dict(zip(fits, estimate_silhouettes(labelled, sizes, seed))), labelled)
+    fits = {count: fit for count, fit in fits.items() if len(fit.sizes) > 1}
+    assignments = [assignment(fit) for fit in fits.values()]
+    scores = estimate_silhouettes(points, assignments, seed) if fits else []
+    return Sweep(points.frame, fits, dict(zip(fits, scores)))
 
 
 def sweep_cluster_counts(
     vectors: DataFrame, cluster_counts: Iterable[int] = CLUSTER_COUNTS, seed: int = SEED
 ) -> Sweep:
     """Fit and score each of the counts that is below the number of distinct vectors."""
-    return score_fits(vectors, KMeans(seed=seed).fit_each(vectors, cluster_counts), seed)
+    with VectorSet(vectors.select("user_id", "embedding")) as points:
+        return score_fits(points, KMeans(seed=seed).fit_each(points, cluster_counts), seed)
 
 
 def choose_clustering(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chattermap.functions.columns import ascending
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.engagement import with_engagement
-from chattermap.operators.skew import join_small, rank_in_group, top_per_group
+from chattermap.operators.skew import rank_in_group, semi_join, top_per_group
 
 POSTS_PER_USER = 10
 
@@ -16,8 +16,8 @@ def _newest_first() -> list[Column]:
 
 
 def posts_by(posts: DataFrame, authors: DataFrame) -> DataFrame:
-    """The posts of the given authors, a stored frame with one row per ``fid``."""
-    return join_small(posts, authors.select("fid"), "fid", "left_semi")
+    """The posts of the given authors, a stored frame with a ``fid``."""
+    return semi_join(posts, authors, "fid")
 
 
 def timelines(posts: DataFrame, counts: DataFrame) -> DataFrame:

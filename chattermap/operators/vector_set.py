@@ -25,15 +25,16 @@ class VectorSet:
     """
 
     def __init__(self, vectors: DataFrame, key: str = "user_id"):
+        filled = [rows for _, rows in vectors.groupBy(F.spark_partition_id()).count().collect()]
         self.key = key
-        self.size = vectors.count()
-        self._stored = vectors
-        # Work per vector is heavy, so a table in few files is spread over the available cores.
+        self.size = sum(filled)
+        self.frame, self._tasks = vectors, len(filled)
+        # Work per vector is heavy, so a table that sits in few partitions is spread over the cores.
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         useful = min(cores, math.ceil(self.size / MIN_ROWS_PER_TASK))
-        present = vectors.rdd.getNumPartitions()
-        self.frame = vectors if present >= useful else vectors.repartition(useful, key)
-        self._tasks = max(present, useful)
+        if filled and max(filled) > 1.5 * self.size / useful:
+            self.frame, self._tasks = vectors.repartition(useful, key), useful
+        self._stored = vectors
 
     def __enter__(self) -> "VectorSet":
         self.frame.persist()
@@ -50,6 +51,10 @@ class VectorSet:
         likely = self._stored.where(f"{draw} / pow(2, 64) + 0.5 <= {share}D")
         return likely.orderBy(F.expr(draw), self.key).limit(rows)
 
+    def slice(self, number: int, slices: int, seed: int) -> DataFrame:
+        """One of ``slices`` random parts of about equal size that together hold every row."""
+        return self._stored.where(f"pmod(xxhash64({seed}L, {self.key}), {slices}) = {number}")
+
     def sum(self, partial: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
         """The flattened sum of a fixed-size array over all batches, added up in a tree of tasks."""
 

@@ -10,7 +10,7 @@ from chattermap.operators.encoders import Encoder
 from chattermap.operators.kmeans import CLUSTERS, KMeans, warm_start
 from chattermap.operators.ranking import MIN_POSTS
 from chattermap.operators.sweep import choose_clustering, score_fits, sweep_cluster_counts
-from chattermap.operators.vector_set import SEED
+from chattermap.operators.vector_set import SEED, VectorSet
 from chattermap.plans.embeddings import encoder_for
 from chattermap.plans.saved_clusters import saved_centers
 from chattermap.sources.inputs import Dataset
@@ -62,7 +62,7 @@ def cluster_users(
     vectors, output = Dataset(spark, data_dir).author_vectors, Output(spark, output_dir)
     fit, sweep = choose_clustering(vectors, clusters, seed)
     count = len(fit.centers)
-    sweep = sweep or score_fits(vectors, {count: fit} if count > 1 else {}, seed)
+    sweep = sweep or score_fits(VectorSet(vectors), {count: fit}, seed)
     assigned = materialize(fit.assign(vectors).select("user_id", "cluster", "cast_count"))
     output.table("cluster_centers").replace(fit.center_table(spark))
     output.csv("silhouette_scores").replace(sweep.score_table())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chattermap.sources.versions import Versions, hadoop_path
+from chattermap.sources.workspace import drain
 
 logger = logging.getLogger(__name__)
 
@@ -92,7 +93,7 @@ class StageStore:
                 raise OSError(f"the files of {table} have changed since it was saved")
         tables = self._open(location, manifest["tables"])
         for rows in tables.values():
-            rows.write.save(format="noop", mode="append")
+            drain(rows)
         logger.info("Reusing stage %s from %s", name, location)
         return Stage(name, tables, fingerprint, manifest["token"], reused=True)
 

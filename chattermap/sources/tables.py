@@ -1,6 +1,6 @@
 """Stored tables and reports that are replaced or extended atomically, at most once per batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "emptyValue": "",
@@ -67,14 +68,14 @@ class Table:
         state = self._state()
         if not state["parts"]:
             raise FileNotFoundError(f"Nothing is stored in {self.folder}")
-        return self._load(list(state["parts"]), StructType.fromJson(state["schema"]))
+        return self._load(state["parts"], state["schema"])
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, origin: str | None = None
     ) -> DataFrame:
         """Store ``rows`` in place of the current ones and return them as stored."""
         version = self._write(rows, kept={}, batch=batch, origin=origin)
-        return self._load([version], rows.schema)
+        return self._load([version], rows.schema.jsonValue())
 
     def withdraw(self) -> None:
         """Stop serving rows that are out of date and have no replacement."""
@@ -85,16 +86,16 @@ class Table:
     def _state(self) -> dict[str, Any]:
         return self._versions.current() or {"parts": {}, "applied": {}, "origin": None}
 
-    def _load(self, versions: Sequence[str], schema: StructType) -> DataFrame:
+    def _load(self, versions: Iterable[str], schema: dict[str, Any]) -> DataFrame:
         paths = [self._versions.path(version) for version in versions]
-        options = FORMAT_OPTIONS[self._format]
-        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST", **options)
+        options = {**FORMAT_OPTIONS[self._format], "mode": "FAILFAST"}
+        return self._spark.read.load(paths, self._format, StructType.fromJson(schema), **options)
 
     def _write(
         self,
         rows: DataFrame,
         kept: dict[str, int],
-        batch: Batch | None,
+        batch: Batch | None = None,
         batch_count: int = 1,
         origin: str | None = None,
     ) -> str:
@@ -127,28 +128,31 @@ class MergingTable(Table):
         """Merge a batch into the table. Return False, changing nothing, if it is a repeat."""
         if self.has_applied(batch):
             return False
-        kept = self._state()["parts"]
-        absorbed, batch_count = [], 1
-        while len(peers := _parts_of_size(kept, batch_count)) == PARTS_PER_COMPACTION - 1:
-            absorbed += peers
-            batch_count *= PARTS_PER_COMPACTION
-        if absorbed:
-            rows = self._merge(rows.unionByName(self._load(absorbed, rows.schema)))
-            kept = {version: size for version, size in kept.items() if version not in absorbed}
-        self._write(rows, kept, batch, batch_count)
+        self._compact()
+        self._write(rows, self._state()["parts"], batch)
         return True
 
     def read(self) -> DataFrame:
         """One row per key, over all batches so far."""
-        return self._merge(self.read_unmerged())
+        return self._merge(super().read())
 
-    def read_unmerged(self) -> DataFrame:
-        """The stored rows, several per key, for callers that pick a few keys before merging."""
-        return super().read()
-
-
-def _parts_of_size(parts: dict[str, int], batch_count: int) -> list[str]:
-    return [version for version, size in parts.items() if size == batch_count]
+    def history_and_last_batch(self) -> tuple[DataFrame, DataFrame]:
+        """The stored rows, unmerged: those of all earlier batches, and those added last."""
+        state = self._state()
+        *earlier, last = state["parts"]
+        return self._load(earlier, state["schema"]), self._load([last], state["schema"])
+
+    def _compact(self) -> None:
+        """Merge parts of equal size, so that a row is rewritten only log(batches) times."""
+        size = 1
+        while True:
+            state = self._state()
+            peers = [version for version, batches in state["parts"].items() if batches == size]
+            if len(peers) < PARTS_PER_COMPACTION:
+                return
+            size *= PARTS_PER_COMPACTION
+            kept = {version: n for version, n in state["parts"].items() if version not in peers}
+            self._write(self._merge(self._load(peers, state["schema"])), kept, batch_count=size)
 
 
 class Output:

@@ -40,6 +40,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def drain(frame: DataFrame) -> None:
+    """Compute every row and column of a frame on the executors, and keep nothing."""
+    frame.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while a loop reads it. Lost blocks are recomputed."""

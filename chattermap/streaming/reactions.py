@@ -5,35 +5,50 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.columns import aggregates
 from chattermap.functions.scores import IS_SCORED, reaction_score
+from chattermap.operators.cleaning import keyed
 from chattermap.operators.engagement import REACTION_COUNTS, reaction_events
 from chattermap.operators.skew import top_per_group
-from chattermap.sources.tables import Batch, Output
+from chattermap.plans.inputs import NORMALISED_REACTIONS_SQL
+from chattermap.sources.tables import Batch, Merge, Output
+from chattermap.sources.workspace import drain
 from chattermap.streaming.job import StreamingJob
 
 TRENDING_POSTS = 10
 
 
-class LiveReactionCounts(StreamingJob):
-    """Reactions, likes and reposts per post. Each batch publishes the totals that it changed."""
+class _RunningTotals(StreamingJob):
+    """Publishes the totals that each batch of a streaming aggregation has changed."""
 
     output_mode = "update"
 
-    def __init__(self, output: Output):
+    def __init__(self, output: Output, name: str, merge: Merge):
         super().__init__(output)
-        self.counts = output.merging_table("reaction_counts", self._latest)
+        self.table = output.merging_table(name, merge)
+
+    def apply(self, changes: DataFrame, batch: Batch) -> None:
+        if not self.table.add(self._worth_keeping(changes), batch):
+            # The table has seen this batch, but Spark's state advances only if it is computed.
+            drain(changes)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _worth_keeping(self, totals: DataFrame) -> DataFrame:
+        return totals
+
+
+class LiveReactionCounts(_RunningTotals):
+    """Reactions, likes and reposts per post, and the time of the last reaction."""
+
+    def __init__(self, output: Output):
+        super().__init__(output, "reaction_counts", self._latest)
 
     def changes(self, reactions: DataFrame) -> DataFrame:
-        events = reaction_events(reactions.where("post_key IS NOT NULL"), "datetime")
+        events = reaction_events(reactions.where("target_cast_id IS NOT NULL"), "datetime")
         return events.groupBy("post_key").agg(
             *aggregates("sum", *REACTION_COUNTS), F.expr("max(datetime) AS last_reaction_time")
         )
 
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        self.counts.add(changes, batch)
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
     @staticmethod
     def _latest(totals: DataFrame) -> DataFrame:
         # Totals only grow, so the highest is the latest.
@@ -41,41 +56,53 @@ class LiveReactionCounts(StreamingJob):
         return totals.groupBy("post_key").agg(*highest)
 
 
-class TrendingPosts(StreamingJob):
+class TrendingPosts(_RunningTotals):
     """Each day's posts with the most likes and reposts. A late reaction corrects its own day.
 
     Scores only grow, so a day's leaders are among its earlier leaders and the best of the posts
     that a batch has changed. Only those few rows are ever stored.
     """
 
-    output_mode = "update"
-
     def __init__(self, output: Output, count: int = TRENDING_POSTS):
-        super().__init__(output)
+        super().__init__(output, "trending_posts", self._merge)
         self._count = count
-        self.leaders = output.merging_table("trending_posts", self._merge)
 
     def changes(self, reactions: DataFrame) -> DataFrame:
-        counted = reactions.where(f"{IS_SCORED} AND post_key != '' AND datetime IS NOT NULL")
+        counted = keyed(reactions.where(f"{IS_SCORED} AND datetime IS NOT NULL"))
         return (
             reaction_events(counted, "CAST(datetime AS DATE) AS reaction_day")
             .groupBy("reaction_day", "post_key")
             .agg(*aggregates("sum", "likes_count", "recasts_count"))
         )
 
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        self.leaders.add(self._rank(changes), batch)
-
-    def result(self) -> DataFrame:
-        return self.leaders.read()
-
     def _merge(self, leaders: DataFrame) -> DataFrame:
         highest = aggregates("max", "likes_count", "recasts_count")
-        return self._rank(leaders.groupBy("reaction_day", "post_key").agg(*highest))
+        return self._worth_keeping(leaders.groupBy("reaction_day", "post_key").agg(*highest))
 
-    def _rank(self, totals: DataFrame) -> DataFrame:
+    def _worth_keeping(self, totals: DataFrame) -> DataFrame:
         scored = totals.withColumn("score", reaction_score())
         ranked = top_per_group(scored, "reaction_day", [F.desc("score"), "post_key"], self._count)
         return ranked.select(
             "reaction_day", "rank", "post_key", "likes_count", "recasts_count", "score"
         )
+
+
+# What the two jobs hold once all rows have arrived, in DuckDB SQL, for the tests.
+TYPE_COUNTS_SQL = """
+count(*) FILTER (reaction_type = 'Like') AS likes_count,
+count(*) FILTER (reaction_type = 'Recast') AS recasts_count"""
+
+LIVE_REACTION_COUNTS_SQL = f"""
+SELECT post_key, count(*) AS total_reactions, {TYPE_COUNTS_SQL},
+       max(datetime) AS last_reaction_time
+FROM ({NORMALISED_REACTIONS_SQL}) WHERE post_key IS NOT NULL GROUP BY post_key"""
+
+TRENDING_POSTS_SQL = f"""
+SELECT reaction_day,
+       row_number() OVER (PARTITION BY reaction_day ORDER BY score DESC, post_key)::INT AS rank,
+       post_key, likes_count, recasts_count, score
+FROM (SELECT datetime::DATE AS reaction_day, post_key, {TYPE_COUNTS_SQL},
+             likes_count + 3 * recasts_count AS score
+      FROM ({NORMALISED_REACTIONS_SQL}) WHERE post_key <> '' AND datetime IS NOT NULL
+      GROUP BY reaction_day, post_key)
+WHERE score > 0 QUALIFY rank <= 10"""

@@ -30,13 +30,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in an order that does not depend on how they were computed."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    columns = (column.to_pylist() for column in _as_table(result).columns)
+    return sorted(zip(*columns), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and, in any order, the same rows, up to floating-point noise."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [_as_table(actual), _as_table(expected)]
     assert tables[0].column_names == tables[1].column_names, [t.column_names for t in tables]
     found, wanted = map(rows_of, tables)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
@@ -44,6 +44,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(row, wanted_row), f"{row!r:.600} instead of {wanted_row!r:.600}"
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> tuple:
     exact, inexact = [], []
     for value in row:
@@ -70,6 +74,11 @@ def column(table: pa.Table, name: str) -> np.ndarray:
     return np.array(table[name].to_pylist())
 
 
+def saved_vectors(data_dir: str) -> np.ndarray:
+    """A dataset's author vectors in the order of their ids."""
+    return column(run_sql(data_dir, "FROM author_vectors ORDER BY user_id"), "embedding")
+
+
 def report_text(report) -> str:
     """The contents of a report's files, as another tool would see them."""
     [folder] = report.locations()
