@@ -1,78 +1,6 @@
-"""Run the whole analysis from the command line or through ``spark-submit``."""
-
-import argparse
-import logging
-from collections.abc import Sequence
-
-from chattermap.operators.encoders import Encoder, HashingEncoder, pretrained_encoder
-from chattermap.plans.analysis import STAGES, Options, TopicAnalysis
-from chattermap.plans.labels import MODEL_NAME_SETTING, MODEL_URL_SETTING, configured_client
-from chattermap.session import build_session
-from chattermap.sources.inputs import Dataset, InputError
-from chattermap.sources.tables import Output
-
-
-def _parser() -> argparse.ArgumentParser:
-    defaults = Options()
-    parser = argparse.ArgumentParser(
-        prog="chattermap",
-        description="Rank authors, cluster them by what they write and name their topics.",
-        epilog=f"Clusters are labelled if {MODEL_URL_SETTING} and {MODEL_NAME_SETTING} are set.",
-    )
-    parser.add_argument("data_dir", help="folder with posts.parquet and reactions.parquet")
-    parser.add_argument("output_dir", help="folder for stages, tables and reports")
-    parser.add_argument("--posts", metavar="PATH", help="read the posts from here instead")
-    parser.add_argument("--reactions", metavar="PATH", help="read the reactions from here instead")
-    parser.add_argument("--top-users", type=int, default=defaults.top_users, metavar="N")
-    parser.add_argument("--min-posts", type=int, default=defaults.min_posts, metavar="N")
-    parser.add_argument("--clusters", type=int, metavar="K", help="default: chosen by silhouette")
-    parser.add_argument(
-        "--posts-per-cluster", type=int, default=defaults.posts_per_cluster, metavar="N"
-    )
-    parser.add_argument("--seed", type=int, default=defaults.seed)
-    parser.add_argument(
-        "--encoder",
-        default="tokens",
-        help="'tokens' for token_vectors.parquet (default), 'hashing', or a sentence model's name",
-    )
-    parser.add_argument(
-        "--reuse",
-        nargs="+",
-        default=(),
-        choices=(*STAGES, "all"),
-        metavar="STAGE",
-        help=f"load these stages if they are saved: {', '.join(STAGES)} or all",
-    )
-    return parser
-
-
-def _encoder(name: str) -> Encoder | None:
-    if name == "tokens":
-        return None
-    return HashingEncoder() if name == "hashing" else pretrained_encoder(name)
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the analysis as the arguments say."""
-    parser = _parser()
-    args = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("chattermap").setLevel(logging.INFO)
-    spark = build_session()
-    paths = {name: path for name in ("posts", "reactions") if (path := getattr(args, name))}
-    analysis = TopicAnalysis(
-        Dataset(spark, args.data_dir, **paths),
-        Output(spark, args.output_dir),
-        Options(args.top_users, args.min_posts, args.clusters, args.posts_per_cluster, args.seed),
-        encoder=_encoder(args.encoder),
-        client=configured_client(spark),
-        reuse=STAGES if "all" in args.reuse else args.reuse,
-    )
-    try:
-        analysis.run()
-    except InputError as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+"""Entry point for ``python -m chattermap`` and for ``spark-submit``."""
 
+from chattermap.cli import main
 
 if __name__ == "__main__":
     main()

@@ -7,10 +7,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from chattermap.functions.columns import pin_column
 from chattermap.functions.text import WORD_CLASS, encoder_input, tokens, words
@@ -23,6 +21,9 @@ MAX_BROADCAST_BYTES = 128 << 20
 HASH_BUCKETS = 384
 # The default pretrained sentence model. Its vectors hold 384 numbers.
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
+MODEL_BATCH_SIZE = 64
+# That model reads 256 tokens, and in some scripts every character is one.
+PASSAGE_LENGTH = 250
 
 # Maps a list of texts to a matrix with one row for each.
 SentenceModel = Callable[[list[str]], np.ndarray]
@@ -45,39 +46,16 @@ class Encoder(ABC):
         return sum_vectors(self.encode(posts), key)
 
 
-def token_encoder(token_vectors: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Encoder:
-    """An encoder that adds up the vectors of a text's known words.
+class BatchEncoder(Encoder):
+    """An encoder made of a picklable function from a batch of texts to a matrix.
 
-    Weights of up to ``max_bytes`` are broadcast; larger ones are joined to the words.
+    Copies of a text within a batch, such as a bot's, are passed to the function once.
     """
-    size, dimension, checksum = token_vectors.selectExpr(
-        "sum(octet_length(token) + 8L * size(embedding))",
-        "max(size(embedding))",
-        "bit_xor(xxhash64(token, embedding))",
-    ).first()
-    if size is None:
-        raise ValueError("The table of token vectors is empty")
-    name = f"tokens:{checksum}"
-    if size <= max_bytes:
-        return _BroadcastTokenEncoder(name, token_vectors)
-    return _JoinedTokenEncoder(name, token_vectors, dimension)
-
-
-class _BroadcastTokenEncoder(Encoder):
-    def __init__(self, name: str, token_vectors: DataFrame):
-        table = token_vectors.where("token != ''").toArrow()
-        weights = token_vectors.sparkSession.sparkContext.broadcast(
-            (table["token"].combine_chunks(), to_matrix(table["embedding"]).T.copy())
-        )
 
+    def __init__(self, name: str, encode_batch: Callable[[pa.Array], np.ndarray]):
         def to_vectors(texts: pa.Array) -> np.ndarray:
-            vocabulary, dimensions = weights.value
-            pieces = pc.split_pattern_regex(texts, f"[^{WORD_CLASS}]+")
-            found = pc.index_in(pc.list_flatten(pieces), value_set=vocabulary)
-            rows = np.asarray(pc.list_parent_indices(pieces).filter(found.is_valid()))
-            known = np.asarray(found.drop_null(), dtype=np.int64)
-            sums = [np.bincount(rows, values[known], len(texts)) for values in dimensions]
-            return unit_rows(np.column_stack(sums))
+            coded = texts.dictionary_encode()
+            return unit_rows(encode_batch(coded.dictionary))[np.asarray(coded.indices)]
 
         self.name = name
         self._to_vectors = to_vectors
@@ -95,6 +73,39 @@ class _BroadcastTokenEncoder(Encoder):
         return sum_vectors(posts, key, encoder_input("cleaned_text"), self._to_vectors)
 
 
+def token_encoder(token_vectors: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Encoder:
+    """An encoder that adds up the vectors of a text's known words.
+
+    Weights of up to ``max_bytes`` are broadcast; larger ones are joined to the words.
+    """
+    size, dimension, checksum = token_vectors.selectExpr(
+        "sum(octet_length(token) + 8L * size(embedding))",
+        "max(size(embedding))",
+        "bit_xor(xxhash64(token, embedding))",
+    ).first()
+    if size is None:
+        raise ValueError("The table of token vectors is empty")
+    name = f"tokens:{checksum}"
+    if size > max_bytes:
+        return _JoinedTokenEncoder(name, token_vectors, dimension)
+
+    table = token_vectors.where("token != ''").toArrow()
+    weights = token_vectors.sparkSession.sparkContext.broadcast(
+        (table["token"].combine_chunks(), to_matrix(table["embedding"]).T.copy())
+    )
+
+    def add_words(texts: pa.Array) -> np.ndarray:
+        vocabulary, dimensions = weights.value
+        pieces = pc.split_pattern_regex(texts, f"[^{WORD_CLASS}]+")
+        found = pc.index_in(pc.list_flatten(pieces), value_set=vocabulary)
+        rows = np.asarray(pc.list_parent_indices(pieces).filter(found.is_valid()))
+        known = np.asarray(found.drop_null(), dtype=np.int64)
+        sums = [np.bincount(rows, values[known], len(texts)) for values in dimensions]
+        return np.column_stack(sums)
+
+    return BatchEncoder(name, add_words)
+
+
 class _JoinedTokenEncoder(Encoder):
     def __init__(self, name: str, token_vectors: DataFrame, dimension: int):
         self.name = name
@@ -154,60 +165,47 @@ class HashingEncoder(Encoder):
         return encoded.drop("buckets", "weights")
 
 
-class SentenceEncoder(Encoder):
-    """Runs a pretrained sentence model in batches. ``load_model`` is called once per worker.
+def sentence_encoder(
+    name: str,
+    load_model: Callable[[], SentenceModel],
+    batch_size: int = MODEL_BATCH_SIZE,
+    passage_length: int = PASSAGE_LENGTH,
+) -> Encoder:
+    """An encoder that runs a sentence model in batches. Each task loads the model once.
 
     Such models cut off long input, so a text is encoded in passages of at most ``passage_length``
     characters, broken between words, and their vectors are averaged by length.
     """
-
-    def __init__(
-        self,
-        name: str,
-        load_model: Callable[[], SentenceModel],
-        batch_size: int = 64,
-        passage_length: int = 400,
-    ):
-        self.name = f"sentences:{name}:{passage_length}"
-        self._load_model = load_model
-        self._batch_size = batch_size
-        self._passage_length = passage_length
-
-    def encode(self, posts: DataFrame) -> DataFrame:
-        load_model, batch_size, span = self._load_model, self._batch_size, self._passage_length
-
-        def start_worker() -> Callable[[np.ndarray], np.ndarray]:
-            model = load_model()
-            return lambda texts: _encode_passages(model, texts, batch_size, span)
-
-        embed = predict_batch_udf(
-            start_worker, return_type=ArrayType(DoubleType()), batch_size=batch_size
-        )
-        return posts.withColumn("embedding", embed(encoder_input("cleaned_text")))
-
-
-def _encode_passages(
-    model: SentenceModel, texts: np.ndarray, batch_size: int, span: int
-) -> np.ndarray:
-    split = [[text] if len(text) <= span else textwrap.wrap(text, span) for text in texts]
-    passages = [passage for pieces in split for passage in pieces]
-    owners = np.repeat(np.arange(len(texts)), [len(pieces) for pieces in split])
-    starts = range(0, len(passages), batch_size)
-    vectors = np.vstack([model(passages[start : start + batch_size]) for start in starts])
-    lengths = np.array([len(passage) for passage in passages])
-    weighted = unit_rows(vectors.astype(np.float64)) * lengths[:, None]
-    return unit_rows(group_sums(weighted, owners, len(texts)))
-
-
-def pretrained_encoder(model: str = SENTENCE_MODEL, batch_size: int = 64) -> SentenceEncoder:
-    """A ``sentence-transformers`` model, by name or path. Executors need that package."""
-
-    def load_model() -> SentenceModel:
-        try:
-            from sentence_transformers import SentenceTransformer
-        except ImportError as error:
-            raise ImportError(f"Install sentence-transformers to encode with {model}") from error
-        loaded = SentenceTransformer(model)
-        return lambda texts: loaded.encode(texts, batch_size=batch_size, show_progress_bar=False)
-
-    return SentenceEncoder(model, load_model, batch_size)
+    loaded: list[SentenceModel] = []
+
+    def passages_of(text: str) -> list[str]:
+        return [text] if len(text) <= passage_length else textwrap.wrap(text, passage_length)
+
+    def run_model(texts: pa.Array) -> np.ndarray:
+        if not loaded:
+            loaded.append(load_model())
+        [model] = loaded
+        split = [passages_of(text) for text in texts.to_pylist()]
+        passages = [passage for pieces in split for passage in pieces]
+        starts = range(0, len(passages), batch_size)
+        vectors = np.vstack([model(passages[start : start + batch_size]) for start in starts])
+        lengths = np.array([len(passage) for passage in passages])
+        owners = np.repeat(np.arange(len(split)), [len(pieces) for pieces in split])
+        return group_sums(unit_rows(vectors.astype(float)) * lengths[:, None], owners, len(split))
+
+    return BatchEncoder(f"sentences:{name}:{passage_length}", run_model)
+
+
+def load_pretrained(model: str) -> SentenceModel:
+    """Load a ``sentence-transformers`` model by name or path, onto a GPU if there is one."""
+    try:
+        from sentence_transformers import SentenceTransformer
+    except ImportError as error:
+        raise ImportError(f"Install sentence-transformers to encode with {model}") from error
+    loaded = SentenceTransformer(model)
+    return lambda texts: loaded.encode(texts, batch_size=len(texts), show_progress_bar=False)
+
+
+def pretrained_encoder(model: str = SENTENCE_MODEL, batch_size: int = MODEL_BATCH_SIZE) -> Encoder:
+    """An encoder for a ``sentence-transformers`` model. The executors need that package."""
+    return sentence_encoder(model, lambda: load_pretrained(model), batch_size)

@@ -66,22 +66,25 @@ def _climb(links: DataFrame) -> DataFrame:
     can lead to a root either, and those that are left never will.
     """
     climbing = links.selectExpr("post_key", "ancestor", "1L AS depth", "false AS at_root")
-    finished = []
+    known, finished = climbing, []
     load = KeyLoad.measure(climbing, "ancestor")
     while load.rows:
-        above = reduce(DataFrame.union, finished, climbing).selectExpr(
-            "post_key AS ancestor", "struct(ancestor, depth, at_root) AS above"
-        )
+        above = known.selectExpr("post_key AS ancestor", "struct(*) AS above")
         jumped = materialize(
             load.join(climbing, above, "left").selectExpr(
                 "post_key",
                 "coalesce(above.ancestor, ancestor) AS ancestor",
                 "depth + coalesce(above.depth, 0) AS depth",
                 "coalesce(above.at_root, true) AS at_root",
+                "IF(above.at_root, above, NULL) AS foothold",
             )
         )
+        # Of the posts finished earlier, only those just landed on can be landed on next. Leaving
+        # out the others lets both sides of the join shrink.
+        footholds = jumped.where("foothold IS NOT NULL").select("foothold.*").distinct()
+        jumped = jumped.drop("foothold")
+        known, climbing = jumped.union(footholds), jumped.where("NOT at_root")
         finished.append(jumped.where("at_root"))
-        climbing = jumped.where("NOT at_root")
         before, load = load.rows, KeyLoad.measure(climbing, "ancestor")
         if load.rows == before:
             break

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.columns import expressions
@@ -15,11 +15,23 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 10_000
 PERMILLES = (250, 500, 750, 900, 990, 999)
 VIRAL_SHARE = 0.001
+# The scan's sketches are first merged in this many groups, so no task has to merge them all.
+MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return F.expr(f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
+
+
+def _distinct_estimate(sketches: str) -> str:
+    # A sketch's estimate depends on the order of its input until it has been merged with another.
+    merged = f"hll_union_agg({sketches})"
+    return f"hll_sketch_estimate(hll_union({merged}, {merged}))"
 
 
 def monthly_profile(posts: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct authors and posts per month, and for ``all`` together."""
-    months = posts.groupBy(month_start("datetime").alias("month")).agg(
+    months = posts.groupBy(month_start("datetime").alias("month"), _merge_group()).agg(
         *expressions(
             "count(*) AS row_count",
             f"hll_sketch_agg(fid, {HLL_PRECISION}) AS authors",
@@ -36,8 +48,8 @@ def monthly_profile(posts: DataFrame) -> DataFrame:
         .agg(
             *expressions(
                 "sum(row_count) AS row_count",
-                "hll_sketch_estimate(hll_union_agg(authors)) AS author_count",
-                "hll_sketch_estimate(hll_union_agg(posts)) AS post_count",
+                f"{_distinct_estimate('authors')} AS author_count",
+                f"{_distinct_estimate('posts')} AS post_count",
             )
         )
     )
@@ -62,16 +74,18 @@ def popularity_quantiles(metrics: DataFrame, permilles: Sequence[int] = PERMILLE
 def viral_posts(reactions: DataFrame, share: float = VIRAL_SHARE) -> DataFrame:
     """Every key with at least ``share`` of the reactions, and none with less than half of that.
 
-    A frequent-items sketch with ``16 / share`` counters is off by less than a quarter of ``share``,
-    so a cut at three quarters separates the two.
+    A frequent-items sketch with ``16 / share`` counters, of which the top half is read, is off by
+    less than a quarter of ``share``. So is a sum of them, and a cut at three quarters is safe.
     """
-    reported, counters = int(2 / share), int(16 / share)
-    sketched = keyed(reactions).selectExpr(
-        "count(*) AS total_rows", f"approx_top_k(post_key, {reported}, {counters}) AS frequent"
+    sketch = f"approx_top_k(post_key, {int(8 / share)}, {int(16 / share)}) AS frequent"
+    groups = keyed(reactions).groupBy(_merge_group()).agg(*expressions("count(*) AS n", sketch))
+    return (
+        groups.withColumn("total_rows", F.expr("sum(n) OVER ()"))
+        .selectExpr("inline(frequent) AS (post_key, estimate)", "total_rows")
+        .groupBy("post_key")
+        .agg(*expressions("sum(estimate) AS reaction_estimate", "max(total_rows) AS total_rows"))
+        .where(f"reaction_estimate >= {0.75 * share}D * total_rows")
     )
-    return sketched.selectExpr(
-        "inline(frequent) AS (post_key, reaction_estimate)", "total_rows"
-    ).where(f"reaction_estimate >= {0.75 * share}D * total_rows")
 
 
 def author_reach(post_authors: DataFrame, reactions: DataFrame) -> DataFrame:
@@ -90,7 +104,7 @@ def author_reach(post_authors: DataFrame, reactions: DataFrame) -> DataFrame:
         .agg(
             *expressions(
                 "sum(reactions) AS reaction_count",
-                "least(hll_sketch_estimate(hll_union_agg(fans)), sum(reactions)) AS reach",
+                f"least({_distinct_estimate('fans')}, sum(reactions)) AS reach",
             )
         )
     )

@@ -130,7 +130,14 @@ def _place(
 ) -> np.ndarray:
     """Each author's spot in the fixed layout. No author's spot depends on another's."""
     squares = squared_distances(authors, landmarks)
-    nearest, affinity = _affinities(squares, len(landmarks), perplexity)
+    spots, is_new = layout[squares.argmin(axis=1)], squares.all(axis=1)
+    if is_new.any():
+        spots[is_new] = _descend(*_affinities(squares[is_new], len(layout), perplexity), layout)
+    return spots
+
+
+def _descend(nearest: np.ndarray, affinity: np.ndarray, layout: np.ndarray) -> np.ndarray:
+    """Move spots that their nearest landmarks attract and all landmarks repel."""
     anchors = layout[nearest]
     spots = np.median(anchors[:, :_STARTING_NEIGHBOURS], axis=1)
     velocity = np.zeros_like(spots)
@@ -142,5 +149,4 @@ def _place(
         force -= _pull(np.square(kernel, out=kernel), spots, layout) / total
         velocity = _PLACEMENT_MOMENTUM * velocity + force
         spots += velocity
-    is_landmark = np.take_along_axis(squares, nearest[:, :1], axis=1) == 0
-    return np.where(is_landmark, anchors[:, 0], spots)
+    return spots

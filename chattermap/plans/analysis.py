@@ -1,9 +1,9 @@
 """The whole analysis: rank authors, embed, cluster and map them, pick posts and label clusters."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from chattermap.sources.inputs import Dataset
 from chattermap.sources.stages import Stage, StageStore, Tables
 from chattermap.sources.tables import Output, Table
 from chattermap.sources.versions import describe_files
-from chattermap.sources.workspace import materialize
+from chattermap.sources.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -109,11 +109,11 @@ class TopicAnalysis:
         """Validate the inputs, then compute or load each stage and bring its reports up to date."""
         profile = dataset_profile(self.data.posts, self.data.reactions).first()
         logger.info("Inputs: %s", profile.asDict())
-        ranking = self._publish(self.ranking())
-        embedding = self._publish(self.embedding(ranking))
-        clustering = self._publish(self.clustering(embedding))
-        representatives = self._publish(self.representatives(clustering), clustering)
-        topics = self._publish(self.topics(representatives))
+        ranking = self.ranking()
+        embedding = self.embedding(ranking)
+        clustering = self.clustering(embedding)
+        representatives = self.representatives(clustering)
+        topics = self.topics(representatives)
         stages = (ranking, embedding, clustering, representatives, topics)
         return AnalysisResult(
             tables={name: table for stage in stages for name, table in stage.tables.items()},
@@ -129,7 +129,13 @@ class TopicAnalysis:
         def compute() -> Tables:
             return {"top_users": rank_authors(self.data, count, min_posts, self._counts)}
 
-        return self._stage("ranking", compute, inputs=inputs, count=count, min_posts=min_posts)
+        stage = self._stage("ranking", compute, inputs=inputs, count=count, min_posts=min_posts)
+        ranked = stage.tables["top_users"]
+        reports = {
+            self.output.csv("top_users"): ranked,
+            self.output.csv("top_user_summary"): top_user_summary(ranked),
+        }
+        return self._publish(stage, reports)
 
     def embedding(self, ranking: Stage) -> Stage:
         """The mean vector of each ranked author."""
@@ -139,7 +145,13 @@ class TopicAnalysis:
             return {"user_embeddings": user_embeddings(posts, self._encoder)}
 
         encoder = self._encoder.name
-        return self._stage("embedding", compute, after=ranking.fingerprint, encoder=encoder)
+        stage = self._stage("embedding", compute, after=ranking.fingerprint, encoder=encoder)
+        vectors = stage.tables["user_embeddings"]
+        reports = {
+            self.output.table("user_embeddings"): vectors,
+            self.output.csv("embedding_totals"): embedding_totals(vectors),
+        }
+        return self._publish(stage, reports)
 
     def clustering(self, embedding: Stage) -> Stage:
         """The authors' clusters, the centers, the map and, after a sweep, its scores."""
@@ -157,21 +169,30 @@ class TopicAnalysis:
             }
 
         after = embedding.fingerprint
-        return self._stage("clustering", compute, after=after, clusters=clusters, seed=seed)
+        stage = self._stage("clustering", compute, after=after, clusters=clusters, seed=seed)
+        reports = {
+            self.output.csv("silhouette_scores"): stage.tables.get("silhouette_scores"),
+            self.output.csv("user_clusters"): stage.tables["user_clusters"],
+            self.output.csv("cluster_sizes"): cluster_sizes(stage.tables["user_clusters"]),
+            self.output.csv("map_coordinates"): stage.tables["map_coordinates"],
+            self.output.table("cluster_centers"): stage.tables["cluster_centers"],
+        }
+        return self._publish(stage, reports)
 
     def representatives(self, clustering: Stage) -> Stage:
         """The posts that stand for each cluster."""
         count, seed = self.options.posts_per_cluster, self.options.seed
+        members, centers = clustering.tables["user_clusters"], clustering.tables["cluster_centers"]
 
         def compute() -> Tables:
-            members = clustering.tables["user_clusters"]
-            centers = clustering.tables["cluster_centers"]
             chosen = representative_posts(
                 self.data.posts, self._counts, members, centers, self._encoder, count, seed
             )
             return {"representative_posts": chosen}
 
-        return self._stage("representatives", compute, after=clustering.fingerprint, count=count)
+        stage = self._stage("representatives", compute, after=clustering.fingerprint, count=count)
+        lists = post_lists(stage.tables["representative_posts"], centers)
+        return self._publish(stage, {self.output.json("representative_posts"): lists})
 
     def topics(self, representatives: Stage) -> Stage:
         """The model's answers. Nothing is saved unless it labelled at least one cluster."""
@@ -187,7 +208,13 @@ class TopicAnalysis:
                 return {}
             return {"model_answers": answers}
 
-        return self._stage("topics", compute, after=representatives.fingerprint)
+        stage = self._stage("topics", compute, after=representatives.fingerprint)
+        answers = stage.tables.get("model_answers")
+        reports = {
+            self.output.json("cluster_topics"): answers and labelling.topic_records(answers),
+            self.output.csv("cluster_themes"): answers and labelling.theme_summary(answers),
+        }
+        return self._publish(stage, reports)
 
     @cached_property
     def _encoder(self) -> Encoder:
@@ -200,45 +227,17 @@ class TopicAnalysis:
     def _stage(self, name: str, compute: Callable[[], Tables], **settings: object) -> Stage:
         return self.store.run(name, settings, compute, reuse=name in self.reuse)
 
-    def _publish(self, stage: Stage, *earlier: Stage) -> Stage:
+    def _publish(self, stage: Stage, reports: Mapping[Table, DataFrame | None]) -> Stage:
         """Write the reports that were not made from this very stage; withdraw those it lacks."""
-        tables = {name: rows for each in (*earlier, stage) for name, rows in each.tables.items()}
-        for report, rows in _reports(self.output, stage.name, tables):
-            if rows is None:
+
+        def publish(report: Table) -> None:
+            if reports[report] is None:
                 report.withdraw()
             elif report.origin() != stage.token:
-                report.replace(rows, origin=stage.token)
-        return stage
+                report.replace(reports[report], origin=stage.token)
 
-
-def _reports(output: Output, stage: str, tables: Tables) -> list[tuple[Table, DataFrame | None]]:
-    """What a stage publishes, each with its rows or with None if the run has none for it."""
-    if stage == "ranking":
-        return [
-            (output.csv("top_users"), tables["top_users"]),
-            (output.csv("top_user_summary"), top_user_summary(tables["top_users"])),
-        ]
-    if stage == "embedding":
-        return [
-            (output.table("user_embeddings"), tables["user_embeddings"]),
-            (output.csv("embedding_totals"), embedding_totals(tables["user_embeddings"])),
-        ]
-    if stage == "clustering":
-        return [
-            (output.csv("silhouette_scores"), tables.get("silhouette_scores")),
-            (output.csv("user_clusters"), tables["user_clusters"]),
-            (output.csv("cluster_sizes"), cluster_sizes(tables["user_clusters"])),
-            (output.csv("map_coordinates"), tables["map_coordinates"]),
-            (output.table("cluster_centers"), tables["cluster_centers"]),
-        ]
-    if stage == "representatives":
-        lists = post_lists(tables["representative_posts"], tables["cluster_centers"])
-        return [(output.json("representative_posts"), lists)]
-    answers = tables.get("model_answers")
-    return [
-        (output.json("cluster_topics"), answers and labelling.topic_records(answers)),
-        (output.csv("cluster_themes"), answers and labelling.theme_summary(answers)),
-    ]
+        run_together(self.data.spark, (partial(publish, report) for report in reports))
+        return stage
 
 
 def topic_analysis_run(

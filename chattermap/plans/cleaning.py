@@ -102,5 +102,5 @@ WITH totals AS (
 ), ranked AS (
     SELECT row_number() OVER (ORDER BY popularity_score DESC, fid)::INT AS rank, *
     FROM totals QUALIFY rank <= 1000
-)
-SELECT ranked.*, raw.rank AS raw_rank FROM ranked LEFT JOIN ({TOP_USERS_SQL}) raw USING (fid)"""
+), raw AS ({TOP_USERS_SQL})
+SELECT ranked.*, raw.rank AS raw_rank FROM ranked LEFT JOIN raw USING (fid)"""

@@ -64,10 +64,14 @@ def cluster_users(
     count = len(fit.centers)
     sweep = sweep or score_fits(VectorSet(vectors), {count: fit}, seed)
     assigned = materialize(fit.assign(vectors).select("user_id", "cluster", "cast_count"))
-    output.table("cluster_centers").replace(fit.center_table(spark))
-    output.csv("silhouette_scores").replace(sweep.score_table())
-    output.csv("user_clusters").replace(assigned)
-    output.csv("cluster_sizes").replace(cluster_sizes(assigned))
+    output.replace_all(
+        {
+            output.table("cluster_centers"): fit.center_table(spark),
+            output.csv("silhouette_scores"): sweep.score_table(),
+            output.csv("user_clusters"): assigned,
+            output.csv("cluster_sizes"): cluster_sizes(assigned),
+        }
+    )
     score = F.lit(sweep.scores.get(count)).cast("double")
     return assigned.withColumns({"k": F.lit(count), "silhouette_score": score})
 

@@ -36,8 +36,12 @@ def run_labelling(
         logger.warning("No model client was given, so no cluster is labelled")
         return None
     answers = output.table("model_answers").replace(labelling.ask_model(requests, client))
-    output.json("cluster_topics").replace(labelling.topic_records(answers))
-    output.csv("cluster_themes").replace(labelling.theme_summary(answers))
+    output.replace_all(
+        {
+            output.json("cluster_topics"): labelling.topic_records(answers),
+            output.csv("cluster_themes"): labelling.theme_summary(answers),
+        }
+    )
     return answers
 
 

@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chattermap.sources.versions import Versions, hadoop_path
-from chattermap.sources.workspace import drain
+from chattermap.sources.workspace import drain, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -72,11 +73,12 @@ class StageStore:
             return Stage(name, {}, fingerprint, None, reused=False)
         version = versions.next()
         location = versions.path(version)
-        entries = {}
-        for table, rows in tables.items():
-            path = f"{location}/{table}"
-            rows.write.parquet(path)
-            entries[table] = {"schema": rows.schema.jsonValue(), "bytes": self._bytes(path)}
+        paths = {table: f"{location}/{table}" for table in tables}
+        run_together(self.spark, (partial(tables[t].write.parquet, paths[t]) for t in tables))
+        entries = {
+            table: {"schema": rows.schema.jsonValue(), "bytes": self._bytes(paths[table])}
+            for table, rows in tables.items()
+        }
         token = uuid4().hex
         versions.commit(version, {"fingerprint": fingerprint, "token": token, "tables": entries})
         logger.info("Saved stage %s in %s", name, location)

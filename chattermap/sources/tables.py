@@ -1,13 +1,14 @@
 """Stored tables and reports that are replaced or extended atomically, at most once per batch."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chattermap.sources.versions import Versions
-from chattermap.sources.workspace import scratch_folder
+from chattermap.sources.workspace import run_together, scratch_folder
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -162,6 +163,10 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "output")
 
+    def replace_all(self, results: Mapping[Table, DataFrame]) -> None:
+        """Replace several independent tables and reports side by side."""
+        run_together(self.spark, (partial(table.replace, rows) for table, rows in results.items()))
+
     def table(self, name: str) -> Table:
         """A Parquet table."""
         return Table(self.spark, f"{self.folder}/tables/{name}")

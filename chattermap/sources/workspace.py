@@ -1,14 +1,17 @@
-"""Shared scratch storage. What is put there outlives any executor."""
+"""Shared scratch storage, which outlives any executor, and ways to run and keep frames."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlparse
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_ACTIONS = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +48,14 @@ def drain(frame: DataFrame) -> None:
     frame.write.save(format="noop", mode="append")
 
 
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark actions side by side, since a small one leaves most cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while a loop reads it. Lost blocks are recomputed."""

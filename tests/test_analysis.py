@@ -8,7 +8,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from chattermap.__main__ import main
 from chattermap.operators.encoders import HashingEncoder
 from chattermap.operators.model_clients import function_client
 from chattermap.plans.analysis import (
@@ -164,13 +163,3 @@ def test_bad_requests_fail_before_anything_is_written(spark, odd_dir, tmp_path,
     with pytest.raises(ValueError, match="Unknown stages"):
         analyse(spark, odd_dir, output, reuse=["rankings"])
     assert not Path(output.folder).exists()
-
-
-def test_the_command_line(spark, odd_dir, output):
-    options = "--top-users 12 --min-posts 2 --clusters 2 --posts-per-cluster 1 --encoder hashing"
-    main([odd_dir, output.folder, *options.split(), "--reuse", "all"])
-    assert output.csv("top_users").read().count() == 12
-    records = json_records(output.json("representative_posts"))
-    assert [len(record["posts"]) for record in records] == [1, 1]
-    with pytest.raises(SystemExit):
-        main([odd_dir, output.folder, "--posts", f"{odd_dir}/missing.parquet"])

@@ -1,5 +1,8 @@
 """Encoders and vector sums."""
 
+import sys
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +10,12 @@ from pyspark import TaskContext
 
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.embeddings import user_embeddings
-from chattermap.operators.encoders import HashingEncoder, SentenceEncoder, token_encoder
+from chattermap.operators.encoders import (
+    HashingEncoder,
+    load_pretrained,
+    sentence_encoder,
+    token_encoder,
+)
 from chattermap.operators.vector_sums import sum_vectors
 from chattermap.plans import embeddings
 from chattermap.sources.inputs import Dataset
@@ -63,15 +71,27 @@ def test_dense_hashed_vectors_are_the_sparse_ones_filled_in(spark, odd_dir):
 
 @pytest.mark.parametrize("batch_size", [2, 64])
 def test_a_sentence_model_sees_whole_texts_in_bounded_batches(spark, batch_size):
-    encoder = SentenceEncoder("abc", letter_counter(9, batch_size), batch_size, passage_length=9)
+    encoder = sentence_encoder("abc", letter_counter(9, batch_size), batch_size, passage_length=9)
     texts = ["aaa bbbb", "xyz", "aaaa aaaa " * 3 + "cccc cccc " * 4, "a" * 9 + "b" * 9]
     expected = [[0.6, 0.8, 0], [0, 0, 0], [0.6, 0, 0.8], [0.5**0.5, 0.5**0.5, 0]]
     assert encode(spark, encoder, texts) == pytest.approx(np.array(expected))
 
 
+def test_a_pretrained_model_needs_its_package(monkeypatch):
+    def made_up_model(name):
+        return SimpleNamespace(encode=lambda texts, **options: (name, texts))
+
+    package = SimpleNamespace(SentenceTransformer=made_up_model)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    assert load_pretrained("small")(["text"]) == ("small", ["text"])
+    monkeypatch.setitem(sys.modules, "sentence_transformers", None)
+    with pytest.raises(ImportError, match="Install sentence-transformers"):
+        load_pretrained("small")
+
+
 def test_a_lost_task_changes_no_vector(spark, odd_dir):
     posts = Dataset(spark, odd_dir).posts
-    steady, flaky = (SentenceEncoder("abc", letter_counter(fail_first=f)) for f in (False, True))
+    steady, flaky = (sentence_encoder("abc", letter_counter(fail_first=f)) for f in (False, True))
     assert_same_rows(user_embeddings(posts, flaky), user_embeddings(posts, steady))
 
 

@@ -1,12 +1,10 @@
 """Every job whose result SQL can state returns just that, on ordinary, odd and empty tables."""
 
-import importlib
 import inspect
-import pkgutil
 
 import pytest
 
-from chattermap import plans
+from chattermap.cli import batch_jobs
 from chattermap.plans import labels, stores
 from tests.support import assert_same_rows, plan_of, run_sql
 
@@ -14,12 +12,9 @@ from tests.support import assert_same_rows, plan_of, run_sql
 def jobs_with_sql() -> list:
     """The jobs beside which a constant of the same name stands, and one that shares another's."""
     found = [(stores.cluster_labels_upsert, labels.LATEST_THEMES_SQL)]
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            sql = getattr(module, f"{name.upper()}_SQL", None)
-            if sql and job.__module__ == entry.name and not name.startswith("_"):
-                found.append((job, sql))
+    for name, job in batch_jobs().items():
+        if sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None):
+            found.append((job, sql))
     return [pytest.param(job, sql, id=job.__name__) for job, sql in found]
 
 

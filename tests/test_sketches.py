@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from chattermap.operators.sketches import viral_posts
+from chattermap.operators.sketches import monthly_profile, viral_posts
 from chattermap.plans.cleaning import DEDUP_POSTS_SQL
 from chattermap.plans.engagement import (
     REACTIONS_PER_POST_SQL,
@@ -12,6 +12,7 @@ from chattermap.plans.engagement import (
 )
 from chattermap.plans.inputs import SCAN_POSTS_SQL, SCAN_REACTIONS_SQL, dataset_profile_approx
 from chattermap.plans.ranking import ALL_USER_METRICS_SQL, popularity_quantiles
+from chattermap.sources.inputs import Dataset
 from tests.support import column, rows_of, run_sql
 
 
@@ -43,6 +44,12 @@ def test_distinct_counts_per_month(spark, folder):
         assert near(row[2], truth[2], 0.05, 1) and near(row[3], truth[3], 0.05, 1)
 
 
+def test_repeats_and_row_order_change_no_distinct_count(spark, large_dir):
+    posts = Dataset(spark, large_dir).posts
+    once, twice = (monthly_profile(p) for p in (posts, posts.union(posts).repartition(5)))
+    assert rows_of(once.drop("row_count")) == rows_of(twice.drop("row_count"))
+
+
 def test_quantiles(spark, folder):
     metrics = run_sql(folder, ALL_USER_METRICS_SQL)
     found, size = rows_of(popularity_quantiles(spark, folder)), metrics.num_rows

@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from chattermap.operators.encoders import SentenceEncoder
+from chattermap.operators.encoders import Encoder, sentence_encoder
 from chattermap.operators.upserts import (
     AuthorVectorStore,
     ClusterLabelStore,
@@ -38,13 +38,13 @@ def test_failed_and_older_runs_leave_a_label_alone(spark, output):
     assert deliver((4, 0, True, None, ""), (2, 0, True, "good", "a")) == [(0, 4, None, "")]
 
 
-def recording_encoder(log: Path) -> SentenceEncoder:
+def recording_encoder(log: Path) -> Encoder:
     def model(texts):
         with log.open("a") as lines:
             lines.write("".join(f"{text}\n" for text in texts))
         return np.ones((len(texts), 1))
 
-    return SentenceEncoder("recording", lambda: model)
+    return sentence_encoder("recording", lambda: model)
 
 
 def test_only_new_and_changed_texts_are_encoded(spark, output, tmp_path):
