@@ -50,7 +50,9 @@ def with_center_similarity(vectors: DataFrame, centers: DataFrame) -> DataFrame:
     """The rows whose ``cluster`` has a center, with the dot product as ``similarity``."""
     lookup = centers.select("cluster", "center")
     joined = join_small(vectors, lookup, "cluster", max_rows=MAX_BROADCAST_CENTERS)
-    return joined.withColumn("similarity", dot("embedding", "center")).drop("embedding", "center")
+    mismatch = F.raise_error("The vectors and the centers differ in length")
+    similarity = F.coalesce(dot("embedding", "center"), mismatch)
+    return joined.withColumn("similarity", similarity).drop("embedding", "center")
 
 
 def with_nearest_center(

@@ -188,6 +188,15 @@ def warm_start(
     return center_table(vectors.sparkSession, clusters, fit.sizes, fit.centers), iteration
 
 
+def quantize(points: VectorSet, count: int, iterations: int, seed: int = SEED) -> np.ndarray:
+    """At most ``count`` centers that sum up all vectors, after a few iterations on all of them."""
+    centers = np.unique(collect_matrix(points.sample(count, seed)), axis=0)
+    if points.size > count:
+        for _ in range(iterations):
+            centers = _assign_all(points, [centers], [None])[0].fit.centers
+    return centers
+
+
 def _best(rivals: Sequence[Clustering]) -> Clustering:
     """The first of the tightest fits, so that rounding noise cannot choose among equal ones."""
     highest = max(rival.separation() for rival in rivals)

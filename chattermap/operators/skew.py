@@ -74,6 +74,12 @@ def _bucket(key: str) -> str:
     return f"pmod(xxhash64({key}), {KEY_BUCKETS})"
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores before costly work per row. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def co_locate(rows: DataFrame, load: KeyLoad) -> DataFrame:
     """Bring the rows of each key together, a heavy key in several runs."""
     gathered = load.salt(rows).repartition(*load.join_keys).sortWithinPartitions(load.key)

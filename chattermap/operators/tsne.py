@@ -1,30 +1,27 @@
 """A t-SNE map (van der Maaten and Hinton, 2008) of any number of authors.
 
 t-SNE takes hundreds of steps in which every point pushes every other; as joins, each step would be
-a shuffle of the whole table. So the map is made in two parts, as Kobak and Berens (2019) advise
-for large data. A bounded random set of landmarks is laid out first and fixes the map. Then all
-tasks, in one scan, lower the t-SNE cost of their own authors against that layout.
-"""
+a shuffle of the whole table. So the map is made through landmarks, much as Kobak and Berens (2019)
+advise for large data:
 
-from collections.abc import Iterator
+1. Distributed k-means sums up all authors in a bounded number of landmarks.
+2. Exact t-SNE lays out those landmarks, which fixes the map.
+3. In one more scan, each task lowers the t-SNE cost of its own authors against that layout.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.vectors import (
-    chunks,
-    squared_distances,
-    squared_norms,
-    to_lists,
-    to_matrix,
-)
+from chattermap.functions.vectors import squared_distances, squared_norms, to_matrix
+from chattermap.operators.kmeans import quantize
 from chattermap.operators.pca import POINT_TYPE, leading_directions, to_points
 from chattermap.operators.vector_set import SEED, VectorSet
 
 PERPLEXITY = 30.0
 LANDMARKS = 1000
+LANDMARK_ITERATIONS = 2
 
 # The layout's phases as (steps, exaggeration of attraction, momentum).
 _LAYOUT_PHASES = ((125, 12.0, 0.5), (375, 1.0, 0.8))
@@ -32,6 +29,11 @@ _PLACEMENT_STEPS = 40
 _PLACEMENT_MOMENTUM = 0.8
 # An author starts at the median position of this many nearest landmarks.
 _STARTING_NEIGHBOURS = 5
+# Forces are worked out for this many spots at a time, which keeps them in the processor's cache.
+_BLOCK_ROWS = 64
+_ONE_PLUS_SQUARED_DISTANCE = np.array(
+    [[-2, 0, 0, 0], [0, -2, 0, 0], [0, 0, 1, 1], [0, 0, 1, 0]], dtype=np.float32
+)
 
 
 def with_map_coordinates(
@@ -40,29 +42,24 @@ def with_map_coordinates(
     """Replace ``embedding`` by ``x`` and ``y``. Equal vectors land on the same spot."""
     # The descent magnifies the last bits of its input, and those of a mean depend on row order.
     points = VectorSet(vectors.withColumn("embedding", F.col("embedding").cast("array<float>")))
-
-    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if sampled := [to_matrix(batch["embedding"]) for batch in batches if batch.num_rows]:
-            distinct = np.unique(np.vstack(sampled), axis=0)
-            spots = _lay_out(distinct, perplexity)
-            yield pa.record_batch({"embedding": to_lists(distinct), "spot": to_lists(spots)})
-
-    sample = points.sample(landmarks, seed).select("embedding").coalesce(1)
-    layout = sample.mapInArrow(lay_out, "embedding array<double>, spot array<double>").toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (to_matrix(layout["embedding"]), to_matrix(layout["spot"]))
-    )
+    summary = quantize(points, landmarks, LANDMARK_ITERATIONS, seed)
+    summary = summary.astype(np.float32).astype(np.float64)
+    shared = vectors.sparkSession.sparkContext.broadcast((summary, _lay_out(summary, perplexity)))
 
     @F.arrow_udf(POINT_TYPE)
     def place(embeddings: pa.Array) -> pa.Array:
         authors, (known, spots) = to_matrix(embeddings), shared.value
-        pieces = (authors[rows] for rows in chunks(len(authors), 8 * len(known)))
+        pieces = (authors[rows] for rows in _blocks(len(authors)))
         return to_points(np.vstack([_place(piece, known, spots, perplexity) for piece in pieces]))
 
     placed = points.frame.withColumn("_point", place("embedding"))
     return placed.select("*", "_point.*").drop("_point", "embedding")
 
 
+def _blocks(rows: int) -> list[slice]:
+    return [slice(start, start + _BLOCK_ROWS) for start in range(0, rows, _BLOCK_ROWS)]
+
+
 def _affinities(
     squares: np.ndarray, available: int, perplexity: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -83,25 +80,28 @@ def _affinities(
     return nearest, weights / total
 
 
-def _closeness(spots: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The Student-t kernel, 1 / (1 + squared distance), between spots on the map."""
-    left = np.column_stack([-2 * spots, squared_norms(spots) + 1, np.ones_like(spots[:, 0])])
-    right = np.column_stack([others, np.ones_like(others[:, 0]), squared_norms(others)])
-    kernel = left @ right.T
+def _lift(spots: np.ndarray) -> np.ndarray:
+    """Spots as (x, y, 1, squared length), which turns the sums below into matrix products."""
+    return np.column_stack([spots, np.ones_like(spots[:, 0]), squared_norms(spots)])
+
+
+def _closeness(lifted: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Student-t kernel, 1 / (1 + squared distance), between lifted spots."""
+    kernel = lifted @ _ONE_PLUS_SQUARED_DISTANCE @ others.T
     return np.reciprocal(kernel, out=kernel)
 
 
 def _pull(weights: np.ndarray, spots: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each spot, the weighted sum of the arrows from it to the others."""
-    sums = weights @ np.column_stack([others, np.ones_like(others[:, 0])])
-    return sums[:, :2] - sums[:, 2:] * spots
+    """For each spot, the weighted sum of the arrows from it to the lifted others."""
+    sums = weights @ others
+    return sums[:, :2] - sums[:, 2:3] * spots
 
 
 def _lay_out(landmarks: np.ndarray, perplexity: float) -> np.ndarray:
     """Exact t-SNE of the landmarks, starting from their principal components."""
     size = len(landmarks)
-    if size == 1:
-        return np.zeros((1, 2))
+    if size <= 1:
+        return np.zeros((size, 2))
     squares = squared_distances(landmarks, landmarks)
     np.fill_diagonal(squares, np.inf)
     affinity = np.zeros((size, size), dtype=np.float32)
@@ -114,17 +114,26 @@ def _lay_out(landmarks: np.ndarray, perplexity: float) -> np.ndarray:
     velocity, gains, rate = np.zeros_like(spots), np.ones_like(spots), size / 6
     for steps, exaggeration, momentum in _LAYOUT_PHASES:
         for _ in range(steps):
-            kernel = _closeness(spots, spots)
-            np.fill_diagonal(kernel, 0)
-            force = exaggeration * _pull(affinity * kernel, spots, spots)
-            total = kernel.sum()
-            force -= _pull(np.square(kernel, out=kernel), spots, spots) / total
+            force = _forces(spots, affinity, exaggeration)
             gains = np.maximum(np.where(velocity * force > 0, gains + 0.2, gains * 0.8), 0.01)
             velocity = momentum * velocity + rate * gains * force
             spots += velocity
     return spots.astype(np.float64)
 
 
+def _forces(spots: np.ndarray, affinity: np.ndarray, exaggeration: float) -> np.ndarray:
+    """The downhill direction of the t-SNE cost: similar spots attract, and all repel."""
+    attraction, repulsion = np.empty_like(spots), np.empty_like(spots)
+    lifted, total = _lift(spots), 0.0
+    for rows in _blocks(len(spots)):
+        kernel = _closeness(lifted[rows], lifted)
+        np.fill_diagonal(kernel[:, rows], 0)
+        total += kernel.sum()
+        attraction[rows] = _pull(affinity[rows] * kernel, spots[rows], lifted)
+        repulsion[rows] = _pull(np.square(kernel, out=kernel), spots[rows], lifted)
+    return exaggeration * attraction - repulsion / total
+
+
 def _place(
     authors: np.ndarray, landmarks: np.ndarray, layout: np.ndarray, perplexity: float
 ) -> np.ndarray:
@@ -138,15 +147,15 @@ def _place(
 
 def _descend(nearest: np.ndarray, affinity: np.ndarray, layout: np.ndarray) -> np.ndarray:
     """Move spots that their nearest landmarks attract and all landmarks repel."""
-    anchors = layout[nearest]
+    anchors, lifted = layout[nearest], _lift(layout)
     spots = np.median(anchors[:, :_STARTING_NEIGHBOURS], axis=1)
     velocity = np.zeros_like(spots)
     for _ in range(_PLACEMENT_STEPS):
-        kernel = _closeness(spots, layout)
+        kernel = _closeness(_lift(spots), lifted)
         attraction = affinity * np.take_along_axis(kernel, nearest, axis=1)
         force = (attraction[:, None] @ anchors)[:, 0] - attraction.sum(axis=1)[:, None] * spots
         total = kernel.sum(axis=1, keepdims=True)
-        force -= _pull(np.square(kernel, out=kernel), spots, layout) / total
+        force -= _pull(np.square(kernel, out=kernel), spots, lifted) / total
         velocity = _PLACEMENT_MOMENTUM * velocity + force
         spots += velocity
     return spots

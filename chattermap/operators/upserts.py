@@ -9,6 +9,7 @@ from chattermap.operators.cleaning import dedup_posts, usable_posts
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import COUNTS, engagement_counts
 from chattermap.operators.labelling import latest_themes, theme_summary
+from chattermap.operators.skew import join_small
 from chattermap.sources.tables import Batch, Output
 from chattermap.sources.workspace import materialize
 
@@ -64,10 +65,23 @@ class PostEmbeddingStore:
         )
         if not self.table.exists():
             return self.table.replace(self._encode(current, number))
-        current, stored = materialize(current), self.table.read().drop("fid")
-        unchanged = current.drop("cleaned_text").join(stored, ["post_key", "digest"])
-        changed = current.join(stored, ["post_key", "digest"], "left_anti")
-        return self.table.replace(self._encode(changed, number).unionByName(unchanged))
+        stored = self.table.read()
+        before = stored.selectExpr("post_key", "fid AS old_fid", "digest AS old_digest")
+        changes = materialize(
+            current.join(before, "post_key", "full")
+            .withColumn("same_text", F.expr("digest <=> old_digest"))
+            .where("NOT (same_text AND fid <=> old_fid)")
+        )
+        # Few stored posts change between loads, so the stored vectors are seldom shuffled.
+        edits = changes.where("old_digest IS NOT NULL")
+        edits = edits.selectExpr("post_key", "same_text", "fid AS new_fid")
+        kept = (
+            join_small(stored, edits, "post_key", "left")
+            .where("same_text IS NOT FALSE")
+            .withColumn("fid", F.expr("IF(same_text, new_fid, fid)"))
+        )
+        fresh = changes.where("digest IS NOT NULL AND NOT same_text").select(current.columns)
+        return self.table.replace(self._encode(fresh, number).unionByName(kept[stored.columns]))
 
     def _encode(self, posts: DataFrame, number: int) -> DataFrame:
         encoded = self._encoder.encode(posts).drop("cleaned_text")

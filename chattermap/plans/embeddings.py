@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chattermap.operators import embeddings
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.encoders import Encoder, HashingEncoder, pretrained_encoder, token_encoder
+from chattermap.operators.skew import spread
 from chattermap.operators.timelines import posts_by
 from chattermap.plans.cleaning import TOKEN_SQL, USABLE_POSTS_SQL, WORD_SQL
 from chattermap.plans.ranking import TOP_USERS_SQL, rank_authors
@@ -24,13 +25,13 @@ def encoder_for(data: Dataset, encoder: Encoder | None = None) -> Encoder:
 def embed_text(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """The unit vector of every usable post row."""
     data = Dataset(spark, data_dir)
-    encoded = encoder_for(data, encoder).encode(usable_posts(data.posts))
+    encoded = encoder_for(data, encoder).encode(usable_posts(spread(data.posts)))
     return encoded.select("fid", "hash", "embedding")
 
 
 def embed_text_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable post row as a sparse unit vector of hashed word counts. Needs no model."""
-    encoded = HashingEncoder().encode_sparse(usable_posts(Dataset(spark, data_dir).posts))
+    encoded = HashingEncoder().encode_sparse(usable_posts(spread(Dataset(spark, data_dir).posts)))
     return encoded.select("fid", "hash", "buckets", "weights")
 
 

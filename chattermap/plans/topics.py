@@ -7,6 +7,7 @@ from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import post_engagement
 from chattermap.operators.labelling import latest_themes
 from chattermap.operators.representatives import member_posts
+from chattermap.operators.skew import spread
 from chattermap.plans.cleaning import USABLE_POSTS_SQL, WORD_SQL
 from chattermap.plans.embeddings import TEXT_VECTORS_SQL, encoder_for
 from chattermap.plans.labels import (
@@ -26,7 +27,7 @@ def author_topic_mix(
 ) -> DataFrame:
     """How each author's posts spread over the clusters, which one mean vector hides."""
     data = Dataset(spark, data_dir)
-    tagged = topics.tag_posts(data.posts, saved_centers(data), encoder_for(data, encoder))
+    tagged = topics.tag_posts(spread(data.posts), saved_centers(data), encoder_for(data, encoder))
     return topics.author_topic_mix(tagged)
 
 

@@ -27,6 +27,11 @@ class Field:
     alias: str | None = None
     required: bool = True
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The names under which a file may hold this column."""
+        return (self.name, self.alias) if self.alias else (self.name,)
+
 
 _WHOLE = (T.IntegralType,)
 _TEXT = (T.StringType,)
@@ -64,11 +69,6 @@ MODEL_REPLY_FIELDS = (
 )
 
 
-def schema_of(fields: Sequence[Field]) -> str:
-    """The fields as a DDL schema."""
-    return ", ".join(f"{field.name} {field.sql_type}" for field in fields)
-
-
 def read_table(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
     """Read a Parquet file or folder as exactly ``fields``. Other columns are ignored."""
     try:
@@ -82,7 +82,7 @@ def read_table(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataF
 
 
 def _conversion(field: Field, stored: dict[str, T.StructField], path: str) -> str:
-    column = stored.get(field.name) or stored.get((field.alias or field.name).lower())
+    column = next((stored[name.lower()] for name in field.names if name.lower() in stored), None)
     if column is None:
         if field.required:
             raise InputError(f"{path} has no column {field.name}")

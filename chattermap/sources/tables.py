@@ -54,7 +54,11 @@ class Table:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether a write for this batch has finished."""
-        return batch.number <= self._state()["applied"].get(batch.name, -1)
+        latest = self._state()["applied"].get(batch.name, -1)
+        if batch.number < latest:
+            # A stream only ever repeats its latest batch, so this one has started counting anew.
+            raise RuntimeError(f"{self.folder} is ahead of {batch.name}; was its checkpoint lost?")
+        return batch.number == latest
 
     def origin(self) -> str | None:
         """What the writer said that the current rows were made from."""
@@ -85,6 +89,7 @@ class Table:
             self._versions.commit(self._versions.next(), {**state, "parts": {}, "origin": None})
 
     def _state(self) -> dict[str, Any]:
+        """The manifest: batches held per version in ``parts``, latest numbers in ``applied``."""
         return self._versions.current() or {"parts": {}, "applied": {}, "origin": None}
 
     def _load(self, versions: Iterable[str], schema: dict[str, Any]) -> DataFrame:

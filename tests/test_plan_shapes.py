@@ -14,7 +14,11 @@ from tests.support import plan_of
 @pytest.fixture(autouse=True)
 def as_on_large_tables(settings):
     settings(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.maxPartitionBytes": "1024",
+            "spark.sql.maxMetadataStringLength": "999",
+        }
     )
 
 

@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
+from chattermap.operators.encoders import HashingEncoder
 from chattermap.operators.representatives import sample_cluster_users
-from chattermap.plans.representatives import representative_posts
+from chattermap.plans.representatives import central_posts, representative_posts
 from chattermap.plans.saved_clusters import CLUSTER_CENTERS_SQL
 from tests.support import json_records, rows_of, run_sql
 
@@ -26,3 +29,8 @@ def test_the_report_lists_every_center_with_its_posts_in_order(spark, odd_dir, o
         record["cluster"]: [(p["rank"], p["text"], p["datetime"]) for p in record["posts"]]
         for record in json_records(output.json("representative_posts"))
     }
+
+
+def test_centers_from_another_encoder_are_refused(spark, odd_dir):
+    with pytest.raises(Exception, match="differ in length"):
+        central_posts(spark, odd_dir, HashingEncoder(8)).collect()

@@ -81,7 +81,8 @@ def test_batches_are_merged_once_each_and_compacted(spark, output, monkeypatch):
         rows = spark.range(2).selectExpr("id", f"{10**number}L AS n")
         assert table.add(rows, Batch("feed", number))
         assert not table.add(rows, Batch("feed", number))
-    assert not table.add(rows, Batch("feed", 2))
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        table.add(rows, Batch("feed", 2))
     assert rows_of(table.read()) == [(0, 1_111_111), (1, 1_111_111)]
     assert len(table.locations()) == 3
     history, last = table.history_and_last_batch()
