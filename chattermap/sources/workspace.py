@@ -40,7 +40,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, which also cuts its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Fresh columns: without adaptive execution, Spark can fail to join a checkpoint to its source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def drain(frame: DataFrame) -> None:

@@ -90,5 +90,7 @@ def test_ranks_run_on_across_the_slices_of_a_hot_group(spark):
     ],
     ids=["top_users", "user_posts", "all_user_embeddings", "reply_threads"],
 )
-def test_jobs_give_the_same_rows_when_salted(spark, odd_dir, job, sql):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_jobs_give_the_same_rows_when_salted(spark, settings, odd_dir, job, sql, adaptive):
+    settings({"spark.sql.adaptive.enabled": adaptive})
     assert_same_rows(job(spark, odd_dir), run_sql(odd_dir, sql))
