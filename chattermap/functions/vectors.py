@@ -58,7 +58,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def chunks(rows: int, width: int) -> Iterator[slice]:
+def _chunks(rows: int, width: int) -> Iterator[slice]:
     """Slices of ``rows`` that are small enough to be paired with ``width`` columns."""
     step = max(CHUNK_CELLS // max(width, 1), 16)
     return (slice(start, start + step) for start in range(0, rows, step))
@@ -75,16 +75,27 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1.0)[:, None]
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances from each left row to each right row; exactly 0 between equal rows."""
-    origin = right[0]
-    left, right = left - origin, right - origin
-    left_norms = squared_norms(left)[:, None]
-    squares = (-2 * left) @ right.T
-    squares += left_norms
-    squares += squared_norms(right)
-    squares[squares <= ROUNDING_NOISE * left_norms] = 0
-    return squares
+class DistancesTo:
+    """Squared Euclidean distances to a fixed set of vectors; exactly 0 between equal ones."""
+
+    def __init__(self, targets: np.ndarray):
+        # Measuring from one of the vectors keeps precision even if all lie far from zero.
+        self._origin = targets[0]
+        shifted = targets - self._origin
+        self._factors = np.vstack([-2 * shifted.T, np.ones(len(shifted)), squared_norms(shifted)])
+
+    def squared(self, points: np.ndarray) -> np.ndarray:
+        """A matrix with a row per point and a column per target."""
+        shifted = points - self._origin
+        norms = squared_norms(shifted)
+        squares = np.column_stack([shifted, norms, np.ones(len(shifted))]) @ self._factors
+        squares[squares <= ROUNDING_NOISE * norms[:, None]] = 0
+        return squares
+
+    def squared_in_chunks(self, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The same matrix, a bounded slice of its rows at a time."""
+        for rows in _chunks(len(points), self._factors.shape[1]):
+            yield rows, self.squared(points[rows])
 
 
 def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -92,7 +103,7 @@ def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     offsets = centers - centers[0]
     constants = (squared_norms(offsets) + 2 * offsets @ centers[0])[:, None]
     nearest = np.empty(len(points), dtype=np.int64)
-    for rows in chunks(len(points), len(centers)):
+    for rows in _chunks(len(points), len(centers)):
         scores = (-2 * offsets) @ points[rows].T
         scores += constants
         least = scores.min(axis=0)

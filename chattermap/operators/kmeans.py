@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.functions.vectors import (
+    DistancesTo,
     group_sums,
     nearest_rows,
-    squared_distances,
     squared_norms,
     to_lists,
     to_matrix,
@@ -251,14 +251,14 @@ def _distinct_rows(sample: np.ndarray) -> int:
 
 def _spread_centers(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Ends early if no other vector is left."""
-    chosen = [random.integers(len(sample))]
-    gaps = squared_distances(sample, sample[chosen])[:, 0]
+    to_sample, chosen = DistancesTo(sample), [random.integers(len(sample))]
+    [gaps] = to_sample.squared(sample[chosen])
     while len(chosen) < count and gaps.any():
         candidates = random.choice(len(sample), 2 + int(np.log(count)), p=gaps / gaps.sum())
-        narrowed = np.minimum(squared_distances(sample, sample[candidates]), gaps[:, None])
-        best = narrowed.sum(axis=0).argmin()
+        narrowed = np.minimum(to_sample.squared(sample[candidates]), gaps)
+        best = narrowed.sum(axis=1).argmin()
         chosen.append(candidates[best])
-        gaps = narrowed[:, best]
+        gaps = narrowed[best]
     return sample[chosen]
 
 

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from chattermap.functions.scores import RANK_DECIMALS, rounded
 from chattermap.functions.vectors import (
     ROUNDING_NOISE,
-    chunks,
+    DistancesTo,
     fingerprint,
     nearest_rows,
-    squared_distances,
     to_lists,
     to_matrix,
 )
@@ -172,11 +171,11 @@ def _cells_within(centers: np.ndarray, reach: float) -> Column:
     @F.arrow_udf("array<struct<cell: int, reach: double>>")
     def cells_within(embeddings: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
         points, homes, radius = to_matrix(embeddings), np.asarray(cells), np.asarray(radii)
-        spans = 2 * np.sqrt(squared_distances(centers, centers))
+        to_centers = DistancesTo(centers)
+        spans = 2 * np.sqrt(to_centers.squared(centers))
         spans[spans == 0] = np.inf
         lists = []
-        for rows in chunks(len(points), len(centers)):
-            squares = squared_distances(points[rows], centers)
+        for rows, squares in to_centers.squared_in_chunks(points):
             beyond_home = squares - np.take_along_axis(squares, homes[rows, None], axis=1)
             shares = np.maximum(beyond_home, 0) / spans[homes[rows]] / radius[rows, None]
             wanted = shares <= reach
@@ -198,12 +197,11 @@ def _closest(guests: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndar
         return found, distances
     points, others = to_matrix(guests["embedding"]), to_matrix(residents["embedding"])
     ids = np.asarray(residents["user_id"])
-    for rows in chunks(len(points), len(others)):
+    for rows, squares in DistancesTo(others).squared_in_chunks(points):
         # A matrix product finds the contenders; their distances are then worked out precisely.
-        squares = squared_distances(points[rows], others)
         last = np.partition(squares, count - 1, axis=1)[:, count - 1]
         cut = (np.sqrt(last) + TIE_MARGIN) ** 2 + ROUNDING_NOISE * squares[:, 0]
-        guest, other = np.nonzero(squares <= cut[:, None])
+        guest, other = np.divmod(np.flatnonzero(squares <= cut[:, None]), len(others))
         precise = np.linalg.norm(points[rows][guest] - others[other], axis=1)
         order = np.lexsort([ids[other], np.floor(precise * 10**RANK_DECIMALS + 0.5), guest])
         best = order[np.searchsorted(guest, np.arange(len(last)))[:, None] + np.arange(count)]

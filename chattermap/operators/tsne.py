@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.vectors import squared_distances, squared_norms, to_matrix
+from chattermap.functions.vectors import DistancesTo, squared_norms, to_matrix
 from chattermap.operators.kmeans import quantize
 from chattermap.operators.pca import POINT_TYPE, leading_directions, to_points
 from chattermap.operators.vector_set import SEED, VectorSet
@@ -49,8 +49,9 @@ def with_map_coordinates(
     @F.arrow_udf(POINT_TYPE)
     def place(embeddings: pa.Array) -> pa.Array:
         authors, (known, spots) = to_matrix(embeddings), shared.value
-        pieces = (authors[rows] for rows in _blocks(len(authors)))
-        return to_points(np.vstack([_place(piece, known, spots, perplexity) for piece in pieces]))
+        to_landmarks = DistancesTo(known)
+        pieces = (to_landmarks.squared(authors[rows]) for rows in _blocks(len(authors)))
+        return to_points(np.vstack([_place(squares, spots, perplexity) for squares in pieces]))
 
     placed = points.frame.withColumn("_point", place("embedding"))
     return placed.select("*", "_point.*").drop("_point", "embedding")
@@ -102,7 +103,7 @@ def _lay_out(landmarks: np.ndarray, perplexity: float) -> np.ndarray:
     size = len(landmarks)
     if size <= 1:
         return np.zeros((size, 2))
-    squares = squared_distances(landmarks, landmarks)
+    squares = DistancesTo(landmarks).squared(landmarks)
     np.fill_diagonal(squares, np.inf)
     affinity = np.zeros((size, size), dtype=np.float32)
     np.put_along_axis(affinity, *_affinities(squares, size - 1, perplexity), axis=1)
@@ -134,11 +135,8 @@ def _forces(spots: np.ndarray, affinity: np.ndarray, exaggeration: float) -> np.
     return exaggeration * attraction - repulsion / total
 
 
-def _place(
-    authors: np.ndarray, landmarks: np.ndarray, layout: np.ndarray, perplexity: float
-) -> np.ndarray:
-    """Each author's spot in the fixed layout. No author's spot depends on another's."""
-    squares = squared_distances(authors, landmarks)
+def _place(squares: np.ndarray, layout: np.ndarray, perplexity: float) -> np.ndarray:
+    """Authors' spots, from their squared distances to the landmarks and from nothing else."""
     spots, is_new = layout[squares.argmin(axis=1)], squares.all(axis=1)
     if is_new.any():
         spots[is_new] = _descend(*_affinities(squares[is_new], len(layout), perplexity), layout)

@@ -45,15 +45,21 @@ def test_the_estimate_is_exact_on_a_small_table(spark, request, dataset):
     assert_same_rows(estimate, run_sql(folder, saved_clusters.SILHOUETTE_SQL))
 
 
-def test_an_estimate_from_slices_is_close_and_repeatable(spark):
+@pytest.mark.parametrize("odd", [False, True], ids=["plain", "copies and outliers"])
+def test_an_estimate_from_slices_is_close_and_repeatable(spark, odd):
     vectors, labels = planted(groups=4, size=750, noise=2)
+    if odd:
+        vectors[:1000], labels[:1000], labels[1000] = vectors[0], 8, 9
+        vectors[-2:] *= 50
     users = vectors_frame(spark, vectors, labels)
     saved = scoring.Assignment(Counter(labels), lambda rows: np.asarray(rows["cluster"]))
     [first], [second] = (
         scoring.estimate_silhouettes(VectorSet(rows), [saved], max_probes=400)
         for rows in (users, users.repartition(4))
     )
-    assert 0 < abs(first - brute_force_silhouette(vectors, labels)) <= 0.01
+    error = abs(first - brute_force_silhouette(vectors, labels))
+    assert error <= 0.01
+    assert odd or error > 1e-9, "plain data should not need every slice"
     assert second == pytest.approx(first, abs=1e-12)
 
 
