@@ -151,6 +151,7 @@ class KMeans:
             steps = dict(zip(trials, _assign_all(points, list(trials.values()), earlier)))
             trials = {}
             for number, (fit, moved) in steps.items():
+                # This step tests the one before: if few vectors moved, that fit stands.
                 if number in fits:
                     allowed = SETTLED_SHARE * points.size if fits[number].sizes.all() else 0
                     if moved <= allowed:
@@ -246,6 +247,7 @@ def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndar
 
 
 def _distinct_rows(sample: np.ndarray) -> int:
+    # Adding zero turns -0.0 into 0.0.
     return len({row.tobytes() for row in sample + 0.0})
 
 

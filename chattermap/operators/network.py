@@ -14,7 +14,7 @@ from chattermap.functions.scores import engagement_score
 from chattermap.operators.engagement import engagement_events
 from chattermap.operators.representatives import member_posts
 from chattermap.operators.skew import KeyLoad, join_lookup
-from chattermap.sources.workspace import cached, materialize
+from chattermap.sources.workspace import cached, materialize, scratch_table
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
@@ -70,7 +70,7 @@ def _climb(links: DataFrame) -> DataFrame:
     load = KeyLoad.measure(climbing, "ancestor")
     while load.rows:
         above = known.selectExpr("post_key AS ancestor", "struct(*) AS above")
-        jumped = materialize(
+        jumped = scratch_table(
             load.join(climbing, above, "left").selectExpr(
                 "post_key",
                 "coalesce(above.ancestor, ancestor) AS ancestor",
@@ -122,6 +122,7 @@ def author_influence(graph: DataFrame, iterations: int = PAGERANK_ITERATIONS) ->
     )
     flows = _unit_flows(graph, accounts, iterations)
     totals = defaultdict(float, flows.groupBy("steps").sum("flow").collect())
+    # Latest first, so that a share's position is the number of steps it has been carried.
     shares = []
     for _ in range(iterations + 1):
         under_way = sum(share * totals[steps] for steps, share in enumerate(shares, start=1))

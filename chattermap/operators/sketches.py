@@ -80,7 +80,7 @@ def viral_posts(reactions: DataFrame, share: float = VIRAL_SHARE) -> DataFrame:
     sketch = f"approx_top_k(post_key, {int(8 / share)}, {int(16 / share)}) AS frequent"
     groups = keyed(reactions).groupBy(_merge_group()).agg(*expressions("count(*) AS n", sketch))
     return (
-        groups.withColumn("total_rows", F.expr("sum(n) OVER ()"))
+        groups.selectExpr("sum(n) AS total_rows", "flatten(collect_list(frequent)) AS frequent")
         .selectExpr("inline(frequent) AS (post_key, estimate)", "total_rows")
         .groupBy("post_key")
         .agg(*expressions("sum(estimate) AS reaction_estimate", "max(total_rows) AS total_rows"))

@@ -119,8 +119,8 @@ def semi_join(
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with a ``rank``. Tasks keep a heap each; only winners are sorted."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(count).withColumn("rank", rank)
+    winners = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return winners.withColumn("rank", F.expr("CAST(monotonically_increasing_id() + 1 AS INT)"))
 
 
 def top_per_group(

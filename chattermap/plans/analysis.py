@@ -127,7 +127,7 @@ class TopicAnalysis:
         inputs = [describe_files(self.data.spark, path) for path in paths]
 
         def compute() -> Tables:
-            return {"top_users": rank_authors(self.data, count, min_posts, self._counts)}
+            return {"top_users": rank_authors(self.data, count, min_posts)}
 
         stage = self._stage("ranking", compute, inputs=inputs, count=count, min_posts=min_posts)
         ranked = stage.tables["top_users"]
@@ -185,8 +185,9 @@ class TopicAnalysis:
         members, centers = clustering.tables["user_clusters"], clustering.tables["cluster_centers"]
 
         def compute() -> Tables:
+            counts = engagement_counts(self.data.posts, self.data.reactions)
             chosen = representative_posts(
-                self.data.posts, self._counts, members, centers, self._encoder, count, seed
+                self.data.posts, counts, members, centers, self._encoder, count, seed
             )
             return {"representative_posts": chosen}
 
@@ -220,10 +221,6 @@ class TopicAnalysis:
     def _encoder(self) -> Encoder:
         return encoder_for(self.data, self._given_encoder)
 
-    @cached_property
-    def _counts(self) -> DataFrame:
-        return materialize(engagement_counts(self.data.posts, self.data.reactions))
-
     def _stage(self, name: str, compute: Callable[[], Tables], **settings: object) -> Stage:
         return self.store.run(name, settings, compute, reuse=name in self.reuse)
 
@@ -245,13 +242,18 @@ def topic_analysis_run(
     data_dir: str,
     output_dir: str | None = None,
     options: Options = Options(),
+    encoder: Encoder | None = None,
+    client: ModelClient | None = None,
     reuse: Collection[str] = (),
 ) -> DataFrame:
-    """The whole analysis, with the first run of the dataset's reply log in the model's place."""
-    data = Dataset(spark, data_dir)
-    client = replay_client(earliest_run(data.model_replies))
-    analysis = TopicAnalysis(data, Output(spark, output_dir), options, client=client, reuse=reuse)
-    return analysis.run().authors()
+    """The whole analysis, with one row per embedded author.
+
+    Unless a ``client`` is given, the first run of the dataset's reply log takes the model's place.
+    To run with no model at all, use ``TopicAnalysis``.
+    """
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    client = client or replay_client(earliest_run(data.model_replies))
+    return TopicAnalysis(data, output, options, encoder, client, reuse).run().authors()
 
 
 def topic_analysis_rerun(

@@ -44,6 +44,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, so that Spark knows the true size afterwards.
+
+    A checkpoint keeps the estimated size, which a loop of self-joins squares again and again until
+    planning is slower than the work.
+    """
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def drain(frame: DataFrame) -> None:
     """Compute every row and column of a frame on the executors, and keep nothing."""
     frame.write.save(format="noop", mode="append")

@@ -6,7 +6,7 @@ import pytest
 from chattermap.operators import vector_set
 from chattermap.operators.centers import center_table, with_nearest_center
 from chattermap.operators.kmeans import KMeans, settle_on_sample, warm_start
-from chattermap.operators.sweep import choose_clustering, sweep_cluster_counts
+from chattermap.operators.sweep import Sweep, choose_clustering, sweep_cluster_counts
 from chattermap.plans import clustering, saved_clusters
 from chattermap.plans.cleaning import CLEANED_TEXT_SQL, DEDUP_POSTS_SQL
 from chattermap.plans.embeddings import ALL_USER_EMBEDDINGS_SQL, TEXT_VECTORS_SQL
@@ -121,6 +121,10 @@ def test_the_sweep_finds_planted_groups(spark):
     assert len(set(zip(labels_from(fit, frame), groups))) == 6
 
 
+def test_the_smaller_count_wins_a_tie(spark):
+    assert Sweep(spark.range(0), fits={}, scores={7: 0.4, 5: 0.1, 6: 0.4}).best_k == 6
+
+
 def test_the_sweep_stays_below_the_number_of_distinct_vectors(spark):
     seven, five = (vectors_frame(spark, np.tile(np.eye(n), (4, 1))) for n in (7, 5))
     assert list(sweep_cluster_counts(seven).scores) == [5, 6]

@@ -2,7 +2,10 @@
 
 import pytest
 
+from chattermap.operators.engagement import engagement_counts
+from chattermap.operators.timelines import timelines
 from chattermap.plans import cleaning, engagement, ranking
+from chattermap.sources.inputs import Dataset
 from tests import datasets
 from tests.support import assert_same_rows, report_text, rows_of
 
@@ -61,6 +64,13 @@ def test_the_ranking_takes_its_cuts_as_options_and_is_reported(spark, small_dir,
     ]
 
 
+def test_one_authors_timeline_counts_everyones_engagement(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    timeline = timelines(data.posts.where("fid = 2"), engagement_counts(data.posts, data.reactions))
+    found = timeline.select("rank", "hash", "likes_count", "reply_count")
+    assert rows_of(found) == [(1, "0xb1", 1, 1), (2, "0xb1", 1, 1)]
+
+
 def test_rejected_reactions_are_quarantined_with_a_reason(spark, small_dir, output):
     kept = cleaning.dedup_reactions(spark, small_dir, output.folder)
     reasons = [row.reason for row in output.table("quarantined_reactions").read().collect()]

@@ -64,6 +64,12 @@ def test_a_lookup_is_broadcast_only_within_the_bound(spark, join):
     assert_same_rows(within, beyond)
 
 
+@pytest.mark.parametrize("count", [3, 500])
+def test_top_rows_are_ranked_whether_or_not_the_limit_bites(spark, count):
+    top = skew.top_rows(spark.range(100, numPartitions=7), [F.desc("id")], count)
+    assert_same_rows(top, spark.range(max(100 - count, 0), 100).selectExpr("id", "100 - id rank"))
+
+
 @pytest.mark.parametrize("count", [3, 1500])
 def test_top_per_group_cuts_before_a_group_comes_together(spark, count):
     rows = hot_rows(spark).selectExpr("key % 3 AS key", "value")
