@@ -8,7 +8,10 @@ from chattermap.functions.text import SPACE_SEPARATORS
 
 def post_key(post_hash: Column | str) -> Column:
     """A hash in lower case and without space padding. Tabs and line breaks are not padding."""
-    return F.lower(F.btrim(post_hash, F.lit(SPACE_SEPARATORS)))
+    # Nearly all hashes are ASCII, where the plain trim does the same at a fraction of the cost.
+    is_ascii = F.length(post_hash) == F.octet_length(post_hash)
+    trimmed = F.btrim(post_hash, F.lit(SPACE_SEPARATORS))
+    return F.lower(F.when(is_ascii, F.trim(post_hash)).otherwise(trimmed))
 
 
 def target_hash(cast_id: Column | str) -> Column:
