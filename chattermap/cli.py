@@ -96,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     summary = "Rank authors, embed, cluster and map them, pick posts and label the clusters."
-    analyse = commands.add_parser("analyse", help=summary, description=summary)
+    analyse = commands.add_parser("analyse", **{**_described(Options), "help": summary})
     analyse.epilog = f"Labelling needs the settings {MODEL_URL_SETTING} and {MODEL_NAME_SETTING}."
     _add_arguments(analyse, Options, _analyse)
     _add_input_paths(analyse)

@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.operators.centers import with_nearest_center
-from chattermap.operators.vector_sums import mean_vector, merge_vector_sums, sum_vectors
+from chattermap.operators.centers import cluster_centers, with_nearest_center
 from chattermap.sources.workspace import materialize
 
 FOLDS = 5
@@ -15,35 +14,26 @@ FOLDS = 5
 def cross_predict(embeddings: DataFrame, labels: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Predict each author's label as that of the nearest label mean in the other folds.
 
-    Means are hardly moved by wrong labels, of which there are many, and one pass of sums per fold
-    and label trains the models of all folds.
+    Such a model trains in one pass, and wrong labels, of which there are many, hardly move it.
     """
     known = labels.selectExpr("user_id", "cluster AS label")
     authors = embeddings.join(known, "user_id", "left").selectExpr(
         "user_id", "embedding", "label", f"CAST(pmod(user_id, {folds}) AS INT) AS fold"
     )
     authors = materialize(authors)
-    models = materialize(_label_means(authors.where("label IS NOT NULL"), folds))
-    per_fold = (
-        with_nearest_center(authors.where(f"fold = {fold}"), models.where(f"fold = {fold}"))
-        for fold in range(folds)
-    )
-    predicted = reduce(DataFrame.union, per_fold).selectExpr("user_id", "cluster AS predicted")
-    return authors.select("user_id", "label", "fold").join(predicted, "user_id", "left")
+    labelled = authors.where("label IS NOT NULL").withColumnRenamed("label", "cluster")
 
+    def train(fold: int) -> DataFrame:
+        return cluster_centers(labelled.where(f"fold != {fold}")).withColumn("fold", F.lit(fold))
 
-def _label_means(labelled: DataFrame, folds: int) -> DataFrame:
-    """For each held-out ``fold``, the ``center`` of each label in the other folds."""
-    fold, label = "CAST(split(part, ':')[0] AS INT)", "CAST(split(part, ':')[1] AS BIGINT)"
-    sums = sum_vectors(labelled.withColumn("part", F.concat_ws(":", "fold", "label")), "part")
-    training = (
-        sums.withColumn("held_out", F.expr(f"explode(sequence(0, {folds - 1}))"))
-        .where(f"held_out != {fold}")
-        .withColumn("part", F.expr(f"concat_ws(':', held_out, {label})"))
-    )
-    return merge_vector_sums(training, "part").select(
-        F.expr(f"{fold} AS fold"), F.expr(f"{label} AS cluster"), mean_vector().alias("center")
-    )
+    models = materialize(reduce(DataFrame.union, map(train, range(folds))))
+
+    def predict(fold: int) -> DataFrame:
+        return with_nearest_center(authors.where(f"fold = {fold}"), models.where(f"fold = {fold}"))
+
+    nearest = reduce(DataFrame.union, map(predict, range(folds)))
+    predicted = nearest.selectExpr("user_id", "cluster AS predicted")
+    return authors.select("user_id", "label", "fold").join(predicted, "user_id", "left")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:

@@ -138,6 +138,7 @@ class _CellIndex:
             .withColumn("lane", F.pmod(F.hash("user_id"), lanes))
             .drop("home")
         )
+        # Both sides stem from one frame, and a cogroup needs columns that it can tell apart.
         hosts = self.homes.select(
             *(F.col(name).alias(name) for name in ("user_id", "embedding", "cell", "shard")),
             F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),

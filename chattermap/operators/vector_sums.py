@@ -4,7 +4,7 @@ Spark has no aggregate for arrays. Here each task folds its rows to one per key
 and again after it, a batch at a time, so the size of a group never matters.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +26,20 @@ def sum_vectors(
     post vectors are summed where they are made.
     """
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = (batch for batch in batches if batch.num_rows)
-        return _fold(key, ((b[0], to_vectors(b[1]), np.ones(b.num_rows)) for b in filled))
+    def single_vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return to_vectors(batch["value"]), np.ones(batch.num_rows)
 
-    return merge_vector_sums(rows.select(key, values).mapInArrow(fold, _schema(rows, key)), key)
+    partial_sums = _fold(rows.select(key, values).toDF(key, "value"), key, single_vectors)
+    return merge_vector_sums(partial_sums, key)
 
 
 def merge_vector_sums(sums: DataFrame, key: str) -> DataFrame:
     """Add up partial results of ``sum_vectors`` to one row per key."""
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = (batch for batch in batches if batch.num_rows)
-        return _fold(key, ((b[0], to_matrix(b[1]), np.asarray(b[2])) for b in filled))
+    def summed_vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return to_matrix(batch["vector_sum"]), np.asarray(batch["vector_count"])
 
-    gathered = sums.select(key, "vector_sum", "vector_count").repartition(key)
-    return gathered.sortWithinPartitions(key).mapInArrow(fold, _schema(sums, key))
+    return _fold(sums.repartition(key).sortWithinPartitions(key), key, summed_vectors)
 
 
 def mean_vector() -> Column:
@@ -49,32 +47,35 @@ def mean_vector() -> Column:
     return F.expr("transform(vector_sum, total -> total / vector_count)")
 
 
-def _schema(rows: DataFrame, key: str) -> str:
-    key_type = rows.schema[key].dataType.simpleString()
-    return f"{key} {key_type}, vector_sum array<double>, vector_count bigint"
-
-
 def _fold(
-    key: str, batches: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]]
-) -> Iterator[pa.RecordBatch]:
+    rows: DataFrame,
+    key: str,
+    sums_and_counts: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
     """Sum each batch by key. Its last key is carried on, so sorted input gives one row per key."""
-    carried = None
-    for keys, vectors, counts in batches:
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = None
+        for batch in (batch for batch in batches if batch.num_rows):
+            keys, (vectors, counts) = batch[key], sums_and_counts(batch)
+            if carried is not None:
+                keys = pa.concat_arrays([carried[key], keys])
+                vectors = np.vstack([to_matrix(carried["vector_sum"]), vectors])
+                counts = np.concatenate([carried["vector_count"], counts])
+            coded = keys.dictionary_encode(null_encoding="encode")
+            groups, size = np.asarray(coded.indices), len(coded.dictionary)
+            folded = pa.record_batch(
+                {
+                    key: coded.dictionary,
+                    "vector_sum": to_lists(group_sums(vectors, groups, size)),
+                    "vector_count": np.bincount(groups, counts, size).astype(np.int64),
+                }
+            )
+            if size > 1:
+                yield folded.slice(0, size - 1)
+            carried = folded.take([size - 1])
         if carried is not None:
-            keys = pa.concat_arrays([carried[key], keys])
-            vectors = np.vstack([to_matrix(carried["vector_sum"]), vectors])
-            counts = np.concatenate([carried["vector_count"], counts])
-        coded = keys.dictionary_encode(null_encoding="encode")
-        groups, size = np.asarray(coded.indices), len(coded.dictionary)
-        folded = pa.record_batch(
-            {
-                key: coded.dictionary,
-                "vector_sum": to_lists(group_sums(vectors, groups, size)),
-                "vector_count": np.bincount(groups, counts, size).astype(np.int64),
-            }
-        )
-        if size > 1:
-            yield folded.slice(0, size - 1)
-        carried = folded.take([size - 1])
-    if carried is not None:
-        yield carried
+            yield carried
+
+    key_type = rows.schema[key].dataType.simpleString()
+    return rows.mapInArrow(fold, f"{key} {key_type}, vector_sum array<double>, vector_count bigint")

@@ -37,7 +37,13 @@ STAGES = ("ranking", "embedding", "clustering", "representatives", "topics")
 
 @dataclass(frozen=True)
 class Options:
-    """What can be chosen for a run. Without ``clusters``, their number is chosen by silhouette."""
+    """What can be chosen for a run.
+
+    Of the authors with at least ``min_posts`` posts, the ``top_users`` most popular are analysed.
+    They are put into ``clusters`` groups, or else into the number from 5 to 20 that has the best
+    silhouette. The model is shown ``posts_per_cluster`` posts of each. Equal inputs and an equal
+    ``seed`` give equal results.
+    """
 
     top_users: int = TOP_USERS
     min_posts: int = MIN_POSTS
