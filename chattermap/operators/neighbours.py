@@ -200,7 +200,7 @@ def _closest(guests: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndar
     ids = np.asarray(residents["user_id"])
     for rows, squares in DistancesTo(others).squared_in_chunks(points):
         # A matrix product finds the contenders; their distances are then worked out precisely.
-        last = np.partition(squares, count - 1, axis=1)[:, count - 1]
+        last = _value_above_smallest(squares, count)
         cut = (np.sqrt(last) + TIE_MARGIN) ** 2 + ROUNDING_NOISE * squares[:, 0]
         guest, other = np.divmod(np.flatnonzero(squares <= cut[:, None]), len(others))
         precise = np.linalg.norm(points[rows][guest] - others[other], axis=1)
@@ -208,3 +208,14 @@ def _closest(guests: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndar
         best = order[np.searchsorted(guest, np.arange(len(last)))[:, None] + np.arange(count)]
         found[rows], distances[rows] = ids[other[best]], precise[best]
     return found, distances
+
+
+def _value_above_smallest(matrix: np.ndarray, count: int) -> np.ndarray:
+    """For each row, a value that its ``count`` smallest do not exceed, and few others undercut.
+
+    Choosing among the minima of some groups of columns is far cheaper than among all columns.
+    """
+    rows, columns = matrix.shape
+    groups = min(columns, 16 * count)
+    minima = matrix[:, : columns - columns % groups].reshape(rows, -1, groups).min(axis=1)
+    return np.partition(minima, count - 1, axis=1)[:, count - 1]

@@ -46,7 +46,7 @@ def preprocess_posts(
 def top_users_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking on clean data beside the raw one, which shows who profits from repeats."""
     data = Dataset(spark, data_dir)
-    unique = materialize(cleaning.dedup_posts(data.posts))
+    unique = cleaning.dedup_posts(data.posts)
     clean = cleaning.preprocess_posts(unique, cleaning.dedup_reactions(data.account_reactions))
     return ranking.top_users_deduplicated(clean, rank_authors(data))
 
