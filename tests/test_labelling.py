@@ -5,8 +5,8 @@ from dataclasses import replace
 from pathlib import Path
 from time import monotonic
 
+import hypothesis
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chattermap.functions.replies import parse_reply
@@ -58,8 +58,8 @@ def test_fields_of_valid_replies(response, fields):
     assert parse_reply(response)[1:] == fields
 
 
-@settings(database=None, deadline=None)
-@given(st.text(), st.lists(st.text()), st.text(st.characters(exclude_characters="{}")))
+@hypothesis.settings(database=None, deadline=None)
+@hypothesis.given(st.text(), st.lists(st.text()), st.text(st.characters(exclude_characters="{}")))
 def test_any_strings_survive_amid_prose(theme, names, prose):
     answer = json.dumps({"cluster_theme": theme, "topics": [{"label": name} for name in names]})
     reply = parse_reply(prose + answer + prose)
@@ -136,6 +136,15 @@ def test_the_hosted_client_posts_the_prompt_with_the_key(monkeypatch):
     assert json.loads(request.data) == body
 
 
+def test_the_session_settings_name_the_endpoint(spark, settings, tmp_path):
+    # A file URL answers every request with the file, so no server is needed.
+    endpoint = tmp_path / "answer.json"
+    endpoint.write_text(json.dumps({"choices": [{"message": {"content": GOOD}}]}))
+    settings({labels.MODEL_URL_SETTING: endpoint.as_uri(), labels.MODEL_NAME_SETTING: "small"})
+    answers = ask_model(requests_for(spark, "Hello"), labels.configured_client(spark))
+    assert rows_of(label_outcomes(answers)) == [(0, 1, True, "Cats", "x, ")]
+
+
 def test_hosted_labelling_sends_each_cluster_its_own_prompt(spark, odd_dir):
     with pytest.raises(ValueError, match=labels.MODEL_URL_SETTING):
         labels.label_clusters_hosted(spark, odd_dir)
