@@ -6,6 +6,7 @@ from chattermap.operators import prompts, representatives
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import engagement_counts
 from chattermap.operators.representatives import POSTS_PER_CLUSTER, USERS_PER_CLUSTER
+from chattermap.operators.skew import spread
 from chattermap.operators.vector_set import SEED
 from chattermap.plans.cleaning import CLEANED_TEXT_SQL
 from chattermap.plans.embeddings import EMBEDDED_POSTS_SQL, TEXT_VECTORS_SQL, encoder_for
@@ -17,8 +18,8 @@ from chattermap.sources.workspace import materialize
 
 
 def _scored_posts(data: Dataset, centers: DataFrame, encoder: Encoder | None) -> DataFrame:
-    encoder = encoder_for(data, encoder)
-    return representatives.centroid_similarity(data.posts, data.author_clusters, centers, encoder)
+    posts, encoder = spread(data.posts), encoder_for(data, encoder)
+    return representatives.centroid_similarity(posts, data.author_clusters, centers, encoder)
 
 
 def sample_cluster_users(
