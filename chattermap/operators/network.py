@@ -14,7 +14,7 @@ from chattermap.functions.scores import engagement_score
 from chattermap.operators.engagement import engagement_events
 from chattermap.operators.representatives import member_posts
 from chattermap.operators.skew import KeyLoad, join_lookup
-from chattermap.sources.workspace import cached, materialize, scratch_table
+from chattermap.sources.workspace import Scratch, cached, materialize
 
 DAMPING = 0.85
 PAGERANK_ITERATIONS = 20
@@ -48,18 +48,19 @@ def reply_threads(posts: DataFrame) -> DataFrame:
         join_lookup(replies, posts.selectExpr("post_key AS ancestor"), "ancestor", "left_semi")
     )
     roots = posts.join(links, "post_key", "left_anti")
-    placed = materialize(
-        _climb(links)
-        .selectExpr("post_key", "IF(at_root, ancestor, NULL) AS root_key", "depth")
-        .union(roots.selectExpr("post_key", "post_key AS root_key", "0L AS depth"))
-    )
+    with Scratch(posts.sparkSession, "threads") as scratch:
+        placed = materialize(
+            _climb(links, scratch)
+            .selectExpr("post_key", "IF(at_root, ancestor, NULL) AS root_key", "depth")
+            .union(roots.selectExpr("post_key", "post_key AS root_key", "0L AS depth"))
+        )
     sizes = placed.groupBy("root_key").agg(F.expr("count(*) AS thread_size"))
     return join_lookup(placed, sizes, "root_key", "left").selectExpr(
         "post_key", "root_key", "IF(root_key IS NULL, NULL, depth) AS depth", "thread_size"
     )
 
 
-def _climb(links: DataFrame) -> DataFrame:
+def _climb(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Follow links upwards by pointer jumping, so that depth n takes about log2(n) joins.
 
     Each join finishes all posts within the next band of depths. If it finishes none, no deeper post
@@ -70,7 +71,7 @@ def _climb(links: DataFrame) -> DataFrame:
     load = KeyLoad.measure(climbing, "ancestor")
     while load.rows:
         above = known.selectExpr("post_key AS ancestor", "struct(*) AS above")
-        jumped = scratch_table(
+        jumped = scratch.table(
             load.join(climbing, above, "left").selectExpr(
                 "post_key",
                 "coalesce(above.ancestor, ancestor) AS ancestor",

@@ -4,13 +4,17 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Self
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from chattermap.sources.versions import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 5
 
 
@@ -44,15 +48,41 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but through Parquet, so that Spark knows the true size afterwards.
+class Scratch:
+    """A new folder for a job's intermediate tables, which goes when the ``with`` block ends."""
 
-    A checkpoint keeps the estimated size, which a loop of self-joins squares again and again until
-    planning is slower than the work.
-    """
-    path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        files, path = hadoop_path(self._spark, self._folder)
+        files.delete(path, True)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but through Parquet, so that Spark knows the true size afterwards.
+
+        A checkpoint keeps the estimated size, which a loop of self-joins squares again and again
+        until planning is slower than the work. The write's shuffle files are released at once.
+        """
+        path = f"{self._folder}/{uuid4().hex}"
+        with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            frame.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one SQL setting for the actions in a ``with`` block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
 
 
 def drain(frame: DataFrame) -> None:

@@ -9,22 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "posts",
-    "reactions",
-    "token_vectors",
-    "author_vectors",
-    "author_clusters",
-    "model_replies",
-)
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            if Path(path := f"{data_dir}/{table}.parquet").exists():
-                connection.read_parquet(path).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 
