@@ -4,10 +4,12 @@ The library spends microseconds on every word, however often it has met it. Here
 where no token can span the cut, and only unknown words reach the library.
 """
 
+import array
 import hashlib
 import itertools
 import json
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +27,14 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1 << 20
 REMEMBERED_BYTES = 48
 
+_SEPARATOR = " |"
+# A space and then letters, or visible ASCII up to the separator's bar.
+_PLAIN_WORD = r"\A [\pL!-{]+\z"
 _PROBE = "It's one,  two.\n\n Drei  Männer... 12, 3.5 (a.b), e.g. x    y !. end "
 # The last byte but one of every Unicode white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# Texts are searched in stretches of this size, which stay in the processor's cache.
+_STRETCH_BYTES = 1 << 16
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -72,14 +79,25 @@ class WordEncoder:
         )
 
     def encode_words(self, words: pa.Array) -> Ragged:
-        """The ids of each string, straight from the library."""
-        sizes, ids = [], []
-        for start in range(0, len(words), 1024):
-            some = words[start : start + 1024].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                sizes.append(len(encoding))
-                ids += encoding.ids
-        return Ragged.from_sizes(np.array(ids, ID_TYPE), sizes)
+        """The ids that the library gives each word.
+
+        A call costs the library as much as a word does, so plain words are passed in long strings
+        with a separator between them, whose id then shows where each one ends.
+        """
+        separator = self._encode_each([_SEPARATOR]).values
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        spelled = words.to_numpy(zero_copy_only=False)
+        strings = [_SEPARATOR.join((*some, "")) for some in itertools.batched(spelled[plain], 64)]
+        joined = self._encode_each(strings).values
+        ends = np.flatnonzero(np.isin(joined, separator))
+        if len(separator) != 1 or len(ends) != plain.sum():
+            return self._encode_each(spelled)
+        others = self._encode_each(spelled[~plain])
+        plain_first = Ragged.from_sizes(
+            np.concatenate((np.delete(joined, ends), others.values)),
+            np.concatenate((np.diff(ends, prepend=-1) - 1, others.sizes)),
+        )
+        return plain_first.take(np.where(plain, plain.cumsum(), len(ends) + (~plain).cumsum()) - 1)
 
     def encode_texts(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each whole text, followed by ``end_id`` if there is one."""
@@ -96,8 +114,9 @@ class WordEncoder:
     def keeps_words_apart(self) -> bool:
         """Whether a trial text, and the added tokens, get the same ids word by word as whole."""
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trials = pa.array([_PROBE, *(f"a {token} b{token}." for token in added)])
-        return np.array_equal(self.encode_texts(trials).values, self.encode_words(trials).values)
+        trials = [_PROBE, *(f"a {token} b{token}." for token in added)]
+        by_word = self.encode_texts(pa.array(trials))
+        return np.array_equal(by_word.values, self._encode_each(trials).values)
 
     def pieces(self) -> dict[int, bytes]:
         """The bytes that each id of a byte-level vocabulary stands for."""
@@ -118,6 +137,14 @@ class WordEncoder:
         """What the vocabulary appends to a piece that ends a word."""
         return (getattr(self._tokenizer.model, "end_of_word_suffix", None) or "").encode()
 
+    def _encode_each(self, strings: Iterable[str]) -> Ragged:
+        sizes, ids = [], array.array("I")
+        for some in itertools.batched(strings, 32):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                sizes.append(len(encoding))
+                ids.fromlist(encoding.ids)
+        return Ragged.from_sizes(np.asarray(ids, ID_TYPE), sizes)
+
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as bytes. The words move to the front of the memory."""
         known = self._known
@@ -140,14 +167,16 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
 
     A word ends at a space that follows no white space, and at a full stop or comma after a letter.
     """
-    data = texts.values
-    earlier, before, here = data[:-2], data[1:-1], data[2:]
-    wide = before >= 0x80
-    for byte in _WIDE_SPACE_BYTES:
-        wide &= earlier != byte
-    solid = wide | ((before > ord(" ")) & (before < 0x7F))
-    letter = (before >= ord("a")) & (before <= ord("z"))
-    cut = np.zeros(len(data) + 1, bool)
-    cut[2:-1] = (solid & (here == ord(" "))) | (letter & ((here == ord(".")) | (here == ord(","))))
+    cut = np.zeros(len(texts.values) + 1, bool)
+    for start in range(0, len(texts.values), _STRETCH_BYTES):
+        data = texts.values[start : start + _STRETCH_BYTES + 2]
+        earlier, before, here = data[:-2], data[1:-1], data[2:]
+        wide = before >= 0x80
+        for byte in _WIDE_SPACE_BYTES:
+            wide &= earlier != byte
+        solid = wide | ((before > ord(" ")) & (before < 0x7F))
+        letter = (before >= ord("a")) & (before <= ord("z"))
+        stop = (here == ord(".")) | (here == ord(","))
+        cut[start + 2 : start + len(data)] = (solid & (here == ord(" "))) | (letter & stop)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
