@@ -75,6 +75,16 @@ class Ragged:
         """The chosen rows, in the order given."""
         return self.from_binary(self.to_binary().take(rows), self.values.dtype)
 
+    def between(self, first: int, stop: int) -> Self:
+        """The rows from ``first`` up to ``stop``, without a copy."""
+        offsets = self.offsets[first : stop + 1]
+        return type(self)(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
+    def expand(self, table: pa.Array, dtype: DTypeLike) -> Self:
+        """The same rows, with each value replaced by all the numbers in that entry of a table."""
+        entries = self.from_binary(table.take(self.values), dtype)
+        return type(self)(entries.values, entries.offsets[self.offsets])
+
     def to_binary(self) -> pa.Array:
         """Each row's bytes. Spark moves these without looking at the single numbers."""
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
@@ -109,6 +119,8 @@ def in_chunks(
             room -= ends[-1] - ends[start]
     if waiting:
         yield pa.concat_batches(waiting)
+    # The worker lives on, and Arrow would keep the memory of the largest chunk for it.
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:

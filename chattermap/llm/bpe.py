@@ -1,12 +1,14 @@
 """Encode a corpus through its table of distinct words, and decode it through the vocabulary.
 
-1. Spark splits every text into words.
-2. Consecutive documents form a *block*. A block numbers its distinct words, and its texts become
-   sequences of those *slots*.
-3. The blocks' words are shuffled by word. Each distinct word of the corpus is encoded there once.
-4. The ids return to their blocks and slots, and from the slots to every position.
-
-A word is shuffled once per block, not once per occurrence, so a frequent word is no hot key.
+1. Texts are split into words. A *block* of consecutive documents numbers its distinct words, so
+   that its texts become sequences of those *slots*.
+2. The blocks' words are shuffled by a hash partition. The word table encodes each one once.
+3. The blocks' words are joined to that table. The ids return to their blocks and slots, and from
+   the slots to every position.
+
+A word is shuffled once per block, not once per occurrence, so a frequent word is no hot key. All
+words of one block and partition travel in one row. Decoding likewise joins each distinct id of a
+few documents to its piece once, and spreads the pieces over the positions.
 """
 
 from collections.abc import Iterator
@@ -18,111 +20,128 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.llm.arrays import Ragged, in_chunks, squeeze, unsqueeze
+from chattermap.llm.arrays import Ragged, in_chunks, run_starts, squeeze, unsqueeze
 from chattermap.llm.corpus import texts_of
-from chattermap.llm.tokenizing import ID_TYPE, SharedTokenizer
+from chattermap.llm.shingles import string_hashes
+from chattermap.llm.tokenizing import ID_TYPE, SharedTokenizer, split_words
 from chattermap.operators.skew import spread
 
 BLOCK_BYTES = 32 << 20
+# The word table has a partition for this much text, which bounds the words in any one of them.
+PARTITION_BYTES = 16 << 20
 # How many of a block's words are turned into ids at a time.
 _WORDS_PER_BATCH = 1 << 18
 
-# A word with the white space before it. It is parted from a full stop or comma that follows a to z.
-# The tokenizer's own rules then split within these words, so Java's Unicode version plays no part.
-_WORD = r"(?U)\s*+(?:\p{L}++(?<=[a-z])(?![^.,\s])|\S++)|\s++"
-
-_BLOCK_SCHEMA = "block long, words array<string>, doc_ids binary, lengths binary, slots binary"
+_BLOCK_SCHEMA = "block long, doc_ids binary, lengths binary, slots binary, homes binary"
+_WORD_COLUMNS = "words binary, words_sizes binary"
+_ID_COLUMNS = "ids binary, ids_sizes binary"
 
 
 def encode(
     documents: DataFrame, tokenizer: SharedTokenizer, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """For each row: ``doc_id`` and the ``ids`` that the tokenizer gives its whole text.
+    """For each row: ``doc_id``, and the ``ids`` of its text as little-endian 32-bit numbers.
 
-    A null or empty text has no ids, and a repeated row is encoded each time. The documents are read
-    twice rather than stored in between, so they must not change meanwhile; the job fails if they do.
+    A null or empty text has no ids, and a repeated row is encoded each time. The documents are
+    read again rather than stored in between, so the job fails if they change meanwhile.
     """
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_to_block, in_chunks(batches, "size", block_bytes))
-
-    blocks = (
-        spread(texts_of(documents))
-        .sortWithinPartitions("doc_id", "text")
-        .select(
-            "doc_id",
-            F.octet_length("text").alias("size"),
-            F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"),
-        )
-        .mapInArrow(to_blocks, _BLOCK_SCHEMA)
+    texts = texts_of(documents)
+    [size] = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(least, size // PARTITION_BYTES)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+        return (_Block(chunk, partitions) for chunk in in_chunks(batches, limit=block_bytes))
+
+    def encode_distinct(uses: pa.Table) -> pa.Table:
+        words = pc.unique(_unpack(uses, "words"))
+        ids = tokenizer.encoder().encode_words(words.view(pa.string())).to_binary()
+        together = np.array([0, len(words)])
+        columns = {**_pack(words, together, "words"), **_pack(ids, together, "ids")}
+        return pa.table({"partition": uses["partition"][:1], **columns})
+
+    texts = spread(texts).sortWithinPartitions("doc_id", "text")
+    blocks = texts.mapInArrow(lambda batches: map(_Block.row, split(batches)), _BLOCK_SCHEMA)
+    uses = texts.mapInArrow(
+        lambda batches: map(_Block.uses, split(batches)),
+        f"block long, partition long, {_WORD_COLUMNS}",
+    ).groupBy("partition")
+    table = uses.applyInArrow(encode_distinct, f"partition long, {_WORD_COLUMNS}, {_ID_COLUMNS}")
+    answers = uses.cogroup(table.groupBy("partition")).applyInArrow(
+        _join_ids, f"block long, partition long, {_ID_COLUMNS}"
     )
-    uses = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
     return (
-        blocks.drop("words")
-        .groupBy("block")
-        .cogroup(_through_word_table(uses, tokenizer).groupBy("block"))
-        .applyInArrow(_fill_positions, "doc_id long, ids array<int>")
+        blocks.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(_fill_positions, "doc_id long, ids binary")
     )
 
 
 def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """For each row of ``doc_id`` and ``ids``: ``doc_id`` and ``text``, by a byte-level vocabulary.
+    """The rows of ``doc_id`` and ``ids`` with their ``text``, by a byte-level vocabulary.
 
     Special tokens are spelled out. As in the library, unknown ids are skipped and bytes that are no
     UTF-8 become U+FFFD. Null or no ids give an empty text. The vocabulary has a fixed size and is
-    broadcast, so pieces stay in order and nothing is shuffled.
+    broadcast, so rows stay in order and nothing is shuffled.
     """
     if tokenizer.decoder_kind() != "ByteLevel":
         raise ValueError("Only a tokenizer with a byte-level decoder can give texts back")
     pieces = tokenizer.encoder().pieces()
-    vocabulary = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
-    )
+    vocabulary = pa.table({"id": list(pieces), "piece": list(pieces.values())})
     return (
-        encoded.selectExpr("CAST(doc_id AS BIGINT)", "posexplode_outer(ids) AS (position, id)")
-        .join(F.broadcast(vocabulary), "id", "left")
-        .where("doc_id IS NOT NULL")
-        .selectExpr("if(position > 0, NULL, doc_id) AS opens", "coalesce(piece, X'') AS piece")
-        .mapInArrow(_join_pieces, "doc_id long, text string")
+        encoded.selectExpr("CAST(doc_id AS BIGINT)", "coalesce(ids, X'') AS ids")
+        .mapInArrow(_announce_ids, "id long, doc_id long, ids binary")
+        .join(F.broadcast(encoded.sparkSession.createDataFrame(vocabulary)), "id", "left")
+        .mapInArrow(_spell_out, "doc_id long, ids binary, text string")
     )
 
 
-def _to_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    words = chunk["words"].flatten().dictionary_encode()
-    block = {
-        "doc_ids": chunk["doc_id"].to_numpy().tobytes(),
-        "lengths": squeeze(chunk["words"].value_lengths().to_numpy()),
-        "slots": squeeze(words.indices.to_numpy()),
+class _Block:
+    """Some documents as slots, with each slot's word and its *home* partition."""
+
+    def __init__(self, chunk: pa.RecordBatch, partitions: int):
+        self._words, slots = split_words(chunk["text"])
+        self._homes = (string_hashes(self._words) % partitions).astype(np.int64)
+        self._fields = {
+            "doc_ids": chunk["doc_id"].to_numpy().tobytes(),
+            "lengths": squeeze(slots.sizes),
+            "slots": squeeze(slots.values),
+            "homes": squeeze(self._homes),
+        }
+        # A block is named by its content, so it can never be given the ids of another.
+        spelling = Ragged.from_binary(self._words, np.uint8).values
+        self._name = xxhash.xxh3_64_intdigest(b"".join([*self._fields.values(), spelling])) >> 1
+
+    def row(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"block": self._name, **self._fields}])
+
+    def uses(self) -> pa.RecordBatch:
+        order = np.argsort(self._homes, kind="stable")
+        firsts = np.flatnonzero(run_starts(self._homes[order]))
+        keys = {"block": np.full(len(firsts), self._name), "partition": self._homes[order[firsts]]}
+        words = _pack(self._words.take(order), np.append(firsts, len(order)), "words")
+        return pa.record_batch(keys | words)
+
+
+def _pack(items: pa.Array, offsets: np.ndarray, name: str) -> dict[str, pa.Array]:
+    """Two columns in which row ``i`` holds the items from ``offsets[i]`` to the next offset."""
+    data = Ragged.from_binary(items, np.uint8)
+    return {
+        name: Ragged(data.values, data.offsets[offsets]).to_binary(),
+        f"{name}_sizes": Ragged(data.sizes.astype(np.uint32), offsets).to_binary(),
     }
-    # A block is named by its content, so it can never be given the ids of another.
-    spelling = Ragged.from_binary(words.dictionary, np.uint8).values
-    name = xxhash.xxh3_64_intdigest(b"".join([*block.values(), spelling])) >> 1
-    listed = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
-    return pa.record_batch(
-        {"block": [name], "words": listed, **{column: [data] for column, data in block.items()}}
-    )
-
 
-def _through_word_table(uses: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Replace the ``word`` of each use by its ``ids``.
 
-    Each task holds a hash partition of the words in sorted order, so one pass both builds its part
-    of the table and merges the uses with it.
-    """
+def _unpack(rows: pa.Table, name: str) -> pa.Array:
+    sizes = Ragged.from_binary(rows[f"{name}_sizes"], np.uint32).values
+    return Ragged.from_sizes(Ragged.from_binary(rows[name], np.uint8).values, sizes).to_binary()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        last_word, last_ids = None, pa.array([], pa.binary())
-        for batch in filter(len, batches):
-            words = batch["word"].dictionary_encode()
-            carried = int(words.dictionary[0].as_py() == last_word)
-            new_ids = encoder.encode_words(words.dictionary[carried:]).to_binary()
-            table = pa.concat_arrays([last_ids[:carried], new_ids])
-            last_word, last_ids = words.dictionary[-1].as_py(), table[-1:]
-            yield batch.drop_columns("word").append_column("ids", table.take(words.indices))
 
-    by_word = uses.repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(look_up, "block long, slot int, ids binary")
+def _join_ids(uses: pa.Table, table: pa.Table) -> pa.Table:
+    entries = pc.index_in(_unpack(uses, "words"), value_set=_unpack(table, "words"))
+    offsets = Ragged.from_binary(uses["words_sizes"], np.uint32).offsets
+    ids = _pack(_unpack(table, "ids").take(entries), offsets, "ids")
+    return pa.table({"block": uses["block"], "partition": uses["partition"], **ids})
 
 
 def _fill_positions(blocks: pa.Table, answers: pa.Table) -> pa.Table:
@@ -131,40 +150,41 @@ def _fill_positions(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         raise RuntimeError("The documents changed while they were encoded; store them first")
     block = blocks.slice(0, 1).to_pylist()[0]
     texts = Ragged.from_sizes(unsqueeze(block["slots"]), unsqueeze(block["lengths"]))
-    by_slot = pc.sort_indices(answers["slot"])[:: len(blocks)]
-    table = Ragged.from_binary(answers["ids"].take(by_slot), ID_TYPE)
+    by_home = answers.take(pc.sort_indices(answers["partition"])[:: len(blocks)])
+    arrivals = np.argsort(unsqueeze(block["homes"]), kind="stable")
+    by_slot = _unpack(by_home, "ids").take(np.argsort(arrivals))
 
     marks = np.arange(_WORDS_PER_BATCH, len(texts.values), _WORDS_PER_BATCH)
     bounds = np.unique([0, *np.searchsorted(texts.offsets, marks), len(texts)])
-    lists = []
-    for first, stop in zip(bounds, bounds[1:]):
-        offsets = texts.offsets[first : stop + 1]
-        by_word = table.take(texts.values[offsets[0] : offsets[-1]])
-        lists.append(Ragged(by_word.values, by_word.offsets[offsets - offsets[0]]).to_lists("i4"))
-    doc_ids = np.frombuffer(block["doc_ids"], np.int64)
-    filled = pa.table({"doc_id": doc_ids, "ids": pa.chunked_array(lists)})
+    parts = (texts.between(first, stop) for first, stop in zip(bounds, bounds[1:]))
+    ids = pa.chunked_array([part.expand(by_slot, ID_TYPE).to_binary() for part in parts])
+    filled = pa.table({"doc_id": np.frombuffer(block["doc_ids"], np.int64), "ids": ids})
     return pa.concat_tables([filled] * len(blocks))
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join consecutive pieces into texts. A document's first piece ``opens`` it with its id."""
-    doc_ids, texts = [], []
+def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass the documents on, each after a row for every ``id`` that is new to this task."""
+    seen = pa.array([], pa.uint32())
+    for chunk in in_chunks(batches, "ids"):
+        used = pc.unique(Ragged.from_binary(chunk["ids"], ID_TYPE).values)
+        new = used.filter(pc.invert(pc.is_in(used, seen)))
+        seen = pa.concat_arrays([seen, new])
+        blanks = chunk.take(pa.nulls(len(new), pa.int64()))
+        yield blanks.add_column(0, "id", new.cast(pa.int64()))
+        yield chunk.add_column(0, "id", pa.nulls(len(chunk), pa.int64()))
 
-    def finished(count: int) -> pa.RecordBatch:
-        decoded = [text.decode(errors="replace") for text in texts[:count]]
-        batch = pa.record_batch({"doc_id": doc_ids[:count], "text": decoded})
-        del doc_ids[:count], texts[:count]
-        return batch
 
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the ``piece`` that each announced id has met, and put the documents' texts together."""
+    known = pa.record_batch({"id": pa.array([], pa.uint32()), "piece": pa.array([], pa.binary())})
     for batch in batches:
-        pieces = Ragged.from_binary(batch["piece"], np.uint8)
-        openings = pc.indices_nonzero(batch["opens"].is_valid()).to_numpy()
-        rest, *new = np.split(pieces.values, pieces.offsets[openings])
-        if len(rest):
-            texts[-1] += rest.data
-        doc_ids += batch["opens"].drop_null().to_pylist()
-        texts += [bytearray(text.data) for text in new]
-        if len(texts) > 1:
-            yield finished(len(texts) - 1)
-    if texts:
-        yield finished(1)
+        announced = batch.select(["id", "piece"]).drop_null().cast(known.schema)
+        known = pa.concat_batches([known, announced])
+        pieces = pa.concat_arrays([known["piece"], pa.array([b""])])
+        documents = batch.select(["doc_id", "ids"]).filter(batch["ids"].is_valid())
+        for chunk in in_chunks([documents], "ids"):
+            ids = Ragged.from_binary(chunk["ids"], ID_TYPE)
+            entries = pc.index_in(ids.values, value_set=known["id"]).fill_null(len(known))
+            spelled = Ragged(entries.to_numpy(), ids.offsets).expand(pieces, np.uint8).to_binary()
+            texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
+            yield chunk.append_column("text", pa.array(texts))

@@ -3,14 +3,11 @@
 The digests let two runs, or a run and another tool, be compared document by document.
 """
 
-import hashlib
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.llm import bpe
-from chattermap.llm.arrays import Ragged
+from chattermap.llm.arrays import CHUNK_BYTES
 from chattermap.llm.corpus import read_corpus_table, texts_of
 from chattermap.llm.exact_dedup import exact_copies, normalised
 from chattermap.llm.language_model import backoff_scores
@@ -20,7 +17,7 @@ from chattermap.llm.quality import quality_scores
 from chattermap.llm.token_store import TokenStore
 from chattermap.llm.tokenizing import ID_TYPE, SharedTokenizer, tokenizer_path
 from chattermap.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mine_rules, parse_urls
-from chattermap.sources.workspace import scratch_folder
+from chattermap.sources.workspace import materialize, scratch_folder, setting
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -46,10 +43,15 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Every document encoded and decoded again, as digests of its ids and of the decoded text."""
     tokenizer = SharedTokenizer(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    decoded = bpe.decode(encoded, tokenizer).selectExpr("doc_id", "sha2(text, 256) decoded_sha256")
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256("ids").alias("ids_sha256")
-    ).join(decoded, "doc_id")
+    digests = bpe.decode(encoded, tokenizer).selectExpr(
+        "doc_id",
+        f"octet_length(ids) DIV {ID_TYPE.itemsize} AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(text, 256) AS decoded_sha256",
+    )
+    # Each task feeds three Python workers in a row, so the batches between them are kept small.
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(CHUNK_BYTES)):
+        return materialize(digests)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,16 +109,6 @@ def packed_sequences(
     )
 
 
-def _sha256(ids: str) -> Column:
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().view(ID_TYPE)
-        rows = Ragged.from_sizes(values, lists.value_lengths().to_numpy())
-        return pa.array([hashlib.sha256(rows[row]).hexdigest() for row in range(len(rows))])
-
-    return digest(ids)
-
-
 EXACT_DEDUP_SQL = r"""
 WITH digests AS (
     SELECT doc_id,

@@ -16,15 +16,19 @@ SHINGLE_WORDS = 5
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def numbered_words(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     """The hashes of the texts' distinct words, and each text as positions in that list."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = split.flatten()
     coded = words.dictionary_encode()
-    spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     slots = Ragged.from_sizes(coded.indices.to_numpy(), split.value_lengths().to_numpy())
-    return hashes, slots.where(pc.binary_length(words).to_numpy() > 0)
+    return string_hashes(coded.dictionary), slots.where(pc.binary_length(words).to_numpy() > 0)
 
 
 def hashed_words(texts: pa.Array) -> Ragged:

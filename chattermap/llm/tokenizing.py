@@ -101,15 +101,12 @@ class WordEncoder:
 
     def encode_texts(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each whole text, followed by ``end_id`` if there is one."""
-        data = Ragged.from_binary(texts, np.uint8)
-        cuts = _word_cuts(data)
-        words = Ragged(data.values, cuts).to_binary().view(pa.string()).dictionary_encode()
-        by_word = Ragged.from_binary(self._recall(words.dictionary).take(words.indices), ID_TYPE)
-        offsets = by_word.offsets[np.searchsorted(cuts, data.offsets)]
+        words, slots = split_words(texts)
+        ids = slots.expand(self._recall(words), ID_TYPE)
         if end_id is None:
-            return Ragged(by_word.values, offsets)
-        closed = np.insert(by_word.values, offsets[1:], end_id)
-        return Ragged(closed, offsets + np.arange(len(offsets)))
+            return ids
+        closed = np.insert(ids.values, ids.offsets[1:], end_id)
+        return Ragged.from_sizes(closed, ids.sizes + 1)
 
     def keeps_words_apart(self) -> bool:
         """Whether a trial text, and the added tokens, get the same ids word by word as whole."""
@@ -162,6 +159,15 @@ class WordEncoder:
         return ids
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The texts' distinct words, with their leading space, and each text as positions among them."""
+    data = Ragged.from_binary(texts, np.uint8)
+    cuts = _word_cuts(data).astype(np.int32)
+    words = Ragged(data.values, cuts).to_binary().view(pa.string()).dictionary_encode()
+    ends = np.searchsorted(cuts, data.offsets.astype(np.int32))
+    return words.dictionary, Ragged(words.indices.to_numpy(), ends)
+
+
 def _word_cuts(texts: Ragged) -> np.ndarray:
     """The byte offsets at which words meet, and those of the texts' ends.
 

@@ -26,6 +26,10 @@ def ids_of(plain: Tokenizer, text: str) -> list[int]:
     return plain.encode(text, add_special_tokens=False).ids
 
 
+def packed(ids: list[int] | None) -> bytes | None:
+    return None if ids is None else np.array(ids, "<u4").tobytes()
+
+
 @examples(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_word_by_word_equals_whole(byte_tokenizers, texts):
@@ -54,7 +58,8 @@ def test_the_word_table_gives_the_ids_of_whole_texts(spark, request, tokenizers)
     mixed = np.random.default_rng(0).choice(np.array(FRAGMENTS, object), (200, 40))
     rows = ROWS + [(1000 + at, "".join(fragments)) for at, fragments in enumerate(mixed)]
     encoded = bpe.encode(documents_of(spark, rows), shared, block_bytes=1500)
-    assert sorted(rows_of(encoded)) == sorted((i, ids_of(plain, t)) for i, t in identified(rows))
+    expected = [(doc_id, packed(ids_of(plain, text))) for doc_id, text in identified(rows)]
+    assert sorted(rows_of(encoded)) == sorted(expected)
 
 
 def test_decoding_gives_what_the_library_gives(spark, byte_tokenizers):
@@ -63,14 +68,17 @@ def test_decoding_gives_what_the_library_gives(spark, byte_tokenizers):
     # Deliberately corrupted: random bytes, and an id that the vocabulary lacks.
     lists += [*np.random.default_rng(0).integers(0, 256, (50, 30)).tolist(), [5, 99_999, 6], None]
     rows = [*enumerate(lists), (len(lists) - 2, lists[-2])]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), shared)
+    encoded = spark.createDataFrame([(i, packed(ids)) for i, ids in rows], "doc_id long, ids binary")
+    decoded = bpe.decode(encoded, shared).drop("ids")
     expected = [(i, plain.decode(ids or [], skip_special_tokens=False)) for i, ids in rows]
     assert sorted(rows_of(decoded)) == sorted(expected)
 
 
-def test_no_documents_encode_and_decode_to_nothing(spark, byte_tokenizers):
+@pytest.mark.parametrize("rows", [[], [(1, "")], [(1, "two words")] * 3])
+def test_no_documents_no_words_and_equal_blocks(spark, byte_tokenizers, rows):
     shared, _ = byte_tokenizers
-    assert bpe.decode(bpe.encode(documents_of(spark, []), shared), shared).count() == 0
+    encoded = bpe.encode(documents_of(spark, rows), shared, block_bytes=1)
+    assert rows_of(bpe.decode(encoded, shared).drop("ids")) == rows
 
 
 def test_the_round_trip_job(spark, tiny_dir, byte_tokenizers):
@@ -109,7 +117,7 @@ def test_token_files_hold_the_corpus_in_order(spark, word_tokenizers, tmp_path):
     stream, expected = [], []
     for doc_id, text in identified(ROWS):
         ids = [*ids_of(plain, text), 1]
-        expected.append((doc_id, len(stream), len(ids), np.array(ids, "<u4").tobytes()))
+        expected.append((doc_id, len(stream), len(ids), packed(ids)))
         stream += ids
     assert sorted(rows_of(store.documents())) == expected
     for start, stop in ((0, 1), (255, 257), (300, len(stream) + 5), (9, 9)):
