@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from chattermap.sources.workspace import materialize
 
-KEY_BUCKETS = 8192
+MIN_KEY_BUCKETS = 8192
+# A salted piece is two mean buckets, and so at most a quarter of a mean task.
+BUCKETS_PER_PARTITION = 8
 # Splitting pays off only from this many rows on.
 MIN_ROWS_PER_SALT = 20_000
 # The most rows of ids and counts that are sent to every executor.
@@ -24,7 +26,7 @@ MAX_BROADCAST_ROWS = 500_000
 class KeyLoad:
     """How a frame's rows spread over a join key: their number, and how to split the heavy buckets.
 
-    Keys are counted in a fixed number of hash buckets, so measuring is one scan of the key with a
+    Keys are counted in a few hash buckets per partition, so measuring is one scan of the key with a
     tiny shuffle. A heavy bucket gets as many salts as it holds fair shares; the copies that this
     needs add at most half to the other side of the join.
     """
@@ -32,15 +34,18 @@ class KeyLoad:
     key: str
     rows: int
     salts: Mapping[int, int]
+    buckets: int = MIN_KEY_BUCKETS
 
     @classmethod
-    def measure(cls, frame: DataFrame, key: str) -> "KeyLoad":
-        """Count a frame's rows per bucket of ``key``."""
-        counts = dict(frame.groupBy(F.expr(_bucket(key))).count().collect())
+    def measure(cls, frame: DataFrame, key: str, min_rows: int | None = None) -> "KeyLoad":
+        """Count a frame's rows per bucket of ``key``. No bucket of up to ``min_rows`` is split."""
+        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(MIN_KEY_BUCKETS, BUCKETS_PER_PARTITION * partitions)
+        counts = dict(frame.groupBy(F.expr(_bucket(key, buckets))).count().collect())
         rows = sum(counts.values())
-        fair = max(MIN_ROWS_PER_SALT, 2 * rows / KEY_BUCKETS)
+        fair = max(min_rows or MIN_ROWS_PER_SALT, 2 * rows / buckets)
         heavy = {bucket: math.ceil(size / fair) for bucket, size in counts.items() if size > fair}
-        return cls(key, rows, heavy)
+        return cls(key, rows, heavy, buckets)
 
     @property
     def join_keys(self) -> list[str]:
@@ -67,11 +72,11 @@ class KeyLoad:
 
     def _salt_count(self) -> str:
         entries = ", ".join(f"{bucket}L, {count}" for bucket, count in self.salts.items())
-        return f"coalesce(try_element_at(map({entries}), {_bucket(self.key)}), 1)"
+        return f"coalesce(try_element_at(map({entries}), {_bucket(self.key, self.buckets)}), 1)"
 
 
-def _bucket(key: str) -> str:
-    return f"pmod(xxhash64({key}), {KEY_BUCKETS})"
+def _bucket(key: str, buckets: int) -> str:
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 def spread(scan: DataFrame) -> DataFrame:

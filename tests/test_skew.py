@@ -48,6 +48,12 @@ def test_even_keys_are_not_salted(spark):
     assert skew.KeyLoad.measure(spark.range(ROWS), "id") == skew.KeyLoad("id", ROWS, {})
 
 
+def test_a_salted_piece_stays_below_a_mean_task(spark, settings, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_KEY_BUCKETS", 16)
+    settings({"spark.sql.shuffle.partitions": "100"})
+    assert max(skew.KeyLoad.measure(hot_rows(spark), "key").salts.values()) >= 4 * 100 / 2
+
+
 def test_co_locating_splits_a_hot_key_only(spark):
     rows = hot_rows(spark)
     gathered = skew.co_locate(rows, skew.KeyLoad.measure(rows, "key"))
