@@ -1,8 +1,9 @@
 """Encoders: from cleaned text to unit vectors, on the executors. Every text is encoded whole."""
 
-import textwrap
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from chattermap.functions.columns import pin_column
 from chattermap.functions.text import WORD_CLASS, encoder_input, tokens, words
 from chattermap.functions.vectors import group_sums, to_lists, to_matrix, unit_rows, unit_vector
+from chattermap.functions.workers import per_process
 from chattermap.operators.skew import join_lookup
 from chattermap.operators.vector_sums import sum_vectors
 from chattermap.sources.workspace import materialize
@@ -22,11 +24,23 @@ HASH_BUCKETS = 384
 # The default pretrained sentence model. Its vectors hold 384 numbers.
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 MODEL_BATCH_SIZE = 64
-# That model reads 256 tokens, and in some scripts every character is one.
-PASSAGE_LENGTH = 250
 
-# Maps a list of texts to a matrix with one row for each.
-SentenceModel = Callable[[list[str]], np.ndarray]
+
+@dataclass(frozen=True)
+class SentenceModel:
+    """``encode`` gives a matrix with a row for each text; ``fits`` says if a text is read whole."""
+
+    encode: Callable[[list[str]], np.ndarray]
+    fits: Callable[[str], bool] = lambda text: True
+
+    def passages(self, text: str) -> list[str]:
+        """The text itself if it fits; or else halves of it, broken between words where possible."""
+        if len(text) < 2 or self.fits(text):
+            return [text]
+        middle = len(text) // 2
+        space = text.rfind(" ", middle // 2, middle + 1)
+        halves = (text[:space], text[space + 1 :]) if space > 1 else (text[:middle], text[middle:])
+        return [passage for half in halves for passage in self.passages(half)]
 
 
 class Encoder(ABC):
@@ -166,34 +180,26 @@ class HashingEncoder(Encoder):
 
 
 def sentence_encoder(
-    name: str,
-    load_model: Callable[[], SentenceModel],
-    batch_size: int = MODEL_BATCH_SIZE,
-    passage_length: int = PASSAGE_LENGTH,
+    name: str, load_model: Callable[[], SentenceModel], batch_size: int = MODEL_BATCH_SIZE
 ) -> Encoder:
-    """An encoder that runs a sentence model in batches. Each task loads the model once.
+    """An encoder that runs a sentence model in batches. Each worker process loads the model once.
 
-    Such models cut off long input, so a text is encoded in passages of at most ``passage_length``
-    characters, broken between words, and their vectors are averaged by length.
+    Such models cut off long input. A text that the model would not read to its end is encoded in
+    passages, whose vectors are averaged by length; any other text reaches the model whole.
     """
-    loaded: list[SentenceModel] = []
-
-    def passages_of(text: str) -> list[str]:
-        return [text] if len(text) <= passage_length else textwrap.wrap(text, passage_length)
+    version = uuid4()
 
     def run_model(texts: pa.Array) -> np.ndarray:
-        if not loaded:
-            loaded.append(load_model())
-        [model] = loaded
-        split = [passages_of(text) for text in texts.to_pylist()]
+        model = per_process("sentence model", version, load_model)
+        split = [model.passages(text) for text in texts.to_pylist()]
         passages = [passage for pieces in split for passage in pieces]
         starts = range(0, len(passages), batch_size)
-        vectors = np.vstack([model(passages[start : start + batch_size]) for start in starts])
+        vectors = np.vstack([model.encode(passages[at : at + batch_size]) for at in starts])
         lengths = np.array([len(passage) for passage in passages])
         owners = np.repeat(np.arange(len(split)), [len(pieces) for pieces in split])
         return group_sums(unit_rows(vectors.astype(float)) * lengths[:, None], owners, len(split))
 
-    return BatchEncoder(f"sentences:{name}:{passage_length}", run_model)
+    return BatchEncoder(f"sentences:{name}", run_model)
 
 
 def load_pretrained(model: str) -> SentenceModel:
@@ -203,7 +209,10 @@ def load_pretrained(model: str) -> SentenceModel:
     except ImportError as error:
         raise ImportError(f"Install sentence-transformers to encode with {model}") from error
     loaded = SentenceTransformer(model)
-    return lambda texts: loaded.encode(texts, batch_size=len(texts), show_progress_bar=False)
+    return SentenceModel(
+        encode=lambda texts: loaded.encode(texts, batch_size=len(texts), show_progress_bar=False),
+        fits=lambda text: len(loaded.tokenizer(text)["input_ids"]) <= loaded.max_seq_length,
+    )
 
 
 def pretrained_encoder(model: str = SENTENCE_MODEL, batch_size: int = MODEL_BATCH_SIZE) -> Encoder:

@@ -1,5 +1,6 @@
 """Encoders and vector sums."""
 
+import os
 import sys
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.embeddings import user_embeddings
 from chattermap.operators.encoders import (
     HashingEncoder,
+    SentenceModel,
     load_pretrained,
     sentence_encoder,
     token_encoder,
@@ -37,7 +39,7 @@ def letter_counter(longest: int = 400, largest_batch: int = 64, fail_first: bool
             raise OSError("executor lost")
         return np.array([[text.count(letter) for letter in "abc"] for text in texts])
 
-    return lambda: model
+    return lambda: SentenceModel(model, fits=lambda text: len(text) <= longest)
 
 
 @pytest.mark.parametrize("max_bytes", [1 << 20, 0], ids=["broadcast", "joined"])
@@ -71,24 +73,42 @@ def test_dense_hashed_vectors_are_the_sparse_ones_filled_in(spark, odd_dir):
 
 @pytest.mark.parametrize("batch_size", [2, 64])
 def test_a_sentence_model_sees_whole_texts_in_bounded_batches(spark, batch_size):
-    encoder = sentence_encoder("abc", letter_counter(9, batch_size), batch_size, passage_length=9)
-    texts = ["aaa bbbb", "xyz", "aaaa aaaa " * 3 + "cccc cccc " * 4, "a" * 9 + "b" * 9]
+    encoder = sentence_encoder("abc", letter_counter(9, batch_size), batch_size)
+    texts = ["aaa bbbb", "xyz", " ".join(["aaaaaa"] * 3 + ["cccccc"] * 4), "a" * 9 + "b" * 9]
     expected = [[0.6, 0.8, 0], [0, 0, 0], [0.6, 0, 0.8], [0.5**0.5, 0.5**0.5, 0]]
     assert encode(spark, encoder, texts) == pytest.approx(np.array(expected))
 
 
-def test_a_pretrained_model_needs_its_package(monkeypatch):
+def test_a_pretrained_model_splits_by_its_own_tokens_and_needs_its_package(monkeypatch):
     def made_up_model(name):
-        return SimpleNamespace(encode=lambda texts, **options: (name, texts))
+        return SimpleNamespace(
+            encode=lambda texts, **options: (name, texts),
+            tokenizer=lambda text: {"input_ids": text.split()},
+            max_seq_length=256,
+        )
 
     package = SimpleNamespace(SentenceTransformer=made_up_model)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    assert load_pretrained("small")(["text"]) == ("small", ["text"])
+    model = load_pretrained("small")
+    assert model.encode(["text"]) == ("small", ["text"])
+    assert [len(model.passages("word " * words)) for words in (60, 256, 257)] == [1, 1, 2]
     monkeypatch.setitem(sys.modules, "sentence_transformers", None)
     with pytest.raises(ImportError, match="Install sentence-transformers"):
         load_pretrained("small")
 
 
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark, tmp_path):
+    def load_model() -> SentenceModel:
+        with open(tmp_path / "loads", "a") as log:
+            log.write(f"{os.getpid()}\n")
+        return SentenceModel(lambda texts: np.ones((len(texts), 1)))
+
+    posts = spark.range(100, numPartitions=100).selectExpr("string(id) AS cleaned_text")
+    assert len(sentence_encoder("ones", load_model).encode(posts).collect()) == 100
+    loads = (tmp_path / "loads").read_text().split()
+    assert len(loads) == len(set(loads)) < 100
+
+
 def test_a_lost_task_changes_no_vector(spark, odd_dir):
     posts = Dataset(spark, odd_dir).posts
     steady, flaky = (sentence_encoder("abc", letter_counter(fail_first=f)) for f in (False, True))
