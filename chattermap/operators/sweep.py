@@ -65,7 +65,7 @@ def score_fits(points: VectorSet, fits: Mapping[int, Clustering], seed: int = SE
 
     fits = {count: fit for count, fit in fits.items() if len(fit.sizes) > 1}
     assignments = [assignment(fit) for fit in fits.values()]
-    scores = estimate_silhouettes(points, assignments, seed) if fits else []
+    scores = estimate_silhouettes(points, lambda: [assignments], seed) if fits else []
     return Sweep(points.frame, fits, dict(zip(fits, scores)))
 
 

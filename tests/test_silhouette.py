@@ -54,7 +54,7 @@ def test_an_estimate_from_slices_is_close_and_repeatable(spark, odd):
     users = vectors_frame(spark, vectors, labels)
     saved = scoring.Assignment(Counter(labels), lambda rows: np.asarray(rows["cluster"]))
     [first], [second] = (
-        scoring.estimate_silhouettes(VectorSet(rows), [saved], max_probes=400)
+        scoring.estimate_silhouettes(VectorSet(rows), lambda: [[saved]], max_probes=400)
         for rows in (users, users.repartition(4))
     )
     error = abs(first - brute_force_silhouette(vectors, labels))
@@ -63,7 +63,10 @@ def test_an_estimate_from_slices_is_close_and_repeatable(spark, odd):
     assert second == pytest.approx(first, abs=1e-12)
 
 
-def test_too_many_clusters_to_estimate_are_scored_exactly(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(scoring, "MAX_ESTIMATED_CLUSTERS", 2)
-    estimate = saved_clusters.silhouette_estimate(spark, odd_dir)
-    assert_same_rows(estimate, run_sql(odd_dir, saved_clusters.SILHOUETTE_SQL))
+def test_thousands_of_clusters_are_estimated_page_by_page(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})
+    draw = np.random.default_rng(0)
+    labels = np.concatenate([np.arange(3000), draw.integers(0, 3000, 4000)])
+    vectors = draw.normal(size=(3000, 6))[labels] + draw.normal(scale=0.15, size=(7000, 6))
+    expected = (7000, 3000, pytest.approx(brute_force_silhouette(vectors, labels), abs=0.01))
+    assert rows_of(scoring.silhouette_estimate(vectors_frame(spark, vectors, labels))) == [expected]
