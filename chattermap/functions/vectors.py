@@ -119,3 +119,8 @@ def group_sums(rows: np.ndarray, groups: np.ndarray, group_count: int) -> np.nda
     width = rows.shape[1]
     cells = groups.astype(np.int64)[:, None] * width + np.arange(width)
     return np.bincount(cells.ravel(), rows.ravel(), group_count * width).reshape(-1, width)
+
+
+def group_means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+    """Each group's sum divided by its size, or its row of ``if_empty`` if that is 0."""
+    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)

@@ -1,14 +1,12 @@
 """Euclidean k-means in which all cluster counts and all starts share their passes over the data.
 
 A sweep over 16 counts with 10 starts is 160 fits. MLlib would run them one after another, each with
-dozens of scans. Here every start is first seeded on a small sample, in parallel tasks (Bradley and
-Fayyad, 1998). Then all of them are refined together on all vectors: one scan per iteration, with
-only per-cluster sums leaving the tasks.
+dozens of scans. Here all starts are seeded from the same few scans, and then refined together: one
+scan per iteration, with only per-cluster sums leaving the tasks.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.functions.vectors import (
-    DistancesTo,
+    group_means,
     group_sums,
     nearest_rows,
     squared_norms,
-    to_lists,
     to_matrix,
 )
 from chattermap.operators.centers import MAX_BROADCAST_CENTERS, center_table
+from chattermap.operators.seeding import Candidates, farthest
 from chattermap.operators.vector_set import SEED, VectorSet, collect_matrix
 
 CLUSTERS = 10
 MAX_ITERATIONS = 300
-# A start has settled when at most this share of the vectors is nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
-# A warm start stops when the centers' squared moves sum to this share of the mean variance.
+# A fit stops when the centers' squared moves sum to this share of the mean variance.
 MOVE_TOLERANCE = 1e-4
 
 
@@ -67,13 +63,6 @@ class Clustering:
         return float(self.sizes @ squared_norms(self.centers - overall))
 
 
-class _Step(NamedTuple):
-    """The outcome of one assignment, and how many vectors it moved to another cluster."""
-
-    fit: Clustering
-    moved: int
-
-
 @dataclass(frozen=True)
 class KMeans:
     """Fits the best of several starts. The result depends on keys, vectors and seed alone."""
@@ -81,88 +70,57 @@ class KMeans:
     starts: int = 10
     seed: int = SEED
     max_iterations: int = MAX_ITERATIONS
-    seeding_rows: int = 8192
 
     def fit(self, vectors: DataFrame, clusters: int = CLUSTERS, key: str = "user_id") -> Clustering:
         """Fit ``clusters`` clusters, or one per distinct vector if there are fewer."""
         with VectorSet(vectors.select(key, "embedding"), key) as points:
-            sample = self._sample(points, clusters)
-            if not len(sample):
-                return Clustering(sample, sample, np.zeros(0, dtype=np.int64))
-            return self._fit_all(points, sample, [clusters])[0]
+            if not points.size:
+                return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.zeros(0, dtype=np.int64))
+            return self._fit_all(points, self._candidates(points, clusters), [clusters])[0]
 
     def fit_each(self, points: VectorSet, cluster_counts: Iterable[int]) -> dict[int, Clustering]:
         """Fit each of the counts that is below the number of distinct vectors."""
+        if not points.size:
+            return {}
         wanted = sorted(set(cluster_counts))
-        sample = self._sample(points, wanted[-1])
-        distinct = _distinct_rows(sample)
-        counts = [count for count in wanted if count < distinct]
-        return dict(zip(counts, self._fit_all(points, sample, counts))) if counts else {}
+        candidates = self._candidates(points, wanted[-1])
+        counts = [count for count in wanted if count < len(candidates.vectors)]
+        return dict(zip(counts, self._fit_all(points, candidates, counts))) if counts else {}
 
-    def _sample(self, points: VectorSet, clusters: int) -> np.ndarray:
-        """A sample with more than ``clusters`` distinct vectors, or else with all of them."""
-        if not 1 <= clusters <= MAX_BROADCAST_CENTERS:
-            raise ValueError(f"The cluster count must be from 1 to {MAX_BROADCAST_CENTERS}")
-        sample = collect_matrix(points.sample(self.seeding_rows, self.seed))
-        if len(sample) < points.size and _distinct_rows(sample) <= clusters:
-            distinct = points.frame.select("embedding").distinct().orderBy(F.xxhash64("embedding"))
-            sample = np.vstack([sample, collect_matrix(distinct.limit(clusters + 1))])
-        return sample
+    def refine(self, points: VectorSet, starts: Sequence[np.ndarray]) -> list[Clustering]:
+        """Iterate on all vectors until the centers of every start hardly move any more.
 
-    def _fit_all(
-        self, points: VectorSet, sample: np.ndarray, counts: Sequence[int]
-    ) -> list[Clustering]:
-        fits = self._refine(points, sample, self._seed(points.frame.sparkSession, sample, counts))
-        firsts = range(0, len(fits), self.starts)
-        return [_best(fits[first : first + self.starts]) for first in firsts]
+        Moves are measured against the variance within clusters, which outliers cannot inflate.
+        """
+        variance = _mean_variance(points, origin=starts[0][0])
+
+        def has_settled(fit: Clustering) -> bool:
+            within = variance - fit.separation() / (points.size * fit.centers.shape[1])
+            still = np.allclose(fit.centers, fit.anchors, rtol=1e-12, atol=1e-15)
+            slow = squared_norms(fit.centers - fit.anchors).sum() <= MOVE_TOLERANCE * within
+            return fit.sizes.all() and (still or slow)
 
-    def _seed(
-        self, spark: SparkSession, sample: np.ndarray, counts: Sequence[int]
-    ) -> list[np.ndarray]:
-        """Initial centers for every start of every count, worked out in parallel."""
-        plan = [(count, start) for count in counts for start in range(self.starts)]
-        tasks = min(len(plan), spark.sparkContext.defaultParallelism)
-        shared = spark.sparkContext.broadcast(sample)
-        seed, iterations = self.seed, self.max_iterations
-
-        def seed_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for task in (task for batch in batches for task in batch["id"].to_pylist()):
-                for number in range(task, len(plan), tasks):
-                    count, start = plan[number]
-                    random = np.random.default_rng([seed, count, start])
-                    spread = _spread_centers(shared.value, count, random)
-                    centers = settle_on_sample(shared.value, spread, iterations).reshape(1, -1)
-                    yield pa.record_batch({"number": [number], "centers": to_lists(centers)})
-
-        slots = spark.range(tasks, numPartitions=tasks)
-        seeded = slots.mapInArrow(seed_starts, "number bigint, centers array<double>").toArrow()
-        shared.destroy()
-        flat = seeded.sort_by("number")["centers"]
-        return [np.asarray(centers.values).reshape(-1, sample.shape[1]) for centers in flat]
-
-    def _refine(
-        self, points: VectorSet, sample: np.ndarray, starts: Sequence[np.ndarray]
-    ) -> list[Clustering]:
-        """Iterate on all vectors until every start has settled. Settled starts drop out."""
         fits: dict[int, Clustering] = {}
         trials = dict(enumerate(starts))
         for _ in range(self.max_iterations):
-            earlier = [fits[number].anchors if fits else None for number in trials]
-            steps = dict(zip(trials, _assign_all(points, list(trials.values()), earlier)))
-            trials = {}
-            for number, (fit, moved) in steps.items():
-                # This step tests the one before: if few vectors moved, that fit stands.
-                if number in fits:
-                    allowed = SETTLED_SHARE * points.size if fits[number].sizes.all() else 0
-                    if moved <= allowed:
-                        continue
-                fits[number] = fit
-                unmoved = np.allclose(fit.centers, fit.anchors, rtol=1e-12, atol=1e-15)
-                if not (unmoved and fit.sizes.all()):
-                    trials[number] = _refill_empty(fit.centers, fit.sizes, sample)
+            fits.update(zip(trials, _assign_all(points, list(trials.values()))))
+            trials = {n: _next_centers(fits[n], points) for n in trials if not has_settled(fits[n])}
             if not trials:
                 break
-        return [fits[number] for number in range(len(starts))]
+        return list(fits.values())
+
+    def _candidates(self, points: VectorSet, clusters: int) -> Candidates:
+        if not 1 <= clusters <= MAX_BROADCAST_CENTERS:
+            raise ValueError(f"The cluster count must be from 1 to {MAX_BROADCAST_CENTERS}")
+        return Candidates.draw(points, clusters, self.seed)
+
+    def _fit_all(
+        self, points: VectorSet, candidates: Candidates, counts: Sequence[int]
+    ) -> list[Clustering]:
+        plan = [(count, start, self.seed) for count in counts for start in range(self.starts)]
+        fits = self.refine(points, candidates.starts(points.frame.sparkSession, plan))
+        firsts = range(0, len(fits), self.starts)
+        return [_best(fits[first : first + self.starts]) for first in firsts]
 
 
 def warm_start(
@@ -181,7 +139,7 @@ def warm_start(
         anchors = to_matrix(given["center"])
         tolerance = MOVE_TOLERANCE * _mean_variance(points, origin=anchors[0])
         for iteration in range(1, max_iterations + 1):
-            fit = _assign_all(points, [anchors], [None])[0].fit
+            [fit] = _assign_all(points, [anchors])
             if squared_norms(fit.centers - anchors).sum() <= tolerance:
                 break
             anchors = fit.centers
@@ -192,9 +150,8 @@ def warm_start(
 def quantize(points: VectorSet, count: int, iterations: int, seed: int = SEED) -> np.ndarray:
     """At most ``count`` centers that sum up all vectors, after a few iterations on all of them."""
     centers = np.unique(collect_matrix(points.sample(count, seed)), axis=0)
-    if points.size > count:
-        for _ in range(iterations):
-            centers = _assign_all(points, [centers], [None])[0].fit.centers
+    for _ in range(iterations):
+        centers = _assign_all(points, [centers])[0].centers
     return centers
 
 
@@ -216,74 +173,26 @@ def _mean_variance(points: VectorSet, origin: np.ndarray) -> float:
     return max(float(np.mean(squares - means**2)), 0.0)
 
 
-def _assign_all(
-    points: VectorSet, trials: Sequence[np.ndarray], earlier: Sequence[np.ndarray | None]
-) -> list[_Step]:
+def _assign_all(points: VectorSet, trials: Sequence[np.ndarray]) -> list[Clustering]:
     """One scan that assigns all vectors under each set of centers and sums them per cluster."""
 
     def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["embedding"])
-        blocks = []
-        for anchors, before in zip(trials, earlier):
-            count, clusters = len(anchors), nearest_rows(vectors, anchors)
-            previous = clusters if before is None else nearest_rows(vectors, before)
-            sizes = np.bincount(clusters, minlength=count)
-            arrivals = np.bincount(clusters[clusters != previous], minlength=count)
-            blocks.append(np.column_stack([sizes, arrivals, group_sums(vectors, clusters, count)]))
-        return np.vstack(blocks)
+        counted = np.column_stack([np.ones(len(vectors)), vectors])
+        sums = (group_sums(counted, nearest_rows(vectors, each), len(each)) for each in trials)
+        return np.vstack(list(sums))
 
     ends = np.cumsum([len(anchors) for anchors in trials])
     totals = np.split(points.sum(cluster_sums).reshape(ends[-1], -1), ends[:-1])
-    steps = []
-    for anchors, block in zip(trials, totals):
-        sizes, arrivals = block[:, :2].T.astype(np.int64)
-        fit = Clustering(anchors, _means(block[:, 2:], sizes, anchors), sizes)
-        steps.append(_Step(fit, int(arrivals.sum())))
-    return steps
-
-
-def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)
-
-
-def _distinct_rows(sample: np.ndarray) -> int:
-    # Adding zero turns -0.0 into 0.0.
-    return len({row.tobytes() for row in sample + 0.0})
-
-
-def _spread_centers(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Ends early if no other vector is left."""
-    to_sample, chosen = DistancesTo(sample), [random.integers(len(sample))]
-    [gaps] = to_sample.squared(sample[chosen])
-    while len(chosen) < count and gaps.any():
-        candidates = random.choice(len(sample), 2 + int(np.log(count)), p=gaps / gaps.sum())
-        narrowed = np.minimum(to_sample.squared(sample[candidates]), gaps)
-        best = narrowed.sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        gaps = narrowed[best]
-    return sample[chosen]
-
-
-def settle_on_sample(sample: np.ndarray, centers: np.ndarray, iterations: int) -> np.ndarray:
-    """Move centers to the means of a bounded sample until none of it changes cluster."""
-    previous = None
-    for _ in range(iterations):
-        clusters = nearest_rows(sample, centers)
-        if np.array_equal(clusters, previous):
-            break
-        sizes = np.bincount(clusters, minlength=len(centers))
-        means = _means(group_sums(sample, clusters, len(centers)), sizes, centers)
-        centers, previous = _refill_empty(means, sizes, sample), clusters
-    return centers
-
-
-def _refill_empty(centers: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """The centers, with each empty one moved to the sampled vector that is served worst."""
-    if sizes.all():
-        return centers
-    centers, filled = centers.copy(), centers[sizes > 0]
-    gaps = squared_norms(sample - filled[nearest_rows(sample, filled)])
-    for empty in np.flatnonzero(sizes == 0):
-        centers[empty] = sample[gaps.argmax()]
-        gaps = np.minimum(gaps, squared_norms(sample - centers[empty]))
-    return centers
+    return [
+        Clustering(anchors, group_means(sums[:, 1:], sums[:, 0], anchors), sums[:, 0].astype(int))
+        for anchors, sums in zip(trials, totals)
+    ]
+
+
+def _next_centers(fit: Clustering, points: VectorSet) -> np.ndarray:
+    """A fit's means, with the vectors that are served worst in place of any empty clusters."""
+    filled = fit.centers[fit.sizes > 0]
+    if missing := len(fit.centers) - len(filled):
+        return np.vstack([filled, *farthest(points, filled, missing)])
+    return filled

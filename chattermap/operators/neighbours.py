@@ -2,9 +2,9 @@
 
 The space is cut into cells around k-means centers. An author first searches their own cell, which
 gives a radius that the true neighbours lie within. Another cell can hold one only if the plane
-halfway between the two centers is nearer than that radius, so the exact search visits just those
-cells. The approximate search visits the cells within a fraction of the radius, and measures on a
-sample which fraction gives the wanted recall.
+halfway between the two centers, and the ball around that cell's vectors, are both nearer than that
+radius, so the exact search visits just those cells. The approximate search visits the cells within
+a fraction of the radius, and measures on a sample which fraction gives the wanted recall.
 """
 
 import math
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.columns import expressions, pin_column
 from chattermap.functions.scores import RANK_DECIMALS, rounded
 from chattermap.functions.vectors import (
     ROUNDING_NOISE,
@@ -24,25 +25,28 @@ from chattermap.functions.vectors import (
     to_lists,
     to_matrix,
 )
-from chattermap.operators.kmeans import settle_on_sample
+from chattermap.operators.kmeans import quantize
 from chattermap.operators.skew import join_lookup, top_per_group
-from chattermap.operators.vector_set import SEED, VectorSet, collect_matrix
+from chattermap.operators.vector_set import SEED, VectorSet
 from chattermap.sources.workspace import materialize
 
 NEIGHBOURS = 10
 RECALL = 0.97
 CALIBRATION_USERS = 1000
 
-MAX_CELLS = 2048
-SAMPLE_ROWS_PER_CELL = 32
-CELL_ITERATIONS = 10
-# A crowded cell is split, so that a task holds about this many residents and as many visitors.
-TILE_ROWS = 8192
+CELL_ITERATIONS = 4
+# A crowded cell is split, so that a task holds about this many residents and as many visitors. A
+# visitor is shuffled once for each piece of the cell.
+TILE_ROWS = 65_536
 # Distances this close can be equal as rankings compare them, which leaves the choice to the ids.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
 
 _RESULT_SCHEMA = "user_id bigint, rank int, neighbour_id bigint, distance double"
 _CANDIDATE_SCHEMA = "user_id bigint, neighbour_id bigint, distance double, reach double"
+_HOME_COLUMNS = (
+    "found array<bigint>, distances array<double>, radius double,"
+    " visits array<struct<cell: int, reach: double>>"
+)
 
 
 def nearest_neighbours(
@@ -78,47 +82,67 @@ def nearest_neighbours(
     )
 
 
+def nearest_within(distinct: VectorSet, count: int, reach: float) -> DataFrame:
+    """For each of over ``count`` distinct vectors, that many ``found`` and their ``distances``.
+
+    Only the cells that begin within the share ``reach`` of a vector's radius are searched.
+    """
+    index = _CellIndex(distinct, count + 1, TILE_ROWS)
+    nearest = f"slice(sort_array(collect_list(struct(rank, neighbour_id, distance))), 1, {count})"
+    return (
+        index.search(index.homes, reach)
+        .where("neighbour_id != user_id")
+        .groupBy("user_id")
+        .agg(F.expr(f"{nearest} AS nearest"))
+        .selectExpr("user_id", "nearest.neighbour_id AS found", "nearest.distance AS distances")
+    )
+
+
 class _CellIndex:
-    """Vectors by cell and shard. ``homes`` adds to each what it finds in its own shard."""
+    """Vectors by cell and shard.
+
+    ``homes`` adds to each what it finds in its own shard, and the cells that it has to visit.
+    """
 
     def __init__(self, residents: VectorSet, listed: int, tile_rows: int):
         self._listed = listed
         self._tile_rows = tile_rows
-        cells = min(math.ceil(math.sqrt(residents.size) / 6), MAX_CELLS)
-        sample = collect_matrix(residents.sample(cells * SAMPLE_ROWS_PER_CELL, SEED))
-        centers = self._centers = settle_on_sample(sample, sample[:cells], CELL_ITERATIONS)
-
-        def cell_of(embeddings: pa.Array) -> pa.Array:
-            return pa.array(nearest_rows(to_matrix(embeddings), centers), pa.int32())
+        centers = quantize(residents, math.ceil(math.sqrt(residents.size) / 6), CELL_ITERATIONS)
+        self._cells = len(centers)
+        placed = residents.frame.withColumn("place", _place_among(centers))
+        placed = pin_column(placed, "place").select("*", "place.*").drop("place")
+        sizes, spreads = np.zeros(len(centers)), np.full(len(centers), -np.inf)
+        measured = placed.groupBy("cell").agg(*expressions("count(*)", "max(offset)"))
+        for cell, size, spread in measured.collect():
+            sizes[cell], spreads[cell] = size, spread
 
         def search_home(shard: pa.Table) -> pa.Table:
             ids, distances = _closest(shard, shard, listed)
-            searched = shard.append_column("found", to_lists(ids))
-            return searched.append_column("distances", to_lists(distances))
+            radii = distances[:, -1] + (TIE_MARGIN if ids.shape[1] == listed else np.inf)
+            found = {
+                "found": to_lists(ids),
+                "distances": to_lists(distances),
+                "radius": radii,
+                "visits": _cells_within(shard, radii, centers, spreads),
+            }
+            return pa.table({**dict(zip(shard.column_names, shard.columns)), **found})
 
-        sizes = residents.sum(lambda batch: np.bincount(cell_of(batch["embedding"]), None, cells))
         self._shards = self._pieces_of_cell(sizes)
-        placed = residents.frame.withColumn("cell", F.arrow_udf(cell_of, "int")("embedding"))
-        placed = placed.withColumn("shard", F.pmod(F.hash("user_id"), self._shards))
-        schema = f"{placed.schema.toDDL()}, found array<bigint>, distances array<double>"
+        placed = placed.drop("offset").withColumn("shard", F.pmod(F.hash("user_id"), self._shards))
+        schema = f"{placed.schema.toDDL()}, {_HOME_COLUMNS}"
         self.homes = materialize(placed.groupBy("cell", "shard").applyInArrow(search_home, schema))
 
     def search(self, searchers: DataFrame, reach: float) -> DataFrame:
         """The best candidates in the cells within ``reach`` times each searcher's radius."""
-        radius = f"coalesce(get(distances, {self._listed - 1}) + {TIE_MARGIN}D, double('inf'))"
-        visits = searchers.withColumn("radius", F.expr(radius)).select(
-            "user_id",
-            "embedding",
-            "radius",
-            F.struct("cell", "shard").alias("home"),
-            F.explode(_cells_within(self._centers, reach)).alias("visit"),
+        visits = searchers.selectExpr(
+            "user_id", "embedding", "radius", "struct(cell, shard) AS home", "inline(visits)"
         )
         at_home = searchers.selectExpr(
             "user_id",
             "inline(arrays_zip(found, distances)) AS (neighbour_id, distance)",
             "0D AS reach",
         )
-        candidates = at_home.unionByName(self._visit(visits.select("*", "visit.*").drop("visit")))
+        candidates = at_home.unionByName(self._visit(visits.where(F.col("reach") <= reach)))
         order = [rounded("distance"), "neighbour_id"]
         return top_per_group(candidates, "user_id", order, self._listed)
 
@@ -131,7 +155,7 @@ class _CellIndex:
     def _visit(self, visits: DataFrame) -> DataFrame:
         """Let visitors search the shards of their cells, in lanes of bounded size."""
         crowds = dict(visits.groupBy("cell").count().collect())
-        lanes = self._pieces_of_cell([crowds.get(cell, 0) for cell in range(len(self._centers))])
+        lanes = self._pieces_of_cell([crowds.get(cell, 0) for cell in range(self._cells)])
         visitors = (
             visits.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
             .where("cell != home.cell OR shard != home.shard")
@@ -166,27 +190,36 @@ class _CellIndex:
         return F.expr(f"array({', '.join(pieces)})[cell]")
 
 
-def _cells_within(centers: np.ndarray, reach: float) -> Column:
-    """The cells to visit, each with the share of the radius at which it begins."""
-
-    @F.arrow_udf("array<struct<cell: int, reach: double>>")
-    def cells_within(embeddings: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
-        points, homes, radius = to_matrix(embeddings), np.asarray(cells), np.asarray(radii)
-        to_centers = DistancesTo(centers)
-        spans = 2 * np.sqrt(to_centers.squared(centers))
-        spans[spans == 0] = np.inf
-        lists = []
-        for rows, squares in to_centers.squared_in_chunks(points):
-            beyond_home = squares - np.take_along_axis(squares, homes[rows, None], axis=1)
-            shares = np.maximum(beyond_home, 0) / spans[homes[rows]] / radius[rows, None]
-            wanted = shares <= reach
-            visits = {"cell": np.nonzero(wanted)[1].astype(np.int32), "reach": shares[wanted]}
-            offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-            entries = pa.record_batch(visits).to_struct_array()
-            lists.append(pa.ListArray.from_arrays(offsets, entries))
-        return pa.concat_arrays(lists)
-
-    return cells_within("embedding", "cell", "radius")
+def _place_among(centers: np.ndarray) -> Column:
+    """A vector's ``cell``, and its ``offset`` from that cell's center."""
+
+    @F.arrow_udf("struct<cell: int, offset: double>")
+    def place(embeddings: pa.Array) -> pa.Array:
+        points = to_matrix(embeddings)
+        cells = nearest_rows(points, centers)
+        offsets = np.linalg.norm(points - centers[cells], axis=1)
+        places = pa.record_batch({"cell": cells.astype(np.int32), "offset": offsets})
+        return places.to_struct_array()
+
+    return place("embedding")
+
+
+def _cells_within(
+    shard: pa.Table, radii: np.ndarray, centers: np.ndarray, spreads: np.ndarray
+) -> pa.ChunkedArray:
+    """The cells that reach into each vector's radius, with the share of it at which they begin."""
+    home, to_centers = shard["cell"][0].as_py(), DistancesTo(centers)
+    spans = 2 * np.linalg.norm(centers - centers[home], axis=1)
+    spans[spans == 0] = np.inf
+    lists = []
+    for rows, squares in to_centers.squared_in_chunks(to_matrix(shard["embedding"])):
+        to_plane = np.maximum(squares - squares[:, [home]], 0) / spans
+        gaps = np.maximum(to_plane, np.sqrt(squares) - spreads)
+        vector, cell = np.nonzero(gaps < radii[rows, None])
+        visits = {"cell": cell.astype(np.int32), "reach": gaps[vector, cell] / radii[rows][vector]}
+        offsets = np.searchsorted(vector, np.arange(len(squares) + 1)).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(offsets, pa.record_batch(visits).to_struct_array()))
+    return pa.chunked_array(lists)
 
 
 def _closest(guests: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:

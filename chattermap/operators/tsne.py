@@ -1,159 +1,203 @@
-"""A t-SNE map (van der Maaten and Hinton, 2008) of any number of authors.
+"""A t-SNE map (van der Maaten and Hinton, 2008) of any number of authors, laid out by executors.
 
-t-SNE takes hundreds of steps in which every point pushes every other; as joins, each step would be
-a shuffle of the whole table. So the map is made through landmarks, much as Kobak and Berens (2019)
-advise for large data:
+Each author is attracted by their nearest neighbours and repelled by everyone. t-SNE takes hundreds
+of steps, and as joins each would be a shuffle. So authors are put in blocks of similar vectors, in
+which most of their neighbours lie too, and in one round every block takes many steps by itself:
 
-1. Distributed k-means sums up all authors in a bounded number of landmarks.
-2. Exact t-SNE lays out those landmarks, which fixes the map.
-3. In one more scan, each task lowers the t-SNE cost of its own authors against that layout.
+- Within the block, all forces are exact and current.
+- Neighbours outside it attract from where they were when the round began.
+- Everyone else repels from a grid of counts and mean positions, summed when the round began.
+
+That grid, of a fixed size, is all that is ever collected.
 """
 
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.vectors import DistancesTo, squared_norms, to_matrix
+from chattermap.functions.columns import expressions
+from chattermap.functions.layout import Surroundings, affinities, repulsion
+from chattermap.functions.vectors import fingerprint, nearest_rows, to_matrix
 from chattermap.operators.kmeans import quantize
-from chattermap.operators.pca import POINT_TYPE, leading_directions, to_points
+from chattermap.operators.neighbours import nearest_within
+from chattermap.operators.pca import with_principal_components
+from chattermap.operators.skew import join_lookup
 from chattermap.operators.vector_set import SEED, VectorSet
+from chattermap.sources.workspace import cached, materialize
 
 PERPLEXITY = 30.0
-LANDMARKS = 1000
-LANDMARK_ITERATIONS = 2
-
-# The layout's phases as (steps, exaggeration of attraction, momentum).
-_LAYOUT_PHASES = ((125, 12.0, 0.5), (375, 1.0, 0.8))
-_PLACEMENT_STEPS = 40
-_PLACEMENT_MOMENTUM = 0.8
-# An author starts at the median position of this many nearest landmarks.
-_STARTING_NEIGHBOURS = 5
-# Forces are worked out for this many spots at a time, which keeps them in the processor's cache.
-_BLOCK_ROWS = 64
-_ONE_PLUS_SQUARED_DISTANCE = np.array(
-    [[-2, 0, 0, 0], [0, -2, 0, 0], [0, 0, 1, 1], [0, 0, 1, 0]], dtype=np.float32
-)
+# Each round's steps, and its factor on attraction. A high one gathers the clusters. One below 1
+# lets the map open up in a few rounds, which would otherwise take thousands of steps.
+SCHEDULE = ((25, 4.0), *[(60, 1.0)] * 4, *[(60, 0.7)] * 3)
+STARTING_SPREAD = 10.0
+# Neighbours are sought in the regions that begin within this share of the search radius.
+NEIGHBOUR_REACH = 0.25
+MIN_BLOCKS = 8
+BLOCK_ROWS = 2048
+GRID_SIDE = 48
+
+_SPOT_SCHEMA = "block bigint, user_id bigint, x double, y double, at_home boolean"
+_GRAPH_SCHEMA = "block bigint, tails binary, heads binary, weights binary, watched binary"
 
 
 def with_map_coordinates(
-    vectors: DataFrame, perplexity: float = PERPLEXITY, seed: int = SEED, landmarks: int = LANDMARKS
+    vectors: DataFrame,
+    perplexity: float = PERPLEXITY,
+    seed: int = SEED,
+    schedule: Sequence[tuple[int, float]] = SCHEDULE,
 ) -> DataFrame:
     """Replace ``embedding`` by ``x`` and ``y``. Equal vectors land on the same spot."""
     # The descent magnifies the last bits of its input, and those of a mean depend on row order.
-    points = VectorSet(vectors.withColumn("embedding", F.col("embedding").cast("array<float>")))
-    summary = quantize(points, landmarks, LANDMARK_ITERATIONS, seed)
-    summary = summary.astype(np.float32).astype(np.float64)
-    shared = vectors.sparkSession.sparkContext.broadcast((summary, _lay_out(summary, perplexity)))
-
-    @F.arrow_udf(POINT_TYPE)
-    def place(embeddings: pa.Array) -> pa.Array:
-        authors, (known, spots) = to_matrix(embeddings), shared.value
-        to_landmarks = DistancesTo(known)
-        pieces = (to_landmarks.squared(authors[rows]) for rows in _blocks(len(authors)))
-        return to_points(np.vstack([_place(squares, spots, perplexity) for squares in pieces]))
-
-    placed = points.frame.withColumn("_point", place("embedding"))
-    return placed.select("*", "_point.*").drop("_point", "embedding")
-
-
-def _blocks(rows: int) -> list[slice]:
-    return [slice(start, start + _BLOCK_ROWS) for start in range(0, rows, _BLOCK_ROWS)]
-
-
-def _affinities(
-    squares: np.ndarray, available: int, perplexity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's nearest columns, in order, and Gaussian weights of that perplexity on them."""
-    perplexity = max(min(perplexity, available / 3), 1.0)
-    nearest = np.argsort(squares, axis=1)[:, : min(int(3 * perplexity), available)]
-    gaps = np.take_along_axis(squares, nearest, axis=1)
-    gaps -= gaps[:, :1].copy()
-    gaps /= np.maximum(gaps[:, -1:], np.finfo(float).tiny)
-    log_precision, step = np.zeros((len(gaps), 1)), 12.0
-    while step > 1e-4:
-        exponents = gaps * np.exp(log_precision)
-        weights = np.exp(-exponents)
-        total = weights.sum(axis=1, keepdims=True)
-        entropy = np.log(total) + (weights * exponents).sum(axis=1, keepdims=True) / total
-        log_precision += np.where(entropy > np.log(perplexity), step, -step)
-        step /= 2
-    return nearest, weights / total
-
-
-def _lift(spots: np.ndarray) -> np.ndarray:
-    """Spots as (x, y, 1, squared length), which turns the sums below into matrix products."""
-    return np.column_stack([spots, np.ones_like(spots[:, 0]), squared_norms(spots)])
-
-
-def _closeness(lifted: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The Student-t kernel, 1 / (1 + squared distance), between lifted spots."""
-    kernel = lifted @ _ONE_PLUS_SQUARED_DISTANCE @ others.T
-    return np.reciprocal(kernel, out=kernel)
-
-
-def _pull(weights: np.ndarray, spots: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each spot, the weighted sum of the arrows from it to the lifted others."""
-    sums = weights @ others
-    return sums[:, :2] - sums[:, 2:3] * spots
-
-
-def _lay_out(landmarks: np.ndarray, perplexity: float) -> np.ndarray:
-    """Exact t-SNE of the landmarks, starting from their principal components."""
-    size = len(landmarks)
-    if size <= 1:
-        return np.zeros((size, 2))
-    squares = DistancesTo(landmarks).squared(landmarks)
-    np.fill_diagonal(squares, np.inf)
-    affinity = np.zeros((size, size), dtype=np.float32)
-    np.put_along_axis(affinity, *_affinities(squares, size - 1, perplexity), axis=1)
-    affinity = (affinity + affinity.T) / (2 * size)
-
-    centered = landmarks - landmarks.mean(axis=0)
-    spots = centered @ leading_directions(centered.T @ centered)
-    spots = (1e-4 * spots / spots[:, 0].std()).astype(np.float32)
-    velocity, gains, rate = np.zeros_like(spots), np.ones_like(spots), size / 6
-    for steps, exaggeration, momentum in _LAYOUT_PHASES:
-        for _ in range(steps):
-            force = _forces(spots, affinity, exaggeration)
-            gains = np.maximum(np.where(velocity * force > 0, gains + 0.2, gains * 0.8), 0.01)
-            velocity = momentum * velocity + rate * gains * force
-            spots += velocity
-    return spots.astype(np.float64)
-
-
-def _forces(spots: np.ndarray, affinity: np.ndarray, exaggeration: float) -> np.ndarray:
-    """The downhill direction of the t-SNE cost: similar spots attract, and all repel."""
-    attraction, repulsion = np.empty_like(spots), np.empty_like(spots)
-    lifted, total = _lift(spots), 0.0
-    for rows in _blocks(len(spots)):
-        kernel = _closeness(lifted[rows], lifted)
-        np.fill_diagonal(kernel[:, rows], 0)
-        total += kernel.sum()
-        attraction[rows] = _pull(affinity[rows] * kernel, spots[rows], lifted)
-        repulsion[rows] = _pull(np.square(kernel, out=kernel), spots[rows], lifted)
-    return exaggeration * attraction - repulsion / total
-
-
-def _place(squares: np.ndarray, layout: np.ndarray, perplexity: float) -> np.ndarray:
-    """Authors' spots, from their squared distances to the landmarks and from nothing else."""
-    spots, is_new = layout[squares.argmin(axis=1)], squares.all(axis=1)
-    if is_new.any():
-        spots[is_new] = _descend(*_affinities(squares[is_new], len(layout), perplexity), layout)
-    return spots
-
-
-def _descend(nearest: np.ndarray, affinity: np.ndarray, layout: np.ndarray) -> np.ndarray:
-    """Move spots that their nearest landmarks attract and all landmarks repel."""
-    anchors, lifted = layout[nearest], _lift(layout)
-    spots = np.median(anchors[:, :_STARTING_NEIGHBOURS], axis=1)
-    velocity = np.zeros_like(spots)
-    for _ in range(_PLACEMENT_STEPS):
-        kernel = _closeness(_lift(spots), lifted)
-        attraction = affinity * np.take_along_axis(kernel, nearest, axis=1)
-        force = (attraction[:, None] @ anchors)[:, 0] - attraction.sum(axis=1)[:, None] * spots
-        total = kernel.sum(axis=1, keepdims=True)
-        force -= _pull(np.square(kernel, out=kernel), spots, lifted) / total
-        velocity = _PLACEMENT_MOMENTUM * velocity + force
-        spots += velocity
-    return spots
+    vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    vectors = materialize(vectors.withColumn("_kind", fingerprint("embedding")))
+    kinds = vectors.groupBy("_kind").agg(
+        *expressions("min(user_id) AS user_id", "first(embedding) AS embedding")
+    )
+    kinds = materialize(kinds)
+    points = VectorSet(kinds.drop("_kind"))
+    if points.size < 2:
+        return vectors.drop("_kind", "embedding").selectExpr("*", "0D AS x", "0D AS y")
+
+    authors = _starting_spots(points, seed)
+    graph, spots = _blocks(authors, _edges(points, perplexity))
+    with cached(graph.repartition("block")) as graph:
+        for steps, exaggeration in schedule:
+            move = partial(_move_block, _Grid(spots.where("at_home")), steps, exaggeration)
+            blocks = graph.groupBy("block").cogroup(spots.groupBy("block"))
+            spots = materialize(blocks.applyInArrow(move, _SPOT_SCHEMA))
+    placed = spots.where("at_home").join(kinds, "user_id").select("_kind", "x", "y")
+    return join_lookup(vectors.drop("embedding"), placed, "_kind").drop("_kind")
+
+
+def _starting_spots(points: VectorSet, seed: int) -> DataFrame:
+    """Each author's ``block``, and their first two principal components, scaled."""
+    blocked = points.frame.withColumn("block", _block_of(points, seed))
+    spots = materialize(with_principal_components(blocked))
+    scale = STARTING_SPREAD / (spots.selectExpr("stddev_pop(x)").first()[0] or 1)
+    return spots.withColumns({axis: F.round(F.col(axis) * scale, 4) for axis in "xy"})
+
+
+def _block_of(points: VectorSet, seed: int) -> Column:
+    """A region of the vector space and, if that is crowded, one of its random pieces."""
+    regions = max(MIN_BLOCKS, min(points.size // BLOCK_ROWS, math.isqrt(points.size)))
+    centers = quantize(points, regions, iterations=3, seed=seed)
+
+    def region_of(embeddings: pa.Array) -> np.ndarray:
+        return nearest_rows(to_matrix(embeddings), centers)
+
+    sizes = points.sum(lambda batch: np.bincount(region_of(batch["embedding"]), None, regions))
+    pieces = np.ceil(sizes / BLOCK_ROWS).astype(np.int64).clip(1)
+
+    @F.arrow_udf("bigint")
+    def block(embeddings: pa.Array, draws: pa.Array) -> pa.Array:
+        region = region_of(embeddings)
+        return pa.array(region + regions * (np.asarray(draws) % pieces[region]))
+
+    return block("embedding", F.xxhash64("user_id"))
+
+
+def _edges(points: VectorSet, perplexity: float) -> DataFrame:
+    """The ``weight`` with which each ``head`` attracts each ``tail``, in both directions."""
+    perplexity = max(min(perplexity, (points.size - 1) / 3), 1.0)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            weights = affinities(to_matrix(batch["distances"]), perplexity)
+            ends = [np.repeat(batch["user_id"], weights.shape[1]), batch["found"].flatten()]
+            for tail, head in (ends, ends[::-1]):
+                yield pa.record_batch({"tail": tail, "head": head, "weight": weights.ravel() / 2})
+
+    nearest = nearest_within(points, min(int(3 * perplexity), points.size - 1), NEIGHBOUR_REACH)
+    return nearest.mapInArrow(weigh, "tail bigint, head bigint, weight double")
+
+
+def _blocks(authors: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each block's edges in one row, and the spots that each block needs to know."""
+    for end in ("head", "tail"):
+        edges = edges.join(authors.selectExpr(f"user_id AS {end}", f"block AS {end}_block"), end)
+    edges = materialize(edges)
+    needed = edges.selectExpr("tail_block", "head AS user_id").union(authors["block", "user_id"])
+    spots = (
+        needed.distinct()
+        .join(authors, "user_id")
+        .selectExpr("tail_block AS block", "user_id", "x", "y", "tail_block = block AS at_home")
+    )
+    graph = edges.groupBy("tail_block").applyInArrow(_pack_edges, _GRAPH_SCHEMA)
+    return materialize(graph), materialize(spots)
+
+
+def _pack_edges(edges: pa.Table) -> pa.Table:
+    """Number a block's authors, and after them its outside neighbours, in the order of their ids.
+
+    ``watched`` pairs an author with each other block in which they have a neighbour.
+    """
+    edges = edges.sort_by([("tail", "ascending"), ("head", "ascending"), ("weight", "ascending")])
+    block = edges["tail_block"][:1]
+    heads, head_blocks = np.asarray(edges["head"]), np.asarray(edges["head_block"])
+    own, tails = np.unique(edges["tail"], return_inverse=True)
+    outside = head_blocks != block[0].as_py()
+    beyond = len(own) + np.searchsorted(np.unique(heads[outside]), heads)
+    arrays = {
+        "tails": tails.astype(np.int32),
+        "heads": np.where(outside, beyond, np.searchsorted(own, heads)).astype(np.int32),
+        "weights": np.asarray(edges["weight"], np.float32),
+        "watched": np.unique(np.column_stack([tails, head_blocks])[outside], axis=0),
+    }
+    return pa.table({"block": block, **{name: [array.tobytes()] for name, array in arrays.items()}})
+
+
+class _Grid:
+    """The number and summed position of the authors in each filled cell of a square grid."""
+
+    def __init__(self, spots: DataFrame):
+        [extent] = spots.selectExpr("max(greatest(abs(x), abs(y), 1D))").first()
+        self._cell = 2 * extent / GRID_SIDE
+        cells = (F.floor(F.col(axis) / self._cell) for axis in "xy")
+        # Decimals add up to the same sums in any order.
+        sums = (F.sum(F.col(axis).cast("decimal(18, 6)")).cast("double") for axis in "xy")
+        self._rows = np.array(sorted(spots.groupBy(*cells).agg(F.count("*"), *sums).collect()))
+        sources, masses = self.without(np.empty((0, 2)))
+        self.mean_closeness = np.average(repulsion(sources, sources, masses)[1], weights=masses) - 1
+
+    def without(self, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cells' mean positions and counts, once some of the authors are taken out."""
+        taken = np.column_stack([np.floor(spots / self._cell), -np.ones(len(spots)), -spots])
+        rows = np.vstack([self._rows, taken])
+        cells, places = np.unique(rows[:, :2].astype(np.int64), axis=0, return_inverse=True)
+        totals = np.zeros((len(cells), 3))
+        np.add.at(totals, places, rows[:, 2:])
+        totals = totals[totals[:, 0] > 0]
+        return totals[:, 1:] / totals[:, :1], totals[:, 0]
+
+
+def _move_block(
+    grid: _Grid, steps: int, exaggeration: float, graph: pa.Table, spots: pa.Table
+) -> pa.Table:
+    """A block's new spots, for itself and for each block that watches some of them."""
+    [packed] = graph.to_pylist()
+    spots = spots.sort_by("user_id")
+    at_home, places = np.asarray(spots["at_home"]), np.column_stack([spots["x"], spots["y"]])
+    surroundings = Surroundings(
+        *(np.frombuffer(packed[end], np.int32).astype(np.intp) for end in ("tails", "heads")),
+        np.frombuffer(packed["weights"], np.float32),
+        places[~at_home],
+        *grid.without(places[at_home]),
+        grid.mean_closeness,
+    )
+    moved = surroundings.descend(places[at_home], steps, exaggeration)
+    for_itself = np.column_stack([np.arange(len(moved)), np.full(len(moved), packed["block"])])
+    authors, blocks = np.vstack([for_itself, np.frombuffer(packed["watched"], "(2,)i8")]).T
+    return pa.table(
+        {
+            "block": blocks,
+            "user_id": spots["user_id"].filter(at_home).take(authors),
+            "x": moved[authors, 0],
+            "y": moved[authors, 1],
+            "at_home": blocks == packed["block"],
+        }
+    )

@@ -5,7 +5,7 @@ import pytest
 
 from chattermap.operators import vector_set
 from chattermap.operators.centers import center_table, with_nearest_center
-from chattermap.operators.kmeans import KMeans, settle_on_sample, warm_start
+from chattermap.operators.kmeans import KMeans, warm_start
 from chattermap.operators.sweep import Sweep, choose_clustering, sweep_cluster_counts
 from chattermap.plans import clustering, saved_clusters
 from chattermap.plans.cleaning import CLEANED_TEXT_SQL, DEDUP_POSTS_SQL
@@ -68,11 +68,11 @@ def test_posts_are_clustered(spark, request, dataset, output):
     assert_fit_is_reported(result, "post_key", vectors, output)
 
 
-def test_a_small_seeding_sample_is_refined_on_all_vectors(spark, monkeypatch):
+def test_overlapping_groups_are_refined_on_all_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_set, "FAN_IN", 2)
     vectors, _ = planted(groups=4, size=400, noise=4)
     frame = vectors_frame(spark, vectors)
-    assert_good_clustering(vectors, labels_from(KMeans(seeding_rows=60).fit(frame, 5), frame), 5)
+    assert_good_clustering(vectors, labels_from(KMeans().fit(frame, 5), frame), 5)
 
 
 def test_row_order_does_not_change_the_fit(spark):
@@ -82,9 +82,9 @@ def test_row_order_does_not_change_the_fit(spark):
     assert (first == second).all()
 
 
-def test_rare_vectors_get_clusters_although_copies_fill_the_sample(spark):
+def test_rare_vectors_get_clusters_although_nearly_all_are_copies(spark):
     vectors = np.array([[0.0, 0.0]] * 900 + [[-0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [5.0, 5.0]])
-    fit = KMeans(seeding_rows=20).fit(vectors_frame(spark, vectors), 10)
+    fit = KMeans().fit(vectors_frame(spark, vectors), 10)
     assert sorted(fit.sizes) == [1, 1, 1, 901]
 
 
@@ -94,9 +94,20 @@ def test_vectors_far_from_the_origin_are_told_apart(spark):
     assert len(set(zip(labels_from(KMeans().fit(frame, 3), frame), groups))) == 3
 
 
-def test_a_center_without_vectors_moves_to_the_worst_served_one():
-    sample = np.array([[0.0], [1.0], [10.0]])
-    assert sorted(settle_on_sample(sample, np.array([[1.0], [99.0]]), 10).ravel()) == [0.5, 10]
+def test_a_center_without_vectors_moves_to_the_worst_served_one(spark):
+    points = vector_set.VectorSet(vectors_frame(spark, [[0.0], [1.0], [10.0]]))
+    [fit] = KMeans().refine(points, [np.array([[1.0], [99.0]])])
+    assert sorted(fit.centers.ravel()) == [0.5, 10]
+
+
+def test_a_few_tiny_distant_groups_are_found_among_many_vectors(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})
+    vectors, groups = planted(groups=5, size=20_000, noise=1)
+    groups[:15] = 5 + np.arange(15) % 5
+    vectors[:15] += 300 * np.eye(7)[groups[:15] - 5]
+    frame = vectors_frame(spark, vectors)
+    cost = KMeans().fit(frame, 10).assign(frame).selectExpr("sum(pow(distance, 2))").first()[0]
+    assert cost <= 1.01 * ((vectors - cluster_means(vectors, groups)[groups]) ** 2).sum()
 
 
 @pytest.mark.parametrize(
