@@ -27,10 +27,10 @@ def project_2d(
     perplexity: float = PERPLEXITY,
     seed: int = SEED,
 ) -> DataFrame:
-    """Place every saved author on a t-SNE map, also written as the report ``map_coordinates``."""
+    """Place every saved author on a t-SNE map, also published as ``tsne_coordinates``."""
     data = Dataset(spark, data_dir)
     placed = materialize(author_map(data.author_vectors, data.author_clusters, perplexity, seed))
-    Output(spark, output_dir).csv("map_coordinates").replace(placed)
+    Output(spark, output_dir).csv("tsne_coordinates").replace(placed)
     return placed
 
 

@@ -1,33 +1,34 @@
-"""Stored tables and reports that are replaced or extended atomically, at most once per batch."""
+"""Stored tables that are replaced or extended atomically, at most once per batch."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chattermap.sources.versions import Versions
-from chattermap.sources.workspace import run_together, scratch_folder
-
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"ignoreNullFields": "false", "lineSep": "\n"},
-    # RFC 4180 quoting, with values kept exactly as they are.
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
-}
+from chattermap.sources.reports import Report
+from chattermap.sources.versions import Versions, hadoop_path, read_text, write_text
+from chattermap.sources.workspace import materialize, run_together, scratch_folder
 
 # This many parts that hold equally many batches are rewritten as one.
 PARTS_PER_COMPACTION = 8
+# A part of a ledger is cut into slots of at most about this many rows, and into no more slots.
+ROWS_PER_SLOT = 1 << 17
+MAX_SLOTS = 1 << 16
+# The subfolder of each report that has one.
+REPORT_FOLDERS = {
+    "silhouette_scores": "clusters/",
+    "user_clusters": "clusters/",
+    "cluster_sizes": "clusters/",
+    "tsne_coordinates": "clusters/",
+    "representative_posts": "clusters/",
+    "central_posts": "clusters/",
+    "cluster_topics": "topics/",
+    "cluster_themes": "topics/",
+}
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -40,22 +41,25 @@ class Batch(NamedTuple):
 
 
 class Table:
-    """A Parquet, CSV or JSON result. A write that stops half way leaves the previous one."""
+    """A Parquet table. A write that stops half way leaves the previous rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self._spark = spark
-        self._format = file_format
         self._versions = Versions(spark, folder)
 
     def exists(self) -> bool:
         """Whether there is something to read."""
         return bool(self._state()["parts"])
 
+    def latest_number(self, name: str) -> int | None:
+        """The number of the last batch of that name whose write has finished."""
+        return self._state()["applied"].get(name)
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether a write for this batch has finished."""
-        latest = self._state()["applied"].get(batch.name, -1)
-        if batch.number < latest:
+        latest = self.latest_number(batch.name)
+        if latest is not None and batch.number < latest:
             # A stream only ever repeats its latest batch, so this one has started counting anew.
             raise RuntimeError(f"{self.folder} is ahead of {batch.name}; was its checkpoint lost?")
         return batch.number == latest
@@ -92,10 +96,13 @@ class Table:
         """The manifest: batches held per version in ``parts``, latest numbers in ``applied``."""
         return self._versions.current() or {"parts": {}, "applied": {}, "origin": None}
 
-    def _load(self, versions: Iterable[str], schema: dict[str, Any]) -> DataFrame:
-        paths = [self._versions.path(version) for version in versions]
-        options = {**FORMAT_OPTIONS[self._format], "mode": "FAILFAST"}
-        return self._spark.read.load(paths, self._format, StructType.fromJson(schema), **options)
+    def _load(self, folders: Iterable[str], schema: dict[str, Any]) -> DataFrame:
+        paths = [self._versions.path(folder) for folder in folders]
+        reader = self._spark.read.option("recursiveFileLookup", "true")
+        return reader.load(paths, "parquet", StructType.fromJson(schema))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _write(
         self,
@@ -107,7 +114,7 @@ class Table:
     ) -> str:
         before = self._state()
         version = self._versions.next()
-        rows.write.save(self._versions.path(version), self._format, **FORMAT_OPTIONS[self._format])
+        self._save(rows, self._versions.path(version))
         parts = {**kept, version: batch_count}
         applied = {**before["applied"], **({batch.name: batch.number} if batch else {})}
         schema = rows.schema.jsonValue()
@@ -142,11 +149,10 @@ class MergingTable(Table):
         """One row per key, over all batches so far."""
         return self._merge(super().read())
 
-    def history_and_last_batch(self) -> tuple[DataFrame, DataFrame]:
-        """The stored rows, unmerged: those of all earlier batches, and those added last."""
+    def last_batch(self) -> DataFrame:
+        """The rows that were added last, unmerged."""
         state = self._state()
-        *earlier, last = state["parts"]
-        return self._load(earlier, state["schema"]), self._load([last], state["schema"])
+        return self._load(list(state["parts"])[-1:], state["schema"])
 
     def _compact(self) -> None:
         """Merge parts of equal size, so that a row is rewritten only log(batches) times."""
@@ -161,6 +167,45 @@ class MergingTable(Table):
             self._write(self._merge(self._load(peers, state["schema"])), kept, batch_count=size)
 
 
+class Ledger(MergingTable):
+    """A merging table in which the earlier rows of some keys are found without reading the rest.
+
+    Every part is cut by a hash of the key into as many slots as its size calls for. Looking up a
+    key thus reads one slot of bounded size in each part, however long the history has become.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, merge: Merge):
+        super().__init__(spark, folder, merge)
+        self._key = key
+
+    def history_near(self, wanted: DataFrame) -> DataFrame:
+        """The unmerged rows from before the last batch that share a slot with a wanted key."""
+        state, folders = self._state(), []
+        earlier = list(state["parts"])[:-1]
+        slots_of = {part: int(read_text(self._spark, self._slots_file(part))) for part in earlier}
+        finest = max(slots_of.values(), default=1)
+        touched = wanted.select(self._slot(finest)).distinct().collect() if finest > 1 else [[0]]
+        for part, slots in slots_of.items():
+            for folder in sorted({f"{part}/slot={slot % slots}" for [slot] in touched}):
+                files, path = hadoop_path(self._spark, self._versions.path(folder))
+                folders += [folder] if files.exists(path) else []
+        return self._load(folders, state["schema"])
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows = materialize(rows)
+        # With powers of two, a key's slot among many also gives its slot among fewer.
+        slots = min(MAX_SLOTS, 2 ** math.ceil(math.log2(max(rows.count() / ROWS_PER_SLOT, 1))))
+        slotted = rows.withColumn("slot", self._slot(slots)).hint("rebalance", "slot")
+        slotted.write.parquet(path, partitionBy="slot")
+        write_text(self._spark, f"{path}/_slots", str(slots))
+
+    def _slot(self, slots: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), slots)
+
+    def _slots_file(self, part: str) -> str:
+        return f"{self._versions.path(part)}/_slots"
+
+
 class Output:
     """The folder that a job writes to; by default a new one in shared scratch storage."""
 
@@ -168,7 +213,7 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "output")
 
-    def replace_all(self, results: Mapping[Table, DataFrame]) -> None:
+    def replace_all(self, results: Mapping[Table | Report, DataFrame]) -> None:
         """Replace several independent tables and reports side by side."""
         run_together(self.spark, (partial(table.replace, rows) for table, rows in results.items()))
 
@@ -180,10 +225,19 @@ class Output:
         """A Parquet table that grows batch by batch."""
         return MergingTable(self.spark, f"{self.folder}/tables/{name}", merge)
 
-    def csv(self, name: str) -> Table:
+    def ledger(self, name: str, key: str, merge: Merge) -> Ledger:
+        """A Parquet table that grows batch by batch and is looked up by key."""
+        return Ledger(self.spark, f"{self.folder}/tables/{name}", key, merge)
+
+    def csv(self, name: str) -> Report:
         """A UTF-8 CSV report with a header. Null and empty values are both written as nothing."""
-        return Table(self.spark, f"{self.folder}/reports/{name}.csv", "csv")
+        return self._report(name, "csv")
 
-    def json(self, name: str) -> Table:
+    def json(self, name: str) -> Report:
         """A report with one JSON record per line."""
-        return Table(self.spark, f"{self.folder}/reports/{name}.json", "json")
+        return self._report(name, "json")
+
+    def _report(self, name: str, file_format: str) -> Report:
+        path = f"{REPORT_FOLDERS.get(name, '')}{name}.{file_format}"
+        history = f"{self.folder}/history/{path}"
+        return Report(self.spark, f"{self.folder}/{path}", history, file_format)

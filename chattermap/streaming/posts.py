@@ -11,6 +11,7 @@ from chattermap.operators.encoders import Encoder
 from chattermap.operators.topics import tag_posts
 from chattermap.operators.vector_sums import mean_vector, merge_vector_sums, sum_vectors
 from chattermap.sources.tables import Batch, Output
+from chattermap.sources.workspace import cached
 from chattermap.streaming.job import StreamingJob
 
 CENTER_DECAY = 0.9
@@ -28,8 +29,9 @@ class PostIngest(StreamingJob):
         return posts
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
-        self.posts.add(dedup_posts(changes), batch)
-        self.quarantine.add(keyless_posts(changes), batch)
+        with cached(changes):
+            self.posts.add(dedup_posts(changes), batch)
+            self.quarantine.add(keyless_posts(changes), batch)
 
     def result(self) -> DataFrame:
         return self.posts.read()

@@ -71,8 +71,7 @@ def saved_vectors(data_dir: str) -> np.ndarray:
 
 def report_text(report) -> str:
     """The contents of a report's files, as another tool would see them."""
-    [folder] = report.locations()
-    files = sorted(Path(folder.removeprefix("file:")).glob("part-*"))
+    files = sorted(Path(report.path.removeprefix("file:")).glob("part-*"))
     return "".join(file.read_bytes().decode() for file in files)
 
 
@@ -93,11 +92,12 @@ def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def brute_force_silhouette(vectors: np.ndarray, labels: np.ndarray) -> float:
     """The mean silhouette, straight from its definition."""
+    _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     scores = []
-    for distances, label in zip(all_distances(vectors, vectors), labels):
-        peers = (labels == label).sum() - 1
-        own = distances[labels == label].sum() / max(peers, 1)
-        other = min(distances[labels == rival].mean() for rival in set(labels) - {label})
+    for vector, label in zip(vectors, labels):
+        totals = np.bincount(labels, np.linalg.norm(vectors - vector, axis=1))
+        peers = sizes[label] - 1
+        own, other = totals[label] / max(peers, 1), np.delete(totals / sizes, label).min()
         scores.append((other - own) / max(own, other) if peers and max(own, other) else 0.0)
     return float(np.mean(scores))
 
@@ -131,12 +131,16 @@ def _plain_fit_cost(vectors: np.ndarray, count: int, seed: int) -> float:
     return float(((vectors - centers[labels]) ** 2).sum())
 
 
-def trustworthiness(vectors: np.ndarray, spots: np.ndarray, neighbours: int = 10) -> float:
-    """1 if neighbours on the map are also the nearest vectors; about 0.5 for a random map."""
-    size = len(vectors)
+def ranks_of_map_neighbours(vectors: np.ndarray, spots: np.ndarray, count: int = 10) -> np.ndarray:
+    """For each author, how their nearest spots on the map rank among the vectors, from 1."""
     true, shown = all_distances(vectors, vectors), all_distances(spots, spots)
     np.fill_diagonal(true, np.inf)
     np.fill_diagonal(shown, np.inf)
     ranks = true.argsort(axis=1).argsort(axis=1) + 1
-    excess = np.take_along_axis(ranks, shown.argsort(axis=1)[:, :neighbours], axis=1) - neighbours
-    return 1 - 2 * excess.clip(0).sum() / (size * neighbours * (2 * size - 3 * neighbours - 1))
+    return np.take_along_axis(ranks, shown.argsort(axis=1)[:, :count], axis=1)
+
+
+def trustworthiness(ranks: np.ndarray) -> float:
+    """1 if neighbours on the map are also the nearest vectors; about 0.5 for a random map."""
+    size, count = ranks.shape
+    return 1 - 2 * (ranks - count).clip(0).sum() / (size * count * (2 * size - 3 * count - 1))

@@ -13,7 +13,7 @@ from chattermap.functions.columns import aggregates
 from chattermap.sources import tables
 from chattermap.sources.stages import StageStore
 from chattermap.sources.tables import Batch
-from chattermap.sources.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from chattermap.sources.workspace import CHECKPOINT_SETTING, Scratch, materialize, shared_folder
 from tests.support import json_records, report_text, rows_of
 
 
@@ -85,8 +85,39 @@ def test_batches_are_merged_once_each_and_compacted(spark, output, monkeypatch):
         table.add(rows, Batch("feed", 2))
     assert rows_of(table.read()) == [(0, 1_111_111), (1, 1_111_111)]
     assert len(table.locations()) == 3
-    history, last = table.history_and_last_batch()
-    assert [sum_by_id(part).first().n for part in (history, last)] == [111_111, 1_000_000]
+    assert table.last_batch().first().n == 1_000_000
+
+
+def test_a_ledger_reads_no_more_for_a_key_as_its_history_grows(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_SLOT", 500)
+    wanted = spark.range(7, 8).selectExpr("id", "1L AS n")
+    for size in (1000, 16_000):
+        ledger = output.ledger(f"sums of {size}", "id", sum_by_id)
+        history = spark.range(size).selectExpr("id", "5L AS n")
+        for number, rows in enumerate([history, wanted, wanted]):
+            ledger.add(rows, Batch("feed", number))
+        near = ledger.history_near(wanted)
+        assert rows_of(near.where("id = 7")) == [(7, 1), (7, 5)] and near.count() < 600
+        assert ledger.read().count() == size
+
+
+@pytest.mark.parametrize("kind", ["csv", "json"])
+def test_any_reader_finds_just_the_latest_report_at_its_path(spark, output, kind):
+    for rows in (spark.range(5), spark.range(7, 9)):
+        getattr(output, kind)("cluster_themes").replace(rows)
+    with pytest.raises(Exception, match="disk full"):
+        getattr(output, kind)("cluster_themes").replace(failing(spark))
+    path = f"{output.folder}/topics/cluster_themes.{kind}"
+    assert rows_of(spark.read.load(path, kind, header=True, inferSchema=True)) == [(7,), (8,)]
+
+
+def test_a_report_never_takes_the_place_of_someone_elses_file(spark, output):
+    report = output.csv("numbers")
+    Path(output.folder).mkdir()
+    Path(report.path).write_text("not ours")
+    with pytest.raises(FileExistsError):
+        report.replace(spark.range(1))
+    assert Path(report.path).read_text() == "not ours"
 
 
 class TestStages:
@@ -141,6 +172,13 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert set(shared.glob("*/rdd-*")) - before and stored.count() == 3
 
 
+def test_scratch_tables_go_when_their_job_ends(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    with Scratch(spark, "fleeting") as scratch:
+        assert scratch.table(spark.range(3)).count() == 3 and any(shared.glob("*/fleeting-*"))
+    assert not any(shared.glob("*/fleeting-*"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
