@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.operators import labelling
 from chattermap.operators.centers import cluster_sizes
+from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.embeddings import embedding_totals, user_embeddings
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import engagement_counts
@@ -25,6 +26,7 @@ from chattermap.plans.embeddings import encoder_for
 from chattermap.plans.geometry import author_map
 from chattermap.plans.ranking import rank_authors
 from chattermap.sources.inputs import Dataset
+from chattermap.sources.reports import Report
 from chattermap.sources.stages import Stage, StageStore, Tables
 from chattermap.sources.tables import Output, Table
 from chattermap.sources.versions import describe_files
@@ -33,6 +35,7 @@ from chattermap.sources.workspace import materialize, run_together
 logger = logging.getLogger(__name__)
 
 STAGES = ("ranking", "embedding", "clustering", "representatives", "topics")
+_POST_COLUMNS = ("fid", "hash", "post_key", "text", "has_text", "datetime")
 
 
 @dataclass(frozen=True)
@@ -118,7 +121,7 @@ class TopicAnalysis:
         ranking = self.ranking()
         embedding = self.embedding(ranking)
         clustering = self.clustering(embedding)
-        representatives = self.representatives(clustering)
+        representatives = self.representatives(ranking, embedding, clustering)
         topics = self.topics(representatives)
         stages = (ranking, embedding, clustering, representatives, topics)
         return AnalysisResult(
@@ -127,13 +130,15 @@ class TopicAnalysis:
         )
 
     def ranking(self) -> Stage:
-        """The most popular authors."""
+        """The most popular authors, and the engagement of every post for later stages."""
         count, min_posts = self.options.top_users, self.options.min_posts
         paths = (self.data.path(table) for table in ("posts", "reactions"))
         inputs = [describe_files(self.data.spark, path) for path in paths]
 
         def compute() -> Tables:
-            return {"top_users": rank_authors(self.data, count, min_posts)}
+            counts = materialize(engagement_counts(self.data.posts, self.data.reactions))
+            ranked = rank_authors(self.data, count, min_posts, counts)
+            return {"top_users": ranked, "engagement_counts": counts}
 
         stage = self._stage("ranking", compute, inputs=inputs, count=count, min_posts=min_posts)
         ranked = stage.tables["top_users"]
@@ -144,11 +149,12 @@ class TopicAnalysis:
         return self._publish(stage, reports)
 
     def embedding(self, ranking: Stage) -> Stage:
-        """The mean vector of each ranked author."""
+        """The ranked authors' usable posts and mean vectors. No later stage reads the inputs."""
 
         def compute() -> Tables:
-            posts = posts_by(self.data.posts, ranking.tables["top_users"])
-            return {"user_embeddings": user_embeddings(posts, self._encoder)}
+            posts = usable_posts(posts_by(self.data.posts, ranking.tables["top_users"]))
+            posts = materialize(posts.select(*_POST_COLUMNS))
+            return {"author_posts": posts, "user_embeddings": user_embeddings(posts, self._encoder)}
 
         encoder = self._encoder.name
         stage = self._stage("embedding", compute, after=ranking.fingerprint, encoder=encoder)
@@ -180,20 +186,20 @@ class TopicAnalysis:
             self.output.csv("silhouette_scores"): stage.tables.get("silhouette_scores"),
             self.output.csv("user_clusters"): stage.tables["user_clusters"],
             self.output.csv("cluster_sizes"): cluster_sizes(stage.tables["user_clusters"]),
-            self.output.csv("map_coordinates"): stage.tables["map_coordinates"],
+            self.output.csv("tsne_coordinates"): stage.tables["map_coordinates"],
             self.output.table("cluster_centers"): stage.tables["cluster_centers"],
         }
         return self._publish(stage, reports)
 
-    def representatives(self, clustering: Stage) -> Stage:
+    def representatives(self, ranking: Stage, embedding: Stage, clustering: Stage) -> Stage:
         """The posts that stand for each cluster."""
         count, seed = self.options.posts_per_cluster, self.options.seed
         members, centers = clustering.tables["user_clusters"], clustering.tables["cluster_centers"]
 
         def compute() -> Tables:
-            counts = engagement_counts(self.data.posts, self.data.reactions)
+            posts, counts = embedding.tables["author_posts"], ranking.tables["engagement_counts"]
             chosen = representative_posts(
-                self.data.posts, counts, members, centers, self._encoder, count, seed
+                posts, counts, members, centers, self._encoder, count, seed
             )
             return {"representative_posts": chosen}
 
@@ -230,10 +236,10 @@ class TopicAnalysis:
     def _stage(self, name: str, compute: Callable[[], Tables], **settings: object) -> Stage:
         return self.store.run(name, settings, compute, reuse=name in self.reuse)
 
-    def _publish(self, stage: Stage, reports: Mapping[Table, DataFrame | None]) -> Stage:
+    def _publish(self, stage: Stage, reports: Mapping[Table | Report, DataFrame | None]) -> Stage:
         """Write the reports that were not made from this very stage; withdraw those it lacks."""
 
-        def publish(report: Table) -> None:
+        def publish(report: Table | Report) -> None:
             if reports[report] is None:
                 report.withdraw()
             elif report.origin() != stage.token:
@@ -252,16 +258,50 @@ def topic_analysis_run(
     client: ModelClient | None = None,
     reuse: Collection[str] = (),
 ) -> DataFrame:
-    """The whole analysis, with one row per embedded author.
-
-    Unless a ``client`` is given, the first run of the dataset's reply log takes the model's place.
-    To run with no model at all, use ``TopicAnalysis``.
-    """
+    """The whole analysis, with one row per embedded author. Labelling needs a ``client``."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    client = client or replay_client(earliest_run(data.model_replies))
     return TopicAnalysis(data, output, options, encoder, client, reuse).run().authors()
 
 
+def topic_analysis_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: Options = Options(),
+    encoder: Encoder | None = None,
+) -> DataFrame:
+    """The whole analysis, with the first run of the dataset's reply log in the model's place."""
+    client = replay_client(earliest_run(Dataset(spark, data_dir).model_replies))
+    return topic_analysis_run(spark, data_dir, output_dir, options, encoder, client)
+
+
+def published_records(output: Output) -> DataFrame:
+    """What the analysis's seven reports hold now: each record's ``item_id`` and ``amount``.
+
+    ``report`` is the path within the output folder. A report that is not published has no rows.
+    """
+    columns = {
+        output.csv("top_users"): ("fid", "popularity_score", "NULL"),
+        output.csv("silhouette_scores"): ("k", "silhouette_score", "NULL"),
+        output.csv("user_clusters"): ("user_id", "cluster", "NULL"),
+        output.csv("tsne_coordinates"): ("user_id", "cluster", "NULL"),
+        output.json("representative_posts"): ("cluster", "size(posts)", "NULL"),
+        output.json("cluster_topics"): ("cluster", "size(topics)", "NULL"),
+        output.csv("cluster_themes"): ("cluster", "NULL", "coalesce(theme, '')"),
+    }
+    records = (
+        report.read().selectExpr(
+            f"'{report.path.removeprefix(f'{output.folder}/')}' AS report",
+            f"bigint({item}) AS item_id",
+            f"double({amount}) AS amount",
+            f"string({theme}) AS theme",
+        )
+        for report, (item, amount, theme) in columns.items()
+        if report.exists()
+    )
+    return reduce(DataFrame.union, records)
+
+
 def topic_analysis_rerun(
     spark: SparkSession,
     data_dir: str,

@@ -20,22 +20,27 @@ from chattermap.sources.workspace import drain, run_together
 logger = logging.getLogger(__name__)
 
 Tables = Mapping[str, DataFrame]
+Settings = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A stage's tables.
+    """A stage's tables, and the settings that they were made with.
 
-    ``fingerprint`` stands for its settings, and goes into the settings of the stages built on it.
     ``token`` tells one computation from another. A stage without tables is not saved and has none.
     """
 
     name: str
     tables: Tables
-    fingerprint: str
+    settings: Settings
     token: str | None
     reused: bool
 
+    @property
+    def fingerprint(self) -> str:
+        """Stands for the settings, and goes into the settings of the stages built on this one."""
+        return _fingerprint(self.settings)
+
 
 class StageStore:
     """A folder of stages. Each is a group of Parquet tables that is committed as a whole."""
@@ -45,59 +50,65 @@ class StageStore:
         self.folder = folder
 
     def run(
-        self, name: str, settings: Mapping[str, Any], compute: Callable[[], Tables], reuse: bool
+        self, name: str, settings: Settings, compute: Callable[[], Tables], reuse: bool
     ) -> Stage:
         """Compute and save a stage, or load it if ``reuse`` allows.
 
         A saved stage is loaded only if it is complete, readable and was made with equal settings.
         """
-        fingerprint = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()
-        versions = self.versions(name)
         if reuse:
             try:
-                stage = self._load(name, versions, fingerprint)
+                stage = self.latest(name)
             except (OSError, ValueError, KeyError, PySparkException, Py4JJavaError) as error:
                 reason = str(error).partition("\n")[0]
                 logger.warning("Stage %s is unreadable and is computed again: %s", name, reason)
             else:
-                if stage:
+                if stage and stage.fingerprint == _fingerprint(settings):
+                    logger.info("Reusing stage %s", name)
                     return stage
-        return self._save(name, versions, fingerprint, compute())
+                logger.info("Stage %s is not saved for these inputs and options", name)
+        return self.save(name, settings, compute())
 
     def versions(self, name: str) -> Versions:
         """Where a stage is saved."""
         return Versions(self.spark, f"{self.folder}/{name}")
 
-    def _save(self, name: str, versions: Versions, fingerprint: str, tables: Tables) -> Stage:
+    def save(self, name: str, settings: Settings, tables: Tables) -> Stage:
+        """Store the tables as the stage's latest version."""
         if not tables:
-            return Stage(name, {}, fingerprint, None, reused=False)
+            return Stage(name, {}, settings, None, reused=False)
+        versions = self.versions(name)
         version = versions.next()
         location = versions.path(version)
         paths = {table: f"{location}/{table}" for table in tables}
         run_together(self.spark, (partial(tables[t].write.parquet, paths[t]) for t in tables))
         entries = {
-            table: {"schema": rows.schema.jsonValue(), "bytes": self._bytes(paths[table])}
+            table: {"schema": rows.schema.jsonValue(), **self._files(paths[table])}
             for table, rows in tables.items()
         }
         token = uuid4().hex
-        versions.commit(version, {"fingerprint": fingerprint, "token": token, "tables": entries})
+        versions.commit(version, {"settings": settings, "token": token, "tables": entries})
         logger.info("Saved stage %s in %s", name, location)
-        return Stage(name, self._open(location, entries), fingerprint, token, reused=False)
+        return Stage(name, self._open(location, entries), settings, token, reused=False)
 
-    def _load(self, name: str, versions: Versions, fingerprint: str) -> Stage | None:
+    def latest(self, name: str) -> Stage | None:
+        """The stage as it was last saved, if it ever was. Damaged files raise an error.
+
+        Only a table whose files were touched since, as by copying them, is read through.
+        """
+        versions = self.versions(name)
         manifest = versions.current()
-        if manifest is None or manifest["fingerprint"] != fingerprint:
-            logger.info("Stage %s is not saved for these inputs and options", name)
+        if manifest is None:
             return None
         location = versions.path(manifest["version"])
+        tables = self._open(location, manifest["tables"])
         for table, entry in manifest["tables"].items():
-            if self._bytes(f"{location}/{table}") != entry["bytes"]:
+            files = self._files(f"{location}/{table}")
+            if files["bytes"] != entry["bytes"]:
                 raise OSError(f"the files of {table} have changed since it was saved")
-        tables = self._open(location, manifest["tables"])
-        for rows in tables.values():
-            drain(rows)
-        logger.info("Reusing stage %s from %s", name, location)
-        return Stage(name, tables, fingerprint, manifest["token"], reused=True)
+            if files["modified"] != entry["modified"]:
+                drain(tables[table])
+        return Stage(name, tables, manifest["settings"], manifest["token"], reused=True)
 
     def _open(self, location: str, entries: Mapping[str, Any]) -> Tables:
         return {
@@ -107,6 +118,12 @@ class StageStore:
             for table, entry in entries.items()
         }
 
-    def _bytes(self, location: str) -> int:
+    def _files(self, location: str) -> dict[str, int]:
         files, path = hadoop_path(self.spark, location)
-        return files.getContentSummary(path).getLength()
+        found = [(file.getLen(), file.getModificationTime()) for file in files.listStatus(path)]
+        sizes, times = zip(*found)
+        return {"bytes": sum(sizes), "modified": max(times)}
+
+
+def _fingerprint(settings: Settings) -> str:
+    return hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chattermap.operators.encoders import HashingEncoder
 from chattermap.operators.model_clients import function_client
@@ -14,6 +15,8 @@ from chattermap.plans.analysis import (
     STAGES,
     Options,
     TopicAnalysis,
+    published_records,
+    topic_analysis_replay,
     topic_analysis_rerun,
     topic_analysis_run,
 )
@@ -28,13 +31,14 @@ from tests.support import (
     assert_same_rows,
     column,
     json_records,
+    ranks_of_map_neighbours,
     rows_of,
     run_sql,
     trustworthiness,
 )
 
 OPTIONS = Options(clusters=3)
-CSV_REPORTS = ("top_users", "user_clusters", "map_coordinates", "cluster_themes")
+CSV_REPORTS = ("top_users", "user_clusters", "tsne_coordinates", "cluster_themes")
 # A made-up model whose theme depends on the prompt.
 CLIENT = function_client(lambda prompt: json.dumps({"cluster_theme": f"length {len(prompt)}"}))
 
@@ -64,7 +68,7 @@ def assert_posts_per_cluster(authors, count: int) -> None:
 
 
 def test_a_default_run(spark, sample_dir, output):
-    authors = topic_analysis_run(spark, sample_dir, output.folder).toArrow().sort_by("user_id")
+    authors = topic_analysis_replay(spark, sample_dir, output.folder).toArrow().sort_by("user_id")
     sql = f"""SELECT user_id, popularity_score, e.cast_count, embedding
               FROM ({USER_EMBEDDINGS_SQL}) e JOIN ({TOP_USERS_SQL}) ON fid = user_id ORDER BY 1"""
     expected = run_sql(sample_dir, sql)
@@ -77,7 +81,7 @@ def test_a_default_run(spark, sample_dir, output):
     assert_good_clustering(vectors, labels, best)
     assert_posts_per_cluster(authors, 5)
     spots = np.column_stack([column(authors, "x"), column(authors, "y")])
-    assert trustworthiness(vectors, spots) >= 0.95
+    assert trustworthiness(ranks_of_map_neighbours(vectors, spots)) >= 0.95
 
     replies = run_sql(sample_dir, f"FROM ({THEME_SUMMARY_SQL}) WHERE run_id = 1")
     themes = {cluster: tuple(label) for _, cluster, *label in rows_of(replies)}
@@ -90,6 +94,30 @@ def test_a_default_run(spark, sample_dir, output):
     assert len(json_records(output.json("representative_posts"))) == best
     labelled = {record["cluster"] for record in json_records(output.json("cluster_topics"))}
     assert labelled == set(themes) & set(labels)
+    assert dict(published_records(output).groupBy("report").count().collect()) == {
+        "top_users.csv": run_sql(sample_dir, TOP_USERS_SQL).num_rows,
+        "clusters/silhouette_scores.csv": 16,
+        "clusters/user_clusters.csv": len(vectors),
+        "clusters/tsne_coordinates.csv": len(vectors),
+        "clusters/representative_posts.json": best,
+        "topics/cluster_topics.json": len(labelled),
+        "topics/cluster_themes.csv": len(labelled),
+    }
+
+
+def test_a_run_scans_its_inputs_sparingly_and_needs_no_model(spark, odd_dir, monkeypatch):
+    scans, read = {}, Dataset._read
+
+    def read_counting(data: Dataset, table: str, fields):
+        rows = read(data, table, fields)
+        share = 1 / rows.count()
+        scanned = scans.setdefault(table, spark.sparkContext.accumulator(0.0))
+        return rows.where(F.udf(lambda: not scanned.add(share), "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(Dataset, "_read", read_counting)
+    assert topic_analysis_run(spark, odd_dir, options=OPTIONS).where("theme IS NOT NULL").isEmpty()
+    assert (scans["posts"].value, scans["reactions"].value) == pytest.approx((5, 2))
+    assert "model_replies" not in scans
 
 
 @pytest.mark.parametrize("reuse", [STAGES, STAGES[::2], STAGES[1::2]])
