@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.columns import pin_column
+from chattermap.functions.vectors import weighted_mean
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.skew import KeyLoad, co_locate
@@ -12,8 +13,8 @@ from chattermap.operators.vector_sums import mean_vector
 
 
 def directed_vectors(posts: DataFrame, encoder: Encoder) -> DataFrame:
-    """Cleaned posts with their ``embedding``, without those for which it is zero."""
-    encoded = pin_column(encoder.encode(posts), "embedding")
+    """Cleaned posts with their ``embedding``, without those that are empty or have a zero one."""
+    encoded = pin_column(encoder.encode(posts.where("cleaned_text != ''")), "embedding")
     return encoded.where("exists(embedding, value -> value != 0)")
 
 
@@ -39,6 +40,21 @@ def user_embeddings(posts: DataFrame, encoder: Encoder) -> DataFrame:
     return author_means(author_vector_sums(posts, encoder))
 
 
+def merge_embeddings(saved: DataFrame, added: DataFrame) -> DataFrame:
+    """Authors' means over two periods, weighted by posts, with the ``action`` that each needed."""
+    old = saved.selectExpr("user_id", "embedding AS old_mean", "cast_count AS old_count")
+    new = added.selectExpr("user_id", "embedding AS new_mean", "cast_count AS new_count")
+    return old.join(new, "user_id", "full").select(
+        "user_id",
+        weighted_mean("old_mean", "old_count", "new_mean", "new_count").alias("embedding"),
+        F.expr("coalesce(old_count, 0) + coalesce(new_count, 0) AS cast_count"),
+        F.expr(
+            "CASE WHEN new_count IS NULL THEN 'kept' WHEN old_count IS NULL THEN 'inserted' "
+            "ELSE 'updated' END AS action"
+        ),
+    )
+
+
 def embedding_totals(embeddings: DataFrame) -> DataFrame:
     """One row: how many authors and posts stand behind a table of author vectors."""
     return embeddings.selectExpr(

@@ -1,11 +1,13 @@
 """Stored tables that are kept current batch by batch. Applying a batch twice changes nothing."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.columns import aggregates
-from chattermap.functions.vectors import weighted_mean
 from chattermap.operators.cleaning import dedup_posts, usable_posts
+from chattermap.operators.embeddings import merge_embeddings
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import COUNTS, engagement_counts
 from chattermap.operators.labelling import latest_themes, theme_summary
@@ -13,6 +15,15 @@ from chattermap.operators.skew import join_small
 from chattermap.sources.tables import Batch, Output
 from chattermap.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
+
+def period_name(posts: DataFrame) -> str:
+    """A name that depends on the rows alone, not on their path, files or order."""
+    row_hash = "CAST(xxhash64(fid, hash, text, timestamp_s) AS DECIMAL(38, 0))"
+    rows, checksum = posts.selectExpr("count(*)", f"sum({row_hash})").first()
+    return f"{rows} posts, checksum {int(checksum or 0) % 2**64:016x}"
+
 
 class PostCountStore:
     """Reaction and reply counts per post, with the first and last batch that named the post."""
@@ -56,15 +67,19 @@ class PostEmbeddingStore:
         self.table = output.table("post_embeddings")
         self._encoder = encoder
 
-    def load(self, number: int, posts: DataFrame) -> DataFrame:
-        """Make the table hold exactly the usable posts of a snapshot, and return it."""
+    def load(self, posts: DataFrame) -> DataFrame:
+        """Make the table hold exactly the usable posts of a snapshot, and return it.
+
+        Loads are numbered from 1, and ``encoded_in`` is the one that last had to encode a post.
+        """
+        batch = Batch("load", (self.table.latest_number("load") or 0) + 1)
         # The digest covers the encoder too, so a new encoder renews every vector.
         digest = F.sha2(F.concat(F.lit(f"{self._encoder.name}\n"), "cleaned_text"), 256)
         current = usable_posts(dedup_posts(posts)).select(
             "post_key", "fid", "cleaned_text", digest.alias("digest")
         )
         if not self.table.exists():
-            return self.table.replace(self._encode(current, number))
+            return self.table.replace(self._encode(current, batch.number), batch)
         stored = self.table.read()
         before = stored.selectExpr("post_key", "fid AS old_fid", "digest AS old_digest")
         changes = materialize(
@@ -81,7 +96,8 @@ class PostEmbeddingStore:
             .withColumn("fid", F.expr("IF(same_text, new_fid, fid)"))
         )
         fresh = changes.where("digest IS NOT NULL AND NOT same_text").select(current.columns)
-        return self.table.replace(self._encode(fresh, number).unionByName(kept[stored.columns]))
+        renewed = self._encode(fresh, batch.number).unionByName(kept[stored.columns])
+        return self.table.replace(renewed, batch)
 
     def _encode(self, posts: DataFrame, number: int) -> DataFrame:
         encoded = self._encoder.encode(posts).drop("cleaned_text")
@@ -102,18 +118,8 @@ class AuthorVectorStore:
     def add(self, period: str, vectors: DataFrame) -> bool:
         """Fold in one period's author vectors, weighted by posts. Return False for a repeat."""
         if self.table.has_applied(Batch(period)):
+            logger.warning("The period %s is in the vectors already and is skipped", period)
             return False
         stored = self.table.read() if self.table.exists() else vectors.limit(0)
-        old = stored.selectExpr("user_id", "embedding AS old_mean", "cast_count AS old_count")
-        new = vectors.selectExpr("user_id", "embedding AS new_mean", "cast_count AS new_count")
-        merged = old.join(new, "user_id", "full").select(
-            "user_id",
-            weighted_mean("old_mean", "old_count", "new_mean", "new_count").alias("embedding"),
-            F.expr("coalesce(old_count, 0) + coalesce(new_count, 0) AS cast_count"),
-            F.expr(
-                "CASE WHEN new_count IS NULL THEN 'kept' WHEN old_count IS NULL THEN 'inserted' "
-                "ELSE 'updated' END AS action"
-            ),
-        )
-        self.table.replace(merged, Batch(period))
+        self.table.replace(merge_embeddings(stored, vectors), Batch(period))
         return True

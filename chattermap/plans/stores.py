@@ -1,24 +1,22 @@
 """Jobs that save vectors and labels as tables and keep those current."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chattermap.operators.centers import cluster_centers
 from chattermap.operators.embeddings import user_embeddings
 from chattermap.operators.encoders import Encoder
-from chattermap.operators.upserts import AuthorVectorStore, ClusterLabelStore, PostEmbeddingStore
-from chattermap.plans.cleaning import CLEANED_TEXT_SQL, DEDUP_POSTS_SQL
-from chattermap.plans.embeddings import ALL_USER_EMBEDDINGS_SQL, TEXT_VECTORS_SQL, encoder_for
+from chattermap.operators.upserts import (
+    AuthorVectorStore,
+    ClusterLabelStore,
+    PostEmbeddingStore,
+    period_name,
+)
+from chattermap.plans.embeddings import ALL_USER_EMBEDDINGS_SQL, encoder_for
 from chattermap.plans.labels import replayed_answers
 from chattermap.plans.saved_clusters import CLUSTER_CENTERS_SQL
 from chattermap.sources.inputs import Dataset
 from chattermap.sources.tables import Output
 
-# 1 May 2024 in network seconds: where a backfill ends its first load unless told otherwise.
-FIRST_LOAD_END = 105_062_400
-
 
 def vector_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``user_embeddings`` and ``cluster_centers`` and return what both tables hold."""
@@ -35,17 +33,14 @@ def post_embedding_store(
     data_dir: str,
     output_dir: str | None = None,
     encoder: Encoder | None = None,
-    earlier_loads: Sequence[int] = (FIRST_LOAD_END,),
 ) -> DataFrame:
-    """Backfill the table of post vectors: one load up to each given time, then one of everything.
+    """Bring the table of post vectors in line with the posts, encoding only new or changed texts.
 
-    ``encoded_in`` is the load that last had to encode a post.
+    ``encoded_in`` is the load, counted from 1, that last had to encode a post.
     """
     data = Dataset(spark, data_dir)
     store = PostEmbeddingStore(Output(spark, output_dir), encoder_for(data, encoder))
-    for number, end in enumerate(earlier_loads, start=1):
-        store.load(number, data.posts.where(F.col("timestamp_s") < end))
-    stored = store.load(len(earlier_loads) + 1, data.posts)
+    stored = store.load(data.posts)
     return stored.select("post_key", "fid", "embedding", "encoded_in")
 
 
@@ -58,11 +53,12 @@ def user_embeddings_merge(
 ) -> DataFrame:
     """Fold the dataset's posts into a stored copy of the saved author vectors, once per period.
 
-    A period is named by the path of its posts unless the caller names it.
+    A period is named by the content of its posts unless the caller names it. A repeat is logged.
     """
     data, store = Dataset(spark, data_dir), AuthorVectorStore(Output(spark, output_dir))
     store.start_from(data.author_vectors)
-    store.add(period or data.path("posts"), user_embeddings(data.posts, encoder_for(data, encoder)))
+    vectors = user_embeddings(data.posts, encoder_for(data, encoder))
+    store.add(period or period_name(data.posts), vectors)
     return store.table.read()
 
 
@@ -82,16 +78,6 @@ VECTOR_TABLES_SQL = f"""
 SELECT 'user' AS kind, user_id AS vector_id, embedding, cast_count AS item_count FROM author_vectors
 UNION ALL SELECT 'center', cluster, center, vector_count FROM ({CLUSTER_CENTERS_SQL})"""
 
-_LATEST_TEXTS_SQL = f"""
-SELECT post_key, fid, {CLEANED_TEXT_SQL} AS cleaned_text FROM ({DEDUP_POSTS_SQL})"""
-
-POST_EMBEDDING_STORE_SQL = f"""
-WITH early AS (FROM posts WHERE timestamp_s < 105062400),
-first_load AS (WITH posts AS (FROM early) {_LATEST_TEXTS_SQL})
-SELECT post_key, latest.fid, embedding, IF(first_load.post_key IS NULL, 2, 1) AS encoded_in
-FROM ({_LATEST_TEXTS_SQL}) latest JOIN ({TEXT_VECTORS_SQL}) USING (cleaned_text)
-LEFT JOIN first_load USING (post_key, cleaned_text)"""
-
 USER_EMBEDDINGS_MERGE_SQL = f"""
 SELECT user_id,
        CASE WHEN a.user_id IS NULL THEN b.embedding WHEN b.user_id IS NULL THEN a.embedding

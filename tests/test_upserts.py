@@ -5,13 +5,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from chattermap.operators.encoders import Encoder, sentence_encoder
+from chattermap.operators.encoders import Encoder, SentenceModel, sentence_encoder
 from chattermap.operators.upserts import (
     AuthorVectorStore,
     ClusterLabelStore,
     PostCountStore,
     PostEmbeddingStore,
 )
+from chattermap.plans import stores
 from tests import datasets
 from tests.datasets import posts_frame, reactions_frame
 from tests.support import rows_of
@@ -44,7 +45,7 @@ def recording_encoder(log: Path) -> Encoder:
             lines.write("".join(f"{text}\n" for text in texts))
         return np.ones((len(texts), 1))
 
-    return sentence_encoder("recording", lambda: model)
+    return sentence_encoder("recording", lambda: SentenceModel(model))
 
 
 def test_only_new_and_changed_texts_are_encoded(spark, output, tmp_path):
@@ -57,9 +58,9 @@ def test_only_new_and_changed_texts_are_encoded(spark, output, tmp_path):
         (1, "emptied", "", 9, None),
         (1, "new", "first text of new", 9, None),
     ]
-    store.load(1, posts_frame(spark, first))
-    for number in (2, 3):
-        stored = store.load(number, posts_frame(spark, first + second))
+    store.load(posts_frame(spark, first))
+    for _ in range(2):
+        stored = store.load(posts_frame(spark, first + second))
         rows = rows_of(stored.select("post_key", "fid", "encoded_in"))
         assert rows == [("edited", 1, 2), ("new", 1, 2), ("same", 2, 1)]
     after_first_load = log.read_text().splitlines()[len(first) :]
@@ -81,3 +82,24 @@ def test_a_period_is_folded_in_once_and_a_failed_merge_loses_nothing(spark, outp
         (2, [2.0], 4, "updated"),
         (3, [7.0], 2, "inserted"),
     ]
+
+
+def test_the_embedding_job_encodes_nothing_on_unchanged_posts(spark, odd_dir, output, tmp_path):
+    log = tmp_path / "encoded"
+    encoder = recording_encoder(log)
+    first = rows_of(stores.post_embedding_store(spark, odd_dir, output.folder, encoder))
+    log.write_text("")
+    again = stores.post_embedding_store(spark, odd_dir, output.folder, encoder)
+    assert rows_of(again) == first and log.read_text() == ""
+    versions = Path(output.table("post_embeddings").folder).iterdir()
+    assert [spark.read.parquet(str(version)).count() for version in versions] == [len(first)] * 2
+
+
+def test_the_merge_job_tells_periods_by_their_posts(spark, output, tmp_path, caplog):
+    def merged_count(*hashes: str) -> int:
+        posts = [(1, key, "one known word", 0, None) for key in hashes]
+        folder = datasets.write(tmp_path / "data", posts=posts, token_vectors=[("word", [1.0])])
+        return stores.user_embeddings_merge(spark, folder, output.folder).first().cast_count
+
+    assert [merged_count("a", "b"), merged_count("c", "d"), merged_count("b", "a")] == [2, 4, 4]
+    assert caplog.text.count("is skipped") == 1
