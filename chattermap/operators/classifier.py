@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.operators.centers import cluster_centers, with_nearest_center
+from chattermap.operators.centers import with_nearest_center
+from chattermap.operators.vector_sums import mean_vector, merge_vector_sums, sum_vectors
 from chattermap.sources.workspace import materialize
 
 FOLDS = 5
@@ -21,12 +22,7 @@ def cross_predict(embeddings: DataFrame, labels: DataFrame, folds: int = FOLDS)
         "user_id", "embedding", "label", f"CAST(pmod(user_id, {folds}) AS INT) AS fold"
     )
     authors = materialize(authors)
-    labelled = authors.where("label IS NOT NULL").withColumnRenamed("label", "cluster")
-
-    def train(fold: int) -> DataFrame:
-        return cluster_centers(labelled.where(f"fold != {fold}")).withColumn("fold", F.lit(fold))
-
-    models = materialize(reduce(DataFrame.union, map(train, range(folds))))
+    models = materialize(_held_out_means(authors.where("label IS NOT NULL"), folds))
 
     def predict(fold: int) -> DataFrame:
         return with_nearest_center(authors.where(f"fold = {fold}"), models.where(f"fold = {fold}"))
@@ -36,6 +32,16 @@ def cross_predict(embeddings: DataFrame, labels: DataFrame, folds: int = FOLDS)
     return authors.select("user_id", "label", "fold").join(predicted, "user_id", "left")
 
 
+def _held_out_means(labelled: DataFrame, folds: int) -> DataFrame:
+    """For each ``fold``, the label means of the other folds, from one pass over the vectors."""
+    sums = sum_vectors(labelled.withColumn("cell", F.expr("concat(label, ' ', fold)")), "cell")
+    label, fold = "split_part(cell, ' ', 1)", "int(split_part(cell, ' ', 2))"
+    lent = sums.selectExpr("*", f"explode(array_remove(sequence(0, {folds - 1}), {fold})) AS other")
+    lent = lent.withColumn("cell", F.expr(f"concat({label}, ' ', other)"))
+    means = merge_vector_sums(lent, "cell").withColumn("center", mean_vector())
+    return means.selectExpr(f"bigint({label}) AS cluster", f"{fold} AS fold", "center")
+
+
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: the number of labelled authors and the share of them that was predicted rightly."""
     return predictions.where("label IS NOT NULL").selectExpr(

@@ -80,15 +80,23 @@ def hosted_client(
     return function_client(complete, concurrent_calls, retry_wait)
 
 
+def logged_requests(log: DataFrame) -> DataFrame:
+    """One row per request in a log of calls, with the ``recorded`` response to each try."""
+    tries = (f"max(response) FILTER (WHERE attempt = {n})" for n in range(1, MAX_TRIES + 1))
+    return log.groupBy(*request_keys(log)).agg(F.expr(f"array({', '.join(tries)}) AS recorded"))
+
+
 def replay_client(log: DataFrame) -> ModelClient:
     """A client that answers from a log of earlier calls, without waiting.
 
     Requests are matched on ``cluster``, and on ``run_id`` if the log has one. The log grows, so it
-    is joined to the requests rather than sent to every task.
+    is joined to the requests rather than sent to every task. ``logged_requests`` need no join.
     """
-    keys = request_keys(log)
-    tries = (f"max(response) FILTER (WHERE attempt = {n})" for n in range(1, MAX_TRIES + 1))
-    recorded = log.groupBy(*keys).agg(F.expr(f"array({', '.join(tries)}) AS recorded"))
+
+    def with_responses(requests: DataFrame) -> DataFrame:
+        if "recorded" in requests.columns:
+            return requests
+        return requests.join(logged_requests(log), request_keys(log), "left")
 
     def replay(request: Mapping[str, Any], attempt: int) -> str:
         response = request["recorded"] and request["recorded"][attempt - 1]
@@ -96,7 +104,7 @@ def replay_client(log: DataFrame) -> ModelClient:
             raise LookupError(f"no response is recorded for try {attempt}")
         return response
 
-    return ModelClient(replay, lambda requests: requests.join(recorded, keys, "left"), retry_wait=0)
+    return ModelClient(replay, with_responses, retry_wait=0)
 
 
 def earliest_run(log: DataFrame) -> DataFrame:

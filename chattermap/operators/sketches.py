@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chattermap.functions.columns import expressions
 from chattermap.functions.times import month_start
 from chattermap.operators.cleaning import keyed
+from chattermap.sources.workspace import materialize
 
 # 2^14 registers give a standard error below 1%, and small sets are counted almost exactly.
 HLL_PRECISION = 14
@@ -79,11 +80,12 @@ def viral_posts(reactions: DataFrame, share: float = VIRAL_SHARE) -> DataFrame:
     """
     sketch = f"approx_top_k(post_key, {int(8 / share)}, {int(16 / share)}) AS frequent"
     groups = keyed(reactions).groupBy(_merge_group()).agg(*expressions("count(*) AS n", sketch))
+    groups = materialize(groups)
     return (
-        groups.selectExpr("sum(n) AS total_rows", "flatten(collect_list(frequent)) AS frequent")
-        .selectExpr("inline(frequent) AS (post_key, estimate)", "total_rows")
+        groups.selectExpr("inline(frequent) AS (post_key, estimate)")
         .groupBy("post_key")
-        .agg(*expressions("sum(estimate) AS reaction_estimate", "max(total_rows) AS total_rows"))
+        .agg(F.expr("sum(estimate) AS reaction_estimate"))
+        .withColumn("total_rows", groups.selectExpr("sum(n)").scalar())
         .where(f"reaction_estimate >= {0.75 * share}D * total_rows")
     )
 

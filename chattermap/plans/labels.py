@@ -5,7 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.operators import labelling
-from chattermap.operators.model_clients import ModelClient, hosted_client, replay_client
+from chattermap.operators.model_clients import (
+    ModelClient,
+    hosted_client,
+    logged_requests,
+    replay_client,
+)
 from chattermap.operators.prompts import check_reply_limits
 from chattermap.plans.cleaning import TOKEN_SQL
 from chattermap.plans.representatives import topic_prompts
@@ -45,19 +50,15 @@ def run_labelling(
     return answers
 
 
-def _logged_requests(log: DataFrame) -> DataFrame:
-    return log.select("run_id", "cluster").distinct()
-
-
 def replayed_answers(log: DataFrame) -> DataFrame:
     """What each logged run got for each cluster. Replaying calls nothing, so it needs no store."""
-    return labelling.ask_model(_logged_requests(log), replay_client(log))
+    return labelling.ask_model(logged_requests(log), replay_client(log))
 
 
 def label_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``run_labelling`` for every logged run and cluster, with the log in the model's place."""
     log = Dataset(spark, data_dir).model_replies
-    answers = run_labelling(_logged_requests(log), replay_client(log), Output(spark, output_dir))
+    answers = run_labelling(logged_requests(log), replay_client(log), Output(spark, output_dir))
     return labelling.label_outcomes(answers)
 
 
