@@ -134,6 +134,8 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable, command: Call
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if name == "encoder":
             parser.add_argument(flag, type=_encoder, help=_ENCODER_HELP)
+        elif parameter.annotation == Sequence[str] | None:
+            parser.add_argument(flag, nargs="+", help="default: automatic")
         elif name != "output_dir" and (convert := converters.get(parameter.annotation)):
             shown = "automatic" if default is None else default
             parser.add_argument(flag, type=convert, default=default, help=f"default: {shown}")

@@ -1,6 +1,6 @@
 """Cluster centers under a given assignment, and how vectors relate to them."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.functions.columns import expressions, pin_column
-from chattermap.functions.vectors import dot, nearest_rows, to_lists, to_matrix
+from chattermap.functions.scores import RANK_DECIMALS
+from chattermap.functions.vectors import CHUNK_CELLS, dot, nearest_rows, to_lists, to_matrix
 from chattermap.operators.skew import join_small
 from chattermap.operators.vector_sums import mean_vector, sum_vectors
 from chattermap.sources.workspace import materialize
@@ -17,6 +18,7 @@ from chattermap.sources.workspace import materialize
 MAX_BROADCAST_CENTERS = 4096
 CENTER_SCHEMA = "cluster bigint, vector_count bigint, center array<double>"
 _MATCH_TYPE = "struct<distance: double, cluster: bigint, similarity: double, is_zero: boolean>"
+_BEST_TYPE = "struct<rank_by: double, best_cluster: bigint, best_similarity: double>"
 
 
 def cluster_centers(labelled_vectors: DataFrame) -> DataFrame:
@@ -64,16 +66,34 @@ def with_nearest_center(
     vector ``is_zero``. Centers are sent to the executors a page at a time, so there may be any
     number of them. Without one, no rows remain.
     """
+    matched = _least_match(vectors, _pages(centers, page_size), _nearest_in)
+    if matched is None:
+        matched = vectors.limit(0).withColumn("_match", F.lit(None).cast(_MATCH_TYPE))
+    return pin_column(matched.drop("embedding"), "_match").select("*", "_match.*").drop("_match")
+
+
+def with_most_similar_center(vectors: DataFrame, centers: DataFrame) -> DataFrame:
+    """Add the ``best_cluster`` by rounded dot product, and that ``best_similarity``.
+
+    A tie goes to the smaller cluster, and both are null if there is no center.
+    """
+    matched = _least_match(vectors, _pages(centers, MAX_BROADCAST_CENTERS), _most_similar_in)
+    if matched is None:
+        matched = vectors.withColumn("_match", F.lit(None).cast(_BEST_TYPE))
+    return pin_column(matched, "_match").select("*", "_match.*").drop("_match", "rank_by")
+
+
+def _least_match(
+    vectors: DataFrame, pages: Iterator[pa.Table], match_in: Callable[[pa.Table], Column]
+) -> DataFrame | None:
+    """The vectors with the least of their matches in all pages, or None if there is no page."""
     matched = None
-    for page in _pages(centers, page_size):
-        match = _nearest_in(page)
+    for match in map(match_in, pages):
         if matched is None:
             matched = vectors.withColumn("_match", match)
         else:
             matched = materialize(matched).withColumn("_match", F.least("_match", match))
-    if matched is None:
-        matched = vectors.limit(0).withColumn("_match", F.lit(None).cast(_MATCH_TYPE))
-    return pin_column(matched.drop("embedding"), "_match").select("*", "_match.*").drop("_match")
+    return matched
 
 
 def _pages(centers: DataFrame, page_size: int) -> Iterator[pa.Table]:
@@ -105,6 +125,26 @@ def _nearest_in(page: pa.Table) -> Column:
     return nearest_center("embedding")
 
 
+def _most_similar_in(page: pa.Table) -> Column:
+    clusters, centers = np.asarray(page["cluster"], dtype=np.int64), to_matrix(page["center"])
+
+    @F.arrow_udf(_BEST_TYPE)
+    def most_similar_center(embeddings: pa.Array) -> pa.Array:
+        points = to_matrix(embeddings)
+        pieces = np.array_split(points, 1 + len(points) * len(centers) // CHUNK_CELLS)
+        grades = ((piece @ centers.T).round(RANK_DECIMALS) for piece in pieces)
+        chosen = np.concatenate([grade.argmax(axis=1) for grade in grades])
+        similarity = np.einsum("ij,ij->i", points, centers[chosen])
+        match = {
+            "rank_by": -similarity.round(RANK_DECIMALS),
+            "best_cluster": clusters[chosen],
+            "best_similarity": similarity,
+        }
+        return pa.record_batch(match).to_struct_array()
+
+    return most_similar_center("embedding")
+
+
 def assign_users(embeddings: DataFrame, centers: DataFrame, saved_clusters: DataFrame) -> DataFrame:
     """Each author's nearest saved center, and whether that differs from their saved label."""
     saved = saved_clusters.selectExpr("user_id", "cluster AS saved_cluster")

@@ -112,3 +112,10 @@ def latest_themes(themes: DataFrame) -> DataFrame:
     """Of the rows of ``theme_summary``, each cluster's highest run. Can be applied in steps."""
     latest = themes.groupBy("cluster").agg(F.expr("max(struct(run_id, theme, topics)) AS latest"))
     return latest.select("cluster", "latest.*")
+
+
+def current_labels(answers: DataFrame) -> DataFrame:
+    """Each topic ``label`` from the highest run that labelled its ``cluster``."""
+    latest = F.expr("max(struct(run_id, labels)).labels AS labels")
+    current = answers.where("labelled").groupBy("cluster").agg(latest)
+    return current.selectExpr("cluster", "explode(labels) AS label")

@@ -20,6 +20,12 @@ def posts_by(posts: DataFrame, authors: DataFrame) -> DataFrame:
     return semi_join(posts, authors, "fid")
 
 
+def busiest_author(posts: DataFrame) -> int | None:
+    """The known author with the most rows, or None if there is none. The smaller id wins a tie."""
+    rows = posts.where("fid IS NOT NULL").groupBy("fid").count()
+    return rows.selectExpr("min(struct(-count, fid)).fid").first()[0]
+
+
 def timelines(posts: DataFrame, counts: DataFrame) -> DataFrame:
     """All usable posts with their engagement, ranked from newest to oldest within each author.
 

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.columns import aggregates, expressions
 from chattermap.functions.scores import rounded
-from chattermap.functions.text import words
+from chattermap.functions.text import clean_text, words
 from chattermap.functions.times import week_start
-from chattermap.operators.centers import with_nearest_center
+from chattermap.functions.vectors import dot, unit_vector
+from chattermap.operators.centers import (
+    MAX_BROADCAST_CENTERS,
+    with_most_similar_center,
+    with_nearest_center,
+)
 from chattermap.operators.cleaning import usable_posts
+from chattermap.operators.embeddings import directed_vectors
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.skew import join_small, top_per_group
 from chattermap.sources.workspace import materialize
@@ -76,6 +82,31 @@ def topic_distribution(answers: DataFrame, clusters: DataFrame) -> DataFrame:
     return totals.withColumn("user_share", F.try_divide("user_count", all_users))
 
 
+def theme_fit(answers: DataFrame, centers: DataFrame, encoder: Encoder) -> DataFrame:
+    """Compare each accepted theme and its topic labels with all centers, by cosine.
+
+    The theme ``fits`` if no center is more like it than its own cluster's. Whatever cannot be told,
+    for want of a known word or of a center, is null.
+    """
+    described = answers.where("labelled").selectExpr(
+        "run_id", "cluster", "concat_ws(' ', cluster_theme, labels) AS text"
+    )
+    described = materialize(described.withColumn("cleaned_text", clean_text("text")))
+    directions = centers.where("exists(center, value -> value != 0)").select(
+        "cluster", unit_vector("center").alias("center")
+    )
+    matched = with_most_similar_center(directed_vectors(described, encoder), directions)
+    compared = join_small(matched, directions, "cluster", "left", MAX_BROADCAST_CENTERS)
+    return described.join(compared, ["run_id", "cluster"], "left").select(
+        "run_id",
+        "cluster",
+        dot("embedding", "center").alias("own_similarity"),
+        "best_cluster",
+        "best_similarity",
+        F.expr("IF(center IS NULL, NULL, best_cluster = cluster) AS fits"),
+    )
+
+
 def cluster_overview(clusters: DataFrame, metrics: DataFrame, themes: DataFrame) -> DataFrame:
     """One line per cluster: its size, its ranked members' totals, its leader and its theme."""
     ranked = metrics.selectExpr("fid AS user_id", "cast_count", "popularity_score")

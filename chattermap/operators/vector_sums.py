@@ -33,6 +33,17 @@ def sum_vectors(
     return merge_vector_sums(partial_sums, key)
 
 
+def sum_weighted_vectors(rows: DataFrame, key: str, weight: str) -> DataFrame:
+    """Like ``sum_vectors``, with each ``embedding`` counted a whole number of times."""
+
+    def weighted_vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        weights = np.asarray(batch[weight])
+        return to_matrix(batch["embedding"]) * weights[:, None], weights
+
+    partial_sums = _fold(rows.select(key, weight, "embedding"), key, weighted_vectors)
+    return merge_vector_sums(partial_sums, key)
+
+
 def merge_vector_sums(sums: DataFrame, key: str) -> DataFrame:
     """Add up partial results of ``sum_vectors`` to one row per key."""
 

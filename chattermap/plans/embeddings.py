@@ -75,10 +75,9 @@ def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.embedding_coverage(data.posts, materialize(rank_authors(data)))
 
 
-# The vector of each distinct usable cleaned text.
-TEXT_VECTORS_SQL = f"""
-WITH texts AS (SELECT DISTINCT cleaned_text, md5_number(cleaned_text) AS id
-               FROM ({USABLE_POSTS_SQL})),
+# The vector of each distinct cleaned text of a relation named wanted.
+VECTORS_OF_TEXTS_SQL = f"""
+WITH texts AS (SELECT DISTINCT cleaned_text, md5_number(cleaned_text) AS id FROM wanted),
 uses AS (SELECT id, unnest(regexp_extract_all(cleaned_text, {WORD_SQL})) AS token FROM texts),
 weights AS (SELECT token, generate_subscripts(embedding, 1) AS i, unnest(embedding)::DOUBLE AS x
             FROM token_vectors),
@@ -90,6 +89,8 @@ SELECT cleaned_text,
        END AS embedding
 FROM texts LEFT JOIN totals USING (id)"""
 
+TEXT_VECTORS_SQL = f"WITH wanted AS ({USABLE_POSTS_SQL}) FROM ({VECTORS_OF_TEXTS_SQL})"
+
 EMBEDDED_POSTS_SQL = f"""
 SELECT * FROM ({USABLE_POSTS_SQL}) JOIN ({TEXT_VECTORS_SQL}) USING (cleaned_text)"""
 

@@ -1,9 +1,11 @@
 """Jobs that list authors' posts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chattermap.operators import timelines
 from chattermap.operators.engagement import engagement_counts
+from chattermap.operators.skew import semi_join
 from chattermap.plans.cleaning import CLEANED_TEXT_SQL
 from chattermap.plans.engagement import ENGAGED_POSTS_SQL
 from chattermap.plans.ranking import TOP_USERS_SQL, rank_authors
@@ -19,6 +21,19 @@ def user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.timelines(timelines.posts_by(data.posts, authors), counts)
 
 
+def user_timeline(spark: SparkSession, data_dir: str, fid: int | None = None) -> DataFrame:
+    """One author's usable posts, newest first; by default those of the author with the most rows.
+
+    The author need not be popular, and an unknown one has no rows.
+    """
+    data = Dataset(spark, data_dir)
+    fid = timelines.busiest_author(data.posts) if fid is None else fid
+    written = materialize(data.posts.where(F.col("fid") == fid))
+    # Catalyst moves this semi-join below the counting, so other posts' reactions are not shuffled.
+    counts = semi_join(engagement_counts(data.posts, data.reactions), written, "post_key")
+    return timelines.timelines(written, counts)
+
+
 def top_posts_per_user(
     spark: SparkSession, data_dir: str, count: int = timelines.POSTS_PER_USER
 ) -> DataFrame:
@@ -33,10 +48,16 @@ USABLE_ENGAGED_POSTS_SQL = f"""
 SELECT *, {CLEANED_TEXT_SQL} AS cleaned_text
 FROM ({ENGAGED_POSTS_SQL}) WHERE length(cleaned_text) > 10"""
 
-USER_POSTS_SQL = f"""
+_TIMELINES_SQL = f"""
 SELECT fid, row_number() OVER (PARTITION BY fid ORDER BY datetime DESC, hash, text) AS rank,
        hash, text, datetime, cleaned_text, likes_count, recasts_count, reply_count
-FROM ({USABLE_ENGAGED_POSTS_SQL}) WHERE fid IN (SELECT fid FROM ({TOP_USERS_SQL}))"""
+FROM ({USABLE_ENGAGED_POSTS_SQL})"""
+
+USER_POSTS_SQL = f"{_TIMELINES_SQL} WHERE fid IN (SELECT fid FROM ({TOP_USERS_SQL}))"
+
+USER_TIMELINE_SQL = f"""{_TIMELINES_SQL} WHERE fid = (
+    SELECT fid FROM posts WHERE fid IS NOT NULL GROUP BY fid ORDER BY count(*) DESC, fid LIMIT 1
+)"""
 
 TOP_POSTS_PER_USER_SQL = f"""
 SELECT fid,

@@ -4,6 +4,7 @@ import pytest
 
 from chattermap.plans import (
     cleaning,
+    discovery,
     embeddings,
     engagement,
     geometry,
@@ -25,6 +26,9 @@ SQL_OF_JOB = {
     cleaning.dedup_reactions: cleaning.DEDUP_REACTIONS_SQL,
     cleaning.preprocess_posts: cleaning.PREPROCESS_POSTS_SQL,
     cleaning.top_users_deduplicated: cleaning.TOP_USERS_DEDUPLICATED_SQL,
+    discovery.audience_interests: discovery.AUDIENCE_INTERESTS_SQL,
+    discovery.search_posts: discovery.SEARCH_POSTS_SQL,
+    discovery.theme_fit: discovery.THEME_FIT_SQL,
     embeddings.all_user_embeddings: embeddings.ALL_USER_EMBEDDINGS_SQL,
     embeddings.embed_text: embeddings.EMBED_TEXT_SQL,
     embeddings.embed_text_hashed: embeddings.EMBED_TEXT_HASHED_SQL,
@@ -62,11 +66,11 @@ SQL_OF_JOB = {
     saved_clusters.user_cluster_table: saved_clusters.USER_CLUSTER_TABLE_SQL,
     saved_clusters.user_silhouettes: saved_clusters.USER_SILHOUETTES_SQL,
     stores.cluster_labels_upsert: labels.LATEST_THEMES_SQL,
-    stores.post_embedding_store: stores.POST_EMBEDDING_STORE_SQL,
     stores.user_embeddings_merge: stores.USER_EMBEDDINGS_MERGE_SQL,
     stores.vector_tables: stores.VECTOR_TABLES_SQL,
     timelines.top_posts_per_user: timelines.TOP_POSTS_PER_USER_SQL,
     timelines.user_posts: timelines.USER_POSTS_SQL,
+    timelines.user_timeline: timelines.USER_TIMELINE_SQL,
     topics.author_topic_mix: topics.AUTHOR_TOPIC_MIX_SQL,
     topics.cluster_keywords: topics.CLUSTER_KEYWORDS_SQL,
     topics.cluster_overview: topics.CLUSTER_OVERVIEW_SQL,
