@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from chattermap.functions.columns import aggregates
-from chattermap.operators.skew import join_lookup
+from chattermap.llm.joins import salted_join
 from chattermap.sources.workspace import Scratch
 
 LINK_SCHEMA = "node long, other long"
@@ -29,7 +29,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if _are_stars(links):
             return links
         lowest = links.groupBy("node").min("other").toDF("other", "further")
-        links = join_lookup(links, lowest, "other", "left").selectExpr(
+        links = salted_join(links, lowest, "other", "left").selectExpr(
             "node", "coalesce(further, other) AS other"
         )
 

@@ -29,9 +29,10 @@ from chattermap.functions.columns import expressions
 from chattermap.llm.arrays import Ragged, in_chunks
 from chattermap.llm.components import LINK_SCHEMA, components
 from chattermap.llm.corpus import texts_of
+from chattermap.llm.joins import salted_join
 from chattermap.llm.selection import flag_possible
 from chattermap.llm.shingles import SHINGLE_WORDS, shingle_sets
-from chattermap.operators.skew import join_lookup, spread
+from chattermap.operators.skew import spread
 from chattermap.sources.workspace import Scratch, materialize
 
 SIMILARITY = 0.8
@@ -86,14 +87,14 @@ def similar_groups(documents: DataFrame, sketch: Sketch) -> DataFrame:
         sketches = scratch.table(_sketches(texts, sketch))
         worded = sketches.where("n_shingles > 0").select("doc_id", "n_shingles", "digest")
         firsts = worded.groupBy("digest").agg(F.expr("min(doc_id) AS node"))
-        members = scratch.table(join_lookup(worded, firsts, "digest").drop("digest"))
+        members = scratch.table(salted_join(worded, firsts, "digest").drop("digest"))
 
         distinct = sketches.join(members.where("doc_id = node"), "doc_id", "left_semi")
         buckets = scratch.table(sketch.buckets(_shared_keys(distinct, scratch)))
         sets = scratch.table(_sets_of(texts, buckets.select("doc_id").distinct(), sketch))
         roots = components(_links(buckets, sets, sketch, scratch), scratch)
 
-        grouped = join_lookup(members, roots, "node", "left")
+        grouped = salted_join(members, roots, "node", "left")
         wordless = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
         return materialize(
             grouped.selectExpr("doc_id", "n_shingles", "coalesce(other, node) AS group_id").union(
@@ -131,7 +132,7 @@ def _shared_keys(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """The inverted lists of more than one document, as rows, each with its list's ``count``."""
     stored = scratch.table(_once_per_id(sketches))
     postings = stored.selectExpr("doc_id", "n_shingles", "explode(keys) AS bucket")
-    return join_lookup(postings, postings.groupBy("bucket").count().where("count > 1"), "bucket")
+    return salted_join(postings, postings.groupBy("bucket").count().where("count > 1"), "bucket")
 
 
 def _sets_of(texts: DataFrame, suspects: DataFrame, sketch: Sketch) -> DataFrame:
@@ -159,7 +160,7 @@ def _links(buckets: DataFrame, sets: DataFrame, sketch: Sketch, scratch: Scratch
         return pa.array(found, pa.bool_())
 
     anchored = scratch.table(_anchored(buckets.join(_viable(sets, sketch), "doc_id"), scratch))
-    with_anchors = join_lookup(anchored, sets.toDF("anchor", "anchor_shingles"), "anchor")
+    with_anchors = salted_join(anchored, sets.toDF("anchor", "anchor_shingles"), "anchor")
     members = scratch.table(
         with_anchors.join(sets, "doc_id").select(
             "doc_id",
@@ -199,7 +200,7 @@ def _anchored(entries: DataFrame, scratch: Scratch) -> DataFrame:
     leaders = entries.groupBy("bucket").agg(
         *expressions("min(struct(own_share, doc_id)) AS leader", "count(*) AS size")
     )
-    led = join_lookup(entries, leaders.where("size > 1"), "bucket")
+    led = salted_join(entries, leaders.where("size > 1"), "bucket")
     return led.groupBy("doc_id").agg(
         *expressions("min(leader).doc_id AS anchor", "collect_list(bucket) AS buckets")
     )
@@ -219,7 +220,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         .join(crews, "crew")
     )
     return (
-        join_lookup(members.drop("buckets"), meetings, "crew")
+        salted_join(members.drop("buckets"), meetings, "crew")
         .withColumn("rival_part", F.expr("explode(sequence(0L, rival_parts - 1))"))
         .selectExpr(
             "doc_id",
