@@ -92,7 +92,7 @@ def similar_groups(documents: DataFrame, sketch: Sketch) -> DataFrame:
         distinct = sketches.join(members.where("doc_id = node"), "doc_id", "left_semi")
         buckets = scratch.table(sketch.buckets(_shared_keys(distinct, scratch)))
         sets = scratch.table(_sets_of(texts, buckets.select("doc_id").distinct(), sketch))
-        roots = components(_links(buckets, sets, sketch, scratch), scratch)
+        roots = components(scratch.table(_links(buckets, sets, sketch, scratch)), scratch)
 
         grouped = salted_join(members, roots, "node", "left")
         wordless = sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id")
