@@ -93,7 +93,8 @@ class Ragged:
 
     def to_lists(self, dtype: DTypeLike) -> pa.Array:
         """Each row as an array of ``dtype``."""
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values.astype(dtype))
+        offsets = pa.array(self.offsets, pa.int32())
+        return pa.ListArray.from_arrays(offsets, self.values.astype(dtype))
 
 
 def in_chunks(

@@ -56,7 +56,8 @@ class ChatTemplate:
         """The turns of a formatted text, as an array of ``role`` and ``text``."""
 
         def turns(message: Column) -> Column:
-            role = F.split_part(F.substring_index(message, self.body, 1), F.lit(self.begin), F.lit(2))
+            header = F.substring_index(message, self.body, 1)
+            role = F.split_part(header, F.lit(self.begin), F.lit(2))
             return F.transform(
                 F.split(F.split_part(message, F.lit(self.body), F.lit(2)), _literally(self.more)),
                 lambda text: F.struct(
@@ -114,7 +115,7 @@ def format_conversations(
             "part",
             F.size("turns").cast("long").alias("n_turns"),
             F.size("messages").cast("long").alias("n_messages"),
-            F.expr("array_join(transform(segments, s -> s.lead || s.text || s.tail), '') formatted"),
+            F.array_join(F.transform("segments", _marked_text), "").alias("formatted"),
             _loss_spans(F.col("segments")).alias("loss_spans"),
         )
     )
@@ -153,13 +154,14 @@ def _segments(messages: Column, template: ChatTemplate) -> Column:
     """Each turn's escaped ``text``, the markers around it, and whether it is ``trained`` on."""
 
     def of_message(message: Column) -> Column:
-        header = F.concat(F.lit(template.begin), template.escape(message.role), F.lit(template.body))
+        role, last = template.escape(message.role), F.size(message.texts) - 1
+        header = F.concat(F.lit(template.begin), role, F.lit(template.body))
         return F.transform(
             message.texts,
             lambda text, place: F.struct(
                 F.when(place == 0, header).otherwise(template.more).alias("lead"),
                 template.escape(text).alias("text"),
-                F.when(place == F.size(message.texts) - 1, template.end).otherwise("").alias("tail"),
+                F.when(place == last, template.end).otherwise("").alias("tail"),
                 (message.role == template.trained_role).alias("trained"),
             ),
         )
@@ -167,6 +169,10 @@ def _segments(messages: Column, template: ChatTemplate) -> Column:
     return F.flatten(F.transform(messages, of_message))
 
 
+def _marked_text(segment: Column) -> Column:
+    return F.concat(segment.lead, segment.text, segment.tail)
+
+
 def _loss_spans(segments: Column) -> Column:
     def advance(state: Column, segment: Column) -> Column:
         start, length = state.at + F.length(segment.lead), F.length(segment.text)
@@ -177,4 +183,5 @@ def _loss_spans(segments: Column) -> Column:
         )
 
     no_spans = F.array().cast("array<struct<start:int,length:int>>")
-    return F.aggregate(segments, F.struct(F.lit(0).alias("at"), no_spans.alias("spans")), advance).spans
+    outset = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
+    return F.aggregate(segments, outset, advance).spans

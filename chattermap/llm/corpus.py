@@ -13,6 +13,5 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
     """``doc_id``, ``text`` and ``more`` of the rows that have an id. A null text becomes empty."""
     return documents.where("doc_id IS NOT NULL").select(
-        *expressions("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text"),
-        *more,
+        *expressions("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"), *more
     )

@@ -39,7 +39,9 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(documents).join(texts_of(documents).select("doc_id", digest), "doc_id")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document encoded and decoded again, as digests of its ids and of the decoded text."""
     tokenizer = SharedTokenizer(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer)
@@ -104,8 +106,9 @@ def packed_sequences(
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and its checksum."""
     tokenizer = SharedTokenizer(spark, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return pack(read_corpus_table(spark, data_dir, "documents"), tokenizer, END_ID).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    pieces = pack(read_corpus_table(spark, data_dir, "documents"), tokenizer, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

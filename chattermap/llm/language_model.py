@@ -106,8 +106,8 @@ def _corpus_totals(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
             for row in range(len(batch)):
                 yield _block_ngrams(batch.slice(row, 1).to_pylist()[0], size, partitions)
 
-    exploded = blocks.mapInArrow(explode, "block long, partition long, ngrams binary, counts binary")
-    by_partition = exploded.groupBy("partition")
+    schema = "block long, partition long, ngrams binary, counts binary"
+    by_partition = blocks.mapInArrow(explode, schema).groupBy("partition")
     counts = by_partition.applyInArrow(_count, "partition long, ngrams binary, totals binary")
     return (
         by_partition.cogroup(counts.groupBy("partition"))

@@ -116,7 +116,8 @@ def _sketches(texts: DataFrame, sketch: Sketch) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(summarise, "doc_id long, digest binary, n_shingles long, keys array<long>")
+    schema = "doc_id long, digest binary, n_shingles long, keys array<long>"
+    return texts.mapInArrow(summarise, schema)
 
 
 def _digests(sets: Ragged) -> list[bytes]:
@@ -195,7 +196,7 @@ def _viable(sets: DataFrame, sketch: Sketch) -> DataFrame:
 
 
 def _anchored(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each document that still has company: its ``buckets``, and their best leader as ``anchor``."""
+    """Each document that has company: its ``buckets``, and their best leader as ``anchor``."""
     entries = scratch.table(entries)
     leaders = entries.groupBy("bucket").agg(
         *expressions("min(struct(own_share, doc_id)) AS leader", "count(*) AS size")

@@ -120,7 +120,9 @@ def cheapest_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> np.
     return places[path[::-1]]
 
 
-def _pieces(doc_ids: pa.Array, ids: Ragged, cuts: np.ndarray, first_sequence: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: Ragged, cuts: np.ndarray, first_sequence: int
+) -> pa.RecordBatch:
     pieces = Ragged(ids.values, np.union1d(cuts, ids.offsets))
     starts = pieces.offsets[:-1]
     document = np.searchsorted(ids.offsets, starts, "right") - 1

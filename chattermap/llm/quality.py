@@ -6,6 +6,7 @@ documents that it is sure about. Their calibrated odds are then multiplied to sc
 The texts are read once; the rounds scan only their short descriptions.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -110,10 +111,10 @@ def co_train(described: DataFrame, labels: DataFrame, options: CoTraining) -> Qu
     labelled_ids = sample["doc_id"].to_numpy()
     for done in range(1, options.rounds + 1):
         count = done * min(options.per_round, len(sample))
-        lessons = {
-            pupil: _draw(_sure(described, view, models[view], labelled_ids, options), count).toArrow()
-            for view, pupil in ((text_view, metadata_view), (metadata_view, text_view))
-        }
+        lessons = {}
+        for teacher, pupil in itertools.permutations(models):
+            sure = _sure(described, teacher, models[teacher], labelled_ids, options)
+            lessons[pupil] = _draw(sure, count).toArrow()
         models |= {pupil: learn(pupil, lesson) for pupil, lesson in lessons.items() if len(lesson)}
     return QualityModel(models[text_view], models[metadata_view], base_log_odds(truth))
 
@@ -146,4 +147,5 @@ def _sure(
             labelled = batch.append_column("good", pa.array(chance > 0.5))
             yield labelled.filter(sure & ~np.isin(batch["doc_id"], known))
 
-    return described.where("has_words").mapInArrow(label, f"{described.schema.toDDL()}, good boolean")
+    schema = f"{described.schema.toDDL()}, good boolean"
+    return described.where("has_words").mapInArrow(label, schema)

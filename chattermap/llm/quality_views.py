@@ -1,4 +1,4 @@
-"""The two views of a document that the quality classifier learns from: its text and its metadata."""
+"""The two views of a document that the quality classifier learns from: text and metadata."""
 
 import string
 from collections.abc import Iterator, Sequence

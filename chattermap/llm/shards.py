@@ -60,7 +60,8 @@ def _first_ids(texts: DataFrame, shard_bytes: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     shard_bytes = max(shard_bytes, math.ceil(sum(totals.values()) / MAX_SHARDS))
     earlier = list(itertools.accumulate(totals.values(), initial=0))[:-1]
-    slices = texts.sparkSession.createDataFrame(pa.table({"slice": list(totals), "earlier": earlier}))
+    offsets = pa.table({"slice": list(totals), "earlier": earlier})
+    slices = texts.sparkSession.createDataFrame(offsets)
     before = "earlier + sum(size) OVER (PARTITION BY slice ORDER BY doc_id) - size"
     firsts = (
         sizes.join(F.broadcast(slices), "slice")

@@ -1,7 +1,7 @@
 """A corpus as one long sequence of token ids, stored in patched frame-of-reference blocks.
 
     <folder>/segments/   one file per shard, in the order of the ids. Each row is a few megabytes:
-                         the blocks, the offset at which each block starts, and the documents in them
+                         the blocks, the offset at which each starts, and the documents in them
     <folder>/shards/     where each shard starts in the whole sequence; written last
 
 The blocks are described in ``frame_of_reference``. Parquet only frames them, uncompressed, so that
@@ -108,8 +108,8 @@ class TokenStore:
                 ids = _read_ids(segment, first, min(stop - segment["start"], segment["n_tokens"]))
                 yield pa.record_batch({"start": [segment["start"] + first], "ids": [ids.tobytes()]})
 
-        touched = self._placed().where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
-        return touched.mapInArrow(to_stretches, "start long, ids binary")
+        overlaps = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
+        return self._placed().where(overlaps).mapInArrow(to_stretches, "start long, ids binary")
 
     def _stored(self) -> DataFrame:
         return self._spark.read.schema(_SEGMENT_SCHEMA).parquet(self._segments_path)
@@ -117,7 +117,8 @@ class TokenStore:
     def _placed(self) -> DataFrame:
         """The segments with their ``start`` in the whole sequence."""
         shards = F.broadcast(self._spark.read.parquet(self._shards_path))
-        return self._stored().join(shards, "shard").withColumn("start", F.expr("shard_start + offset"))
+        segments = self._stored().join(shards, "shard")
+        return segments.withColumn("start", F.expr("shard_start + offset"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

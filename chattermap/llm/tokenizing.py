@@ -160,7 +160,7 @@ class WordEncoder:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The texts' distinct words, with their leading space, and each text as positions among them."""
+    """The texts' distinct words, with their leading space, and each text as indices of them."""
     data = Ragged.from_binary(texts, np.uint8)
     cuts = _word_cuts(data).astype(np.int32)
     words = Ragged(data.values, cuts).to_binary().view(pa.string()).dictionary_encode()

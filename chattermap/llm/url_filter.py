@@ -62,9 +62,9 @@ class Mining:
 def parse_urls(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """``page_id``, ``host``, ``path`` and ``tokens``, and the ``rule`` and ``verdict`` that fit.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or ``#``.
-    Both are empty if the URL is null or has no ``://``. Of the rules that fit, the longest wins,
-    and of equally long ones the first.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and the path on to ``?`` or
+    ``#``. Both are empty if the URL is null or has no ``://``. Of the rules that fit, the longest
+    wins, and of equally long ones the first.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
@@ -155,7 +155,7 @@ def _proposals(examples: DataFrame, needed: float, mining: Mining) -> DataFrame:
 
 
 def _matches(urls: DataFrame, rules: DataFrame, how: str) -> DataFrame:
-    """Pair URLs with the rules that they meet. A rule is listed under its rarest token, the first."""
+    """Pair URLs with the rules that they meet. Each is listed under its first, rarest token."""
     index = F.broadcast(rules.withColumn("listed_under", F.expr("needs[0]")))
     meets = F.expr("token = listed_under AND size(array_except(needs, tokens)) = 0")
     return urls.withColumn("token", F.explode_outer("tokens")).join(index, meets, how)

@@ -10,7 +10,7 @@ from chattermap.llm.chat import ChatTemplate, format_conversations
 from tests.support import plan_of, rows_of
 
 BRACKETED = ChatTemplate("[ROLE]", "[SAYS]", "[AND]", "</s>")
-FRAGMENTS = [*"<[\\|>]\n a👩$", "<|end|>", "<|turn|>", "|more|>", "<\\|text|>", "/s>", "[INST]", "AND]"]
+FRAGMENTS = [*"<[\\|>]\n a👩$", *"<|end|> <|turn|> |more|> <\\|text|> /s> [INST] AND]".split()]
 
 
 def turns_of(spark, rows):

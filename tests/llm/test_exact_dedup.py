@@ -54,5 +54,6 @@ def test_the_id_filter_misses_nothing_even_when_full(spark, monkeypatch, max_pag
     monkeypatch.setattr(selection, "MAX_PAGES", max_pages)
     rows = spark.range(-50_000, 50_000).toDF("doc_id")
     unwanted = rows.where("doc_id % 5 = 0").select(F.col("doc_id").cast("int"))
-    assert 20_000 <= selection.flag_possible(rows, unwanted).where("possible").count() < most_flagged
+    flagged = selection.flag_possible(rows, unwanted).where("possible")
+    assert 20_000 <= flagged.count() < most_flagged
     assert_same_rows(selection.without(rows, unwanted), rows.where("doc_id % 5 != 0"))

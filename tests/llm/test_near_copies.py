@@ -90,7 +90,7 @@ def test_long_chains_and_hubs_become_stars(spark, as_on_large_tables):
     links = [*zip(chain, chain[1:]), *((9999, leaf) for leaf in range(5000, 7000)), (8000, 8000)]
     with Scratch(spark, "test") as scratch:
         found = rows_of(components(spark.createDataFrame(links, LINK_SCHEMA), scratch))
-    expected = {**dict.fromkeys(range(1, 3000), 0), **dict.fromkeys([*range(5001, 7000), 9999], 5000)}
+    expected = dict.fromkeys(range(1, 3000), 0) | dict.fromkeys([*range(5001, 7000), 9999], 5000)
     assert sorted(found) == sorted(expected.items())
 
 

@@ -50,7 +50,8 @@ def test_sequences_hold_every_id_once_and_in_order(spark, word_tokenizers, windo
         expected, found = [*plain.encode(text, add_special_tokens=False).ids, 1], []
         while len(found) < len(expected):
             piece = next(remaining)
-            assert (piece.doc_id, piece.start, piece.doc_tokens) == (doc_id, len(found), len(expected))
+            assert (piece.doc_id, piece.doc_tokens) == (doc_id, len(expected))
+            assert piece.start == len(found)
             found += np.frombuffer(piece.ids, "<u4").tolist()
         assert found == expected
     assert next(remaining, None) is None
@@ -64,7 +65,7 @@ def test_cuts_fall_between_sentences(spark, word_tokenizers):
 
 
 def test_the_layout_of_the_input_makes_no_difference(spark, word_tokenizers):
-    layouts = (documents_of(spark, ROWS).coalesce(1), documents_of(spark, ROWS[::-1]).repartition(5))
+    layouts = documents_of(spark, ROWS).coalesce(1), documents_of(spark, ROWS[::-1]).repartition(5)
     assert_same_rows(*(pack(rows, word_tokenizers[0], 1, shard_bytes=30_000) for rows in layouts))
 
 

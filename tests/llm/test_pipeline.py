@@ -29,5 +29,6 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tmp_path)
 @pytest.mark.parametrize("rows, survivors", [([], 0), (odd_rows(), 14)], ids=["empty", "odd"])
 def test_awkward_corpora_pass_through(spark, tmp_path, rows, survivors):
     documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    no_labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == survivors

@@ -52,7 +52,7 @@ def test_metadata_teaches_the_text_view_junk_that_no_label_shows(spark):
 
 
 def test_odd_rows_and_labels(spark):
-    rows = odd_rows() + [(100 + s, junk(s, "$$$") if s % 4 == 0 else prose(s, 60)) for s in range(80)]
+    rows = odd_rows() + [(100 + s, prose(s, 60) if s % 4 else junk(s, "$$$")) for s in range(80)]
     labels = [(100 + s, int(s % 4 > 0)) for s in range(40)]
     labels += [(None, 1), (101, None), (100, 1), (102, 1), (12345, 0)]
     documents = documents_of(spark, rows).withColumns(

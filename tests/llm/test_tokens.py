@@ -42,7 +42,8 @@ def test_forgotten_words_are_encoded_again(word_tokenizers, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     shared, plain = word_tokenizers
     for _, text in identified(ROWS):
-        assert shared.encoder().encode_texts(pa.array([text])).values.tolist() == ids_of(plain, text)
+        ids = shared.encoder().encode_texts(pa.array([text]))
+        assert ids.values.tolist() == ids_of(plain, text)
 
 
 def test_a_tokenizer_that_merges_across_words_is_refused(spark, tmp_path):
@@ -68,7 +69,7 @@ def test_decoding_gives_what_the_library_gives(spark, byte_tokenizers):
     # Deliberately corrupted: random bytes, and an id that the vocabulary lacks.
     lists += [*np.random.default_rng(0).integers(0, 256, (50, 30)).tolist(), [5, 99_999, 6], None]
     rows = [*enumerate(lists), (len(lists) - 2, lists[-2])]
-    encoded = spark.createDataFrame([(i, packed(ids)) for i, ids in rows], "doc_id long, ids binary")
+    encoded = spark.createDataFrame([(i, packed(ids)) for i, ids in rows], ["doc_id", "ids"])
     decoded = bpe.decode(encoded, shared).drop("ids")
     expected = [(i, plain.decode(ids or [], skip_special_tokens=False)) for i, ids in rows]
     assert sorted(rows_of(decoded)) == sorted(expected)
