@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Junk goes first, then exact copies, then near copies, and what is left is tokenized and packed. Each
-stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus. All but the last
-return some of the rows that they were given, with all their columns.
+stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus. All but the
+last return some of the rows that they were given, with all their columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ def dedup_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def dedup_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a five-word shingle similarity of 0.8 or more."""
+    """Keep the smallest id of each group linked by a shingle similarity of 0.8 or more."""
     return drop_near_copies(docs)
 
 
