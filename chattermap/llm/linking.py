@@ -7,8 +7,9 @@ Buckets can be huge, so their pairs are never listed, and yet no pair in a bucke
    which only share a template or a passage.
 3. Each remaining document is compared with one *anchor*, the most typical document in its buckets.
    That settles a group of near copies in linear time, however large it is.
-4. An anchor's documents form two *crews*: those that matched it and those that did not. Crews that
-   share a bucket are compared in small tiles. A crew that matched needs no look at itself.
+4. An anchor's documents form *crews*, by whether they matched it and whether they are *distant*.
+   Crews that share a bucket are compared in small tiles. Documents that matched one anchor need no
+   look at each other, and two distant ones have too many shingles of their own to be alike.
 
 Every link rests on the exact Jaccard similarity of two whole sets. Step 4 is quadratic in the
 documents that come close to the threshold without reaching it, and is spread evenly over tasks.
@@ -162,12 +163,10 @@ def _links(buckets: DataFrame, sets: DataFrame, sketch: Sketch, scratch: Scratch
 
     anchored = scratch.table(_anchored(buckets.join(_viable(sets, sketch), "doc_id"), scratch))
     with_anchors = salted_join(anchored, sets.toDF("anchor", "anchor_shingles"), "anchor")
+    matched = alike("shingles", "anchor_shingles").alias("matched")
     members = scratch.table(
         with_anchors.join(sets, "doc_id").select(
-            "doc_id",
-            "buckets",
-            "shingles",
-            F.struct("anchor", alike("shingles", "anchor_shingles").alias("matched")).alias("crew"),
+            "doc_id", "buckets", "shingles", F.struct("anchor", matched, "distant").alias("crew")
         )
     )
     matches = members.where("crew.matched").selectExpr("doc_id AS node", "crew.anchor AS other")
@@ -176,7 +175,11 @@ def _links(buckets: DataFrame, sets: DataFrame, sketch: Sketch, scratch: Scratch
 
 
 def _viable(sets: DataFrame, sketch: Sketch) -> DataFrame:
-    """The documents that share enough shingles to be alike any other, with their ``own_share``."""
+    """The documents that share enough shingles to be alike any other, with their ``own_share``.
+
+    Two alike sets have at most 1 / threshold - 1 shingles of their own for each common one. A
+    document that takes up more than half of that allowance by itself is ``distant``.
+    """
     part, whole = sketch.ratio
     own = (
         sets.selectExpr("doc_id", "explode(shingles) AS shingle")
@@ -191,7 +194,8 @@ def _viable(sets: DataFrame, sketch: Sketch) -> DataFrame:
         .join(own, "doc_id", "left")
         .fillna({"own": 0})
         .where(f"{whole} * (size - own) >= {part} * size")
-        .selectExpr("doc_id", "own / size AS own_share")
+        .withColumn("distant", F.expr(f"{2 * part} * own > {whole - part} * (size - own)"))
+        .selectExpr("doc_id", "own / size AS own_share", "distant")
     )
 
 
@@ -202,7 +206,7 @@ def _anchored(entries: DataFrame, scratch: Scratch) -> DataFrame:
         *expressions("min(struct(own_share, doc_id)) AS leader", "count(*) AS size")
     )
     led = salted_join(entries, leaders.where("size > 1"), "bucket")
-    return led.groupBy("doc_id").agg(
+    return led.groupBy("doc_id", "distant").agg(
         *expressions("min(leader).doc_id AS anchor", "collect_list(bucket) AS buckets")
     )
 
@@ -214,7 +218,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     present = members.selectExpr("explode(buckets) AS bucket", "crew").distinct()
     meetings = (
         present.join(present.toDF("bucket", "rival"), "bucket")
-        .where("crew != rival OR NOT crew.matched")
+        .where("NOT (crew.anchor = rival.anchor AND crew.matched AND rival.matched)")
+        .where("NOT (crew.distant AND rival.distant)")
         .select("crew", "rival")
         .distinct()
         .join(crews.toDF("rival", "rival_parts"), "rival")
