@@ -131,8 +131,11 @@ def _labelled_sample(described: DataFrame, labels: DataFrame, count: int) -> pa.
 
 
 def _draw(rows: DataFrame, count: int) -> DataFrame:
-    """A repeatable random draw. Each task keeps only its own first ``count`` rows."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)
+    """A repeatable random draw from all rows: the first ``count`` by a hash of their ids."""
+    # Dropping hopeless draws in the scan keeps the final sort small however many tasks run.
+    share = (2 * count + 100) / max(rows.count(), 1)
+    likely = rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    return likely.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)
 
 
 def _sure(
