@@ -19,7 +19,7 @@ from chattermap.llm.shingles import ngrams, shingle_sets
 _VALUE_TYPE = np.dtype(">u4")
 _HALF = np.uint64(32)
 # Shingles are hashed in stretches of about this many, which stay in the processor's cache.
-_STRETCH = 1 << 15
+_STRETCH = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -68,21 +68,25 @@ class MinHash(Sketch):
         return similar_groups(documents, self).selectExpr("doc_id", "group_id AS class_id")
 
     def signatures(self, sets: Ragged) -> np.ndarray:
-        """One row of least hashes for each set, by multiply-add-shift (Dietzfelbinger, 1996)."""
-        draws = [xxhash.xxh3_64_intdigest(str(n), self.seed) for n in range(2 * self.permutations)]
-        functions = np.array(draws, np.uint64).reshape(-1, 2)
-        least = np.full((self.permutations, len(sets)), np.iinfo(np.uint64).max, np.uint64)
+        """One row for each set: its least value under each permutation of the 32-bit numbers.
+
+        Those are a * x + b with an odd a, whose high bits are universal (Dietzfelbinger, 1996).
+        """
+        draws = [xxhash.xxh32_intdigest(str(n), self.seed) for n in range(2 * self.permutations)]
+        functions = np.array(draws, np.uint32).reshape(-1, 2) | np.array([1, 0], np.uint32)
+        least = np.full((self.permutations, len(sets)), np.iinfo(np.uint32).max, np.uint32)
         filled = np.flatnonzero(sets.sizes)
         stretches = np.split(filled, np.flatnonzero(np.diff(sets.offsets[filled] // _STRETCH)) + 1)
         for rows in filter(len, stretches):
             starts = sets.offsets[rows]
             shingles = sets.values[starts[0] : sets.offsets[rows[-1] + 1]] >> _HALF
-            starts, hashed = starts - starts[0], np.empty_like(shingles)
+            starts, shingles = starts - starts[0], shingles.astype(np.uint32)
+            hashed = np.empty_like(shingles)
             for place, (factor, shift) in enumerate(functions):
                 np.multiply(shingles, factor, out=hashed)
                 hashed += shift
                 least[place, rows] = np.minimum.reduceat(hashed, starts)
-        return (least.T >> _HALF).astype(np.uint32, order="C")
+        return np.ascontiguousarray(least.T)
 
     def keys(self, sets: Ragged) -> Ragged:
         """A hash of each band of each signature."""

@@ -14,27 +14,36 @@ from chattermap.llm.arrays import Ragged, run_starts
 SHINGLE_WORDS = 5
 # The two multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_SHORT_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    spellings = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    """A 64-bit hash of each string. Short ones are hashed all at once, eight bytes at a time."""
+    data = Ragged.from_binary(strings, np.uint8)
+    sizes, padded = data.sizes, np.pad(data.values, (0, 8))
+    eight_from = np.ndarray(len(data.values), "<u8", padded, strides=1)
+    hashes = sizes.astype(np.uint64) * _MIXERS[0]
+    for done in range(0, _SHORT_BYTES, 8):
+        rows = np.flatnonzero(sizes > done)
+        mask = _FIRST_BYTES.take(sizes[rows] - done, mode="clip")
+        hashes[rows] = _mix(hashes[rows] ^ eight_from[data.offsets[rows] + done] & mask)
+    for row in np.flatnonzero(sizes > _SHORT_BYTES):
+        hashes[row] = xxhash.xxh3_64_intdigest(data[row])
+    return hashes
 
 
 def numbered_words(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     """The hashes of the texts' distinct words, and each text as positions in that list."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten()
+    words, offsets = _words(texts)
     coded = words.dictionary_encode()
-    slots = Ragged.from_sizes(coded.indices.to_numpy(), split.value_lengths().to_numpy())
-    return string_hashes(coded.dictionary), slots.where(pc.binary_length(words).to_numpy() > 0)
+    return string_hashes(coded.dictionary), Ragged(coded.indices.to_numpy(), offsets)
 
 
 def hashed_words(texts: pa.Array) -> Ragged:
     """Each text as the hashes of its words."""
-    hashes, slots = numbered_words(texts)
-    return Ragged(hashes[slots.values], slots.offsets)
+    words, offsets = _words(texts)
+    return Ragged(string_hashes(words), offsets)
 
 
 def ngrams(words: Ragged, size: int) -> Ragged:
@@ -42,10 +51,7 @@ def ngrams(words: Ragged, size: int) -> Ragged:
     hashes = words.values.copy()
     openings = words.offsets[:-1][words.sizes > 0]
     for _ in range(size - 1):
-        before = np.roll(hashes, 1)
-        for mixer in _MIXERS:
-            before *= mixer
-            before ^= before >> np.uint64(31)
+        before = _mix(np.roll(hashes, 1))
         before[openings] = 0
         hashes = before + words.values
     return Ragged(hashes, words.offsets)
@@ -67,3 +73,20 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Ragged:
     whole = shingles.places >= size - 1
     whole[shingles.offsets[1:][shingles.sizes > 0] - 1] = True
     return distinct(shingles.where(whole))
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets at which each text's words begin."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    pieces = split.flatten()
+    filled = pc.binary_length(pieces).to_numpy() > 0
+    counted = Ragged.from_sizes(filled, split.value_lengths().to_numpy()).where(filled)
+    return pieces.filter(filled), counted.offsets
+
+
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    """Scramble the numbers in place. Different ones stay different."""
+    for mixer in _MIXERS:
+        numbers *= mixer
+        numbers ^= numbers >> np.uint64(31)
+    return numbers
