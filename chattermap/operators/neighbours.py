@@ -5,15 +5,20 @@ gives a radius that the true neighbours lie within. Another cell can hold one on
 halfway between the two centers, and the ball around that cell's vectors, are both nearer than that
 radius, so the exact search visits just those cells. The approximate search visits the cells within
 a fraction of the radius, and measures on a sample which fraction gives the wanted recall.
+
+Nearby cells are packed into *districts* as large as a task can hold. A visitor is shuffled once for
+each district, however many of its cells it has to search.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chattermap.functions.columns import expressions, pin_column
 from chattermap.functions.scores import RANK_DECIMALS, rounded
@@ -35,17 +40,16 @@ RECALL = 0.97
 CALIBRATION_USERS = 1000
 
 CELL_ITERATIONS = 4
-# A crowded cell is split, so that a task holds about this many residents and as many visitors. A
-# visitor is shuffled once for each piece of the cell.
+# A task holds at most about this many residents and as many visitors. Crowded cells are split.
 TILE_ROWS = 65_536
 # Distances this close can be equal as rankings compare them, which leaves the choice to the ids.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
 
 _RESULT_SCHEMA = "user_id bigint, rank int, neighbour_id bigint, distance double"
-_CANDIDATE_SCHEMA = "user_id bigint, neighbour_id bigint, distance double, reach double"
+_CANDIDATES = pa.schema({"user_id": "i8", "neighbour_id": "i8", "distance": "f8", "reach": "f8"})
 _HOME_COLUMNS = (
-    "found array<bigint>, distances array<double>, radius double,"
-    " visits array<struct<cell: int, reach: double>>"
+    "district bigint, found array<bigint>, distances array<double>, radius double,"
+    " visits array<struct<cell: bigint, reach: double, district: bigint>>"
 )
 
 
@@ -99,50 +103,59 @@ def nearest_within(distinct: VectorSet, count: int, reach: float) -> DataFrame:
 
 
 class _CellIndex:
-    """Vectors by cell and shard.
+    """Vectors by cell and district.
 
-    ``homes`` adds to each what it finds in its own shard, and the cells that it has to visit.
+    ``homes`` adds to each what it finds in its own cell, and the cells that it has to visit.
     """
 
     def __init__(self, residents: VectorSet, listed: int, tile_rows: int):
         self._listed = listed
         self._tile_rows = tile_rows
-        centers = quantize(residents, math.ceil(math.sqrt(residents.size) / 6), CELL_ITERATIONS)
-        self._cells = len(centers)
+        self._cores = residents.frame.sparkSession.sparkContext.defaultParallelism
+        # A cell must hold several lists' worth of vectors, or the radii from it are too wide.
+        count = math.ceil(min(math.sqrt(residents.size) / 2, residents.size / (6 * listed)))
+        centers = quantize(residents, count, CELL_ITERATIONS)
         placed = residents.frame.withColumn("place", _place_among(centers))
         placed = pin_column(placed, "place").select("*", "place.*").drop("place")
-        sizes, spreads = np.zeros(len(centers)), np.full(len(centers), -np.inf)
+        sizes, spreads = np.zeros(len(centers), np.int64), np.full(len(centers), -np.inf)
         measured = placed.groupBy("cell").agg(*expressions("count(*)", "max(offset)"))
         for cell, size, spread in measured.collect():
             sizes[cell], spreads[cell] = size, spread
+        pieces = -(-sizes // tile_rows)
+        district_rows = min(tile_rows, residents.size // math.isqrt(2 * self._cores))
+        cells = _Cells(centers, spreads, pieces, _districts(centers, sizes, pieces, district_rows))
 
-        def search_home(shard: pa.Table) -> pa.Table:
-            ids, distances = _closest(shard, shard, listed)
+        def search_home(piece: pa.Table) -> pa.Table:
+            ids, distances = _closest(piece, piece, listed)
             radii = distances[:, -1] + (TIE_MARGIN if ids.shape[1] == listed else np.inf)
             found = {
+                "district": cells.districts[piece["cell"]] + np.asarray(piece["piece"]),
                 "found": to_lists(ids),
                 "distances": to_lists(distances),
                 "radius": radii,
-                "visits": _cells_within(shard, radii, centers, spreads),
+                "visits": cells.within(piece, radii),
             }
-            return pa.table({**dict(zip(shard.column_names, shard.columns)), **found})
+            return pa.table({**dict(zip(piece.column_names, piece.columns)), **found})
 
-        self._shards = self._pieces_of_cell(sizes)
-        placed = placed.drop("offset").withColumn("shard", F.pmod(F.hash("user_id"), self._shards))
+        piece = F.pmod(F.hash("user_id"), _element(pieces.clip(1), "cell"))
+        placed = placed.drop("offset").withColumn("piece", piece)
         schema = f"{placed.schema.toDDL()}, {_HOME_COLUMNS}"
-        self.homes = materialize(placed.groupBy("cell", "shard").applyInArrow(search_home, schema))
+        self.homes = materialize(placed.groupBy("cell", "piece").applyInArrow(search_home, schema))
 
     def search(self, searchers: DataFrame, reach: float) -> DataFrame:
         """The best candidates in the cells within ``reach`` times each searcher's radius."""
-        visits = searchers.selectExpr(
-            "user_id", "embedding", "radius", "struct(cell, shard) AS home", "inline(visits)"
+        stops = "filter(visits, visit -> visit.district = district) AS stops"
+        trips = (
+            searchers.withColumn("visits", F.filter("visits", lambda visit: visit.reach <= reach))
+            .withColumn("district", F.expr("explode(array_distinct(visits.district))"))
+            .selectExpr("user_id", "embedding", "radius", "district", stops)
         )
         at_home = searchers.selectExpr(
             "user_id",
             "inline(arrays_zip(found, distances)) AS (neighbour_id, distance)",
             "0D AS reach",
         )
-        candidates = at_home.unionByName(self._visit(visits.where(F.col("reach") <= reach)))
+        candidates = at_home.unionByName(self._visit(trips))
         order = [rounded("distance"), "neighbour_id"]
         return top_per_group(candidates, "user_id", order, self._listed)
 
@@ -152,42 +165,87 @@ class _CellIndex:
         exact = self.search(sample, reach=1.0).where("neighbour_id != user_id")
         return exact.selectExpr(f"coalesce(percentile(reach, {recall}D), 0D)").first()[0]
 
-    def _visit(self, visits: DataFrame) -> DataFrame:
-        """Let visitors search the shards of their cells, in lanes of bounded size."""
-        crowds = dict(visits.groupBy("cell").count().collect())
-        lanes = self._pieces_of_cell([crowds.get(cell, 0) for cell in range(self._cells)])
-        visitors = (
-            visits.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-            .where("cell != home.cell OR shard != home.shard")
-            .withColumn("lane", F.pmod(F.hash("user_id"), lanes))
-            .drop("home")
-        )
+    def _visit(self, trips: DataFrame) -> DataFrame:
+        """Let visitors search a district's cells, in lanes that each get a copy of it."""
+        crowds = dict(trips.groupBy("district").count().collect())
+        crowds = np.array([crowds.get(number, 0) for number in range(max(crowds, default=0) + 1)])
+        lane_rows = min(self._tile_rows, 2 * crowds.sum() // self._cores + 1)
+        lanes = _element(np.ceil(crowds / lane_rows), "district")
+        visitors = trips.withColumn("lane", F.pmod(F.hash("user_id"), lanes))
         # Both sides stem from one frame, and a cogroup needs columns that it can tell apart.
-        hosts = self.homes.select(
-            *(F.col(name).alias(name) for name in ("user_id", "embedding", "cell", "shard")),
+        hosts = self.homes.where(lanes > 0).select(
+            *(F.col(name).alias(name) for name in ("user_id", "embedding", "cell", "district")),
             F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
         )
         listed = self._listed
 
         def search_tile(guests: pa.Table, residents: pa.Table) -> pa.Table:
-            ids, distances = _closest(guests, residents, listed)
-            rows, places = np.nonzero(distances <= np.asarray(guests["radius"])[:, None])
-            return pa.table(
-                {
-                    "user_id": guests["user_id"].take(rows),
-                    "neighbour_id": ids[rows, places],
-                    "distance": distances[rows, places],
-                    "reach": guests["reach"].take(rows),
-                }
-            )
-
-        tile = ["cell", "shard", "lane"]
-        tiles = visitors.groupBy(*tile).cogroup(hosts.groupBy(*tile))
-        return tiles.applyInArrow(search_tile, _CANDIDATE_SCHEMA)
-
-    def _pieces_of_cell(self, rows_per_cell: Sequence[float]) -> Column:
-        pieces = (str(max(math.ceil(rows / self._tile_rows), 1)) for rows in rows_per_cell)
-        return F.expr(f"array({', '.join(pieces)})[cell]")
+            return pa.Table.from_batches(_search_cells(guests, residents, listed), _CANDIDATES)
+
+        tiles = visitors.groupBy("district", "lane").cogroup(hosts.groupBy("district", "lane"))
+        return tiles.applyInArrow(search_tile, from_arrow_schema(_CANDIDATES))
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Each cell's center, its largest offset, its pieces and the district of the first."""
+
+    centers: np.ndarray
+    spreads: np.ndarray
+    pieces: np.ndarray
+    districts: np.ndarray
+
+    def within(self, piece: pa.Table, radii: np.ndarray) -> pa.ChunkedArray:
+        """The other pieces inside each vector's radius, with the share of it where they begin."""
+        home, to_centers = piece["cell"][0].as_py(), DistancesTo(self.centers)
+        spans = 2 * np.linalg.norm(self.centers - self.centers[home], axis=1)
+        spans[spans == 0] = np.inf
+        cells = np.repeat(np.arange(len(self.centers)), self.pieces)
+        numbers = np.arange(len(cells)) - np.searchsorted(cells, cells)
+        elsewhere = (cells != home) | (numbers != piece["piece"][0].as_py())
+        lists = []
+        for rows, squares in to_centers.squared_in_chunks(to_matrix(piece["embedding"])):
+            to_plane = np.maximum(squares - squares[:, [home]], 0) / spans
+            gaps = np.maximum(to_plane, np.sqrt(squares) - self.spreads)[:, cells]
+            vector, stop = np.nonzero((gaps < radii[rows, None]) & elsewhere)
+            visits = {
+                "cell": cells[stop],
+                "reach": gaps[vector, stop] / radii[rows][vector],
+                "district": self.districts[cells[stop]] + numbers[stop],
+            }
+            ends = np.searchsorted(vector, np.arange(len(squares) + 1)).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(ends, pa.record_batch(visits).to_struct_array()))
+        return pa.chunked_array(lists)
+
+
+def _element(numbers: Iterable[float], position: str) -> Column:
+    return F.expr(f"get(array({', '.join(str(int(n)) for n in numbers)}), {position})")
+
+
+def _districts(centers: np.ndarray, sizes: np.ndarray, pieces: np.ndarray, rows: int) -> np.ndarray:
+    """Join each free cell with the nearest others that fit. A split cell has one per piece."""
+    districts, number = np.full(len(centers), -1), 0
+    while len(free := np.flatnonzero(districts < 0)):
+        near = free[np.argsort(np.linalg.norm(centers[free] - centers[free[0]], axis=1))]
+        joined = near[: max(np.searchsorted(sizes[near].cumsum(), rows), 1)]
+        districts[joined] = number
+        number += pieces[joined].max()
+    return districts
+
+
+def _search_cells(guests: pa.Table, residents: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+    """What each guest finds within their radius, in each cell at which they stop."""
+    stops = guests["stops"].combine_chunks()
+    owners = np.asarray(stops.value_parent_indices())
+    cells, reaches = (np.asarray(stops.flatten().field(name)) for name in ("cell", "reach"))
+    for cell in np.unique(cells):
+        here = np.flatnonzero(cells == cell)
+        callers = guests.drop_columns("stops").take(owners[here])
+        hosts = residents.filter(np.asarray(residents["cell"]) == cell)
+        ids, distances = _closest(callers, hosts, count)
+        rows, places = np.nonzero(distances <= np.asarray(callers["radius"])[:, None])
+        found = [np.asarray(callers["user_id"])[rows], ids[rows, places], distances[rows, places]]
+        yield pa.record_batch([*found, reaches[here[rows]]], schema=_CANDIDATES)
 
 
 def _place_among(centers: np.ndarray) -> Column:
