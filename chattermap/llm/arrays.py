@@ -75,6 +75,10 @@ class Ragged:
         """The chosen rows, in the order given."""
         return self.from_binary(self.to_binary().take(rows), self.values.dtype)
 
+    def astype(self, dtype: DTypeLike) -> Self:
+        """The same rows in another type."""
+        return type(self)(self.values.astype(dtype), self.offsets)
+
     def between(self, first: int, stop: int) -> Self:
         """The rows from ``first`` up to ``stop``, without a copy."""
         offsets = self.offsets[first : stop + 1]

@@ -12,6 +12,7 @@ few documents to its piece once, and spreads the pieces over the positions.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,15 @@ def encode(
     [size] = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     least = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(least, size // PARTITION_BYTES)
+    short_id = tokenizer.encoder().shortest_id_type()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         return (_Block(chunk, partitions) for chunk in in_chunks(batches, limit=block_bytes))
 
     def encode_distinct(uses: pa.Table) -> pa.Table:
         words = pc.unique(_unpack(uses, "words"))
-        ids = tokenizer.encoder().encode_words(words.view(pa.string())).to_binary()
+        encoded = tokenizer.encoder().encode_words(words.view(pa.string()))
+        ids = encoded.astype(short_id).to_binary()
         together = np.array([0, len(words)])
         columns = {**_pack(words, together, "words"), **_pack(ids, together, "ids")}
         return pa.table({"partition": uses["partition"][:1], **columns})
@@ -73,7 +76,7 @@ def encode(
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_fill_positions, "doc_id long, ids binary")
+        .applyInArrow(partial(_fill_positions, short_id), "doc_id long, ids binary")
     )
 
 
@@ -144,7 +147,7 @@ def _join_ids(uses: pa.Table, table: pa.Table) -> pa.Table:
     return pa.table({"block": uses["block"], "partition": uses["partition"], **ids})
 
 
-def _fill_positions(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+def _fill_positions(short_id: np.dtype, blocks: pa.Table, answers: pa.Table) -> pa.Table:
     """The documents of one block, or of several equal ones, with each slot's ids in its places."""
     if not len(blocks):
         raise RuntimeError("The documents changed while they were encoded; store them first")
@@ -152,7 +155,8 @@ def _fill_positions(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     texts = Ragged.from_sizes(unsqueeze(block["slots"]), unsqueeze(block["lengths"]))
     by_home = answers.take(pc.sort_indices(answers["partition"])[:: len(blocks)])
     arrivals = np.argsort(unsqueeze(block["homes"]), kind="stable")
-    by_slot = _unpack(by_home, "ids").take(np.argsort(arrivals))
+    widened = Ragged.from_binary(_unpack(by_home, "ids"), short_id).astype(ID_TYPE)
+    by_slot = widened.to_binary().take(np.argsort(arrivals))
 
     marks = np.arange(_WORDS_PER_BATCH, len(texts.values), _WORDS_PER_BATCH)
     bounds = np.unique([0, *np.searchsorted(texts.offsets, marks), len(texts)])

@@ -129,6 +129,10 @@ class WordEncoder:
             for token, token_id in self._tokenizer.get_vocab().items()
         }
 
+    def shortest_id_type(self) -> np.dtype:
+        """The smallest type that holds every id."""
+        return np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+
     @property
     def word_suffix(self) -> bytes:
         """What the vocabulary appends to a piece that ends a word."""
