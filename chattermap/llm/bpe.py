@@ -126,6 +126,11 @@ class _Block:
         return pa.record_batch(keys | words)
 
 
+def _shed_memory() -> None:
+    """Return what earlier tasks left with Arrow, since a task here can keep three workers busy."""
+    pa.default_memory_pool().release_unused()
+
+
 def _pack(items: pa.Array, offsets: np.ndarray, name: str) -> dict[str, pa.Array]:
     """Two columns in which row ``i`` holds the items from ``offsets[i]`` to the next offset."""
     data = Ragged.from_binary(items, np.uint8)
@@ -151,6 +156,7 @@ def _fill_positions(short_id: np.dtype, blocks: pa.Table, answers: pa.Table) ->
     """The documents of one block, or of several equal ones, with each slot's ids in its places."""
     if not len(blocks):
         raise RuntimeError("The documents changed while they were encoded; store them first")
+    _shed_memory()
     block = blocks.slice(0, 1).to_pylist()[0]
     texts = Ragged.from_sizes(unsqueeze(block["slots"]), unsqueeze(block["lengths"]))
     by_home = answers.take(pc.sort_indices(answers["partition"])[:: len(blocks)])
@@ -168,6 +174,7 @@ def _fill_positions(short_id: np.dtype, blocks: pa.Table, answers: pa.Table) ->
 
 def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass the documents on, each after a row for every ``id`` that is new to this task."""
+    _shed_memory()
     seen = pa.array([], pa.uint32())
     for chunk in in_chunks(batches, "ids"):
         used = pc.unique(Ragged.from_binary(chunk["ids"], ID_TYPE).values)
@@ -180,6 +187,7 @@ def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the ``piece`` that each announced id has met, and put the documents' texts together."""
+    _shed_memory()
     known = pa.record_batch({"id": pa.array([], pa.uint32()), "piece": pa.array([], pa.binary())})
     for batch in batches:
         announced = batch.select(["id", "piece"]).drop_null().cast(known.schema)
