@@ -154,19 +154,20 @@ def _sets_of(texts: DataFrame, suspects: DataFrame, sketch: Sketch) -> DataFrame
 def _links(buckets: DataFrame, sets: DataFrame, sketch: Sketch, scratch: Scratch) -> DataFrame:
     """Links that connect every two alike documents of a bucket."""
 
-    @F.arrow_udf("boolean")
-    def alike(ones: pa.Array, others: pa.Array) -> pa.Array:
-        ones, others = _as_sets(ones), _as_sets(others)
-        pairs = ((ones[row], others[row]) for row in range(len(ones)))
-        found = [sketch.alike(a, Ragged.from_sizes(b, [len(b)]))[0] for a, b in pairs]
-        return pa.array(found, pa.bool_())
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, anchors = _as_sets(batch["shingles"]), _as_sets(batch["anchor_shingles"])
+            found = [sketch.alike(own[n], anchors.between(n, n + 1))[0] for n in range(len(own))]
+            matched = pa.array(found, pa.bool_())
+            yield batch.drop_columns("anchor_shingles").append_column("matched", matched)
 
     anchored = scratch.table(_anchored(buckets.join(_viable(sets, sketch), "doc_id"), scratch))
     with_anchors = salted_join(anchored, sets.toDF("anchor", "anchor_shingles"), "anchor")
-    matched = alike("shingles", "anchor_shingles").alias("matched")
+    pairs = with_anchors.join(sets, "doc_id")
+    schema = f"{pairs.drop('anchor_shingles').schema.toDDL()}, matched boolean"
     members = scratch.table(
-        with_anchors.join(sets, "doc_id").select(
-            "doc_id", "buckets", "shingles", F.struct("anchor", matched, "distant").alias("crew")
+        pairs.mapInArrow(compare, schema).selectExpr(
+            "doc_id", "buckets", "shingles", "struct(anchor, matched, distant) AS crew"
         )
     )
     matches = members.where("crew.matched").selectExpr("doc_id AS node", "crew.anchor AS other")

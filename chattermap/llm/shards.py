@@ -6,10 +6,11 @@ rows, not bytes. These cuts come from exact running totals and depend on the doc
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.llm.arrays import CHUNK_BYTES, ROW_BYTES
@@ -27,22 +28,26 @@ class Shards:
         self.count = max(1, len(first_ids))
         self._first_ids = texts.sparkSession.sparkContext.broadcast(first_ids)
 
-    def of(self, doc_id: Column | str) -> Column:
-        """The shard that an id falls in, or -1 if it lies before all documents."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``shard`` of each row's ``doc_id``, and whether that id ``opens`` the shard."""
         first_ids = self._first_ids
 
-        @F.arrow_udf("int")
-        def shard_of(ids: pa.Array) -> pa.Array:
-            return pa.array(np.searchsorted(first_ids.value, ids, "right") - 1, pa.int32())
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch["doc_id"].to_numpy()
+                shards = np.searchsorted(first_ids.value, ids, "right").astype(np.int32) - 1
+                opens = first_ids.value[shards] == ids
+                yield batch.append_column("shard", shards).append_column("opens", opens)
 
-        return shard_of(doc_id)
+        return rows.mapInArrow(place, f"{rows.schema.toDDL()}, shard int, opens boolean")
 
 
 def in_shards(texts: DataFrame, shard_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The texts with their ``shard``, in order, each shard in a partition of its own."""
     shards = Shards(texts, shard_bytes)
     return (
-        texts.withColumn("shard", shards.of("doc_id"))
+        shards.assign(texts)
+        .drop("opens")
         .repartitionById(shards.count, "shard")
         .sortWithinPartitions("doc_id", "text")
     )
