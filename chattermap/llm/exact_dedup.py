@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.columns import expressions
 from chattermap.llm.corpus import texts_of
+from chattermap.llm.joins import salted_join
 from chattermap.llm.selection import flag_possible, without
-from chattermap.operators.skew import join_lookup
 from chattermap.sources.workspace import materialize
 
 PREFIX_CHARS = 256
@@ -48,7 +48,7 @@ def exact_copies(documents: DataFrame, prefix_chars: int = PREFIX_CHARS) -> Data
     )
     alone = digests.where("digest IS NULL").selectExpr("doc_id", "doc_id", "1L")
     return (
-        join_lookup(hashed, groups, "digest")
+        salted_join(hashed, groups, "digest")
         .select("doc_id", "keep_id", "group_size")
         .union(alone)
         .withColumn("kept", F.expr("doc_id = keep_id"))
@@ -65,4 +65,4 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
 def _in_company(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their key with another row."""
     shared = rows.groupBy(key).count().where("count > 1").select(key)
-    return materialize(join_lookup(rows, shared, key, "left_semi").drop(key))
+    return materialize(salted_join(rows, shared, key, "left_semi").drop(key))
