@@ -30,7 +30,7 @@ REMEMBERED_BYTES = 48
 _SEPARATOR = " |"
 # A space and then letters, or visible ASCII up to the separator's bar.
 _PLAIN_WORD = r"\A [\pL!-{]+\z"
-_PROBE = "It's one,  two.\n\n Drei  Männer... 12, 3.5 (a.b), e.g. x    y !. end "
+_PROBE = "It's one,  two.\n\n Drei  Männer... 12, 3.5 (a.b), e.g. x    y !. A-b/c# end "
 # The last byte but one of every Unicode white space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # Texts are searched in stretches of this size, which stay in the processor's cache.
@@ -175,7 +175,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
 def _word_cuts(texts: Ragged) -> np.ndarray:
     """The byte offsets at which words meet, and those of the texts' ends.
 
-    A word ends at a space that follows no white space, and at a full stop or comma after a letter.
+    A word ends at a space that follows no white space, and at punctuation after a letter.
     """
     cut = np.zeros(len(texts.values) + 1, bool)
     for start in range(0, len(texts.values), _STRETCH_BYTES):
@@ -185,8 +185,8 @@ def _word_cuts(texts: Ragged) -> np.ndarray:
         for byte in _WIDE_SPACE_BYTES:
             wide &= earlier != byte
         solid = wide | ((before > ord(" ")) & (before < 0x7F))
-        letter = (before >= ord("a")) & (before <= ord("z"))
-        stop = (here == ord(".")) | (here == ord(","))
+        letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+        stop = (here >= ord("!")) & (here <= ord("/")) & (here != ord("'"))
         cut[start + 2 : start + len(data)] = (solid & (here == ord(" "))) | (letter & stop)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

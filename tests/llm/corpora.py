@@ -25,14 +25,14 @@ ODD_TEXTS = [
     "one\ttwo",
     "one \r\n two",
     "ONE two",
-    "one two",
+    "one\u00a0two",
     "It's  they'RE, we'll.\n\n\nEnd.   ",
-    "a   b　 c , d\x85 e\x1c f᠎ g",
+    "a \u00a0 b\u3000 c\u2003, d\x85 e\x1c f\u180e g",
     "<|endoftext|>",
     "x  <|endoftext|>\n\n<|startoftext|> y.<|endoftext|>.",
-    "é ́a Ünï İ ΣΑΣ. \x00 �",
-    "数字。文字！ 👩‍👩‍👧 ½ ² ࡰ, a\U0001e4d0.",
-    "1,234.5 ... !.,a.,b",
+    "e\u0301 \u0301a Ünï İ ΣΑΣ. \x00 \ufffd",
+    "数字。文字！ 👩\u200d👩\u200d👧 ½ ² \u0870, a\U0001e4d0.",
+    "1,234.5 ... !.,a.,b A-b/C!!",
     "z" * 5000,
 ]
 
