@@ -4,13 +4,14 @@ A fingerprint is the least hash of a text's shingles under each of many universa
 The share of places in which two fingerprints agree estimates the texts' Jaccard similarity.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from chattermap.llm.arrays import Ragged, in_chunks
 from chattermap.llm.linking import Sketch, similar_groups
@@ -39,24 +40,29 @@ class MinHash(Sketch):
         if self.permutations % self.band_rows:
             raise ValueError("The permutations must fill whole bands")
 
-    def fingerprint(self, text: Column | str) -> Column:
-        """A text's fingerprint, four bytes per permutation. Null and blank texts share one."""
+    def fingerprints(self, rows: DataFrame, text: str = "text", *others: str) -> DataFrame:
+        """Replace the named text columns by their fingerprints, of four bytes per permutation.
 
-        @F.arrow_udf("binary")
-        def fingerprint(texts: pa.Array) -> pa.Array:
-            chunks = in_chunks([pa.record_batch({"text": texts.fill_null("")})])
-            found = [self.signatures(shingle_sets(c["text"], self.shingle_words)) for c in chunks]
-            values = np.concatenate(found, axis=None, dtype=_VALUE_TYPE)
-            return Ragged.from_sizes(values, np.full(len(texts), self.permutations)).to_binary()
-
-        return fingerprint(text)
-
-    def likeness(self, one: str, other: str) -> Column:
-        """The share of places, from 0 to 1, in which two columns of fingerprints agree."""
-        size = _VALUE_TYPE.itemsize
-        places = f"sequence(1, {size * self.permutations}, {size})"
-        agrees = f"at -> substring({one}, at, {size}) = substring({other}, at, {size})"
-        return F.expr(f"size(filter({places}, {agrees})) / {self.permutations}")
+        Each of the ``others`` also gets a column ``near_<name>``: the share of places, from 0 to 1,
+        in which its fingerprint agrees with that of ``text``. Null and blank texts share one
+        fingerprint. Other columns are carried along, unless they have one of those names.
+        """
+        names, likenesses = (text, *others), [f"near_{name}" for name in others]
+        carried = rows.drop(*names, *likenesses).schema
+
+        def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in in_chunks(batches, text):
+                found = self._of_texts(pa.concat_arrays([chunk[name] for name in names]))
+                found = found.reshape(len(names), len(chunk), -1)
+                sizes = np.full(len(chunk), self.permutations)
+                prints = [Ragged.from_sizes(each.ravel(), sizes).to_binary() for each in found]
+                agreeing = (found[1:] == found[0]).mean(axis=2)
+                columns = [*chunk.select(carried.names).columns, *prints, *agreeing]
+                yield pa.record_batch(columns, names=[*carried.names, *names, *likenesses])
+
+        added = [StructField(name, BinaryType()) for name in names]
+        added += [StructField(name, DoubleType()) for name in likenesses]
+        return rows.fillna("", list(names)).mapInArrow(fingerprint, StructType([*carried, *added]))
 
     def classes(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id`` and ``class_id``, the smallest id among its near copies.
@@ -96,3 +102,10 @@ class MinHash(Sketch):
         rows = Ragged.from_sizes(values, np.full(len(sets) * bands, self.band_rows))
         hashes = ngrams(rows, self.band_rows).values[rows.offsets[1:] - 1]
         return Ragged.from_sizes(hashes, np.full(len(sets), bands))
+
+    def _of_texts(self, texts: pa.Array) -> np.ndarray:
+        """The texts' signatures. Equal texts, in whatever rows or columns, are shingled once."""
+        coded = texts.dictionary_encode()
+        chunks = in_chunks([pa.record_batch({"text": coded.dictionary})])
+        found = [self.signatures(shingle_sets(c["text"], self.shingle_words)) for c in chunks]
+        return np.vstack(found, dtype=_VALUE_TYPE)[coded.indices]

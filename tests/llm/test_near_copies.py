@@ -69,6 +69,7 @@ def test_a_tie_with_the_threshold_is_a_link(spark):
 
 def test_no_documents(spark):
     assert near_copies(documents_of(spark, [])).count() == 0
+    assert MinHash().fingerprints(documents_of(spark, [])).count() == 0
 
 
 def test_the_job(spark, sample_dir):
@@ -98,11 +99,10 @@ def test_likeness_estimates_jaccard_similarity(spark):
     base, minhash = prose(1, 40_000), MinHash()
     pairs = [(base, edited(base, 0, edits)) for edits in (0, 500, 2000, 6000, 30_000)]
     pairs += [(base.upper(), base.replace(" ", "\n")), *((text, text or " ") for text in ODD_TEXTS)]
-    texts = spark.createDataFrame(pairs, "one string, other string")
-    prints = texts.withColumns({name: minhash.fingerprint(name) for name in texts.columns})
-    for pair, (found,) in zip(pairs, prints.select(minhash.likeness("one", "other")).collect()):
+    texts = spark.createDataFrame(pairs, "one string, other string").selectExpr("*", "0 near_other")
+    for pair, (*prints, found) in zip(pairs, minhash.fingerprints(texts, "one", "other").collect()):
         one, other = (shingles_of(text or "") for text in pair)
         if one == other:
-            assert found == 1
+            assert found == 1 and prints[0] == prints[1]
         else:
             assert found == pytest.approx(len(one & other) / len(one | other), abs=0.13)
