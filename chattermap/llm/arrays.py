@@ -1,6 +1,7 @@
 """Move rows of different lengths between Arrow and NumPy, in chunks of bounded size."""
 
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -39,6 +40,12 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Self]) -> Self:
+        """The rows of one or more parts, one after another."""
+        values = np.concatenate([part.values for part in parts])
+        return cls.from_sizes(values, np.concatenate([part.sizes for part in parts]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -84,6 +91,11 @@ class Ragged:
         offsets = self.offsets[first : stop + 1]
         return type(self)(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def stretches(self, size: int) -> Iterator[Self]:
+        """The rows in runs of about ``size`` values, without a copy. No rows are one empty run."""
+        cuts = np.flatnonzero(np.diff(self.offsets[:-1] // size)) + 1
+        return itertools.starmap(self.between, itertools.pairwise([0, *cuts, len(self)]))
+
     def expand(self, table: pa.Array, dtype: DTypeLike) -> Self:
         """The same rows, with each value replaced by all the numbers in that entry of a table."""
         entries = self.from_binary(table.take(self.values), dtype)

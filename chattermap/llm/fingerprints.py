@@ -15,7 +15,7 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from chattermap.llm.arrays import Ragged, in_chunks
 from chattermap.llm.linking import Sketch, similar_groups
-from chattermap.llm.shingles import ngrams, shingle_sets
+from chattermap.llm.shingles import ngrams, shingles
 
 _VALUE_TYPE = np.dtype(">u4")
 _HALF = np.uint64(32)
@@ -76,23 +76,16 @@ class MinHash(Sketch):
     def signatures(self, sets: Ragged) -> np.ndarray:
         """One row for each set: its least value under each permutation of the 32-bit numbers.
 
-        Those are a * x + b with an odd a, whose high bits are universal (Dietzfelbinger, 1996).
+        Those are a * x + b with an odd a, whose high bits are universal (Dietzfelbinger, 1996). The
+        second half are the first with every bit flipped, which are of that form too, so that one
+        product serves two. The two pick different members of a set and lie in different bands, so
+        the estimate stays unbiased and the bands miss no more pairs. Repeats in a row do no harm.
         """
-        draws = [xxhash.xxh32_intdigest(str(n), self.seed) for n in range(2 * self.permutations)]
+        half = -(-self.permutations // 2)
+        draws = [xxhash.xxh32_intdigest(str(n), self.seed) for n in range(2 * half)]
         functions = np.array(draws, np.uint32).reshape(-1, 2) | np.array([1, 0], np.uint32)
-        least = np.full((self.permutations, len(sets)), np.iinfo(np.uint32).max, np.uint32)
-        filled = np.flatnonzero(sets.sizes)
-        stretches = np.split(filled, np.flatnonzero(np.diff(sets.offsets[filled] // _STRETCH)) + 1)
-        for rows in filter(len, stretches):
-            starts = sets.offsets[rows]
-            shingles = sets.values[starts[0] : sets.offsets[rows[-1] + 1]] >> _HALF
-            starts, shingles = starts - starts[0], shingles.astype(np.uint32)
-            hashed = np.empty_like(shingles)
-            for place, (factor, shift) in enumerate(functions):
-                np.multiply(shingles, factor, out=hashed)
-                hashed += shift
-                least[place, rows] = np.minimum.reduceat(hashed, starts)
-        return np.ascontiguousarray(least.T)
+        found = [_extremes(stretch, functions) for stretch in sets.stretches(_STRETCH)]
+        return np.vstack(found)[:, : self.permutations]
 
     def keys(self, sets: Ragged) -> Ragged:
         """A hash of each band of each signature."""
@@ -107,5 +100,21 @@ class MinHash(Sketch):
         """The texts' signatures. Equal texts, in whatever rows or columns, are shingled once."""
         coded = texts.dictionary_encode()
         chunks = in_chunks([pa.record_batch({"text": coded.dictionary})])
-        found = [self.signatures(shingle_sets(c["text"], self.shingle_words)) for c in chunks]
+        found = [self.signatures(shingles(c["text"], self.shingle_words)) for c in chunks]
         return np.vstack(found, dtype=_VALUE_TYPE)[coded.indices]
+
+
+def _extremes(sets: Ragged, functions: np.ndarray) -> np.ndarray:
+    """Each set's least value under each function, and then under each flipped function."""
+    filled = np.flatnonzero(sets.sizes)
+    starts, members = sets.offsets[filled], (sets.values >> _HALF).astype(np.uint32)
+    least, greatest = np.empty((2, len(functions), len(filled)), np.uint32)
+    hashed = np.empty_like(members)
+    for place, (factor, shift) in enumerate(functions.tolist()):
+        np.multiply(members, factor, out=hashed)
+        hashed += shift
+        np.minimum.reduceat(hashed, starts, out=least[place])
+        np.maximum.reduceat(hashed, starts, out=greatest[place])
+    found = np.full((len(sets), 2 * len(functions)), np.iinfo(np.uint32).max, np.uint32)
+    found[filled] = np.vstack((least, ~greatest)).T
+    return found

@@ -4,6 +4,8 @@ Words are what lies between ASCII white space, with A to Z in lower case. Hashes
 two given documents of a million words each confuse two shingles once in ten million times.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,35 +17,30 @@ SHINGLE_WORDS = 5
 # The two multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _SHORT_BYTES = 32
+# The arrays made from this much text stay in the processor's cache.
+_STRETCH_BYTES = 1 << 18
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string. Short ones are hashed all at once, eight bytes at a time."""
+    """A 64-bit hash of each string."""
     data = Ragged.from_binary(strings, np.uint8)
-    sizes, padded = data.sizes, np.pad(data.values, (0, 8))
-    eight_from = np.ndarray(len(data.values), "<u8", padded, strides=1)
-    hashes = sizes.astype(np.uint64) * _MIXERS[0]
-    for done in range(0, _SHORT_BYTES, 8):
-        rows = np.flatnonzero(sizes > done)
-        mask = _FIRST_BYTES.take(sizes[rows] - done, mode="clip")
-        hashes[rows] = _mix(hashes[rows] ^ eight_from[data.offsets[rows] + done] & mask)
-    for row in np.flatnonzero(sizes > _SHORT_BYTES):
-        hashes[row] = xxhash.xxh3_64_intdigest(data[row])
-    return hashes
+    return _span_hashes(data.values, data.offsets[:-1], data.sizes)
 
 
 def numbered_words(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
     """The hashes of the texts' distinct words, and each text as positions in that list."""
-    words, offsets = _words(texts)
-    coded = words.dictionary_encode()
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    pieces = split.flatten()
+    filled = pc.binary_length(pieces).to_numpy() > 0
+    offsets = Ragged.from_sizes(filled, split.value_lengths().to_numpy()).where(filled).offsets
+    coded = pieces.filter(filled).dictionary_encode()
     return string_hashes(coded.dictionary), Ragged(coded.indices.to_numpy(), offsets)
 
 
 def hashed_words(texts: pa.Array) -> Ragged:
     """Each text as the hashes of its words."""
-    words, offsets = _words(texts)
-    return Ragged(string_hashes(words), offsets)
+    return Ragged.concatenate(list(_words_by_stretch(texts)))
 
 
 def ngrams(words: Ragged, size: int) -> Ragged:
@@ -67,21 +64,50 @@ def distinct(rows: Ragged) -> Ragged:
     return ordered.where(first)
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Ragged:
-    """The sorted, distinct shingles of each text. Fewer than ``size`` words are one shingle."""
-    shingles = ngrams(hashed_words(texts), size)
-    whole = shingles.places >= size - 1
-    whole[shingles.offsets[1:][shingles.sizes > 0] - 1] = True
-    return distinct(shingles.where(whole))
+def shingles(texts: pa.Array, size: int = SHINGLE_WORDS) -> Ragged:
+    """The shingles of each text, in order and with repeats. Fewer than ``size`` words are one."""
+    found = []
+    for words in _words_by_stretch(texts):
+        whole = words.places >= size - 1
+        whole[words.offsets[1:][words.sizes > 0] - 1] = True
+        found.append(ngrams(words, size).where(whole))
+    return Ragged.concatenate(found)
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the offsets at which each text's words begin."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    pieces = split.flatten()
-    filled = pc.binary_length(pieces).to_numpy() > 0
-    counted = Ragged.from_sizes(filled, split.value_lengths().to_numpy()).where(filled)
-    return pieces.filter(filled), counted.offsets
+def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Ragged:
+    """The sorted, distinct shingles of each text."""
+    return distinct(shingles(texts, size))
+
+
+def _words_by_stretch(texts: pa.Array) -> Iterator[Ragged]:
+    """The hashed words of a few texts at a time. Words are hashed where they lie, not cut out."""
+    nothing, space = pa.array(["", " "], texts.type)
+    closed = pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space)
+    for data in Ragged.from_binary(closed, np.uint8).stretches(_STRETCH_BYTES):
+        codes = data.values
+        blank = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        starts, ends = np.flatnonzero(np.diff(blank, prepend=True)).reshape(-1, 2).T
+        hashes = _span_hashes(codes, starts, ends - starts)
+        yield Ragged(hashes, np.searchsorted(starts, data.offsets))
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes. Short ones are hashed all at once, eight bytes at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+    def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _mix(hashes ^ eight_from[at] & _FIRST_BYTES.take(left, mode="clip"))
+
+    hashes = absorb(sizes.astype(np.uint64) * _MIXERS[0], starts, sizes)
+    rows = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        left = sizes[rows] - done
+        hashes[rows] = absorb(hashes[rows], starts[rows] + done, left)
+        rows = rows[left > 8]
+    for row in rows:
+        hashes[row] = xxhash.xxh3_64_intdigest(data[starts[row] : starts[row] + sizes[row]])
+    return hashes
 
 
 def _mix(numbers: np.ndarray) -> np.ndarray:
