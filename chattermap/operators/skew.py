@@ -146,11 +146,14 @@ def top_per_group(
     return cut(rows, key)
 
 
-def rank_in_group(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+def rank_in_group(
+    rows: DataFrame, key: str, order: Sequence[Column | str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Number all rows of each non-null key from 1, as ``rank``, with no task holding a whole group.
 
     A range sort spreads a large group over consecutive slices. A row's rank is its place in its
-    slice plus the number of its group's rows in earlier slices.
+    slice plus the number of its group's rows in earlier slices. If a count shows that those shifts
+    are few, they are broadcast, and the sort is the only shuffle of the rows.
     """
     ordered = materialize(
         rows.withColumn("_source", F.spark_partition_id())
@@ -159,10 +162,12 @@ def rank_in_group(rows: DataFrame, key: str, order: Sequence[Column | str]) -> D
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     earlier_rows = f"sum(_size) OVER (PARTITION BY {key} ORDER BY _slice) - _size"
-    shifts = (
+    shifts = materialize(
         ordered.groupBy(key, "_slice")
         .agg(F.expr("count(*) AS _size"), F.expr("min(_place) AS _first"))
         .selectExpr(key, "_slice", f"{earlier_rows} - _first + 1 AS _shift")
     )
+    if shifts.count() <= max_rows:
+        shifts = F.broadcast(shifts)
     ranked = ordered.join(shifts, [key, "_slice"])
     return ranked.select(*rows.columns, F.expr("_place + _shift AS rank"))

@@ -85,11 +85,14 @@ def test_top_per_group_cuts_before_a_group_comes_together(spark, count):
     assert "Partial" in plan_of(top) or "_salt" in plan_of(top)
 
 
-def test_ranks_run_on_across_the_slices_of_a_hot_group(spark):
+@pytest.mark.parametrize("max_rows, shuffled", [(100, False), (4, True)])
+def test_ranks_run_on_across_the_slices_of_a_hot_group(spark, max_rows, shuffled):
     rows = hot_rows(spark).selectExpr("key % 5 AS key", "nullif(value, 3) AS value")
     order = [F.desc_nulls_last("value")]
     place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    assert_same_rows(skew.rank_in_group(rows, "key", order), rows.withColumn("rank", place))
+    ranked = skew.rank_in_group(rows, "key", order, max_rows)
+    assert ("Broadcast" not in plan_of(ranked)) == shuffled
+    assert_same_rows(ranked, rows.withColumn("rank", place))
 
 
 @pytest.mark.parametrize(
