@@ -1,9 +1,11 @@
 """Judge URLs by curated rules and, where none fits, by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among bad pages. Those with enough
-support and confidence become blocking rules, which an inverted index matches against every URL.
+FP-growth finds the combinations of URL tokens that are frequent among bad pages; in long URLs they
+are counted size by size. All with enough support and confidence become blocking rules, which an
+inverted index matches against every URL.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -12,13 +14,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import expressions
-from chattermap.operators.skew import join_lookup
+from chattermap.functions.columns import aggregates, expressions
+from chattermap.operators.skew import MAX_BROADCAST_ROWS, join_small
 from chattermap.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
+_TALLIES = ("count(*) AS pages", "count_if(bad) AS support")
 
 
 @dataclass(frozen=True)
@@ -45,18 +48,17 @@ class Mining:
 
     Its bad examples must number ``min_count`` and make up ``min_support`` of all bad examples, and
     ``min_confidence`` of the examples that it matches must be bad. It has up to ``rule_tokens``
-    tokens. A URL of n tokens has 2^n combinations, so each bad example proposes only its
-    ``proposed_tokens`` most telling ones; counting and matching always use all tokens.
+    tokens.
 
-    There are thus at most (combinations of one proposal) / ``min_support`` rules, 60,000 with the
-    defaults, whatever the number of pages.
+    A URL of n tokens has 2^n combinations, so FP-growth takes only the URLs with up to
+    ``growth_tokens`` usable ones. That number chooses a method and never changes the rules.
     """
 
     min_support: float = 0.005
     min_count: int = 10
     min_confidence: float = 0.8
     rule_tokens: int = 3
-    proposed_tokens: int = 12
+    growth_tokens: int = 12
 
 
 def parse_urls(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -90,27 +92,38 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Blocking rules from rows of ``tokens`` and ``bad``: ``needs``, ``support``, ``confidence``.
 
     Rows with a null label are ignored, and without bad examples there are no rules. A rule is left
-    out if a part of it is a rule already.
+    out if a part of it is a rule already, so only *weak* sets are extended: those that have the
+    support but not the confidence.
     """
     examples = materialize(examples.where("bad IS NOT NULL").select("tokens", "bad"))
     bad_examples = examples.where("bad").count()
-    needed = max(mining.min_count, mining.min_support * bad_examples, 1)
-    tallies = expressions("count_if(bad) AS support", "avg(CAST(bad AS INT)) AS confidence")
+    needed = math.ceil(max(mining.min_count, mining.min_support * bad_examples, 1))
+    confidence = F.col("support") / F.col("pages")
+    is_weak = confidence < mining.min_confidence
 
-    growth = FPGrowth(itemsCol="proposal", minSupport=needed / max(bad_examples, needed))
-    frequent = growth.fit(materialize(_proposals(examples, needed, mining))).freqItemsets
-    candidates = frequent.where(f"size(items) <= {mining.rule_tokens}").selectExpr(
-        "sort_array(items).token AS needs"
+    frequent = level = materialize(
+        examples.selectExpr("bad", "explode(tokens) AS token")
+        .groupBy("token")
+        .agg(*expressions(*_TALLIES))
+        .where(F.col("support") >= needed)
+        .selectExpr("array(token) AS needs", "pages", "support")
     )
-    rules = materialize(
-        _matches(examples, candidates, "inner")
-        .groupBy("needs")
-        .agg(*tallies)
-        .where(F.col("confidence") >= mining.min_confidence)
+    baskets = materialize(_baskets(examples, level.where(is_weak)))
+    folded = materialize(
+        baskets.groupBy(F.col("basket.token").alias("tokens")).agg(*expressions(*_TALLIES))
     )
-    as_urls = rules.selectExpr("needs AS tokens")
-    covered = _matches(as_urls, rules.select("needs"), "inner").where("needs != tokens")
-    return rules.join(covered.selectExpr("tokens AS needs"), "needs", "left_anti")
+    short = baskets.where(f"bad AND size(basket) <= {mining.growth_tokens}")
+    long = folded.where(f"support > 0 AND size(tokens) > {mining.growth_tokens}")
+    # A frequent set is in more than `spare` long baskets, or else in `needed - spare` short ones.
+    spare = min(long.selectExpr("coalesce(sum(support), 0)").first()[0], needed // 2)
+    grown = _grown_sets(short, needed - spare, mining.rule_tokens)
+
+    for size in range(2, mining.rule_tokens + 1):
+        weak = level.where(is_weak)
+        candidates = grown.where(f"size(needs) = {size}").union(_extended(long, weak, spare + 1))
+        level = materialize(_narrower(folded, candidates, weak).where(F.col("support") >= needed))
+        frequent = frequent.unionByName(level)
+    return frequent.where(~is_weak).select("needs", "support", confidence.alias("confidence"))
 
 
 def judge_urls(parsed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -137,25 +150,71 @@ def _tokens(part: str) -> Column:
     return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
 
-def _proposals(examples: DataFrame, needed: float, mining: Mining) -> DataFrame:
-    """The most telling frequent tokens of each bad example, each with its number of ``pages``."""
-    tokens = (
-        examples.selectExpr("bad", "explode(tokens) AS token")
-        .groupBy("token")
-        .agg(*expressions("count(*) AS pages", "count_if(bad) AS support"))
-        .where(F.col("support") >= needed)
+def _baskets(examples: DataFrame, singles: DataFrame) -> DataFrame:
+    """Each example's label and ``basket``: all of those tokens that it has, the rarest first."""
+    uses = examples.withColumn("example", F.monotonically_increasing_id()).selectExpr(
+        "example", "bad", "explode(tokens) AS token"
     )
-    uses = examples.where("bad").withColumn("example", F.monotonically_increasing_id())
-    ranked = "sort_array(collect_list(struct(-support / pages, struct(pages, token) AS item))).item"
     return (
-        join_lookup(uses.selectExpr("example", "explode(tokens) AS token"), tokens, "token")
-        .groupBy("example")
-        .agg(F.expr(f"slice({ranked}, 1, {mining.proposed_tokens}) AS proposal"))
+        join_small(uses, singles.selectExpr("needs[0] AS token", "pages"), "token")
+        .groupBy("example", "bad")
+        .agg(F.expr("sort_array(collect_list(struct(pages, token))) AS basket"))
+        .drop("example")
+    )
+
+
+def _grown_sets(baskets: DataFrame, least: int, most_tokens: int) -> DataFrame:
+    """By FP-growth, the sets of up to ``most_tokens`` that are in ``least`` baskets or more."""
+    # Spark rounds the count up, and half a basket keeps rounding errors from raising it by one.
+    growth = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / max(baskets.count(), least))
+    found = growth.fit(baskets).freqItemsets.where(f"size(items) <= {most_tokens}")
+    return materialize(found.selectExpr("sort_array(items).token AS needs"))
+
+
+def _extended(folded: DataFrame, weak: DataFrame, least: int) -> DataFrame:
+    """The weak sets with one more token, where that has ``least`` support in these baskets."""
+    later = "slice(tokens, array_position(tokens, element_at(needs, -1)) + 1, size(tokens))"
+    return (
+        _matches(folded, weak.select("needs"), "inner")
+        .selectExpr("needs", "support", f"explode({later}) AS added")
+        .groupBy(F.expr("array_append(needs, added) AS needs"))
+        .agg(*aggregates("sum", "support"))
+        .where(F.col("support") >= least)
+        .select("needs")
+    )
+
+
+def _narrower(folded: DataFrame, candidates: DataFrame, weak: DataFrame) -> DataFrame:
+    """The ``pages`` and ``support``, in all baskets, of the candidates with only weak parts.
+
+    A set that matches the same pages as one of its parts is left out: any rule that held it would
+    be a rule without the idle token too. So the tokens of a long URL template are not multiplied.
+    """
+    parts = candidates.distinct().selectExpr(
+        "needs", "explode(transform(needs, token -> array_remove(needs, token))) AS part"
+    )
+    viable = (
+        parts.join(weak.selectExpr("needs AS part", "pages"), "part")
+        .groupBy("needs")
+        .agg(*expressions("count(*) AS weak_parts", "min(pages) AS part_pages"))
+        .where("weak_parts = size(needs)")
+    )
+    return (
+        _matches(folded, materialize(viable), "inner")
+        .groupBy("needs", "part_pages")
+        .agg(*aggregates("sum", "pages", "support"))
+        .where("pages < part_pages")
+        .drop("part_pages")
     )
 
 
 def _matches(urls: DataFrame, rules: DataFrame, how: str) -> DataFrame:
-    """Pair URLs with the rules that they meet. Each is listed under its first, rarest token."""
-    index = F.broadcast(rules.withColumn("listed_under", F.expr("needs[0]")))
+    """Pair URLs with the rules that they meet. Each is listed under its first, rarest token.
+
+    The rules are broadcast if a count shows that they are few, so they should be stored.
+    """
+    index = rules.withColumn("listed_under", F.expr("needs[0]"))
+    if rules.count() <= MAX_BROADCAST_ROWS:
+        index = F.broadcast(index)
     meets = F.expr("token = listed_under AND size(array_except(needs, tokens)) = 0")
     return urls.withColumn("token", F.explode_outer("tokens")).join(index, meets, how)

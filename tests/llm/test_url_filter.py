@@ -78,7 +78,36 @@ def test_unlabelled_urls_are_blocked_by_what_was_mined(spark):
 def test_a_frequent_url_with_very_many_tokens_stays_cheap(spark):
     rows = [([f"t{n}" for n in range(500)], True)] * 50 + [(["t0"], False)] * 50
     rules = mine_rules(spark.createDataFrame(rows, EXAMPLE_SCHEMA))
-    assert rules.count() == Mining().proposed_tokens
+    assert sorted(rows_of(rules)) == sorted(([f"t{n}"], 50, 1.0) for n in range(1, 500))
+
+
+def test_a_long_template_does_not_hide_a_general_rule(spark):
+    template = "/".join(f"step{n}" for n in range(15))
+    urls = [f"http://spam.test/{template}/casino"] * 45 + ["http://news.example/casino"] * 5
+    parsed = parse_urls(pages_of(spark, [*urls, "http://unseen.invalid/casino"]))
+    examples = parsed.where("page_id < 50").selectExpr("tokens", "page_id < 45 AS bad")
+    unseen = judge_urls(parsed, mine_rules(examples)).where("page_id = 50")
+    assert rows_of(unseen.select("verdict", "mined_rule")) == [("block", "path:casino")]
+
+
+@pytest.mark.parametrize("mining", [Mining(), Mining(min_count=60, min_confidence=0.6)])
+def test_support_is_summed_over_short_and_long_urls(spark, mining):
+    draw = random.Random(1)
+    baskets = [draw.sample("abcdefghijklmnopqrst", draw.randint(0, 15)) for _ in range(600)]
+    rows = [(b, {"a", "b"} <= set(b) or draw.random() < 0.4) for b in baskets]
+    rows += [(["c", *(f"t{n}" for n in range(20))], bad) for bad in (True, False)] * 70
+    seen, bad = Counter(), Counter()
+    for basket, label in rows:
+        parts = [frozenset(p) for size in (1, 2, 3) for p in itertools.combinations(basket, size)]
+        seen.update(parts)
+        bad.update(parts * label)
+    frequent = {part: (n, n / seen[part]) for part, n in bad.items() if n >= mining.min_count}
+    good = {part for part, (_, share) in frequent.items() if share >= mining.min_confidence}
+    least = [(sorted(part), *frequent[part]) for part in good if not any(o < part for o in good)]
+
+    found = rows_of(mine_rules(spark.createDataFrame(rows, EXAMPLE_SCHEMA), mining))
+    assert sorted((sorted(needs), *rest) for needs, *rest in found) == sorted(least)
+    assert any(len(needs) > 1 for needs, *_ in least)
 
 
 def test_the_job_judges_every_page(spark, sample_dir):
