@@ -19,6 +19,8 @@ from chattermap.operators.skew import MAX_BROADCAST_ROWS, join_small
 from chattermap.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
+# Fewer token sets than this do not repay the start of another task.
+SETS_PER_TASK = 10_000
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
 _TALLIES = ("count(*) AS pages", "count_if(bad) AS support")
@@ -101,7 +103,7 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     confidence = F.col("support") / F.col("pages")
     is_weak = confidence < mining.min_confidence
 
-    frequent = level = materialize(
+    frequent = level = _stored(
         examples.selectExpr("bad", "explode(tokens) AS token")
         .groupBy("token")
         .agg(*expressions(*_TALLIES))
@@ -114,14 +116,17 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     )
     short = baskets.where(f"bad AND size(basket) <= {mining.growth_tokens}")
     long = folded.where(f"support > 0 AND size(tokens) > {mining.growth_tokens}")
+    [long_examples] = long.selectExpr("coalesce(sum(support), 0)").first()
     # A frequent set is in more than `spare` long baskets, or else in `needed - spare` short ones.
-    spare = min(long.selectExpr("coalesce(sum(support), 0)").first()[0], needed // 2)
+    spare = min(long_examples, needed // 2)
     grown = _grown_sets(short, needed - spare, mining.rule_tokens)
 
     for size in range(2, mining.rule_tokens + 1):
         weak = level.where(is_weak)
-        candidates = grown.where(f"size(needs) = {size}").union(_extended(long, weak, spare + 1))
-        level = materialize(_narrower(folded, candidates, weak).where(F.col("support") >= needed))
+        candidates = grown.where(f"size(needs) = {size}")
+        if long_examples > spare:
+            candidates = _stored(candidates.union(_extended(long, weak, spare + 1)).distinct())
+        level = _stored(_narrower(folded, candidates, weak).where(F.col("support") >= needed))
         frequent = frequent.unionByName(level)
     return frequent.where(~is_weak).select("needs", "support", confidence.alias("confidence"))
 
@@ -150,6 +155,12 @@ def _tokens(part: str) -> Column:
     return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
 
+def _stored(sets: DataFrame) -> DataFrame:
+    """Token sets, materialized in no more partitions than their number calls for."""
+    sets = materialize(sets)
+    return materialize(sets.coalesce(sets.count() // SETS_PER_TASK + 1))
+
+
 def _baskets(examples: DataFrame, singles: DataFrame) -> DataFrame:
     """Each example's label and ``basket``: all of those tokens that it has, the rarest first."""
     uses = examples.withColumn("example", F.monotonically_increasing_id()).selectExpr(
@@ -168,7 +179,7 @@ def _grown_sets(baskets: DataFrame, least: int, most_tokens: int) -> DataFrame:
     # Spark rounds the count up, and half a basket keeps rounding errors from raising it by one.
     growth = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / max(baskets.count(), least))
     found = growth.fit(baskets).freqItemsets.where(f"size(items) <= {most_tokens}")
-    return materialize(found.selectExpr("sort_array(items).token AS needs"))
+    return _stored(found.selectExpr("sort_array(items).token AS needs"))
 
 
 def _extended(folded: DataFrame, weak: DataFrame, least: int) -> DataFrame:
@@ -190,17 +201,17 @@ def _narrower(folded: DataFrame, candidates: DataFrame, weak: DataFrame) -> Data
     A set that matches the same pages as one of its parts is left out: any rule that held it would
     be a rule without the idle token too. So the tokens of a long URL template are not multiplied.
     """
-    parts = candidates.distinct().selectExpr(
+    parts = candidates.selectExpr(
         "needs", "explode(transform(needs, token -> array_remove(needs, token))) AS part"
     )
     viable = (
-        parts.join(weak.selectExpr("needs AS part", "pages"), "part")
+        join_small(parts, weak.selectExpr("needs AS part", "pages"), "part")
         .groupBy("needs")
         .agg(*expressions("count(*) AS weak_parts", "min(pages) AS part_pages"))
         .where("weak_parts = size(needs)")
     )
     return (
-        _matches(folded, materialize(viable), "inner")
+        _matches(folded, _stored(viable), "inner")
         .groupBy("needs", "part_pages")
         .agg(*aggregates("sum", "pages", "support"))
         .where("pages < part_pages")
