@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.functions.columns import aggregates
 from chattermap.llm.selection import flag_possible
 from chattermap.operators.skew import rank_in_group
 from chattermap.sources.workspace import materialize
@@ -52,8 +53,19 @@ class ChatTemplate:
         """The text that ``escape`` was given."""
         return F.regexp_replace(text, self._openers(r"\\"), "$1")
 
-    def read_turns(self, formatted: Column) -> Column:
-        """The turns of a formatted text, as an array of ``role`` and ``text``."""
+    def header(self, role: Column) -> Column:
+        """What a message of that role begins with."""
+        return F.concat(F.lit(self.begin), self.escape(role), F.lit(self.body))
+
+    def read_turns(self, formatted: Column, continued_role: Column | None = None) -> Column:
+        """The turns of a formatted text, as an array of ``role`` and ``text``.
+
+        A part that begins inside a message has no header there, and needs its ``continued_role``.
+        """
+        unknown = F.raise_error("A part that continues a message needs its continued_role")
+        header = self.header(F.coalesce(F.lit(continued_role), unknown).cast("string"))
+        reopened = F.concat(header, F.substr(formatted, F.lit(len(self.more) + 1)))
+        formatted = F.when(formatted.startswith(self.more), reopened).otherwise(formatted)
 
         def turns(message: Column) -> Column:
             header = F.substring_index(message, self.body, 1)
@@ -94,6 +106,9 @@ def format_conversations(
     The columns are ``conv_id``, ``part`` (from 0), ``n_turns``, ``n_messages``, ``formatted`` and
     ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each trained text.
 
+    In order, the parts add up to the text of the uncut conversation. A message that runs across a
+    cut is counted where it begins; the next part has its role as ``continued_role``, else null.
+
     A null text or role is empty. Turns without a number come last, and ties go by role and text.
     A repeated row is a further turn. Rows without a ``conv_id`` are left out.
     """
@@ -104,19 +119,27 @@ def format_conversations(
         "coalesce(CAST(role AS STRING), '') AS role",
         "coalesce(CAST(text AS STRING), '') AS text",
     )
+    own_turn = F.when(F.col("text").isNotNull(), F.struct(*_TURN_ORDER))
+    continued = F.expr("role_before <=> try_element_at(turns, 1).role")
+    unfinished = F.expr("role_after <=> try_element_at(turns, -1).role")
     return (
         _in_parts(rows, part_turns)
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(own_turn)).alias("turns"),
+            *aggregates("max", "role_before", "role_after"),
+        )
+        .where("size(turns) > 0")
         .withColumn("messages", _merge_adjacent(F.col("turns")))
-        .withColumn("segments", _segments(F.col("messages"), template))
+        .withColumn("segments", _segments(F.col("messages"), template, continued, unfinished))
         .select(
             "conv_id",
             "part",
             F.size("turns").cast("long").alias("n_turns"),
-            F.size("messages").cast("long").alias("n_messages"),
+            (F.size("messages") - continued.cast("long")).alias("n_messages"),
             F.array_join(F.transform("segments", _marked_text), "").alias("formatted"),
             _loss_spans(F.col("segments")).alias("loss_spans"),
+            F.when(continued, F.col("role_before")).alias("continued_role"),
         )
     )
 
@@ -126,12 +149,25 @@ def _literally(text: str) -> str:
 
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations need ranking for that."""
+    """Add each turn's ``part``. Only the turns of long conversations need ranking for that.
+
+    The turns beside a cut send a row without text across it, as ``role_before`` or ``role_after``.
+    """
     sizes = rows.groupBy("conv_id").count()
     flagged = flag_possible(rows, materialize(sizes.where(f"count > {part_turns}")), "conv_id")
     ranked = rank_in_group(flagged.where("possible"), "conv_id", _TURN_ORDER)
-    return ranked.selectExpr(*rows.columns, f"(rank - 1) DIV {part_turns} AS part").union(
-        flagged.where("NOT possible").selectExpr(*rows.columns, "0L")
+    ranked = ranked.withColumn("part", F.expr(f"(rank - 1) DIV {part_turns}"))
+    lasts = ranked.where(f"rank % {part_turns} = 0").selectExpr(
+        "conv_id", "part + 1 AS part", "role AS role_before"
+    )
+    firsts = ranked.where(f"part > 0 AND (rank - 1) % {part_turns} = 0").selectExpr(
+        "conv_id", "part - 1 AS part", "role AS role_after"
+    )
+    return (
+        ranked.select(*rows.columns, "part")
+        .union(flagged.where("NOT possible").selectExpr(*rows.columns, "0L"))
+        .unionByName(lasts, allowMissingColumns=True)
+        .unionByName(firsts, allowMissingColumns=True)
     )
 
 
@@ -150,18 +186,24 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
 
-def _segments(messages: Column, template: ChatTemplate) -> Column:
-    """Each turn's escaped ``text``, the markers around it, and whether it is ``trained`` on."""
+def _segments(
+    messages: Column, template: ChatTemplate, continued: Column, unfinished: Column
+) -> Column:
+    """Each turn's escaped ``text``, the markers around it, and whether it is ``trained`` on.
+
+    The first message gets no header if it is ``continued``, and the last no end if ``unfinished``.
+    """
 
-    def of_message(message: Column) -> Column:
-        role, last = template.escape(message.role), F.size(message.texts) - 1
-        header = F.concat(F.lit(template.begin), role, F.lit(template.body))
+    def of_message(message: Column, number: Column) -> Column:
+        header, last = template.header(message.role), F.size(message.texts) - 1
+        begins = (number > 0) | ~continued
+        ends = (number < F.size(messages) - 1) | ~unfinished
         return F.transform(
             message.texts,
             lambda text, place: F.struct(
-                F.when(place == 0, header).otherwise(template.more).alias("lead"),
+                F.when(begins & (place == 0), header).otherwise(template.more).alias("lead"),
                 template.escape(text).alias("text"),
-                F.when(place == last, template.end).otherwise("").alias("tail"),
+                F.when(ends & (place == last), template.end).otherwise("").alias("tail"),
                 (message.role == template.trained_role).alias("trained"),
             ),
         )

@@ -32,7 +32,7 @@ def test_adjacent_turns_are_merged_and_only_answers_are_trained_on(spark):
         "<|turn|>assistant<|text|>Yes <\\/s><|more|><|end|>"
     )
     spans = [{"start": 71, "length": 9}, {"start": 88, "length": 0}]
-    assert rows_of(formatted) == [(1, 0, 4, 2, text, spans)]
+    assert rows_of(formatted) == [(1, 0, 4, 2, text, spans, None)]
     assert not re.search("Python|Arrow|Pandas", plan_of(formatted))
 
 
@@ -57,7 +57,7 @@ def test_any_turns_are_read_back_from_parts_of_bounded_length(spark, template):
     parts = format_conversations(turns_of(spark, rows), template, part_turns=64).select(
         "conv_id",
         "part",
-        template.read_turns(formatted),
+        template.read_turns(formatted, F.col("continued_role")),
         template.read_trained_text(formatted, F.col("loss_spans")),
     )
     found = []
@@ -69,6 +69,23 @@ def test_any_turns_are_read_back_from_parts_of_bounded_length(spark, template):
     assert found == [(conv_id, role, text) for conv_id, _, _, role, text in ordered]
 
 
+@pytest.mark.parametrize("part_turns", [1, 3])
+def test_a_message_stays_merged_across_cuts(spark, part_turns):
+    roles = ["user", *["assistant"] * 6, None, None]
+    turns = turns_of(spark, [(1, n, role, str(n)) for n, role in enumerate(roles)])
+    formatted = format_conversations(turns, part_turns=part_turns)
+    parts = sorted(formatted.collect())
+    assert "".join(part.formatted for part in parts) == (
+        "<|turn|>user<|text|>0<|end|>"
+        "<|turn|>assistant<|text|>1<|more|>2<|more|>3<|more|>4<|more|>5<|more|>6<|end|>"
+        "<|turn|><|text|>7<|more|>8<|end|>"
+    )
+    assert sum(part.n_messages for part in parts) == 3
+    assert {part.n_turns for part in parts} == {part_turns}
+    with pytest.raises(Exception, match="needs its continued_role"):
+        formatted.select(ChatTemplate().read_turns(F.col("formatted"))).collect()
+
+
 @pytest.mark.parametrize("marker", ["<<", "#", "a\\b", "|end"])
 def test_a_marker_that_could_not_be_defused_is_refused(marker):
     with pytest.raises(ValueError):
