@@ -86,15 +86,15 @@ def nearest_neighbours(
     )
 
 
-def nearest_within(distinct: VectorSet, count: int, reach: float) -> DataFrame:
+def nearest_lists(distinct: VectorSet, count: int) -> DataFrame:
     """For each of over ``count`` distinct vectors, that many ``found`` and their ``distances``.
 
-    Only the cells that begin within the share ``reach`` of a vector's radius are searched.
+    The lists are exact: every cell that begins within a vector's radius is searched.
     """
     index = _CellIndex(distinct, count + 1, TILE_ROWS)
     nearest = f"slice(sort_array(collect_list(struct(rank, neighbour_id, distance))), 1, {count})"
     return (
-        index.search(index.homes, reach)
+        index.search(index.homes, reach=1.0)
         .where("neighbour_id != user_id")
         .groupBy("user_id")
         .agg(F.expr(f"{nearest} AS nearest"))

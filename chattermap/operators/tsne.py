@@ -24,7 +24,7 @@ from chattermap.functions.columns import expressions
 from chattermap.functions.layout import Surroundings, affinities, repulsion
 from chattermap.functions.vectors import fingerprint, nearest_rows, to_matrix
 from chattermap.operators.kmeans import quantize
-from chattermap.operators.neighbours import nearest_within
+from chattermap.operators.neighbours import nearest_lists
 from chattermap.operators.pca import with_principal_components
 from chattermap.operators.skew import join_lookup
 from chattermap.operators.vector_set import SEED, VectorSet
@@ -35,8 +35,6 @@ PERPLEXITY = 30.0
 # lets the map open up in a few rounds, which would otherwise take thousands of steps.
 SCHEDULE = ((25, 4.0), *[(60, 1.0)] * 4, *[(60, 0.7)] * 3)
 STARTING_SPREAD = 10.0
-# Neighbours are sought in the regions that begin within this share of the search radius.
-NEIGHBOUR_REACH = 0.25
 MIN_BLOCKS = 8
 BLOCK_ROWS = 2048
 GRID_SIDE = 48
@@ -112,7 +110,7 @@ def _edges(points: VectorSet, perplexity: float) -> DataFrame:
             for tail, head in (ends, ends[::-1]):
                 yield pa.record_batch({"tail": tail, "head": head, "weight": weights.ravel() / 2})
 
-    nearest = nearest_within(points, min(int(3 * perplexity), points.size - 1), NEIGHBOUR_REACH)
+    nearest = nearest_lists(points, min(int(3 * perplexity), points.size - 1))
     return nearest.mapInArrow(weigh, "tail bigint, head bigint, weight double")
 
 
