@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattermap.sources.reports import Report
-from chattermap.sources.versions import Versions, hadoop_path, read_text, write_text
+from chattermap.sources.versions import Versions
 from chattermap.sources.workspace import materialize, run_together, scratch_folder
 
 # This many parts that hold equally many batches are rewritten as one.
@@ -170,8 +170,8 @@ class MergingTable(Table):
 class Ledger(MergingTable):
     """A merging table in which the earlier rows of some keys are found without reading the rest.
 
-    Every part is cut by a hash of the key into as many slots as its size calls for. Looking up a
-    key thus reads one slot of bounded size in each part, however long the history has become.
+    Every part is Parquet partitioned by ``bucket``, which names one of as many hash slots as the
+    part's size calls for. Spark prunes a lookup of a key to one slot of bounded size in each part.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: str, merge: Merge):
@@ -180,30 +180,27 @@ class Ledger(MergingTable):
 
     def history_near(self, wanted: DataFrame) -> DataFrame:
         """The unmerged rows from before the last batch that share a slot with a wanted key."""
-        state, folders = self._state(), []
-        earlier = list(state["parts"])[:-1]
-        slots_of = {part: int(read_text(self._spark, self._slots_file(part))) for part in earlier}
-        finest = max(slots_of.values(), default=1)
-        touched = wanted.select(self._slot(finest)).distinct().collect() if finest > 1 else [[0]]
-        for part, slots in slots_of.items():
-            for folder in sorted({f"{part}/slot={slot % slots}" for [slot] in touched}):
-                files, path = hadoop_path(self._spark, self._versions.path(folder))
-                folders += [folder] if files.exists(path) else []
-        return self._load(folders, state["schema"])
+        state = self._state()
+        buckets = [self._bucket(1 << power) for power in range(MAX_SLOTS.bit_length())]
+        touched = wanted.select(F.explode(F.array(*buckets))).agg(F.collect_set("col")).scalar()
+        # A part that was written without buckets is read whole.
+        is_near = F.col("bucket").isNull() | F.array_contains(touched, F.col("bucket"))
+        schema = StructType.fromJson(state["schema"]).add("bucket", "long")
+        history = self._load([], state["schema"])
+        for part in list(state["parts"])[:-1]:
+            rows = self._spark.read.schema(schema).parquet(self._versions.path(part))
+            history = history.union(rows.where(is_near).select(history.columns))
+        return history
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows = materialize(rows)
-        # With powers of two, a key's slot among many also gives its slot among fewer.
         slots = min(MAX_SLOTS, 2 ** math.ceil(math.log2(max(rows.count() / ROWS_PER_SLOT, 1))))
-        slotted = rows.withColumn("slot", self._slot(slots)).hint("rebalance", "slot")
-        slotted.write.parquet(path, partitionBy="slot")
-        write_text(self._spark, f"{path}/_slots", str(slots))
-
-    def _slot(self, slots: int) -> Column:
-        return F.pmod(F.xxhash64(self._key), slots)
+        bucketed = rows.withColumn("bucket", self._bucket(slots)).hint("rebalance", "bucket")
+        bucketed.write.parquet(path, partitionBy="bucket")
 
-    def _slots_file(self, part: str) -> str:
-        return f"{self._versions.path(part)}/_slots"
+    def _bucket(self, slots: int) -> Column:
+        """Counted from ``slots``, a power of two, so that one filter fits parts of every size."""
+        return slots + F.pmod(F.xxhash64(self._key), slots)
 
 
 class Output:
