@@ -6,7 +6,7 @@ from chattermap.functions.columns import expressions
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``pages`` and ``conversations``."""
+    """One table of a corpus folder, such as ``documents``, ``labels`` or ``benchmark``."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
 
 
