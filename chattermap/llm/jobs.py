@@ -14,6 +14,8 @@ from chattermap.llm.language_model import backoff_scores
 from chattermap.llm.near_dedup import near_copies
 from chattermap.llm.packing import pack
 from chattermap.llm.quality import quality_scores
+from chattermap.llm.resampling import resample
+from chattermap.llm.substring_dedup import remove_repeats
 from chattermap.llm.token_store import TokenStore
 from chattermap.llm.tokenizing import ID_TYPE, SharedTokenizer, tokenizer_path
 from chattermap.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mine_rules, parse_urls
@@ -112,6 +114,23 @@ def packed_sequences(
     )
 
 
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and its rank if it is drawn."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(*tables)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in repeated passages, and the SHA-256 of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 EXACT_DEDUP_SQL = r"""
 WITH digests AS (
     SELECT doc_id,
