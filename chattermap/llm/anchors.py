@@ -53,6 +53,22 @@ def cut_segments(texts: Ragged, window: int, anchor_size: int) -> dict[str, np.n
     }
 
 
+def fold_equal(segments: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Let the first of equal segments hold the ``copies`` of all, and mark the others ``folded``.
+
+    Folded segments that follow each other in a text become one, of which only the place counts.
+    """
+    digests = np.column_stack([segments["kind"], segments["subkind"]]).view("V16").ravel()
+    _, firsts, kinds = np.unique(digests, return_index=True, return_inverse=True)
+    folded = firsts[kinds] != np.arange(len(kinds))
+    copies = np.bincount(kinds, segments["copies"]).astype(np.int64)[kinds]
+    opening = np.flatnonzero(~folded | run_starts(folded) | run_starts(segments["owner"]))
+    ends = np.maximum.reduceat(segments["start"] + segments["size"], opening)
+    columns = {**segments, "copies": copies, "folded": folded}
+    joined = {name: column[opening] for name, column in columns.items()}
+    return {**joined, "size": ends - joined["start"]}
+
+
 def _picks(data: np.ndarray, window: int, anchor_size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The windows at which the anchor moves, where it moves to, and its hash. Ties go left."""
     for at in range(0, len(data) - window + 1, _STRETCH_WINDOWS):

@@ -9,7 +9,8 @@ have to meet, and those have the same anchor. So the suffix array is built in bl
 3. The segments of some anchors make a block, whose Burrows-Wheeler transform shows the repeats.
 4. A common line or passage gives an anchor more segments than a block can hold. These go through
    the same steps again with a longer anchor, which tells them apart. Once the anchor is the whole
-   window, all that share it fold into one.
+   window, all that share it fold into one. Such a crowd is mostly copies, so there the folding
+   begins inside each task.
 """
 
 import math
@@ -39,6 +40,8 @@ TASK_BYTES = 32 << 20
 
 # What identifies a text: a document's id and the hash of its bytes, or a segment's digest.
 _KEY = ["key", "subkey"]
+_NUMBERS = (*_KEY, "copies", "start", "size", "anchor", "sightings", "kind", "subkind")
+_SEGMENT = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "folded": pa.bool_()})
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(_SPAN), "kept": pa.binary()}
@@ -66,7 +69,7 @@ def remove_repeats(
     )
     anchor_sizes = sorted({math.ceil(min_length * share) for share in (0.32, 0.92, 1)})
     with Scratch(documents.sparkSession, "repeats") as scratch:
-        spans = _Search(scratch, min_length, block_bytes).spans(texts, anchor_sizes)
+        spans = _Search(scratch, min_length, block_bytes).spans(texts, anchor_sizes, alike=False)
         # A text has fewer spans than bytes.
         listed = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
         spans = materialize(spans.groupBy(*_KEY).agg(listed))
@@ -88,35 +91,39 @@ class _Search:
     window: int
     block_bytes: int
 
-    def spans(self, texts: DataFrame, anchor_sizes: Sequence[int]) -> DataFrame:
-        """The ``start`` and ``end`` of runs of repeated windows in each text. They may overlap."""
+    def spans(self, texts: DataFrame, anchor_sizes: Sequence[int], alike: bool) -> DataFrame:
+        """The ``start`` and ``end`` of runs of repeated windows in each text. They may overlap.
+
+        Texts that are known to be much ``alike`` are folded within each task before any shuffle.
+        """
         anchor_size, *longer = anchor_sizes
-        uses = self._sharing_anchors(self._segments(texts, anchor_size), can_split=bool(longer))
+        segments = self._segments(texts, anchor_size, alike)
+        uses = self._sharing_anchors(segments.where("NOT folded"), can_split=bool(longer))
         distinct = self._folded(uses, texts)
         sizes = dict(distinct.groupBy("crowded").sum("size").collect())
         found = self._search_blocks(distinct.where("NOT crowded"), sizes.get(False, 0))
         if True in sizes:
-            found = found.union(self.spans(distinct.where("crowded"), longer))
+            found = found.union(self.spans(distinct.where("crowded"), longer, alike=True))
         found = found.toDF("kind", "subkind", "first", "stop")
-        return _join_on_pair(uses, found, ["kind", "subkind"]).selectExpr(
+        searched = _join_on_pair(uses, found, ["kind", "subkind"]).selectExpr(
             *_KEY, "start + first AS start", "start + stop AS end"
         )
+        return searched.union(segments.where("folded").selectExpr(*_KEY, "start", "start + size"))
 
-    def _segments(self, texts: DataFrame, anchor_size: int) -> DataFrame:
+    def _segments(self, texts: DataFrame, anchor_size: int, alike: bool) -> DataFrame:
         window = self.window
-        names = [*_KEY, "copies", "start", "size", "anchor", "sightings", "kind", "subkind"]
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches, "bytes"):
                 data = Ragged.from_binary(chunk["bytes"], np.uint8)
                 columns = cut_segments(data, window, anchor_size)
+                columns["folded"] = np.zeros(len(columns["owner"]), bool)
                 for name in (*_KEY, "copies"):
-                    columns[name] = chunk[name].take(columns["owner"])
-                yield pa.record_batch(columns).select(names)
+                    columns[name] = chunk[name].to_numpy()[columns["owner"]]
+                yield pa.record_batch(fold_equal(columns) if alike else columns, schema=_SEGMENT)
 
         long_enough = texts.where(F.length("bytes") >= window).select(*_KEY, "copies", "bytes")
-        schema = ", ".join(f"{name} bigint" for name in names)
-        return self.scratch.table(long_enough.mapInArrow(cut, schema))
+        return self.scratch.table(long_enough.mapInArrow(cut, from_arrow_schema(_SEGMENT)))
 
     def _sharing_anchors(self, segments: DataFrame, can_split: bool) -> DataFrame:
         """The segments whose anchor is seen more than once, and whether it is ``crowded``."""
@@ -154,7 +161,7 @@ class _Search:
 
         cores = segments.sparkSession.sparkContext.defaultParallelism
         tasks = max(size // TASK_BYTES, min(size // block_bytes, 2 * cores - 1)) + 1
-        return (
+        return self.scratch.table(
             segments.select(*_KEY, "anchor", "copies", "bytes")
             .repartition(tasks, "anchor")
             .sortWithinPartitions("anchor")
