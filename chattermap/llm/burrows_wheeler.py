@@ -36,17 +36,22 @@ def close_strings(strings: Ragged) -> np.ndarray:
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. The last symbol is unique."""
-    order = np.argsort(symbols, kind="stable")
-    ranks = np.empty(len(order), np.int64)
-    rows, keys, depth = np.arange(len(order)), symbols[order], 1
+    # The first sort goes by as many symbols as one number can hold.
+    bits = int(symbols.max()).bit_length()
+    keys, depth = np.zeros(len(symbols), np.int64), 63 // bits
+    for ahead in range(depth):
+        keys = keys << bits | np.roll(symbols, -ahead)
+    order, ranks = np.argsort(keys), np.empty(len(keys), np.int64)
+    rows, tied, keys = np.arange(len(order)), order, keys[order]
     while len(rows):
         opens = run_starts(keys)
-        ranks[order[rows]] = np.maximum.accumulate(rows * opens)
-        rows = rows[~(opens & np.roll(opens, -1))]
-        tied = order[rows]
-        keys = ranks[tied] * len(order) + ranks[tied + depth]
-        refined = np.argsort(keys)
-        order[rows], keys, depth = tied[refined], keys[refined], 2 * depth
+        ranks[tied] = np.maximum.accumulate(rows * opens)
+        still_tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
+        rows, tied = rows.take(still_tied), tied.take(still_tied)
+        keys = ranks.take(tied) * len(order) + ranks.take(tied + depth)
+        refined = np.argsort(keys, kind="stable")
+        tied, keys, depth = tied.take(refined), keys.take(refined), 2 * depth
+        order[rows] = tied
     return order
 
 
@@ -59,25 +64,27 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     only such intervals need extending.
     """
     size = len(transform)
-    by_symbol = np.argsort(transform, kind="stable")
-    extended = np.empty(size, np.intp)
-    extended[by_symbol] = np.arange(size)
+    by_symbol, counting = np.argsort(transform, kind="stable").astype(np.int32), np.arange(size)
+    extended = np.empty(size, np.int32)
+    extended[by_symbol] = counting
     opens = run_starts(transform[by_symbol])
     previous_alike = np.where(opens, -1, np.roll(by_symbol, 1))[extended]
     next_alike = np.where(np.roll(opens, -1), size, np.roll(by_symbol, -1))[extended]
 
-    common = np.full(size + 1, limit)
+    common = np.full(size + 1, limit, np.int32)
     common[[0, size]] = 0
-    lows, highs = np.array([0]), np.array([size])
+    lows, highs = np.array([[0], [size]], np.int32)
     for length in range(limit):
-        low, high = np.repeat(lows, highs - lows), np.repeat(highs, highs - lows)
-        rows = low + Ragged.from_sizes(low, highs - lows).places
+        sizes = highs - lows
+        rows = (highs - sizes.cumsum()).repeat(sizes)
+        rows += counting[: len(rows)]
+        firsts = rows.compress(previous_alike.take(rows) < lows.repeat(sizes))
+        lasts = rows.compress(next_alike.take(rows) >= highs.repeat(sizes))
         # Intervals of equally long strings do not overlap, so sorting pairs up their ends.
-        lows = np.sort(extended[rows[previous_alike[rows] < low]])
-        highs = np.sort(extended[rows[next_alike[rows] >= high]]) + 1
-        unseen = common[highs] == limit
-        if not unseen.any():
+        lows, highs = np.sort(extended.take(firsts)), np.sort(extended.take(lasts)) + 1
+        unseen = np.flatnonzero(common.take(highs) == limit)
+        if not len(unseen):
             break
-        lows, highs = lows[unseen], highs[unseen]
+        lows, highs = lows.take(unseen), highs.take(unseen)
         common[highs] = length
     return common[:-1]
