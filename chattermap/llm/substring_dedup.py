@@ -36,7 +36,8 @@ from chattermap.sources.workspace import Scratch, materialize
 MIN_LENGTH = 400
 # A block closes at about this many bytes of segments, and no anchor brings more.
 BLOCK_BYTES = 1 << 17
-TASK_BYTES = 32 << 20
+# Searching costs far more than reading, so a task gets only a few seconds of it.
+TASK_BYTES = 4 << 20
 
 # What identifies a text: a document's id and the hash of its bytes, or a segment's digest.
 _KEY = ["key", "subkey"]
