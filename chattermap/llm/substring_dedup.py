@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chattermap.functions.columns import aggregates, expressions
-from chattermap.llm.anchors import cut_segments
+from chattermap.llm.anchors import cut_segments, fold_equal
 from chattermap.llm.arrays import Ragged, in_chunks
 from chattermap.llm.burrows_wheeler import repeated_spans
 from chattermap.llm.corpus import texts_of
