@@ -1,13 +1,13 @@
 """Each author's nearest authors, exactly or to a chosen recall, without comparing all pairs.
 
-The space is cut into cells around k-means centers. An author first searches their own cell, which
-gives a radius that the true neighbours lie within. Another cell can hold one only if the plane
-halfway between the two centers, and the ball around that cell's vectors, are both nearer than that
-radius, so the exact search visits just those cells. The approximate search visits the cells within
-a fraction of the radius, and measures on a sample which fraction gives the wanted recall.
-
-Nearby cells are packed into *districts* as large as a task can hold. A visitor is shuffled once for
-each district, however many of its cells it has to search.
+The approximate search is NN-descent, whose work per author hardly grows with their number.
+
+For the exact search, the space is cut into cells around k-means centers. An author first searches
+their own cell, which gives a radius that the true neighbours lie within. Another cell can hold one
+only if the plane halfway between the two centers, and the ball around that cell's vectors, are both
+nearer than that radius, so just those cells are visited. Nearby cells are packed into *districts*
+as large as a task can hold. A visitor is shuffled once for each district, however many of its cells
+it has to search.
 """
 
 import math
@@ -31,14 +31,12 @@ from chattermap.functions.vectors import (
     to_matrix,
 )
 from chattermap.operators.kmeans import quantize
+from chattermap.operators.neighbour_graph import neighbour_graph
 from chattermap.operators.skew import join_lookup, top_per_group
-from chattermap.operators.vector_set import SEED, VectorSet
+from chattermap.operators.vector_set import VectorSet
 from chattermap.sources.workspace import materialize
 
 NEIGHBOURS = 10
-RECALL = 0.97
-CALIBRATION_USERS = 1000
-
 CELL_ITERATIONS = 4
 # A task holds at most about this many residents and as many visitors. Crowded cells are split.
 TILE_ROWS = 65_536
@@ -46,10 +44,10 @@ TILE_ROWS = 65_536
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
 
 _RESULT_SCHEMA = "user_id bigint, rank int, neighbour_id bigint, distance double"
-_CANDIDATES = pa.schema({"user_id": "i8", "neighbour_id": "i8", "distance": "f8", "reach": "f8"})
+_CANDIDATES = pa.schema({"user_id": "i8", "neighbour_id": "i8", "distance": "f8"})
 _HOME_COLUMNS = (
     "district bigint, found array<bigint>, distances array<double>, radius double,"
-    " visits array<struct<cell: bigint, reach: double, district: bigint>>"
+    " visits array<struct<cell: bigint, district: bigint>>"
 )
 
 
@@ -64,20 +62,20 @@ def nearest_neighbours(
     # Ties go to the smaller id, so of many equal vectors only the first few can be neighbours,
     # and the first can search for all. Lists are one longer as they may hold the user too.
     listed = count + 1
-    residents = VectorSet(
-        materialize(top_per_group(vectors, "vector_id", ["user_id"], listed, rank="copy"))
-    )
-    if not residents.size:
+    residents = materialize(top_per_group(vectors, "vector_id", ["user_id"], listed, rank="copy"))
+    distinct = VectorSet(residents.where("copy = 1").select("user_id", "embedding"))
+    if not distinct.size:
         return vectors.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-    index = _CellIndex(residents, listed, tile_rows)
-    searchers = index.homes.where("copy = 1")
-    reach = 1.0 if recall is None else index.reach_for(searchers, recall)
+    if recall is None or distinct.size == 1:
+        candidates = _CellIndex(VectorSet(residents), listed, tile_rows).candidates()
+    else:
+        candidates = _graph_candidates(neighbour_graph(distinct, count, recall).nodes, residents)
     lists = (
-        index.search(searchers, reach)
+        top_per_group(candidates, "user_id", [rounded("distance"), "neighbour_id"], listed)
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(rank, neighbour_id, distance))) AS nearest"))
     )
-    by_vector = searchers.join(lists, "user_id").select("vector_id", "nearest")
+    by_vector = residents.join(lists, "user_id").select("vector_id", "nearest")
     others = f"slice(filter(nearest, other -> other.neighbour_id != user_id), 1, {count})"
     return (
         join_lookup(vectors, by_vector, "vector_id")
@@ -86,20 +84,16 @@ def nearest_neighbours(
     )
 
 
-def nearest_lists(distinct: VectorSet, count: int) -> DataFrame:
-    """For each of over ``count`` distinct vectors, that many ``found`` and their ``distances``.
-
-    The lists are exact: every cell that begins within a vector's radius is searched.
-    """
-    index = _CellIndex(distinct, count + 1, TILE_ROWS)
-    nearest = f"slice(sort_array(collect_list(struct(rank, neighbour_id, distance))), 1, {count})"
-    return (
-        index.search(index.homes, reach=1.0)
-        .where("neighbour_id != user_id")
-        .groupBy("user_id")
-        .agg(F.expr(f"{nearest} AS nearest"))
-        .selectExpr("user_id", "nearest.neighbour_id AS found", "nearest.distance AS distances")
+def _graph_candidates(nodes: DataFrame, residents: DataFrame) -> DataFrame:
+    """For each distinct vector, the residents that hold it or one of the vectors found for it."""
+    holders = residents.groupBy("vector_id").agg(
+        *expressions("min(user_id) AS user_id", "collect_list(user_id) AS holders")
     )
+    holders = holders.join(nodes, "user_id").select("node", "holders")
+    links = "arrays_zip(array_append(found, node), array_append(distances, 0D))"
+    links = nodes.selectExpr("user_id", f"inline({links}) AS (node, distance)")
+    found = join_lookup(links, holders, "node")
+    return found.selectExpr("user_id", "explode(holders) AS neighbour_id", "distance")
 
 
 class _CellIndex:
@@ -142,28 +136,14 @@ class _CellIndex:
         schema = f"{placed.schema.toDDL()}, {_HOME_COLUMNS}"
         self.homes = materialize(placed.groupBy("cell", "piece").applyInArrow(search_home, schema))
 
-    def search(self, searchers: DataFrame, reach: float) -> DataFrame:
-        """The best candidates in the cells within ``reach`` times each searcher's radius."""
-        stops = "filter(visits, visit -> visit.district = district) AS stops"
-        trips = (
-            searchers.withColumn("visits", F.filter("visits", lambda visit: visit.reach <= reach))
-            .withColumn("district", F.expr("explode(array_distinct(visits.district))"))
-            .selectExpr("user_id", "embedding", "radius", "district", stops)
-        )
-        at_home = searchers.selectExpr(
-            "user_id",
-            "inline(arrays_zip(found, distances)) AS (neighbour_id, distance)",
-            "0D AS reach",
-        )
-        candidates = at_home.unionByName(self._visit(trips))
-        order = [rounded("distance"), "neighbour_id"]
-        return top_per_group(candidates, "user_id", order, self._listed)
-
-    def reach_for(self, searchers: DataFrame, recall: float) -> float:
-        """The least reach at which a sample of searchers finds that share of its neighbours."""
-        sample = materialize(VectorSet(searchers).sample(CALIBRATION_USERS, SEED))
-        exact = self.search(sample, reach=1.0).where("neighbour_id != user_id")
-        return exact.selectExpr(f"coalesce(percentile(reach, {recall}D), 0D)").first()[0]
+    def candidates(self) -> DataFrame:
+        """What the first copy of each vector finds in the cells that begin within its radius."""
+        searchers = self.homes.where("copy = 1")
+        stops = "filter(visits, visit -> visit.district = district).cell AS stops"
+        trips = searchers.withColumn("district", F.expr("explode(array_distinct(visits.district))"))
+        trips = trips.selectExpr("user_id", "embedding", "radius", "district", stops)
+        at_home = "inline(arrays_zip(found, distances)) AS (neighbour_id, distance)"
+        return searchers.selectExpr("user_id", at_home).unionByName(self._visit(trips))
 
     def _visit(self, trips: DataFrame) -> DataFrame:
         """Let visitors search a district's cells, in lanes that each get a copy of it."""
@@ -196,7 +176,7 @@ class _Cells:
     districts: np.ndarray
 
     def within(self, piece: pa.Table, radii: np.ndarray) -> pa.ChunkedArray:
-        """The other pieces inside each vector's radius, with the share of it where they begin."""
+        """The other pieces that begin inside each vector's radius."""
         home, to_centers = piece["cell"][0].as_py(), DistancesTo(self.centers)
         spans = 2 * np.linalg.norm(self.centers - self.centers[home], axis=1)
         spans[spans == 0] = np.inf
@@ -208,11 +188,7 @@ class _Cells:
             to_plane = np.maximum(squares - squares[:, [home]], 0) / spans
             gaps = np.maximum(to_plane, np.sqrt(squares) - self.spreads)[:, cells]
             vector, stop = np.nonzero((gaps < radii[rows, None]) & elsewhere)
-            visits = {
-                "cell": cells[stop],
-                "reach": gaps[vector, stop] / radii[rows][vector],
-                "district": self.districts[cells[stop]] + numbers[stop],
-            }
+            visits = {"cell": cells[stop], "district": self.districts[cells[stop]] + numbers[stop]}
             ends = np.searchsorted(vector, np.arange(len(squares) + 1)).astype(np.int32)
             lists.append(pa.ListArray.from_arrays(ends, pa.record_batch(visits).to_struct_array()))
         return pa.chunked_array(lists)
@@ -236,16 +212,14 @@ def _districts(centers: np.ndarray, sizes: np.ndarray, pieces: np.ndarray, rows:
 def _search_cells(guests: pa.Table, residents: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
     """What each guest finds within their radius, in each cell at which they stop."""
     stops = guests["stops"].combine_chunks()
-    owners = np.asarray(stops.value_parent_indices())
-    cells, reaches = (np.asarray(stops.flatten().field(name)) for name in ("cell", "reach"))
+    owners, cells = np.asarray(stops.value_parent_indices()), np.asarray(stops.flatten())
     for cell in np.unique(cells):
-        here = np.flatnonzero(cells == cell)
-        callers = guests.drop_columns("stops").take(owners[here])
+        callers = guests.drop_columns("stops").take(owners[cells == cell])
         hosts = residents.filter(np.asarray(residents["cell"]) == cell)
         ids, distances = _closest(callers, hosts, count)
         rows, places = np.nonzero(distances <= np.asarray(callers["radius"])[:, None])
         found = [np.asarray(callers["user_id"])[rows], ids[rows, places], distances[rows, places]]
-        yield pa.record_batch([*found, reaches[here[rows]]], schema=_CANDIDATES)
+        yield pa.record_batch(found, schema=_CANDIDATES)
 
 
 def _place_among(centers: np.ndarray) -> Column:
@@ -262,24 +236,6 @@ def _place_among(centers: np.ndarray) -> Column:
     return place("embedding")
 
 
-def _cells_within(
-    shard: pa.Table, radii: np.ndarray, centers: np.ndarray, spreads: np.ndarray
-) -> pa.ChunkedArray:
-    """The cells that reach into each vector's radius, with the share of it at which they begin."""
-    home, to_centers = shard["cell"][0].as_py(), DistancesTo(centers)
-    spans = 2 * np.linalg.norm(centers - centers[home], axis=1)
-    spans[spans == 0] = np.inf
-    lists = []
-    for rows, squares in to_centers.squared_in_chunks(to_matrix(shard["embedding"])):
-        to_plane = np.maximum(squares - squares[:, [home]], 0) / spans
-        gaps = np.maximum(to_plane, np.sqrt(squares) - spreads)
-        vector, cell = np.nonzero(gaps < radii[rows, None])
-        visits = {"cell": cell.astype(np.int32), "reach": gaps[vector, cell] / radii[rows][vector]}
-        offsets = np.searchsorted(vector, np.arange(len(squares) + 1)).astype(np.int32)
-        lists.append(pa.ListArray.from_arrays(offsets, pa.record_batch(visits).to_struct_array()))
-    return pa.chunked_array(lists)
-
-
 def _closest(guests: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each guest, the ids and distances of the first ``count`` residents in rank order."""
     count = min(count, residents.num_rows)

@@ -1,8 +1,9 @@
 """A t-SNE map (van der Maaten and Hinton, 2008) of any number of authors, laid out by executors.
 
-Each author is attracted by their nearest neighbours and repelled by everyone. t-SNE takes hundreds
-of steps, and as joins each would be a shuffle. So authors are put in blocks of similar vectors, in
-which most of their neighbours lie too, and in one round every block takes many steps by itself:
+Each author is attracted by their nearest neighbours, which NN-descent finds, and repelled by
+everyone. t-SNE takes hundreds of steps, and as joins each would be a shuffle. So the graph is cut
+into blocks of consecutive nodes, which hold similar vectors and many of each other's neighbours,
+and in one round every block takes many steps by itself:
 
 - Within the block, all forces are exact and current.
 - Neighbours outside it attract from where they were when the round began.
@@ -20,17 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import expressions
+from chattermap.functions.columns import aggregates, expressions
 from chattermap.functions.layout import Surroundings, affinities, repulsion
-from chattermap.functions.vectors import fingerprint, nearest_rows, to_matrix
-from chattermap.operators.kmeans import quantize
-from chattermap.operators.neighbours import nearest_lists
+from chattermap.functions.vectors import fingerprint, to_matrix
+from chattermap.operators.neighbour_graph import neighbour_graph
 from chattermap.operators.pca import with_principal_components
-from chattermap.operators.skew import join_lookup
+from chattermap.operators.skew import join_lookup, join_small
 from chattermap.operators.vector_set import SEED, VectorSet
-from chattermap.sources.workspace import cached, materialize
+from chattermap.sources.workspace import cached, materialize, run_together
 
 PERPLEXITY = 30.0
+# The missed neighbours are mostly the farthest, which attract least.
+GRAPH_RECALL = 0.95
 # Each round's steps, and its factor on attraction. A high one gathers the clusters. One below 1
 # lets the map open up in a few rounds, which would otherwise take thousands of steps.
 SCHEDULE = ((25, 4.0), *[(60, 1.0)] * 4, *[(60, 0.7)] * 3)
@@ -39,8 +41,11 @@ MIN_BLOCKS = 8
 BLOCK_ROWS = 2048
 GRID_SIDE = 48
 
-_SPOT_SCHEMA = "block bigint, user_id bigint, x double, y double, at_home boolean"
-_GRAPH_SCHEMA = "block bigint, tails binary, heads binary, weights binary, watched binary"
+_SPOT_SCHEMA = "block bigint, node bigint, x double, y double, at_home boolean"
+_GRAPH_SCHEMA = (
+    "block bigint, tails binary, heads binary, weights binary, watched binary,"
+    " known array<struct<node: bigint, at_home: boolean>>"
+)
 
 
 def with_map_coordinates(
@@ -61,92 +66,100 @@ def with_map_coordinates(
     if points.size < 2:
         return vectors.drop("_kind", "embedding").selectExpr("*", "0D AS x", "0D AS y")
 
-    authors = _starting_spots(points, seed)
-    graph, spots = _blocks(authors, _edges(points, perplexity))
+    perplexity = max(min(perplexity, (points.size - 1) / 3), 1.0)
+    nodes = neighbour_graph(points, int(3 * perplexity), GRAPH_RECALL, seed).nodes
+    graph, spots = _blocks(nodes, points.size, perplexity)
     with cached(graph.repartition("block")) as graph:
         for steps, exaggeration in schedule:
             move = partial(_move_block, _Grid(spots.where("at_home")), steps, exaggeration)
             blocks = graph.groupBy("block").cogroup(spots.groupBy("block"))
             spots = materialize(blocks.applyInArrow(move, _SPOT_SCHEMA))
-    placed = spots.where("at_home").join(kinds, "user_id").select("_kind", "x", "y")
-    return join_lookup(vectors.drop("embedding"), placed, "_kind").drop("_kind")
+    placed = spots.where("at_home").join(nodes, "node").join(kinds, "user_id")
+    return join_lookup(vectors.drop("embedding"), placed["_kind", "x", "y"], "_kind").drop("_kind")
 
 
-def _starting_spots(points: VectorSet, seed: int) -> DataFrame:
-    """Each author's ``block``, and their first two principal components, scaled."""
-    blocked = points.frame.withColumn("block", _block_of(points, seed))
-    spots = materialize(with_principal_components(blocked))
-    scale = STARTING_SPREAD / (spots.selectExpr("stddev_pop(x)").first()[0] or 1)
-    return spots.withColumns({axis: F.round(F.col(axis) * scale, 4) for axis in "xy"})
+def _blocks(nodes: DataFrame, size: int, perplexity: float) -> tuple[DataFrame, DataFrame]:
+    """Each block's edges in one row, and the spots that each block needs to know."""
 
+    def pack() -> DataFrame:
+        edges = _with_blocks(_edges(nodes, perplexity), nodes, size)
+        return materialize(edges.groupBy("tail_block").applyInArrow(_pack_edges, _GRAPH_SCHEMA))
 
-def _block_of(points: VectorSet, seed: int) -> Column:
-    """A region of the vector space and, if that is crowded, one of its random pieces."""
-    regions = max(MIN_BLOCKS, min(points.size // BLOCK_ROWS, math.isqrt(points.size)))
-    centers = quantize(points, regions, iterations=3, seed=seed)
+    graph, starts = run_together(nodes.sparkSession, [pack, partial(_starting_spots, nodes)])
+    spots = graph.selectExpr("block", "inline(known)").join(starts, "node")
+    return graph.drop("known"), materialize(spots.select("block", "node", "x", "y", "at_home"))
 
-    def region_of(embeddings: pa.Array) -> np.ndarray:
-        return nearest_rows(to_matrix(embeddings), centers)
 
-    sizes = points.sum(lambda batch: np.bincount(region_of(batch["embedding"]), None, regions))
-    pieces = np.ceil(sizes / BLOCK_ROWS).astype(np.int64).clip(1)
+def _with_blocks(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Add the block of both ends. Each stretch of nodes is cut where the fewest links cross."""
+    blocks = max(MIN_BLOCKS, math.ceil(size / BLOCK_ROWS))
+
+    def stretch(node: str) -> Column:
+        return F.expr(f"({node} * {blocks} + {size // 2}) DIV {size}")
+
+    ends = "stack(2, least(node, other), 1, greatest(node, other), -1) AS (node, change)"
+    crossing = "sum(change) OVER (PARTITION BY stretch ORDER BY node)"
+    cuts = materialize(
+        nodes.selectExpr("node", "explode(found) AS other")
+        .selectExpr(ends)
+        .groupBy(stretch("node").alias("stretch"), "node")
+        .agg(*aggregates("sum", "change"))
+        .withColumn("crossing", F.expr(crossing))
+        .groupBy("stretch")
+        .agg(F.expr("IF(stretch = 0, -1, min(struct(crossing, node)).node) AS cut"))
+    )
+    for end in ("tail", "head"):
+        edges = join_small(edges.withColumn("stretch", stretch(end)), cuts, "stretch")
+        edges = edges.withColumn(f"{end}_block", F.expr(f"stretch + int({end} > cut)"))
+        edges = edges.drop("stretch", "cut")
+    return edges
 
-    @F.arrow_udf("bigint")
-    def block(embeddings: pa.Array, draws: pa.Array) -> pa.Array:
-        region = region_of(embeddings)
-        return pa.array(region + regions * (np.asarray(draws) % pieces[region]))
 
-    return block("embedding", F.xxhash64("user_id"))
+def _starting_spots(nodes: DataFrame) -> DataFrame:
+    """Each node's first two principal components, scaled."""
+    spots = materialize(with_principal_components(nodes.select("node", "user_id", "embedding")))
+    scale = STARTING_SPREAD / (spots.selectExpr("stddev_pop(x)").first()[0] or 1)
+    return spots.withColumns({axis: F.round(F.col(axis) * scale, 4) for axis in "xy"})
 
 
-def _edges(points: VectorSet, perplexity: float) -> DataFrame:
+def _edges(nodes: DataFrame, perplexity: float) -> DataFrame:
     """The ``weight`` with which each ``head`` attracts each ``tail``, in both directions."""
-    perplexity = max(min(perplexity, (points.size - 1) / 3), 1.0)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             weights = affinities(to_matrix(batch["distances"]), perplexity)
-            ends = [np.repeat(batch["user_id"], weights.shape[1]), batch["found"].flatten()]
+            ends = [np.repeat(batch["node"], weights.shape[1]), batch["found"].flatten()]
             for tail, head in (ends, ends[::-1]):
                 yield pa.record_batch({"tail": tail, "head": head, "weight": weights.ravel() / 2})
 
-    nearest = nearest_lists(points, min(int(3 * perplexity), points.size - 1))
-    return nearest.mapInArrow(weigh, "tail bigint, head bigint, weight double")
-
-
-def _blocks(authors: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each block's edges in one row, and the spots that each block needs to know."""
-    for end in ("head", "tail"):
-        edges = edges.join(authors.selectExpr(f"user_id AS {end}", f"block AS {end}_block"), end)
-    edges = materialize(edges)
-    needed = edges.selectExpr("tail_block", "head AS user_id").union(authors["block", "user_id"])
-    spots = (
-        needed.distinct()
-        .join(authors, "user_id")
-        .selectExpr("tail_block AS block", "user_id", "x", "y", "tail_block = block AS at_home")
-    )
-    graph = edges.groupBy("tail_block").applyInArrow(_pack_edges, _GRAPH_SCHEMA)
-    return materialize(graph), materialize(spots)
+    lists = nodes.select("node", "found", "distances")
+    return lists.mapInArrow(weigh, "tail bigint, head bigint, weight double")
 
 
 def _pack_edges(edges: pa.Table) -> pa.Table:
-    """Number a block's authors, and after them its outside neighbours, in the order of their ids.
+    """Number a block's authors, and after them its outside neighbours, in the order of nodes.
 
-    ``watched`` pairs an author with each other block in which they have a neighbour.
+    ``known`` lists them all. ``watched`` pairs an author with each other block in which they have a
+    neighbour.
     """
     edges = edges.sort_by([("tail", "ascending"), ("head", "ascending"), ("weight", "ascending")])
     block = edges["tail_block"][:1]
     heads, head_blocks = np.asarray(edges["head"]), np.asarray(edges["head_block"])
     own, tails = np.unique(edges["tail"], return_inverse=True)
     outside = head_blocks != block[0].as_py()
-    beyond = len(own) + np.searchsorted(np.unique(heads[outside]), heads)
+    others = np.unique(heads[outside])
+    beyond = len(own) + np.searchsorted(others, heads)
     arrays = {
         "tails": tails.astype(np.int32),
         "heads": np.where(outside, beyond, np.searchsorted(own, heads)).astype(np.int32),
         "weights": np.asarray(edges["weight"], np.float32),
         "watched": np.unique(np.column_stack([tails, head_blocks])[outside], axis=0),
     }
-    return pa.table({"block": block, **{name: [array.tobytes()] for name, array in arrays.items()}})
+    packed = {name: [array.tobytes()] for name, array in arrays.items()}
+    everyone = np.concatenate([own, others])
+    known = pa.record_batch({"node": everyone, "at_home": np.arange(len(everyone)) < len(own)})
+    known = pa.ListArray.from_arrays([0, len(known)], known.to_struct_array())
+    return pa.table({"block": block, **packed, "known": known})
 
 
 class _Grid:
@@ -178,7 +191,7 @@ def _move_block(
 ) -> pa.Table:
     """A block's new spots, for itself and for each block that watches some of them."""
     [packed] = graph.to_pylist()
-    spots = spots.sort_by("user_id")
+    spots = spots.sort_by("node")
     at_home, places = np.asarray(spots["at_home"]), np.column_stack([spots["x"], spots["y"]])
     surroundings = Surroundings(
         *(np.frombuffer(packed[end], np.int32).astype(np.intp) for end in ("tails", "heads")),
@@ -193,7 +206,7 @@ def _move_block(
     return pa.table(
         {
             "block": blocks,
-            "user_id": spots["user_id"].filter(at_home).take(authors),
+            "node": spots["node"].filter(at_home).take(authors),
             "x": moved[authors, 0],
             "y": moved[authors, 1],
             "at_home": blocks == packed["block"],

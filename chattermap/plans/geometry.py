@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chattermap.operators.neighbours import NEIGHBOURS, RECALL, nearest_neighbours
+from chattermap.operators.neighbour_graph import RECALL
+from chattermap.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from chattermap.operators.pca import with_principal_components
 from chattermap.operators.tsne import PERPLEXITY, with_map_coordinates
 from chattermap.operators.vector_set import SEED
@@ -11,13 +12,10 @@ from chattermap.sources.tables import Output
 from chattermap.sources.workspace import materialize
 
 
-def author_map(
-    vectors: DataFrame, clusters: DataFrame, perplexity: float = PERPLEXITY, seed: int = SEED
-) -> DataFrame:
-    """What a scatter plot needs: t-SNE coordinates, a cluster for colour, a post count for size."""
-    placed = with_map_coordinates(vectors, perplexity, seed)
-    coloured = placed.join(clusters.select("user_id", "cluster"), "user_id", "left")
-    return coloured.select("user_id", "x", "y", "cluster", "cast_count")
+def coloured(spots: DataFrame, clusters: DataFrame) -> DataFrame:
+    """What a scatter plot needs: coordinates, a cluster for colour and a post count for size."""
+    joined = spots.join(clusters.select("user_id", "cluster"), "user_id", "left")
+    return joined.select("user_id", "x", "y", "cluster", "cast_count")
 
 
 def project_2d(
@@ -29,7 +27,8 @@ def project_2d(
 ) -> DataFrame:
     """Place every saved author on a t-SNE map, also published as ``tsne_coordinates``."""
     data = Dataset(spark, data_dir)
-    placed = materialize(author_map(data.author_vectors, data.author_clusters, perplexity, seed))
+    spots = with_map_coordinates(data.author_vectors, perplexity, seed)
+    placed = materialize(coloured(spots, data.author_clusters))
     Output(spark, output_dir).csv("tsne_coordinates").replace(placed)
     return placed
 

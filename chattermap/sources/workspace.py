@@ -90,12 +90,11 @@ def drain(frame: DataFrame) -> None:
     frame.write.save(format="noop", mode="append")
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, since a small one leaves most cores idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]
 
 
 @contextmanager
