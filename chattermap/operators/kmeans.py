@@ -2,9 +2,10 @@
 
 A sweep over 16 counts with 10 starts is 160 fits. MLlib would run them one after another, each with
 dozens of scans. Here all starts are seeded from the same few scans, and then refined together: one
-scan per iteration, with only per-cluster sums leaving the tasks.
+scan per iteration, which skips settled vectors, and from which only per-cluster sums leave a task.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -21,9 +22,12 @@ from chattermap.functions.vectors import (
     to_matrix,
 )
 from chattermap.operators.centers import MAX_BROADCAST_CENTERS, center_table
+from chattermap.operators.lloyd import ClusterSums
 from chattermap.operators.seeding import Candidates, farthest
 from chattermap.operators.vector_set import SEED, VectorSet, collect_matrix
 
+logger = logging.getLogger(__name__)
+
 CLUSTERS = 10
 MAX_ITERATIONS = 300
 # A fit stops when the centers' squared moves sum to this share of the mean variance.
@@ -102,11 +106,14 @@ class KMeans:
 
         fits: dict[int, Clustering] = {}
         trials = dict(enumerate(starts))
-        for _ in range(self.max_iterations):
-            fits.update(zip(trials, _assign_all(points, list(trials.values()))))
-            trials = {n: _next_centers(fits[n], points) for n in trials if not has_settled(fits[n])}
-            if not trials:
-                break
+        with ClusterSums(points) as sums:
+            for _ in range(self.max_iterations):
+                fits.update(zip(trials, map(_fit_from, trials.values(), sums.under(trials))))
+                moving = (number for number in trials if not has_settled(fits[number]))
+                trials = {number: _next_centers(fits[number], points) for number in moving}
+                if not trials:
+                    break
+        logger.info("k-means measured %d distances and was spared %d", sums.measured, sums.spared)
         return list(fits.values())
 
     def _candidates(self, points: VectorSet, clusters: int) -> Candidates:
@@ -133,13 +140,13 @@ def warm_start(
     given = centers.orderBy("cluster").limit(MAX_BROADCAST_CENTERS + 1).toArrow()
     if given.num_rows > MAX_BROADCAST_CENTERS:
         raise ValueError(f"The cluster count must be at most {MAX_BROADCAST_CENTERS}")
-    with VectorSet(vectors.select("user_id", "embedding")) as points:
+    with VectorSet(vectors.select("user_id", "embedding")) as points, ClusterSums(points) as sums:
         if not (given.num_rows and points.size):
             return centers, 0
         anchors = to_matrix(given["center"])
         tolerance = MOVE_TOLERANCE * _mean_variance(points, origin=anchors[0])
         for iteration in range(1, max_iterations + 1):
-            [fit] = _assign_all(points, [anchors])
+            fit = _fit_from(anchors, *sums.under({0: anchors}))
             if squared_norms(fit.centers - anchors).sum() <= tolerance:
                 break
             anchors = fit.centers
@@ -151,7 +158,7 @@ def quantize(points: VectorSet, count: int, iterations: int, seed: int = SEED) -
     """At most ``count`` centers that sum up all vectors, after a few iterations on all of them."""
     centers = np.unique(collect_matrix(points.sample(count, seed)), axis=0)
     for _ in range(iterations):
-        centers = _assign_all(points, [centers])[0].centers
+        centers = _fit_from(centers, _plain_sums(points, centers)).centers
     return centers
 
 
@@ -173,21 +180,20 @@ def _mean_variance(points: VectorSet, origin: np.ndarray) -> float:
     return max(float(np.mean(squares - means**2)), 0.0)
 
 
-def _assign_all(points: VectorSet, trials: Sequence[np.ndarray]) -> list[Clustering]:
-    """One scan that assigns all vectors under each set of centers and sums them per cluster."""
+def _plain_sums(points: VectorSet, centers: np.ndarray) -> np.ndarray:
+    """What ``ClusterSums`` gives, for centers that still move too far for bounds to help."""
 
     def cluster_sums(batch: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(batch["embedding"])
         counted = np.column_stack([np.ones(len(vectors)), vectors])
-        sums = (group_sums(counted, nearest_rows(vectors, each), len(each)) for each in trials)
-        return np.vstack(list(sums))
-
-    ends = np.cumsum([len(anchors) for anchors in trials])
-    totals = np.split(points.sum(cluster_sums).reshape(ends[-1], -1), ends[:-1])
-    return [
-        Clustering(anchors, group_means(sums[:, 1:], sums[:, 0], anchors), sums[:, 0].astype(int))
-        for anchors, sums in zip(trials, totals)
-    ]
+        return group_sums(counted, nearest_rows(vectors, centers), len(centers))
+
+    return points.sum(cluster_sums).reshape(len(centers), -1)
+
+
+def _fit_from(anchors: np.ndarray, sums: np.ndarray) -> Clustering:
+    sizes = sums[:, 0]
+    return Clustering(anchors, group_means(sums[:, 1:], sizes, anchors), sizes.astype(int))
 
 
 def _next_centers(fit: Clustering, points: VectorSet) -> np.ndarray:

@@ -55,8 +55,13 @@ class VectorSet:
         """One of ``slices`` random parts of about equal size that together hold every row."""
         return self._stored.where(f"pmod(xxhash64({seed}L, {self.key}), {slices}) = {number}")
 
-    def sum(self, partial: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-        """The flattened sum of a fixed-size array over all batches, added up in a tree of tasks."""
+    def sum(
+        self, partial: Callable[[pa.RecordBatch], np.ndarray], derived: DataFrame | None = None
+    ) -> np.ndarray:
+        """The flattened sum of a fixed-size array over all batches, added up in a tree of tasks.
+
+        The batches are those of the vectors, or of a frame ``derived`` from them without a shuffle.
+        """
 
         def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _total(
@@ -68,7 +73,8 @@ class VectorSet:
         def from_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _total(np.frombuffer(cell.as_py()) for batch in batches for cell in batch[0])
 
-        totals, tasks = self.frame.drop(self.key).mapInArrow(from_rows, "total binary"), self._tasks
+        rows = self.frame.drop(self.key) if derived is None else derived
+        totals, tasks = rows.mapInArrow(from_rows, "total binary"), self._tasks
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             gathered = totals.repartition(tasks, F.spark_partition_id())
