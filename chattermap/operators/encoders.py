@@ -1,8 +1,10 @@
 """Encoders: from cleaned text to unit vectors, on the executors. Every text is encoded whole."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -26,21 +28,46 @@ SENTENCE_MODEL = "all-MiniLM-L6-v2"
 MODEL_BATCH_SIZE = 64
 
 
+class Passage(NamedTuple):
+    """A part of text number ``owner``, or all of it, that a model reads whole."""
+
+    tokens: int
+    owner: int
+    text: str
+
+
 @dataclass(frozen=True)
 class SentenceModel:
-    """``encode`` gives a matrix with a row for each text; ``fits`` says if a text is read whole."""
+    """A model that reads a text of up to ``max_tokens`` whole.
+
+    For a list of texts, ``encode`` gives a matrix with a row each and ``count_tokens`` their sizes.
+    """
 
     encode: Callable[[list[str]], np.ndarray]
-    fits: Callable[[str], bool] = lambda text: True
+    count_tokens: Callable[[list[str]], Iterable[int]] = lambda texts: map(len, texts)
+    max_tokens: float = math.inf
+
+    def passages(self, texts: Sequence[str]) -> list[Passage]:
+        """The texts that fit, and halves of halves of the others, from the shortest to the longest.
+
+        All texts are counted in one call, and then all halves of one depth in another.
+        """
+        fitting, waiting = [], list(enumerate(texts))
+        while waiting:
+            counted, waiting = zip(waiting, self.count_tokens([text for _, text in waiting])), []
+            for (owner, text), count in counted:
+                if count <= self.max_tokens or len(text) < 2:
+                    fitting.append(Passage(count, owner, text))
+                else:
+                    waiting += [(owner, half) for half in _halves(text)]
+        return sorted(fitting)
+
 
-    def passages(self, text: str) -> list[str]:
-        """The text itself if it fits; or else halves of it, broken between words where possible."""
-        if len(text) < 2 or self.fits(text):
-            return [text]
-        middle = len(text) // 2
-        space = text.rfind(" ", middle // 2, middle + 1)
-        halves = (text[:space], text[space + 1 :]) if space > 1 else (text[:middle], text[middle:])
-        return [passage for half in halves for passage in self.passages(half)]
+def _halves(text: str) -> tuple[str, str]:
+    """A text broken near its middle, between words where possible."""
+    middle = len(text) // 2
+    space = text.rfind(" ", middle // 2, middle + 1)
+    return (text[:space], text[space + 1 :]) if space > 1 else (text[:middle], text[middle:])
 
 
 class Encoder(ABC):
@@ -185,19 +212,18 @@ def sentence_encoder(
     """An encoder that runs a sentence model in batches. Each worker process loads the model once.
 
     Such models cut off long input. A text that the model would not read to its end is encoded in
-    passages, whose vectors are averaged by length; any other text reaches the model whole.
+    passages, whose vectors are averaged by length; any other text reaches the model whole. A model
+    pads a batch to its longest text, so batches are made of texts of similar length.
     """
     version = uuid4()
 
     def run_model(texts: pa.Array) -> np.ndarray:
         model = per_process("sentence model", version, load_model)
-        split = [model.passages(text) for text in texts.to_pylist()]
-        passages = [passage for pieces in split for passage in pieces]
+        _, owners, passages = map(list, zip(*model.passages(texts.to_pylist())))
         starts = range(0, len(passages), batch_size)
         vectors = np.vstack([model.encode(passages[at : at + batch_size]) for at in starts])
-        lengths = np.array([len(passage) for passage in passages])
-        owners = np.repeat(np.arange(len(split)), [len(pieces) for pieces in split])
-        return group_sums(unit_rows(vectors.astype(float)) * lengths[:, None], owners, len(split))
+        weighted = unit_rows(vectors.astype(float)) * np.array([*map(len, passages)])[:, None]
+        return group_sums(weighted, np.array(owners), len(texts))
 
     return BatchEncoder(f"sentences:{name}", run_model)
 
@@ -211,7 +237,8 @@ def load_pretrained(model: str) -> SentenceModel:
     loaded = SentenceTransformer(model)
     return SentenceModel(
         encode=lambda texts: loaded.encode(texts, batch_size=len(texts), show_progress_bar=False),
-        fits=lambda text: len(loaded.tokenizer(text)["input_ids"]) <= loaded.max_seq_length,
+        count_tokens=lambda texts: map(len, loaded.tokenizer(texts)["input_ids"]),
+        max_tokens=loaded.max_seq_length,
     )
 
 

@@ -1,5 +1,6 @@
 """Encoders and vector sums."""
 
+import itertools
 import os
 import sys
 from types import SimpleNamespace
@@ -39,7 +40,7 @@ def letter_counter(longest: int = 400, largest_batch: int = 64, fail_first: bool
             raise OSError("executor lost")
         return np.array([[text.count(letter) for letter in "abc"] for text in texts])
 
-    return lambda: SentenceModel(model, fits=lambda text: len(text) <= longest)
+    return lambda: SentenceModel(model, max_tokens=longest)
 
 
 @pytest.mark.parametrize("max_bytes", [1 << 20, 0], ids=["broadcast", "joined"])
@@ -79,11 +80,37 @@ def test_a_sentence_model_sees_whole_texts_in_bounded_batches(spark, batch_size)
     assert encode(spark, encoder, texts) == pytest.approx(np.array(expected))
 
 
+def test_sorted_batches_give_the_same_vectors_with_little_padding(sample_dir):
+    sql = "SELECT DISTINCT text FROM posts WHERE text != '' ORDER BY md5(text)"
+    texts, batches, counted = run_sql(sample_dir, sql)["text"].combine_chunks(), [], []
+    plain = letter_counter()()
+
+    def encode_noting(passages: list[str]) -> np.ndarray:
+        batches.append(passages)
+        return plain.encode(passages)
+
+    def count_noting(passages: list[str]) -> list[int]:
+        counted.append(len(passages))
+        return [len(passage) for passage in passages]
+
+    def padded(groups) -> int:
+        return sum(len(group) * max(map(len, group)) for group in groups)
+
+    model = SentenceModel(encode_noting, count_noting, plain.max_tokens)
+    vectors = sentence_encoder("abc", lambda: model)._to_vectors(texts)
+    one_by_one = sentence_encoder("abc", lambda: plain)._to_vectors
+    assert np.allclose(vectors, np.vstack([one_by_one(texts[at:][:1]) for at in range(len(texts))]))
+    unsorted = [passage.text for text in texts.to_pylist() for passage in plain.passages([text])]
+    needed = sum(map(len, unsorted))
+    assert padded(batches) < 1.05 * needed and padded(itertools.batched(unsorted, 64)) > 2 * needed
+    assert counted[0] == len(texts) and len(counted) <= 10
+
+
 def test_a_pretrained_model_splits_by_its_own_tokens_and_needs_its_package(monkeypatch):
     def made_up_model(name):
         return SimpleNamespace(
             encode=lambda texts, **options: (name, texts),
-            tokenizer=lambda text: {"input_ids": text.split()},
+            tokenizer=lambda texts: {"input_ids": [text.split() for text in texts]},
             max_seq_length=256,
         )
 
@@ -91,7 +118,7 @@ def test_a_pretrained_model_splits_by_its_own_tokens_and_needs_its_package(monke
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     model = load_pretrained("small")
     assert model.encode(["text"]) == ("small", ["text"])
-    assert [len(model.passages("word " * words)) for words in (60, 256, 257)] == [1, 1, 2]
+    assert [len(model.passages(["word " * words])) for words in (60, 256, 257)] == [1, 1, 2]
     monkeypatch.setitem(sys.modules, "sentence_transformers", None)
     with pytest.raises(ImportError, match="Install sentence-transformers"):
         load_pretrained("small")
