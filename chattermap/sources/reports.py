@@ -1,11 +1,27 @@
-"""CSV and JSON reports at fixed paths, which any other tool can open directly."""
+"""CSV and JSON reports at fixed paths, which any other tool can open directly.
+
+Reports are published together or not at all. An empty file marks the publication as open. All
+reports are written beside their history, each with a note of the swap to come, and only then
+swapped in, by two renames each. Removing the mark is the one step that makes all of it count.
+
+A swap whose mark is still there is unfinished. Readers of this library then read the earlier report
+from wherever it is, and the next writer, or ``recover``, puts it back at its path.
+"""
 
 import json
+import logging
+from collections.abc import Mapping
+from functools import partial
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chattermap.sources.versions import Versions, hadoop_path, read_text, write_text
+from chattermap.sources.versions import Versions, exists, hadoop_path, read_text, write_text
+from chattermap.sources.workspace import run_together
+
+logger = logging.getLogger(__name__)
 
 FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "lineSep": "\n"},
@@ -25,61 +41,115 @@ FORMAT_OPTIONS = {
 _DESCRIPTION = "_description"
 
 
+class Edition(NamedTuple):
+    """The rows that a report is to hold, and what they were made from."""
+
+    rows: DataFrame
+    origin: str | None = None
+
+
+class _Swap(NamedTuple):
+    """Where the new report waits and where the earlier one goes; None if there is no such one."""
+
+    incoming: str | None
+    outgoing: str | None
+
+
 class Report:
     """A folder of CSV or JSON files that only ever holds one complete report.
 
-    A new report is written among the numbered folders in ``history``. Once it is whole, two renames
-    swap it with the earlier one, so a failed write changes nothing at ``path``.
+    ``name`` is its path within the output folder. A report has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, history: str, file_format: str):
-        self.path = path
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.name = name
+        self.path = f"{folder}/{name}"
         self._spark = spark
-        self._format = file_format
-        self._history = Versions(spark, history)
+        self._format = name.rpartition(".")[2]
+        self._history = Versions(spark, f"{folder}/history/{name}")
+        self._marks = f"{folder}/history/_open"
 
     def exists(self) -> bool:
         """Whether there is something to read."""
-        return self._description() is not None
+        return self._description(self._location()) is not None
 
     def origin(self) -> str | None:
         """What the writer said that the current rows were made from."""
-        return (self._description() or {}).get("origin")
+        return (self._description(self._location()) or {}).get("origin")
 
     def read(self) -> DataFrame:
-        """The rows at ``path``, read with the schema that they were written with."""
-        description = self._description()
+        """The rows of the last finished publication, with the schema they were written with."""
+        location = self._location()
+        description = self._description(location)
         if description is None:
             raise FileNotFoundError(f"No report is published at {self.path}")
         schema = StructType.fromJson(description["schema"])
         options = {**FORMAT_OPTIONS[self._format], "mode": "FAILFAST"}
-        return self._spark.read.load(self.path, self._format, schema, **options)
+        return self._spark.read.load(location, self._format, schema, **options)
 
     def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
         """Publish ``rows`` in place of the current ones and return them as published."""
-        draft = self._history.path(self._history.next())
-        rows.write.save(draft, self._format, **FORMAT_OPTIONS[self._format])
-        description = {"schema": rows.schema.jsonValue(), "origin": origin}
-        write_text(self._spark, f"{draft}/{_DESCRIPTION}", json.dumps(description))
-        retired = self.withdraw()
-        try:
-            self._move(draft, self.path)
-        except Exception:
-            if retired:
-                self._move(retired, self.path)
-            raise
+        publish({self: Edition(rows, origin)})
         return self.read()
 
-    def withdraw(self) -> str | None:
-        """Move the current report, if there is one, into the history, and return where it went."""
-        if not self.exists():
-            return None
-        retired = self._history.path(self._history.next())
-        self._move(self.path, retired)
-        return retired
+    def withdraw(self) -> None:
+        """Move the current report, if there is one, into the history."""
+        publish({self: None})
+
+    def recover(self) -> bool:
+        """Undo an interrupted swap, and say if there was one. This can be interrupted as well."""
+        swap = self._interrupted_swap()
+        if swap is None:
+            return False
+        if swap.incoming and not exists(self._spark, swap.incoming):
+            self._move(self.path, swap.incoming)
+        if swap.outgoing and exists(self._spark, swap.outgoing):
+            self._move(swap.outgoing, self.path)
+        self._history.commit(self._history.next(), {"publication": None})
+        logger.warning("An interrupted publication of %s was undone", self.path)
+        return True
 
-    def _description(self) -> dict | None:
-        text = read_text(self._spark, f"{self.path}/{_DESCRIPTION}")
+    def _prepare(self, edition: Edition | None, publication: str) -> _Swap:
+        """Write the new report and the note of its swap. Nothing changes at ``path`` yet."""
+        self.recover()
+        replaces = self._description(self.path) is not None
+        if not (edition or replaces):
+            return _Swap(None, None)
+        version = self._history.next()
+        note = {"publication": publication, "incoming": bool(edition), "outgoing": replaces}
+        swap = self._swap_of({**note, "version": version})
+        if edition:
+            edition.rows.write.save(swap.incoming, self._format, **FORMAT_OPTIONS[self._format])
+            description = {"schema": edition.rows.schema.jsonValue(), "origin": edition.origin}
+            write_text(self._spark, f"{swap.incoming}/{_DESCRIPTION}", json.dumps(description))
+        self._history.commit(version, note)
+        return swap
+
+    def _carry_out(self, swap: _Swap) -> None:
+        if swap.outgoing:
+            self._move(self.path, swap.outgoing)
+        if swap.incoming:
+            self._move(swap.incoming, self.path)
+
+    def _interrupted_swap(self) -> _Swap | None:
+        note = self._history.current()
+        publication = note and note["publication"]
+        if publication and exists(self._spark, f"{self._marks}/{publication}"):
+            return self._swap_of(note)
+        return None
+
+    def _swap_of(self, note: Mapping[str, Any]) -> _Swap:
+        folder = self._history.path(note["version"])
+        return _Swap(*(f"{folder}/{side}" if note[side] else None for side in _Swap._fields))
+
+    def _location(self) -> str | None:
+        swap = self._interrupted_swap()
+        if swap and (swap.outgoing is None or exists(self._spark, swap.outgoing)):
+            return swap.outgoing
+        return self.path
+
+    def _description(self, location: str | None) -> dict | None:
+        text = location and read_text(self._spark, f"{location}/{_DESCRIPTION}")
         return text and json.loads(text)
 
     def _move(self, source: str, target: str) -> None:
@@ -89,3 +159,29 @@ class Report:
             raise FileExistsError(f"{target} is in the way, and is no report of this library")
         if not (files.mkdirs(new.getParent()) and files.rename(old, new)):
             raise OSError(f"Could not move {source} to {target}")
+
+
+def publish(editions: Mapping[Report, Edition | None]) -> None:
+    """Replace some reports of one output folder and withdraw others: all of them, or none."""
+    first = next(iter(editions))
+    spark, publication = first._spark, uuid4().hex
+    mark = f"{first._marks}/{publication}"
+    write_text(spark, mark, "")
+    try:
+        drafts = (partial(report._prepare, editions[report], publication) for report in editions)
+        for report, swap in zip(editions, run_together(spark, drafts)):
+            report._carry_out(swap)
+        files, path = hadoop_path(spark, mark)
+        if not files.delete(path, False):
+            raise OSError(f"Could not remove {mark}")
+    except BaseException:
+        for report in editions:
+            report.recover()
+        raise
+
+
+def reports_in(spark: SparkSession, folder: str) -> list[Report]:
+    """Every report that was ever published in an output folder, or was about to be."""
+    files, pattern = hadoop_path(spark, f"{folder}/history/{{*,*/*}}.{{csv,json}}")
+    histories = (status.getPath().toString() for status in files.globStatus(pattern) or [])
+    return [Report(spark, folder, path.rpartition("/history/")[2]) for path in histories]

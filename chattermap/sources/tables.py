@@ -2,16 +2,15 @@
 
 import math
 from collections.abc import Callable, Iterable, Mapping
-from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chattermap.sources.reports import Report
+from chattermap.sources.reports import Edition, Report, publish, reports_in
 from chattermap.sources.versions import Versions
-from chattermap.sources.workspace import materialize, run_together, scratch_folder
+from chattermap.sources.workspace import materialize, scratch_folder
 
 # This many parts that hold equally many batches are rewritten as one.
 PARTS_PER_COMPACTION = 8
@@ -210,9 +209,16 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark, "output")
 
-    def replace_all(self, results: Mapping[Table | Report, DataFrame]) -> None:
-        """Replace several independent tables and reports side by side."""
-        run_together(self.spark, (partial(table.replace, rows) for table, rows in results.items()))
+    def replace_all(self, reports: Mapping[Report, DataFrame]) -> None:
+        """Replace several reports together. If that fails or stops, none is replaced."""
+        publish({report: Edition(rows) for report, rows in reports.items()})
+
+    def recover(self) -> list[str]:
+        """Undo what an interrupted publication did, and name the reports concerned.
+
+        No job may be publishing into the folder meanwhile.
+        """
+        return [report.name for report in reports_in(self.spark, self.folder) if report.recover()]
 
     def table(self, name: str) -> Table:
         """A Parquet table."""
@@ -236,5 +242,4 @@ class Output:
 
     def _report(self, name: str, file_format: str) -> Report:
         path = f"{REPORT_FOLDERS.get(name, '')}{name}.{file_format}"
-        history = f"{self.folder}/history/{path}"
-        return Report(self.spark, f"{self.folder}/{path}", history, file_format)
+        return Report(self.spark, self.folder, path)

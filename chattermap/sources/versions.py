@@ -18,10 +18,16 @@ _VERSION_NAME = re.compile(r"v\d{8}")
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location, so that any storage Spark can use works."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    files, path = hadoop_path(spark, location)
+    return files.exists(path)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small new file."""
     files, path = hadoop_path(spark, location)
@@ -75,11 +81,12 @@ class Versions:
 
     def current(self) -> dict[str, Any] | None:
         """The manifest of the latest finished write, if there is one."""
-        for version in sorted(self._names(), reverse=True):
-            text = read_text(self._spark, f"{self.path(version)}/{MANIFEST}")
-            if text is not None:
-                return json.loads(text)
-        return None
+        return next(filter(None, map(self.manifest, sorted(self._names(), reverse=True))), None)
+
+    def manifest(self, version: str) -> dict[str, Any] | None:
+        """The manifest of a version, if its write has finished."""
+        text = read_text(self._spark, f"{self.path(version)}/{MANIFEST}")
+        return None if text is None else json.loads(text)
 
     def commit(self, version: str, manifest: dict[str, Any]) -> None:
         """Make a fully written version the current one."""

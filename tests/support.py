@@ -1,14 +1,21 @@
 """Helpers for comparing results and for working them out by brute force."""
 
+import itertools
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from chattermap.sources.reports import Report
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a dataset folder."""
@@ -80,6 +87,20 @@ def json_records(report) -> list[dict]:
     return [json.loads(line) for line in report_text(report).split("\n") if line]
 
 
+@contextmanager
+def killed_after(renames: int) -> Iterator[None]:
+    """Let a block move that many reports, and then stop it so that it can clean nothing up."""
+    move, moves = Report._move, itertools.count()
+
+    def move_or_die(report: Report, source: str, target: str) -> None:
+        if next(moves) >= renames:
+            raise SystemExit
+        move(report, source, target)
+
+    with mock.patch.object(Report, "_move", move_or_die), pytest.raises(SystemExit):
+        yield
+
+
 def plan_of(frame: DataFrame) -> str:
     """A frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
