@@ -7,7 +7,7 @@ from chattermap.functions.columns import pin_column
 from chattermap.functions.vectors import weighted_mean
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.encoders import Encoder
-from chattermap.operators.skew import KeyLoad, co_locate
+from chattermap.operators.skew import KeyLoad, KeyLoads, co_locate
 from chattermap.operators.timelines import posts_by
 from chattermap.operators.vector_sums import mean_vector
 
@@ -18,14 +18,16 @@ def directed_vectors(posts: DataFrame, encoder: Encoder) -> DataFrame:
     return encoded.where("exists(embedding, value -> value != 0)")
 
 
-def author_vector_sums(posts: DataFrame, encoder: Encoder) -> DataFrame:
+def author_vector_sums(
+    posts: DataFrame, encoder: Encoder, loads: KeyLoads | None = None
+) -> DataFrame:
     """The sum and number of the vectors of each known author's usable posts.
 
     Texts are far smaller than their vectors, so they are brought together by author before they
     are encoded, and hardly more than one sum per author is shuffled afterwards.
     """
     texts = posts.where("fid IS NOT NULL AND has_text").select("fid", "text")
-    by_author = co_locate(texts, KeyLoad.measure(posts, "fid"))
+    by_author = co_locate(texts, KeyLoad.of(posts, "fid", loads))
     return encoder.sum_by(usable_posts(by_author), "fid")
 
 
@@ -35,9 +37,9 @@ def author_means(sums: DataFrame) -> DataFrame:
     return means.toDF("user_id", "embedding", "cast_count")
 
 
-def user_embeddings(posts: DataFrame, encoder: Encoder) -> DataFrame:
+def user_embeddings(posts: DataFrame, encoder: Encoder, loads: KeyLoads | None = None) -> DataFrame:
     """The mean vector of each author's usable posts. It is not scaled back to length 1."""
-    return author_means(author_vector_sums(posts, encoder))
+    return author_means(author_vector_sums(posts, encoder, loads))
 
 
 def merge_embeddings(saved: DataFrame, added: DataFrame) -> DataFrame:

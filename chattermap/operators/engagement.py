@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chattermap.functions.columns import aggregates, pin_column
 from chattermap.functions.scores import IS_LIKE, IS_RECAST, engagement_score
-from chattermap.operators.skew import KeyLoad
+from chattermap.operators.skew import KeyLoad, KeyLoads
 
 REACTION_COUNTS = ("total_reactions", "likes_count", "recasts_count")
 COUNTS = (*REACTION_COUNTS, "reply_count")
@@ -57,16 +57,20 @@ def with_score(joined: DataFrame) -> DataFrame:
     return joined.fillna(0, COUNTS).withColumn("engagement_score", engagement_score())
 
 
-def with_engagement(posts: DataFrame, counts: DataFrame) -> DataFrame:
+def with_engagement(
+    posts: DataFrame, counts: DataFrame, loads: KeyLoads | None = None
+) -> DataFrame:
     """The posts that have text, each with the counts and the score of its key. Repeats stay."""
     # Measured before the filter, so that this scan leaves the texts unread.
-    load = KeyLoad.measure(posts, "post_key")
+    load = KeyLoad.of(posts, "post_key", loads)
     return with_score(load.join(posts.where("has_text"), counts, "left"))
 
 
-def post_engagement(posts: DataFrame, reactions: DataFrame) -> DataFrame:
+def post_engagement(
+    posts: DataFrame, reactions: DataFrame, loads: KeyLoads | None = None
+) -> DataFrame:
     """``with_engagement`` for all posts, counted over the whole tables."""
-    return with_engagement(posts, engagement_counts(posts, reactions))
+    return with_engagement(posts, engagement_counts(posts, reactions), loads)
 
 
 def unmatched_engagement(posts: DataFrame, counts: DataFrame) -> DataFrame:

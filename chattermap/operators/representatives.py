@@ -9,7 +9,7 @@ from chattermap.functions.times import iso_text
 from chattermap.operators.centers import with_center_similarity
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.encoders import Encoder
-from chattermap.operators.skew import join_small, semi_join, top_per_group
+from chattermap.operators.skew import KeyLoads, join_small, semi_join, top_per_group
 from chattermap.operators.timelines import top_posts_per_user
 from chattermap.operators.vector_set import SEED
 from chattermap.sources.workspace import materialize
@@ -69,6 +69,7 @@ def representative_posts(
     encoder: Encoder,
     count: int = POSTS_PER_CLUSTER,
     seed: int = SEED,
+    loads: KeyLoads | None = None,
 ) -> DataFrame:
     """Sample members, shortlist their most engaging posts and keep those most like the center.
 
@@ -77,9 +78,9 @@ def representative_posts(
     members = materialize(_draw(clusters, USERS_PER_CLUSTER, seed)).selectExpr(
         "cluster", "sampled_users", "explode(sampled_users) AS fid"
     )
-    written = materialize(join_small(posts, members, "fid"))
+    written = materialize(join_small(posts, members, "fid", loads=loads))
     # Catalyst moves this semi-join below the counting, so other posts' reactions are not shuffled.
-    shortlists = top_posts_per_user(written, semi_join(counts, written, "post_key"))
+    shortlists = top_posts_per_user(written, semi_join(counts, written, "post_key"), loads=loads)
     encoded = encoder.encode(shortlists.withColumnRenamed("rank", "user_rank"))
     order = [rounded("similarity").desc(), *ascending("hash", "fid", "user_rank")]
     return top_per_group(with_center_similarity(encoded, centers), "cluster", order, count).select(

@@ -4,10 +4,11 @@ A bot, a viral post or a blank hash can be a third of a table. Aggregations abso
 side; joins and windows do not, so they go through these helpers. No row is ever dropped.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +40,12 @@ class KeyLoad:
     @classmethod
     def measure(cls, frame: DataFrame, key: str, min_rows: int | None = None) -> "KeyLoad":
         """Count a frame's rows per bucket of ``key``. No bucket of up to ``min_rows`` is split."""
-        partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(MIN_KEY_BUCKETS, BUCKETS_PER_PARTITION * partitions)
-        counts = dict(frame.groupBy(F.expr(_bucket(key, buckets))).count().collect())
-        rows = sum(counts.values())
-        fair = max(min_rows or MIN_ROWS_PER_SALT, 2 * rows / buckets)
-        heavy = {bucket: math.ceil(size / fair) for bucket, size in counts.items() if size > fair}
-        return cls(key, rows, heavy, buckets)
+        return KeyLoads(frame, [key], min_rows)[key]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, known: "KeyLoads | None") -> "KeyLoad":
+        """The ``known`` load of the table that the rows are taken from, or else their own."""
+        return known[key] if known else cls.measure(rows, key)
 
     @property
     def join_keys(self) -> list[str]:
@@ -75,6 +75,35 @@ class KeyLoad:
         return f"coalesce(try_element_at(map({entries}), {_bucket(self.key, self.buckets)}), 1)"
 
 
+class KeyLoads:
+    """The loads of several keys of one table, measured in one scan when the first is needed.
+
+    They serve any selection of the table's rows too, in which no key is heavier than in the whole.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], min_rows: int | None = None):
+        self._table, self._keys, self._min_rows = table, keys, min_rows
+
+    def __getitem__(self, key: str) -> KeyLoad:
+        return self._loads[key]
+
+    @cached_property
+    def _loads(self) -> dict[str, KeyLoad]:
+        partitions = int(self._table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(MIN_KEY_BUCKETS, BUCKETS_PER_PARTITION * partitions)
+        slots = (f"{n * buckets} + {_bucket(key, buckets)}" for n, key in enumerate(self._keys))
+        counts = self._table.selectExpr(f"stack({len(self._keys)}, {', '.join(slots)}) AS slot")
+        counts = counts.groupBy("slot").count().toArrow()
+        sizes = np.zeros((len(self._keys), buckets), np.int64)
+        sizes.flat[np.asarray(counts["slot"])] = np.asarray(counts["count"])
+        rows = int(sizes[0].sum())
+        fair = max(self._min_rows or MIN_ROWS_PER_SALT, 2 * rows / buckets)
+        return {
+            key: KeyLoad(key, rows, {b: n for b, n in enumerate(salts) if n > 1}, buckets)
+            for key, salts in zip(self._keys, np.ceil(sizes / fair).astype(int).tolist())
+        }
+
+
 def _bucket(key: str, buckets: int) -> str:
     return f"pmod(xxhash64({key}), {buckets})"
 
@@ -91,9 +120,11 @@ def co_locate(rows: DataFrame, load: KeyLoad) -> DataFrame:
     return gathered.drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", loads: KeyLoads | None = None
+) -> DataFrame:
     """Join rows with possibly hot keys to a lookup of any size that has one row per key."""
-    return KeyLoad.measure(rows, key).join(rows, lookup, how)
+    return KeyLoad.of(rows, key, loads).join(rows, lookup, how)
 
 
 def join_small(
@@ -102,6 +133,7 @@ def join_small(
     key: str,
     how: str = "inner",
     max_rows: int = MAX_BROADCAST_ROWS,
+    loads: KeyLoads | None = None,
 ) -> DataFrame:
     """Like ``join_lookup``, but broadcast the lookup if a count shows that it is small.
 
@@ -109,17 +141,21 @@ def join_small(
     """
     if lookup.count() <= max_rows:
         return rows.join(F.broadcast(lookup), key, how)
-    return join_lookup(rows, lookup, key, how)
+    return join_lookup(rows, lookup, key, how, loads)
 
 
 def semi_join(
-    rows: DataFrame, wanted: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame,
+    wanted: DataFrame,
+    key: str,
+    max_rows: int = MAX_BROADCAST_ROWS,
+    loads: KeyLoads | None = None,
 ) -> DataFrame:
     """The rows whose key is in a stored frame. If that is small, the rows are only scanned."""
     keys = wanted.select(key)
     if keys.count() <= max_rows:
         return rows.join(F.broadcast(keys), key, "left_semi")
-    return join_lookup(rows, keys.distinct(), key, "left_semi")
+    return join_lookup(rows, keys.distinct(), key, "left_semi", loads)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

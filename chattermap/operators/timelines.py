@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chattermap.functions.columns import ascending
 from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.engagement import with_engagement
-from chattermap.operators.skew import rank_in_group, semi_join, top_per_group
+from chattermap.operators.skew import KeyLoads, rank_in_group, semi_join, top_per_group
 
 POSTS_PER_USER = 10
 
@@ -15,9 +15,9 @@ def _newest_first() -> list[Column]:
     return [F.desc_nulls_last("datetime"), *ascending("hash", "text")]
 
 
-def posts_by(posts: DataFrame, authors: DataFrame) -> DataFrame:
+def posts_by(posts: DataFrame, authors: DataFrame, loads: KeyLoads | None = None) -> DataFrame:
     """The posts of the given authors, a stored frame with a ``fid``."""
-    return semi_join(posts, authors, "fid")
+    return semi_join(posts, authors, "fid", loads=loads)
 
 
 def busiest_author(posts: DataFrame) -> int | None:
@@ -26,21 +26,21 @@ def busiest_author(posts: DataFrame) -> int | None:
     return rows.selectExpr("min(struct(-count, fid)).fid").first()[0]
 
 
-def timelines(posts: DataFrame, counts: DataFrame) -> DataFrame:
+def timelines(posts: DataFrame, counts: DataFrame, loads: KeyLoads | None = None) -> DataFrame:
     """All usable posts with their engagement, ranked from newest to oldest within each author.
 
     For one author's timeline, filter ``posts`` on ``fid``; the filter reaches the scan.
     """
     columns = ["hash", "text", "datetime", "cleaned_text"]
     columns += ["likes_count", "recasts_count", "reply_count"]
-    engaged = usable_posts(with_engagement(posts.where("fid IS NOT NULL"), counts))
+    engaged = usable_posts(with_engagement(posts.where("fid IS NOT NULL"), counts, loads))
     ranked = rank_in_group(engaged.select("fid", *columns), "fid", _newest_first())
     return ranked.select("fid", "rank", *columns)
 
 
 def top_posts_per_user(
-    posts: DataFrame, counts: DataFrame, count: int = POSTS_PER_USER
+    posts: DataFrame, counts: DataFrame, count: int = POSTS_PER_USER, loads: KeyLoads | None = None
 ) -> DataFrame:
     """Each author's ``count`` usable posts with the highest engagement score, newer ones first."""
-    engaged = usable_posts(with_engagement(posts.where("fid IS NOT NULL"), counts))
+    engaged = usable_posts(with_engagement(posts.where("fid IS NOT NULL"), counts, loads))
     return top_per_group(engaged, "fid", [F.desc("engagement_score"), *_newest_first()], count)

@@ -50,8 +50,8 @@ def user_embeddings(
 ) -> DataFrame:
     """Store the top authors' mean vectors as ``user_embeddings``, and report how many there are."""
     data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    posts = posts_by(data.posts, materialize(rank_authors(data)))
-    vectors = embeddings.user_embeddings(posts, encoder_for(data, encoder))
+    posts = posts_by(data.posts, materialize(rank_authors(data)), data.post_loads)
+    vectors = embeddings.user_embeddings(posts, encoder_for(data, encoder), data.post_loads)
     stored = output.table("user_embeddings").replace(vectors)
     output.csv("embedding_totals").replace(embeddings.embedding_totals(stored))
     return stored

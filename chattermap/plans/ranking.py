@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.operators import ranking, sketches
-from chattermap.operators.engagement import post_engagement, with_engagement
+from chattermap.operators.engagement import engagement_counts, post_engagement, with_engagement
 from chattermap.operators.ranking import MIN_POSTS, TOP_USERS
 from chattermap.plans.engagement import ENGAGED_POSTS_SQL
 from chattermap.sources.inputs import Dataset
@@ -19,9 +19,8 @@ def rank_authors(
 ) -> DataFrame:
     """The ranking of a dataset's authors, from engagement ``counts`` if those are at hand."""
     if counts is None:
-        engaged = post_engagement(data.posts, data.reactions)
-    else:
-        engaged = with_engagement(data.posts, counts)
+        counts = engagement_counts(data.posts, data.reactions)
+    engaged = with_engagement(data.posts, counts, data.post_loads)
     return ranking.top_users(ranking.user_metrics(engaged, min_posts), count)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 
 from chattermap.functions.keys import post_key, target_hash, target_key
 from chattermap.functions.times import event_time
+from chattermap.operators.skew import KeyLoads
+from chattermap.sources.versions import describe_files
 
 
 class InputError(ValueError):
@@ -117,15 +120,33 @@ def normalise_reactions(reactions: DataFrame) -> DataFrame:
     )
 
 
+class Period(NamedTuple):
+    """The rows from ``timestamp_s`` ``since`` on and ``before`` another. None leaves an end open.
+
+    Rows without a time count as the latest, so periods that follow each other leave none out.
+    """
+
+    since: int | None = None
+    before: int | None = None
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows within the period. The condition reaches the scan."""
+        if self.since is not None:
+            table = table.where(f"timestamp_s >= {self.since} OR timestamp_s IS NULL")
+        return table if self.before is None else table.where(f"timestamp_s < {self.before}")
+
+
 class Dataset:
     """The input tables, each read and validated on first use.
 
     A table is at ``<folder>/<name>.parquet`` unless a keyword gives its path, as in
-    ``Dataset(spark, folder, posts="/exports/casts.parquet")``.
+    ``Dataset(spark, folder, posts="/exports/casts.parquet")``. With a ``period``, only the posts
+    and reactions within it are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **paths: str):
+    def __init__(self, spark: SparkSession, folder: str, period: Period = Period(), **paths: str):
         self.spark = spark
+        self.period = period
         self._folder = str(folder).rstrip("/")
         self._paths = paths
 
@@ -133,14 +154,25 @@ class Dataset:
         """Where a table is stored."""
         return self._paths.get(table, f"{self._folder}/{table}.parquet")
 
+    def describe(self) -> list:
+        """What tells these posts and reactions from others: their files, and the period if any."""
+        files = [describe_files(self.spark, self.path(table)) for table in ("posts", "reactions")]
+        return files if self.period == Period() else [*files, list(self.period)]
+
     def _read(self, table: str, fields: Sequence[Field]) -> DataFrame:
-        return read_table(self.spark, self.path(table), fields)
+        rows = read_table(self.spark, self.path(table), fields)
+        return self.period.rows_of(rows) if _TIME in fields else rows
 
     @cached_property
     def posts(self) -> DataFrame:
         """One row per delivery of a post, normalised."""
         return normalise_posts(self._read("posts", POST_FIELDS))
 
+    @cached_property
+    def post_loads(self) -> KeyLoads:
+        """The heavy post keys and authors, found in one scan that all joins of a job share."""
+        return KeyLoads(self.posts, ["post_key", "fid"])
+
     @cached_property
     def reactions(self) -> DataFrame:
         """One row per delivery of a reaction, normalised. ``fid`` is null if it is not stored."""

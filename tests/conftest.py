@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from chattermap.session import build_session
+from chattermap.sources.inputs import Dataset
 from chattermap.sources.tables import Output
 from tests import datasets
 
@@ -45,6 +48,21 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scans(spark, monkeypatch) -> dict[str, Accumulator]:
+    """How many times each input table that was opened has been read through."""
+    counters, read = {}, Dataset._read
+
+    def read_counting(data: Dataset, table: str, fields):
+        rows = read(data, table, fields)
+        share = 1 / rows.count()
+        scanned = counters.setdefault(table, spark.sparkContext.accumulator(0.0))
+        return rows.where(F.udf(lambda: not scanned.add(share), "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(Dataset, "_read", read_counting)
+    return counters
+
+
 @pytest.fixture
 def output(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from chattermap.operators import skew
 from chattermap.plans import embeddings, network, ranking, timelines
+from chattermap.plans.analysis import Options, TopicAnalysis
+from chattermap.sources.inputs import Dataset
+from chattermap.sources.tables import Output
 from tests.support import assert_same_rows, plan_of, run_sql
 
 ROWS = 24_000
@@ -54,6 +57,35 @@ def test_a_salted_piece_stays_below_a_mean_task(spark, settings, monkeypatch):
     assert max(skew.KeyLoad.measure(hot_rows(spark), "key").salts.values()) >= 4 * 100 / 2
 
 
+def test_several_keys_are_measured_in_one_scan_as_each_would_be_alone(spark, odd_dir, scans):
+    data = Dataset(spark, odd_dir)
+    together = [data.post_loads[key] for key in ("post_key", "fid")]
+    assert scans["posts"].value == pytest.approx(1) and all(load.salts for load in together)
+    assert together == [skew.KeyLoad.measure(data.posts, load.key) for load in together]
+
+
+def ranking_to_representatives(spark, data_dir: str) -> None:
+    analysis = TopicAnalysis(Dataset(spark, data_dir), Output(spark), Options(clusters=2))
+    ranked = analysis.ranking()
+    embedded = analysis.embedding(ranked)
+    analysis.representatives(ranked, embedded, analysis.clustering(embedded))
+
+
+@pytest.mark.parametrize(
+    "job", [embeddings.user_embeddings, timelines.user_posts, ranking_to_representatives]
+)
+def test_all_joins_of_a_job_share_one_probe_of_the_posts(spark, odd_dir, monkeypatch, job):
+    probes, load_of = [], skew.KeyLoads.__getitem__
+
+    def noting(loads: skew.KeyLoads, key: str) -> skew.KeyLoad:
+        probes.append(loads)
+        return load_of(loads, key)
+
+    monkeypatch.setattr(skew.KeyLoads, "__getitem__", noting)
+    job(spark, odd_dir)
+    assert len(probes) > len(set(probes)) == 1
+
+
 def test_co_locating_splits_a_hot_key_only(spark):
     rows = hot_rows(spark)
     gathered = skew.co_locate(rows, skew.KeyLoad.measure(rows, "key"))
