@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from chattermap.operators import timelines
 from chattermap.operators.engagement import engagement_counts
 from chattermap.operators.skew import semi_join
+from chattermap.operators.timeline_store import TimelineStore
 from chattermap.plans.cleaning import CLEANED_TEXT_SQL
 from chattermap.plans.engagement import ENGAGED_POSTS_SQL
 from chattermap.plans.ranking import TOP_USERS_SQL, rank_authors
 from chattermap.sources.inputs import Dataset
+from chattermap.sources.tables import Output
 from chattermap.sources.workspace import materialize
 
 
@@ -18,16 +20,37 @@ def user_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     counts = materialize(engagement_counts(data.posts, data.reactions))
     authors = materialize(rank_authors(data, counts=counts))
-    return timelines.timelines(timelines.posts_by(data.posts, authors), counts)
+    posts = timelines.posts_by(data.posts, authors, data.post_loads)
+    return timelines.timelines(posts, counts, data.post_loads)
 
 
-def user_timeline(spark: SparkSession, data_dir: str, fid: int | None = None) -> DataFrame:
+def current_timelines(data: Dataset, output: Output) -> TimelineStore:
+    """The stored timelines of all authors, which are built first if the inputs have changed."""
+    store, inputs = TimelineStore(output), data.describe()
+    if store.origin() != inputs:
+        counts = engagement_counts(data.posts, data.reactions)
+        ranked = timelines.timelines(data.posts, counts, data.post_loads)
+        store.replace(ranked, data.post_loads["fid"].rows, inputs)
+    return store
+
+
+def timeline_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every author's timeline for quick lookups by ``user_timeline``, and return them all."""
+    return current_timelines(Dataset(spark, data_dir), Output(spark, output_dir)).read()
+
+
+def user_timeline(
+    spark: SparkSession, data_dir: str, fid: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """One author's usable posts, newest first; by default those of the author with the most rows.
 
-    The author need not be popular, and an unknown one has no rows.
+    The author need not be popular, and an unknown one has no rows. With an output folder, the first
+    lookup stores all timelines there, and later ones read no post or reaction until those change.
     """
     data = Dataset(spark, data_dir)
     fid = timelines.busiest_author(data.posts) if fid is None else fid
+    if output_dir:
+        return current_timelines(data, Output(spark, output_dir)).timeline(fid)
     written = materialize(data.posts.where(F.col("fid") == fid))
     # Catalyst moves this semi-join below the counting, so other posts' reactions are not shuffled.
     counts = semi_join(engagement_counts(data.posts, data.reactions), written, "post_key")
@@ -53,6 +76,8 @@ SELECT fid, row_number() OVER (PARTITION BY fid ORDER BY datetime DESC, hash, te
        hash, text, datetime, cleaned_text, likes_count, recasts_count, reply_count
 FROM ({USABLE_ENGAGED_POSTS_SQL})"""
 
+ALL_TIMELINES_SQL = f"{_TIMELINES_SQL} WHERE fid IS NOT NULL"
+
 USER_POSTS_SQL = f"{_TIMELINES_SQL} WHERE fid IN (SELECT fid FROM ({TOP_USERS_SQL}))"
 
 USER_TIMELINE_SQL = f"""{_TIMELINES_SQL} WHERE fid = (

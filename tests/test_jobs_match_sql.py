@@ -68,6 +68,7 @@ SQL_OF_JOB = {
     stores.cluster_labels_upsert: labels.LATEST_THEMES_SQL,
     stores.user_embeddings_merge: stores.USER_EMBEDDINGS_MERGE_SQL,
     stores.vector_tables: stores.VECTOR_TABLES_SQL,
+    timelines.timeline_store: timelines.ALL_TIMELINES_SQL,
     timelines.top_posts_per_user: timelines.TOP_POSTS_PER_USER_SQL,
     timelines.user_posts: timelines.USER_POSTS_SQL,
     timelines.user_timeline: timelines.USER_TIMELINE_SQL,
