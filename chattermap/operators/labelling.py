@@ -1,7 +1,7 @@
 """Ask a language model for each cluster's topics and read its answers."""
 
 import time
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -24,13 +24,14 @@ _OUTCOME_SCHEMA = pa.schema(
 )
 
 
-def ask_model(requests: DataFrame, client: ModelClient) -> DataFrame:
+def ask_model(requests: DataFrame, client: ModelClient, carried: Sequence[str] = ()) -> DataFrame:
     """One answer per request, after as many tries as it takes or the client allows.
 
-    A request that fails keeps its row, with ``labelled`` false and the last ``error``. Every action
-    on the result calls the model again, so store it before using it.
+    A request that fails keeps its row, with ``labelled`` false and the last ``error``. Its keys and
+    the ``carried`` columns stay with it. Every action on the result calls the model again, so store
+    it before using it.
     """
-    keys = request_keys(requests)
+    keys = [*request_keys(requests), *carried]
     call, wait, max_tries = client.call, client.retry_wait, client.max_tries
 
     def ask(request: Mapping[str, Any]) -> dict[str, Any]:

@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.operators import labelling
+from chattermap.operators.answer_store import AnswerStore
+from chattermap.operators.encoders import Encoder
 from chattermap.operators.model_clients import (
     ModelClient,
     hosted_client,
@@ -13,9 +15,10 @@ from chattermap.operators.model_clients import (
 )
 from chattermap.operators.prompts import check_reply_limits
 from chattermap.plans.cleaning import TOKEN_SQL
-from chattermap.plans.representatives import topic_prompts
+from chattermap.plans.representatives import cluster_prompts
 from chattermap.sources.inputs import Dataset
 from chattermap.sources.tables import Output
+from chattermap.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -34,13 +37,14 @@ def run_labelling(
 ) -> DataFrame | None:
     """Ask the model, store its answers and report on them. Without a client, do nothing.
 
-    Writes the table ``model_answers``, which is returned so that no later step repeats a call, and
-    the reports ``cluster_topics`` and ``cluster_themes``.
+    Answers are kept in the table ``model_answers``, so no later step repeats a call, and a rerun
+    asks only about failed and changed requests. The reports are ``cluster_topics`` and
+    ``cluster_themes``.
     """
     if client is None:
         logger.warning("No model client was given, so no cluster is labelled")
         return None
-    answers = output.table("model_answers").replace(labelling.ask_model(requests, client))
+    answers = AnswerStore(output).ask(requests, client)
     output.replace_all(
         {
             output.json("cluster_topics"): labelling.topic_records(answers),
@@ -69,11 +73,42 @@ def label_clusters_hosted(
     client: ModelClient | None = None,
 ) -> DataFrame:
     """``run_labelling`` for each saved cluster's prompt, by default with the configured model."""
+    client, data = _needed(spark, client), Dataset(spark, data_dir)
+    answers = run_labelling(cluster_prompts(data), client, Output(spark, output_dir))
+    return labelling.label_outcomes(answers)
+
+
+def relabel(
+    data: Dataset, output: Output, client: ModelClient, encoder: Encoder | None = None
+) -> DataFrame:
+    """Rebuild every saved cluster's prompt, and ask only about the new, changed and unanswered.
+
+    Each cluster with a prompt has a row: the posts quoted, this pass's ``attempts``, and the stored
+    theme and topics, with the pass that gave them and whether they are ``stale``.
+    """
+    prompts = materialize(cluster_prompts(data, encoder))
+    return prompts.join(run_labelling(prompts, client, output), "cluster").select(
+        "cluster", "post_block", "attempts", "labelled_in", "stale", "theme", "topics"
+    )
+
+
+def relabel_changed_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoder: Encoder | None = None,
+    client: ModelClient | None = None,
+) -> DataFrame:
+    """Keep themes current as posts come in, without asking the model the same thing twice."""
+    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
+    return relabel(data, output, _needed(spark, client), encoder)
+
+
+def _needed(spark: SparkSession, client: ModelClient | None) -> ModelClient:
     client = client or configured_client(spark)
     if client is None:
         raise ValueError(f"Pass a client, or set {MODEL_URL_SETTING} and {MODEL_NAME_SETTING}")
-    answers = run_labelling(topic_prompts(spark, data_dir), client, Output(spark, output_dir))
-    return labelling.label_outcomes(answers)
+    return client
 
 
 def extract_topic_json(spark: SparkSession, data_dir: str) -> DataFrame:

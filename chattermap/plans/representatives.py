@@ -73,9 +73,15 @@ def representative_posts(
     return chosen.drop("cleaned_text", "likes_count", "recasts_count", "reply_count")
 
 
+def cluster_prompts(data: Dataset, encoder: Encoder | None = None) -> DataFrame:
+    """The prompt of each of a dataset's saved clusters that has posts."""
+    scored = _scored_posts(data, saved_centers(data), encoder)
+    return prompts.topic_prompts(representatives.central_posts(scored))
+
+
 def topic_prompts(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
     """One language-model prompt per cluster, quoting its most typical posts."""
-    return prompts.topic_prompts(central_posts(spark, data_dir, encoder))
+    return cluster_prompts(Dataset(spark, data_dir), encoder)
 
 
 def json_reports(
