@@ -16,7 +16,7 @@ from chattermap.plans.embeddings import encoder_for
 from chattermap.plans.labels import MODEL_NAME_SETTING, MODEL_URL_SETTING, configured_client
 from chattermap.plans.saved_clusters import saved_centers
 from chattermap.session import build_session
-from chattermap.sources.inputs import Dataset, InputError
+from chattermap.sources.inputs import Dataset, InputError, Period
 from chattermap.sources.tables import Output
 from chattermap.streaming import engagement, posts, reactions
 from chattermap.streaming.inputs import FILES_PER_BATCH, stream_posts, stream_reactions
@@ -70,6 +70,11 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     ).run()
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    restored = Output(spark, args.output_dir).recover()
+    print(f"Restored {', '.join(restored)}" if restored else "No publication was interrupted")
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     result = args.job(spark, **_chosen(args.job, args))
     Output(spark, args.output_dir).table(f"{args.job.__name__}_result").replace(result).show()
@@ -105,6 +110,13 @@ def _parser() -> argparse.ArgumentParser:
         "--reuse", nargs="+", default=(), choices=(*STAGES, "all"), help="load these if saved"
     )
 
+    analyse.add_argument("--since", type=int, help="read rows from this timestamp_s on")
+    analyse.add_argument("--before", type=int, help="read rows before this timestamp_s")
+
+    recover = commands.add_parser("recover", **_described(Output.recover))
+    recover.set_defaults(command=_recover)
+    _add_output(recover)
+
     run = commands.add_parser("run", help="Run one batch job and store its result.")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in batch_jobs().items():
@@ -125,10 +137,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable, command: Call
     """The two folders, and an option for each of the job's simple optional parameters."""
     parser.set_defaults(job=job, command=command)
     parser.add_argument("data_dir", help="folder with posts.parquet, reactions.parquet and so on")
-    parser.add_argument("output_dir", help="folder for tables, reports and saved state")
-    parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE"
-    )
+    _add_output(parser)
     converters = {int: int, int | None: int, float: float, str | None: str}
     for name, parameter in _parameters(job).items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
@@ -141,6 +150,13 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable, command: Call
             parser.add_argument(flag, type=convert, default=default, help=f"default: {shown}")
 
 
+def _add_output(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("output_dir", help="folder for tables, reports and saved state")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as NAME=VALUE"
+    )
+
+
 def _add_input_paths(parser: argparse.ArgumentParser) -> None:
     for table in _STREAM_READERS:
         parser.add_argument(f"--{table}", metavar="PATH", help=f"read {table} from here instead")
@@ -148,7 +164,7 @@ def _add_input_paths(parser: argparse.ArgumentParser) -> None:
 
 def _dataset(spark: SparkSession, args: argparse.Namespace) -> Dataset:
     paths = {table: path for table in _STREAM_READERS if (path := getattr(args, table))}
-    return Dataset(spark, args.data_dir, **paths)
+    return Dataset(spark, args.data_dir, Period(**_chosen(Period, args)), **paths)
 
 
 def _setting(text: str) -> tuple[str, str]:

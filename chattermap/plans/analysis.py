@@ -1,7 +1,7 @@
 """The whole analysis: rank authors, embed, cluster and map them, pick posts and label clusters."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattermap.operators import labelling
-from chattermap.operators.centers import cluster_sizes
+from chattermap.operators.answer_store import AnswerStore
 from chattermap.operators.cleaning import usable_posts
-from chattermap.operators.embeddings import embedding_totals, user_embeddings
+from chattermap.operators.embeddings import user_embeddings
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import engagement_counts
 from chattermap.operators.model_clients import ModelClient, earliest_run, replay_client
 from chattermap.operators.profiling import dataset_profile
 from chattermap.operators.prompts import topic_prompts
-from chattermap.operators.ranking import MIN_POSTS, TOP_USERS, top_user_summary
-from chattermap.operators.representatives import POSTS_PER_CLUSTER, post_lists, representative_posts
+from chattermap.operators.ranking import MIN_POSTS, TOP_USERS
+from chattermap.operators.representatives import POSTS_PER_CLUSTER, representative_posts
 from chattermap.operators.sweep import choose_clustering
 from chattermap.operators.timelines import posts_by
+from chattermap.operators.tsne import with_map_coordinates
 from chattermap.operators.vector_set import SEED
 from chattermap.plans.embeddings import encoder_for
-from chattermap.plans.geometry import author_map
+from chattermap.plans.geometry import coloured
+from chattermap.plans.publishing import PublishedRun
 from chattermap.plans.ranking import rank_authors
 from chattermap.sources.inputs import Dataset
-from chattermap.sources.reports import Report
 from chattermap.sources.stages import Stage, StageStore, Tables
-from chattermap.sources.tables import Output, Table
-from chattermap.sources.versions import describe_files
+from chattermap.sources.tables import Output
 from chattermap.sources.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ class TopicAnalysis:
 
     Every stage is saved as it finishes. A stage named in ``reuse`` is loaded instead, provided that
     it was made from the same input files, encoder and options. Without a ``client``, no cluster is
-    labelled.
+    labelled. Until a run has finished, all reports stay those of the one before.
     """
 
     def __init__(
@@ -115,119 +115,118 @@ class TopicAnalysis:
         self._given_encoder = encoder
 
     def run(self) -> AnalysisResult:
-        """Validate the inputs, then compute or load each stage and bring its reports up to date."""
+        """Validate the inputs, compute or load each stage, and then publish all reports at once."""
+        published = PublishedRun(self.output)
+        published.recover()
         profile = dataset_profile(self.data.posts, self.data.reactions).first()
         logger.info("Inputs: %s", profile.asDict())
         ranking = self.ranking()
         embedding = self.embedding(ranking)
-        clustering = self.clustering(embedding)
-        representatives = self.representatives(ranking, embedding, clustering)
-        topics = self.topics(representatives)
-        stages = (ranking, embedding, clustering, representatives, topics)
-        return AnalysisResult(
-            tables={name: table for stage in stages for name, table in stage.tables.items()},
-            reused=tuple(stage.name for stage in stages if stage.reused),
-        )
+
+        def later_stages() -> list[Stage]:
+            clustering = self.clustering(embedding)
+            representatives = self.representatives(ranking, embedding, clustering)
+            return [clustering, representatives, self.topics(representatives)]
+
+        later, layout = run_together(self.data.spark, [later_stages, partial(self.map, embedding)])
+        stages = {stage.name: stage for stage in (ranking, embedding, *later, layout)}
+        tables = {name: table for stage in stages.values() for name, table in stage.tables.items()}
+        tables["map_coordinates"] = coloured(tables["author_spots"], tables["user_clusters"])
+        published.replace(stages, tables)
+        return AnalysisResult(tables, tuple(name for name in STAGES if stages[name].reused))
 
     def ranking(self) -> Stage:
         """The most popular authors, and the engagement of every post for later stages."""
         count, min_posts = self.options.top_users, self.options.min_posts
-        paths = (self.data.path(table) for table in ("posts", "reactions"))
-        inputs = [describe_files(self.data.spark, path) for path in paths]
 
         def compute() -> Tables:
             counts = materialize(engagement_counts(self.data.posts, self.data.reactions))
             ranked = rank_authors(self.data, count, min_posts, counts)
             return {"top_users": ranked, "engagement_counts": counts}
 
-        stage = self._stage("ranking", compute, inputs=inputs, count=count, min_posts=min_posts)
-        ranked = stage.tables["top_users"]
-        reports = {
-            self.output.csv("top_users"): ranked,
-            self.output.csv("top_user_summary"): top_user_summary(ranked),
-        }
-        return self._publish(stage, reports)
+        inputs = self.data.describe()
+        return self._stage("ranking", compute, inputs=inputs, count=count, min_posts=min_posts)
 
     def embedding(self, ranking: Stage) -> Stage:
         """The ranked authors' usable posts and mean vectors. No later stage reads the inputs."""
 
         def compute() -> Tables:
-            posts = usable_posts(posts_by(self.data.posts, ranking.tables["top_users"]))
+            loads = self.data.post_loads
+            posts = usable_posts(posts_by(self.data.posts, ranking.tables["top_users"], loads))
             posts = materialize(posts.select(*_POST_COLUMNS))
-            return {"author_posts": posts, "user_embeddings": user_embeddings(posts, self._encoder)}
+            vectors = user_embeddings(posts, self._encoder, loads)
+            return {"author_posts": posts, "user_embeddings": vectors}
 
         encoder = self._encoder.name
-        stage = self._stage("embedding", compute, after=ranking.fingerprint, encoder=encoder)
-        vectors = stage.tables["user_embeddings"]
-        reports = {
-            self.output.table("user_embeddings"): vectors,
-            self.output.csv("embedding_totals"): embedding_totals(vectors),
-        }
-        return self._publish(stage, reports)
+        return self._stage("embedding", compute, after=ranking.fingerprint, encoder=encoder)
 
     def clustering(self, embedding: Stage) -> Stage:
-        """The authors' clusters, the centers, the map and, after a sweep, its scores."""
+        """The authors' clusters, the centers and, after a sweep, its scores."""
         clusters, seed = self.options.clusters, self.options.seed
 
         def compute() -> Tables:
             vectors = embedding.tables["user_embeddings"]
             fit, sweep = choose_clustering(vectors, clusters, seed)
-            assigned = fit.assign(vectors).select("user_id", "cluster", "cast_count")
             return {
-                "user_clusters": assigned,
+                "user_clusters": fit.assign(vectors).select("user_id", "cluster", "cast_count"),
                 "cluster_centers": fit.center_table(self.data.spark),
-                "map_coordinates": author_map(vectors, assigned, seed=seed),
                 **({"silhouette_scores": sweep.score_table()} if sweep else {}),
             }
 
         after = embedding.fingerprint
-        stage = self._stage("clustering", compute, after=after, clusters=clusters, seed=seed)
-        reports = {
-            self.output.csv("silhouette_scores"): stage.tables.get("silhouette_scores"),
-            self.output.csv("user_clusters"): stage.tables["user_clusters"],
-            self.output.csv("cluster_sizes"): cluster_sizes(stage.tables["user_clusters"]),
-            self.output.csv("tsne_coordinates"): stage.tables["map_coordinates"],
-            self.output.table("cluster_centers"): stage.tables["cluster_centers"],
-        }
-        return self._publish(stage, reports)
+        return self._stage("clustering", compute, after=after, clusters=clusters, seed=seed)
+
+    def map(self, embedding: Stage) -> Stage:
+        """The authors' spots on the map. Nothing waits for them, and no cluster affects them.
+
+        So they are saved apart from the clustering, but reused whenever that is asked to be.
+        """
+        seed = self.options.seed
+
+        def compute() -> Tables:
+            vectors = embedding.tables["user_embeddings"]
+            return {"author_spots": with_map_coordinates(vectors, seed=seed)}
+
+        settings = {"after": embedding.fingerprint, "seed": seed}
+        return self.store.run("map", settings, compute, reuse="clustering" in self.reuse)
 
     def representatives(self, ranking: Stage, embedding: Stage, clustering: Stage) -> Stage:
         """The posts that stand for each cluster."""
         count, seed = self.options.posts_per_cluster, self.options.seed
         members, centers = clustering.tables["user_clusters"], clustering.tables["cluster_centers"]
+        # A run that has not needed the posts' loads so far measures its few posts instead.
+        loads = None if embedding.reused else self.data.post_loads
 
         def compute() -> Tables:
             posts, counts = embedding.tables["author_posts"], ranking.tables["engagement_counts"]
             chosen = representative_posts(
-                posts, counts, members, centers, self._encoder, count, seed
+                posts, counts, members, centers, self._encoder, count, seed, loads
             )
             return {"representative_posts": chosen}
 
-        stage = self._stage("representatives", compute, after=clustering.fingerprint, count=count)
-        lists = post_lists(stage.tables["representative_posts"], centers)
-        return self._publish(stage, {self.output.json("representative_posts"): lists})
+        return self._stage("representatives", compute, after=clustering.fingerprint, count=count)
 
     def topics(self, representatives: Stage) -> Stage:
-        """The model's answers. Nothing is saved unless it labelled at least one cluster."""
+        """The model's answers. The stage is not saved unless it labelled at least one cluster.
+
+        If it is to be reused but cannot be, the answers to unchanged prompts still are.
+        """
 
         def compute() -> Tables:
             if self.client is None:
                 logger.warning("No model client was given, so no cluster is labelled")
                 return {}
             prompts = topic_prompts(representatives.tables["representative_posts"])
-            answers = materialize(labelling.ask_model(prompts, self.client))
+            store = AnswerStore(self.output, "analysis_answers")
+            answers = store.ask(prompts, self.client, anew="topics" not in self.reuse)
+            # Every fit numbers its clusters afresh, so the answer to another prompt says nothing.
+            answers = answers.where("stale IS NOT TRUE")
             if answers.where("labelled").isEmpty():
                 logger.warning("The model labelled no cluster: %s", answers.select("error").first())
                 return {}
             return {"model_answers": answers}
 
-        stage = self._stage("topics", compute, after=representatives.fingerprint)
-        answers = stage.tables.get("model_answers")
-        reports = {
-            self.output.json("cluster_topics"): answers and labelling.topic_records(answers),
-            self.output.csv("cluster_themes"): answers and labelling.theme_summary(answers),
-        }
-        return self._publish(stage, reports)
+        return self._stage("topics", compute, after=representatives.fingerprint)
 
     @cached_property
     def _encoder(self) -> Encoder:
@@ -236,18 +235,6 @@ class TopicAnalysis:
     def _stage(self, name: str, compute: Callable[[], Tables], **settings: object) -> Stage:
         return self.store.run(name, settings, compute, reuse=name in self.reuse)
 
-    def _publish(self, stage: Stage, reports: Mapping[Table | Report, DataFrame | None]) -> Stage:
-        """Write the reports that were not made from this very stage; withdraw those it lacks."""
-
-        def publish(report: Table | Report) -> None:
-            if reports[report] is None:
-                report.withdraw()
-            elif report.origin() != stage.token:
-                report.replace(reports[report], origin=stage.token)
-
-        run_together(self.data.spark, (partial(publish, report) for report in reports))
-        return stage
-
 
 def topic_analysis_run(
     spark: SparkSession,

@@ -27,13 +27,15 @@ Settings = Mapping[str, Any]
 class Stage:
     """A stage's tables, and the settings that they were made with.
 
-    ``token`` tells one computation from another. A stage without tables is not saved and has none.
+    ``token`` tells one computation from another, and ``version`` names its folder. A stage without
+    tables is not saved and has neither.
     """
 
     name: str
     tables: Tables
     settings: Settings
     token: str | None
+    version: str | None
     reused: bool
 
     @property
@@ -76,7 +78,7 @@ class StageStore:
     def save(self, name: str, settings: Settings, tables: Tables) -> Stage:
         """Store the tables as the stage's latest version."""
         if not tables:
-            return Stage(name, {}, settings, None, reused=False)
+            return Stage(name, {}, settings, None, None, reused=False)
         versions = self.versions(name)
         version = versions.next()
         location = versions.path(version)
@@ -89,18 +91,26 @@ class StageStore:
         token = uuid4().hex
         versions.commit(version, {"settings": settings, "token": token, "tables": entries})
         logger.info("Saved stage %s in %s", name, location)
-        return Stage(name, self._open(location, entries), settings, token, reused=False)
+        return Stage(name, self._open(location, entries), settings, token, version, reused=False)
 
     def latest(self, name: str) -> Stage | None:
         """The stage as it was last saved, if it ever was. Damaged files raise an error.
 
         Only a table whose files were touched since, as by copying them, is read through.
         """
-        versions = self.versions(name)
-        manifest = versions.current()
+        manifest = self.versions(name).current()
+        return manifest and self._checked(name, manifest)
+
+    def load(self, name: str, version: str) -> Stage:
+        """The stage as it was saved in a given version, even if later ones exist."""
+        manifest = self.versions(name).manifest(version)
         if manifest is None:
-            return None
-        location = versions.path(manifest["version"])
+            raise FileNotFoundError(f"Stage {name} has no version {version} in {self.folder}")
+        return self._checked(name, manifest)
+
+    def _checked(self, name: str, manifest: Mapping[str, Any]) -> Stage:
+        version = manifest["version"]
+        location = self.versions(name).path(version)
         tables = self._open(location, manifest["tables"])
         for table, entry in manifest["tables"].items():
             files = self._files(f"{location}/{table}")
@@ -108,7 +118,7 @@ class StageStore:
                 raise OSError(f"the files of {table} have changed since it was saved")
             if files["modified"] != entry["modified"]:
                 drain(tables[table])
-        return Stage(name, tables, manifest["settings"], manifest["token"], reused=True)
+        return Stage(name, tables, manifest["settings"], manifest["token"], version, reused=True)
 
     def _open(self, location: str, entries: Mapping[str, Any]) -> Tables:
         return {

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chattermap.operators.encoders import HashingEncoder
 from chattermap.operators.model_clients import function_client
@@ -22,6 +21,7 @@ from chattermap.plans.analysis import (
 )
 from chattermap.plans.embeddings import USER_EMBEDDINGS_SQL
 from chattermap.plans.labels import THEME_SUMMARY_SQL
+from chattermap.plans.publishing import PublishedRun
 from chattermap.plans.ranking import TOP_USERS_SQL
 from chattermap.sources.inputs import Dataset, InputError
 from chattermap.sources.tables import Output
@@ -31,6 +31,7 @@ from tests.support import (
     assert_same_rows,
     column,
     json_records,
+    killed_after,
     ranks_of_map_neighbours,
     rows_of,
     run_sql,
@@ -105,16 +106,7 @@ def test_a_default_run(spark, sample_dir, output):
     }
 
 
-def test_a_run_scans_its_inputs_sparingly_and_needs_no_model(spark, odd_dir, monkeypatch):
-    scans, read = {}, Dataset._read
-
-    def read_counting(data: Dataset, table: str, fields):
-        rows = read(data, table, fields)
-        share = 1 / rows.count()
-        scanned = scans.setdefault(table, spark.sparkContext.accumulator(0.0))
-        return rows.where(F.udf(lambda: not scanned.add(share), "boolean").asNondeterministic()())
-
-    monkeypatch.setattr(Dataset, "_read", read_counting)
+def test_a_run_scans_its_inputs_sparingly_and_needs_no_model(spark, odd_dir, scans):
     assert topic_analysis_run(spark, odd_dir, options=OPTIONS).where("theme IS NOT NULL").isEmpty()
     assert (scans["posts"].value, scans["reactions"].value) == pytest.approx((5, 2))
     assert "model_replies" not in scans
@@ -142,6 +134,34 @@ def test_a_stopped_run_resumes_and_ends_with_the_same_reports(spark, odd_dir, fi
         assert_same_rows(output.csv(name).read(), unbroken.csv(name).read())
 
 
+@pytest.mark.parametrize("moment", ["clustering", "publishing"])
+def test_a_rerun_that_dies_leaves_all_reports_of_the_earlier_run(
+    spark, odd_dir, finished, monkeypatch, moment
+):
+    def rerun():
+        return analyse(spark, odd_dir, finished, options=Options(12, clusters=2), reuse=STAGES)
+
+    def die(*arguments):
+        raise KeyboardInterrupt
+
+    earlier = rows_of(published_records(finished))
+    if moment == "clustering":
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(TopicAnalysis, "clustering", die)
+            rerun()
+    else:
+        with killed_after(renames=7):
+            rerun()
+    assert rows_of(published_records(finished)) == earlier
+    assert PublishedRun(finished).stages("ranking")["ranking"].settings["count"] == 1000
+    assert bool(finished.recover()) == (moment == "publishing")
+    assert rows_of(published_records(finished)) == earlier
+
+    assert rerun().reused == (STAGES[:2] if moment == "clustering" else STAGES)
+    records = published_records(finished).groupBy("report").count()
+    assert sorted(count for _, count in records.collect()) == [2, 2, 2, 12, 12, 12]
+
+
 def test_other_options_replace_later_stages_and_withdraw_old_topics(spark, odd_dir, finished):
     options = Options(clusters=2)
     result = analyse(spark, odd_dir, finished, options=options, client=None, reuse=STAGES)

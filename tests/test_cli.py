@@ -7,7 +7,7 @@ import pytest
 
 from chattermap.cli import STREAMING_JOBS, batch_jobs, main
 from chattermap.plans.topics import TAGGED_POSTS_SQL
-from tests.support import assert_same_rows, json_records, run_sql
+from tests.support import assert_same_rows, json_records, killed_after, run_sql
 
 
 def test_analyse(spark, odd_dir, output):
@@ -24,6 +24,16 @@ def test_a_missing_input_ends_with_a_message(spark, odd_dir, output, capsys):
     assert "missing.parquet" in capsys.readouterr().err
 
 
+def test_recover_puts_a_report_back_after_a_crash(spark, output, capsys):
+    report = output.csv("user_clusters")
+    report.replace(spark.range(3))
+    with killed_after(renames=1):
+        report.replace(spark.range(9))
+    main(["recover", output.folder])
+    assert "Restored clusters/user_clusters.csv" in capsys.readouterr().out
+    assert spark.read.csv(report.path, header=True).count() == 3
+
+
 def test_run_passes_options_and_stores_the_result(spark, odd_dir, output):
     main(["run", "top_users", odd_dir, output.folder, "--count", "3"])
     assert output.table("top_users_result").read().count() == 3
