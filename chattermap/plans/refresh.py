@@ -1,6 +1,7 @@
 """Bring a saved analysis up to date with a new period's posts, without the older posts."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,17 @@ from chattermap.operators.representatives import central_posts, centroid_similar
 from chattermap.operators.upserts import period_name
 from chattermap.plans.embeddings import encoder_for
 from chattermap.plans.labels import replayed_answers
+from chattermap.plans.publishing import PublishedRun
 from chattermap.plans.saved_clusters import saved_centers
-from chattermap.sources.inputs import Dataset
-from chattermap.sources.stages import StageStore, Tables
+from chattermap.sources.inputs import Dataset, Period
+from chattermap.sources.stages import Stage, StageStore, Tables
 from chattermap.sources.tables import Output
 from chattermap.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 STAGE = "refreshed"
+_THEME_SCHEMA = "cluster int, theme string, topics string"
 
 
 def topic_analysis_refresh(
@@ -31,24 +34,43 @@ def topic_analysis_refresh(
     output_dir: str | None = None,
     encoder: Encoder | None = None,
     period: str | None = None,
+    since: int | None = None,
+    before: int | None = None,
 ) -> DataFrame:
     """Merge the dataset's posts into the saved analysis, and return one row per author.
 
-    The saved analysis is the last refresh in the output folder, or else the dataset's author
-    vectors, clusters and reply log. Clusters keep their numbers, and with them their themes. All
-    tables are committed together, so a refresh that stops leaves the previous one. A period is
-    named by the content of its posts unless the caller names it, and is skipped if it comes again.
+    ``since`` and ``before`` narrow the posts by their ``timestamp_s``. A period is named by the
+    content of its posts unless the caller names it, and is skipped if it comes again.
     """
-    data, output = Dataset(spark, data_dir), Output(spark, output_dir)
-    store = StageStore(spark, f"{output.folder}/stages")
+    data = Dataset(spark, data_dir, Period(since, before))
+    return refresh(data, Output(spark, output_dir), encoder, period)
+
+
+def refresh(
+    data: Dataset, output: Output, encoder: Encoder | None = None, period: str | None = None
+) -> DataFrame:
+    """Apply one period to the saved analysis. Clusters keep their numbers, and so their themes.
+
+    Refreshes build on each other. The first starts from the run that is published in the output
+    folder, or without one from the dataset's author vectors, clusters and reply log. A new run on
+    other inputs or options begins a new chain. All tables are committed together, so a refresh that
+    stops leaves the previous one, and the run itself is never changed.
+    """
+    store = StageStore(data.spark, f"{output.folder}/stages")
+    run = PublishedRun(output).stages("embedding", "clustering", "topics")
+    base = run["clustering"].fingerprint if run else None
     stage, period = store.latest(STAGE), period or period_name(data.posts)
+    if stage and stage.settings.get("run") != base:
+        logger.warning("A new run was published, so the refreshes of the earlier one are set aside")
+        stage = None
     periods = stage.settings["periods"] if stage else []
     if period in periods:
         logger.warning("The period %s is in the analysis already and is skipped", period)
     else:
-        saved = stage.tables if stage else _saved_analysis(data)
-        tables = _refreshed(saved, data.posts, encoder_for(data, encoder))
-        stage = store.save(STAGE, {"periods": [*periods, period]}, tables)
+        encoder, earlier = encoder_for(data, encoder), stage.tables if stage else {}
+        saved = _saved_by_run(run, earlier, encoder) if run else earlier or _saved_in_dataset(data)
+        tables = _refreshed(saved, data.posts, encoder)
+        stage = store.save(STAGE, {"run": base, "periods": [*periods, period]}, tables)
 
     tables, report = stage.tables, output.json("central_posts")
     if report.origin() != stage.token:
@@ -72,7 +94,20 @@ def topic_analysis_refresh(
     )
 
 
-def _saved_analysis(data: Dataset) -> Tables:
+def _saved_by_run(run: Mapping[str, Stage], refreshed: Tables, encoder: Encoder) -> Tables:
+    """A run's tables, as far as no refresh has replaced them, and always its own themes."""
+    used = run["embedding"].settings["encoder"]
+    if used != encoder.name:
+        raise ValueError(f"The run's vectors are from the encoder {used}, not from {encoder.name}")
+    vectors, clustering = run["embedding"].tables["user_embeddings"], run["clustering"].tables
+    if "topics" in run:
+        themes = theme_summary(run["topics"].tables["model_answers"])
+    else:
+        themes = vectors.sparkSession.createDataFrame([], _THEME_SCHEMA)
+    return {"author_vectors": vectors, **clustering, **refreshed, "cluster_labels": themes}
+
+
+def _saved_in_dataset(data: Dataset) -> Tables:
     return {
         "author_vectors": data.author_vectors,
         "user_clusters": data.author_clusters,

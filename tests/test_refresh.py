@@ -1,10 +1,16 @@
 """Refreshing a saved analysis with new periods."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from chattermap.operators.encoders import HashingEncoder
+from chattermap.operators.model_clients import function_client
+from chattermap.plans.analysis import Options, TopicAnalysis, published_records
 from chattermap.plans.refresh import topic_analysis_refresh
 from chattermap.plans.stores import USER_EMBEDDINGS_MERGE_SQL
+from chattermap.sources.inputs import Dataset, Period
 from tests import datasets
 from tests.support import assert_same_rows, json_records, rows_of, run_sql
 
@@ -48,3 +54,52 @@ def test_every_merged_author_is_placed(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     merged = run_sql(folder, f"SELECT user_id, cast_count FROM ({USER_EMBEDDINGS_MERGE_SQL})")
     assert_same_rows(topic_analysis_refresh(spark, folder).select("user_id", "cast_count"), merged)
+
+
+def test_periods_that_follow_each_other_hold_every_row_once(spark, odd_dir):
+    periods = [Period(before=0), Period(0, 105_062_400), Period(since=105_062_400)]
+    parts = [Dataset(spark, odd_dir, period) for period in periods]
+    whole = Dataset(spark, odd_dir)
+    assert sum(part.posts.count() for part in parts) == whole.posts.count()
+    assert sum(part.reactions.count() for part in parts) == whole.reactions.count()
+    assert len({str(data.describe()) for data in (*parts, whole)}) == 4
+
+
+def test_a_refresh_continues_the_run_in_its_folder(spark, tmp_path, output, caplog):
+    written = [(1, "east", 0), (2, "west", 0), (3, "west", 0), *[(3, "east", 10)] * 3]
+    written += [(4, "west", 19), (4, "west", 20), (5, "west", None)]
+    posts = [(fid, str(n), f"to {way}wards", at, None) for n, (fid, way, at) in enumerate(written)]
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name, rows in {**SAVED, "posts": posts, "reactions": []}.items():
+        if name in ("posts", "reactions", "token_vectors"):
+            pq.write_table(datasets.table(name, rows), folder / f"{name}.parquet")
+
+    def analyse(before: int, **choices) -> dict[int, int]:
+        data, options = Dataset(spark, folder, Period(before=before)), Options(9, 1, clusters=2)
+        authors = TopicAnalysis(data, output, options, **choices).run().authors()
+        return dict(authors["user_id", "cluster"].collect())
+
+    def refresh(**choices) -> list[tuple]:
+        return rows_of(topic_analysis_refresh(spark, str(folder), output.folder, **choices))
+
+    # A made-up model.
+    client = function_client(lambda text: json.dumps({"cluster_theme": "EW"["westwards" in text]}))
+    clusters = analyse(10, client=client)
+    east, west, reports = clusters[1], clusters[2], rows_of(published_records(output))
+    with pytest.raises(ValueError, match="not from hashing:1"):
+        refresh(since=10, encoder=HashingEncoder(1))
+    second_period = [
+        (1, 1, east, east, 0.25, 0, "E"),
+        (2, 1, west, west, 0.0, 0, "W"),
+        (3, 4, west, east, 0.25, 3, "E"),
+        (4, 1, None, west, 0.0, 1, "W"),
+    ]
+    assert refresh(since=10, before=20) == second_period
+    assert refresh(since=10, before=20) == second_period and "is skipped" in caplog.text
+    assert [row[:3] for row in refresh(since=20)[2:]] == [(3, 4, east), (4, 2, west), (5, 1, None)]
+    assert rows_of(published_records(output)) == reports
+
+    analyse(20)
+    counts_and_themes = [(row[1], row[6]) for row in refresh(since=20)]
+    assert counts_and_themes == [(1, None), (1, None), (4, None), (2, None), (1, None)]
