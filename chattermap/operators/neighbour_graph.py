@@ -27,7 +27,7 @@ from chattermap.functions.split_tree import SplitTree
 from chattermap.functions.vectors import CHUNK_CELLS, DistancesTo, to_lists, to_matrix
 from chattermap.operators.skew import rank_in_group, top_per_group
 from chattermap.operators.vector_set import SEED, VectorSet
-from chattermap.sources.workspace import materialize, run_together
+from chattermap.sources.workspace import Scratch, materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -67,32 +67,30 @@ def neighbour_graph(
     """For each of two or more distinct vectors, ``count`` near others, or all if there are fewer.
 
     About the share ``recall`` of them, or more, are truly among the nearest. Distances are exact,
-    and the result depends on ids, vectors and seed alone.
+    and the result depends on ids, vectors and seed alone. Should ``MAX_ROUNDS`` not be enough for
+    that recall, a warning gives the one that was reached.
     """
-    count = min(count, points.size - 1)
+    spark, count = points.frame.sparkSession, min(count, points.size - 1)
     sample = points.sample(TREE_SAMPLE, seed).select("user_id", "embedding").toArrow()
     descent = _Descent(points.size, max(count, MIN_WIDTH), DRAWS, seed)
     lists, probes = run_together(
-        points.frame.sparkSession,
+        spark,
         [
-            lambda: descent.start(points, to_matrix(sample["embedding"])),
+            lambda: materialize(descent.start(points, to_matrix(sample["embedding"]))),
             lambda: _Probes(points, sample[:PROBES], count),
         ],
     )
-    recalls = []
-    while True:
-        reached, replaced = probes.judge(lists)
-        recalls.append(reached)
-        if reached >= recall:
-            break
-        if len(recalls) > MAX_ROUNDS:
-            logger.warning("The neighbours reach a recall of %.3f, not %.3f", reached, recall)
-            break
-        descent = descent.widened() if replaced < SETTLED else descent
-        lists = descent.improve(lists, len(recalls))
-    logger.info("Recall of the neighbours, round by round: %s", np.round(recalls, 3))
-    cut = {name: F.slice(name, 1, count) for name in ("found", "distances")}
-    return NeighbourGraph(lists.withColumns(cut), tuple(recalls))
+    recalls = [probes.recall(lists)]
+    with Scratch(spark, "neighbours") as scratch:
+        while recalls[-1] < recall and len(recalls) <= MAX_ROUNDS:
+            descent = descent.widened() if probes.replaced < SETTLED else descent
+            lists = scratch.table(descent.improve(lists, len(recalls)), release_shuffles=False)
+            recalls.append(probes.recall(lists))
+        cut = {name: F.slice(name, 1, count) for name in ("found", "distances")}
+        nodes = materialize(lists.withColumns(cut))
+    level = logging.INFO if recalls[-1] >= recall else logging.WARNING
+    logger.log(level, "Recall of the neighbours by round: %s of %s", np.round(recalls, 3), recall)
+    return NeighbourGraph(nodes, tuple(recalls))
 
 
 @dataclass(frozen=True)
@@ -182,7 +180,7 @@ class _Descent:
             yield pa.record_batch({**dict(zip(kept, own.columns)), **lists})
 
         blocks = offers.withColumn("block", F.expr(f"node DIV {self._block_rows(offers)}"))
-        return materialize(blocks.groupBy("block").applyInArrow(merge, offers.schema))
+        return blocks.groupBy("block").applyInArrow(merge, offers.schema)
 
     def _block_rows(self, frame: DataFrame) -> int:
         cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -190,7 +188,10 @@ class _Descent:
 
 
 class _Probes:
-    """A few vectors, and the distance within which each one's true neighbours lie."""
+    """A few vectors, and the distance within which each one's true neighbours lie.
+
+    ``replaced`` is the share of their lists that was new when the recall was last measured.
+    """
 
     def __init__(self, points: VectorSet, probes: pa.Table, count: int):
         ids, vectors = np.asarray(probes["user_id"]), to_matrix(probes["embedding"])
@@ -209,10 +210,10 @@ class _Probes:
         self._radii = dict(last.selectExpr("probe", "sqrt(square) * (1 + 1e-6)").collect())
         # Products cannot tell apart vectors that are this close.
         self._blur = 1e-6 * np.linalg.norm(vectors - vectors[0], axis=1).mean()
-        self._count, self._links = count, set()
+        self._count, self._links, self.replaced = count, set(), 1.0
 
-    def judge(self, lists: DataFrame) -> tuple[float, float]:
-        """The recall of the probes' lists, and the share of their entries that are new."""
+    def recall(self, lists: DataFrame) -> float:
+        """The share of the probes' true neighbours that their lists hold."""
         rows = lists.where(f"user_id IN ({', '.join(map(str, self._radii))})")
         rows = rows.select("user_id", "found", "distances").collect()
         hits = sum(
@@ -220,7 +221,8 @@ class _Probes:
             for probe, _, distances in rows
         )
         earlier, self._links = self._links, {(row[0], other) for row in rows for other in row[1]}
-        return hits / (self._count * len(rows)), len(self._links - earlier) / len(self._links)
+        self.replaced = len(self._links - earlier) / len(self._links)
+        return hits / (self._count * len(rows))
 
 
 def _tree_places(points: VectorSet, sample: np.ndarray, seed: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Self
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -62,14 +62,16 @@ class Scratch:
         files, path = hadoop_path(self._spark, self._folder)
         files.delete(path, True)
 
-    def table(self, frame: DataFrame) -> DataFrame:
+    def table(self, frame: DataFrame, release_shuffles: bool = True) -> DataFrame:
         """Like ``materialize``, but through Parquet, so that Spark knows the true size afterwards.
 
         A checkpoint keeps the estimated size, which a loop of self-joins squares again and again
-        until planning is slower than the work. The write's shuffle files are released at once.
+        until planning is slower than the work. Releasing the write's shuffle files at once changes
+        a setting of the session, so it is not for a job that others run beside.
         """
         path = f"{self._folder}/{uuid4().hex}"
-        with setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        cleanup = setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true")
+        with cleanup if release_shuffles else nullcontext():
             frame.write.parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 

@@ -72,6 +72,16 @@ def test_narrow_lists_are_widened_and_a_hub_does_no_harm(spark, monkeypatch):
     assert graph.recalls[1] < 0.8 and true_recall(graph, vectors, 5) == graph.recalls[-1] >= 0.93
 
 
+def test_many_rounds_stay_quick_to_plan_and_a_missed_recall_is_reported(spark, monkeypatch, caplog):
+    stunted = {"MIN_WIDTH": 2, "DRAWS": 1, "MAX_DRAWS": 1, "LEAF_ROWS": 4, "MAX_ROUNDS": 16}
+    for name, value in stunted.items():
+        monkeypatch.setattr(descent, name, value)
+    vectors = np.random.default_rng(0).normal(size=(100, 40))
+    graph = graph_of(spark, vectors, 2, 0.99)
+    assert len(graph.recalls) == 17 and true_recall(graph, vectors, 2) == graph.recalls[-1] < 0.99
+    assert [record.levelname for record in caplog.records] == ["WARNING"]
+
+
 def test_ties_far_from_the_origin_give_one_graph_in_any_layout(spark, monkeypatch):
     monkeypatch.setattr(descent, "LEAF_ROWS", 60)
     lattice = np.unique(np.random.default_rng(1).integers(0, 3, (900, 12)), axis=0)
