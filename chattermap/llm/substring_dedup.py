@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chattermap.functions.columns import aggregates, expressions
+from chattermap.functions.columns import expressions
 from chattermap.llm.anchors import cut_segments, fold_equal
 from chattermap.llm.arrays import Ragged, in_chunks
 from chattermap.llm.burrows_wheeler import repeated_spans
@@ -136,9 +136,11 @@ class _Search:
         return self.scratch.table(salted_join(segments.drop("sightings"), anchors, "anchor"))
 
     def _folded(self, uses: DataFrame, texts: DataFrame) -> DataFrame:
-        """Each distinct segment as a text of its own, cut from any one text that holds it."""
-        distinct = uses.groupBy("kind", "subkind", "anchor", "size", "crowded").agg(
-            *aggregates("sum", "copies"), *aggregates("first", *_KEY, "start")
+        """Each distinct segment as a text of its own, cut from the least text that holds it."""
+        distinct = (
+            uses.groupBy("kind", "subkind", "anchor", "size", "crowded")
+            .agg(*expressions("sum(copies) AS copies", "min(struct(key, subkey, start)) AS holder"))
+            .select("*", "holder.*")
         )
         cuts = "collect_list(struct(kind, subkind, anchor, size, crowded, copies, start)) AS cuts"
         wanted = self.scratch.table(distinct.groupBy(*_KEY).agg(F.expr(cuts)))
