@@ -69,15 +69,21 @@ def with_map_coordinates(
     perplexity = max(min(perplexity, (points.size - 1) / 3), 1.0)
     nodes = neighbour_graph(points, int(3 * perplexity), GRAPH_RECALL, seed).nodes
     graph, spots = _blocks(nodes, points.size, perplexity)
-    with cached(graph.repartition("block")) as graph:
+    with cached(_dealt_in_turn(graph)) as graph:
         for steps, exaggeration in schedule:
             move = partial(_move_block, _Grid(spots.where("at_home")), steps, exaggeration)
-            blocks = graph.groupBy("block").cogroup(spots.groupBy("block"))
+            blocks = graph.groupBy("block").cogroup(_dealt_in_turn(spots).groupBy("block"))
             spots = materialize(blocks.applyInArrow(move, _SPOT_SCHEMA))
     placed = spots.where("at_home").join(nodes, "node").join(kinds, "user_id")
     return join_lookup(vectors.drop("embedding"), placed["_kind", "x", "y"], "_kind").drop("_kind")
 
 
+def _dealt_in_turn(rows: DataFrame) -> DataFrame:
+    """Equally many blocks for each task. A hash would give some tasks several times their share."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
+
+
 def _blocks(nodes: DataFrame, size: int, perplexity: float) -> tuple[DataFrame, DataFrame]:
     """Each block's edges in one row, and the spots that each block needs to know."""
 
