@@ -10,6 +10,7 @@ from chattermap.llm import bpe
 from chattermap.llm.arrays import CHUNK_BYTES
 from chattermap.llm.corpus import read_corpus_table, texts_of
 from chattermap.llm.exact_dedup import exact_copies, normalised
+from chattermap.llm.hard_negatives import NegativeMiner
 from chattermap.llm.language_model import backoff_scores
 from chattermap.llm.near_dedup import near_copies
 from chattermap.llm.packing import pack
@@ -131,6 +132,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """The training triples of every embedding whose id is a multiple of ``anchor_every``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return NegativeMiner().mine(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
 EXACT_DEDUP_SQL = r"""
 WITH digests AS (
     SELECT doc_id,

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chattermap.llm import jobs
 from chattermap.llm.hard_negatives import NegativeMiner
 from chattermap.llm.heaps import LOWEST, Heaps
 from chattermap.llm.strassen import inner_products
@@ -67,7 +68,7 @@ def test_heaps_keep_the_best_in_any_order_of_offers():
 def test_real_vectors_give_the_triples_of_brute_force(spark, large_dir):
     rows = rows_of(run_sql(large_dir, "SELECT vec_id, label, embedding FROM embeddings"))
     expected = brute_force_triples(rows, 100)
-    assert expected and mined(spark, rows, 100) == expected
+    assert expected and sorted(rows_of(jobs.hard_negatives(spark, large_dir))) == expected
 
 
 def test_ties_copies_a_hot_label_and_odd_rows_in_many_tiles(spark):
