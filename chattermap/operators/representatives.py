@@ -40,16 +40,20 @@ def sample_cluster_users(
     )
 
 
-def member_posts(posts: DataFrame, clusters: DataFrame) -> DataFrame:
+def member_posts(posts: DataFrame, clusters: DataFrame, loads: KeyLoads | None = None) -> DataFrame:
     """The posts of the authors in ``clusters``, each with its author's ``cluster``."""
-    return join_small(posts, clusters.selectExpr("user_id AS fid", "cluster"), "fid")
+    return join_small(posts, clusters.selectExpr("user_id AS fid", "cluster"), "fid", loads=loads)
 
 
 def centroid_similarity(
-    posts: DataFrame, clusters: DataFrame, centers: DataFrame, encoder: Encoder
+    posts: DataFrame,
+    clusters: DataFrame,
+    centers: DataFrame,
+    encoder: Encoder,
+    loads: KeyLoads | None = None,
 ) -> DataFrame:
     """Every member's usable posts, with their ``similarity`` to the center of their cluster."""
-    encoded = encoder.encode(usable_posts(member_posts(posts, clusters)))
+    encoded = encoder.encode(usable_posts(member_posts(posts, clusters, loads)))
     return with_center_similarity(encoded, centers)
 
 

@@ -69,7 +69,7 @@ def refresh(
     else:
         encoder, earlier = encoder_for(data, encoder), stage.tables if stage else {}
         saved = _saved_by_run(run, earlier, encoder) if run else earlier or _saved_in_dataset(data)
-        tables = _refreshed(saved, data.posts, encoder)
+        tables = _refreshed(saved, data, encoder)
         stage = store.save(STAGE, {"run": base, "periods": [*periods, period]}, tables)
 
     tables, report = stage.tables, output.json("central_posts")
@@ -116,15 +116,16 @@ def _saved_in_dataset(data: Dataset) -> Tables:
     }
 
 
-def _refreshed(saved: Tables, posts: DataFrame, encoder: Encoder) -> Tables:
-    added = user_embeddings(posts, encoder)
+def _refreshed(saved: Tables, data: Dataset, encoder: Encoder) -> Tables:
+    added = user_embeddings(data.posts, encoder, data.post_loads)
     vectors = materialize(merge_embeddings(saved["author_vectors"], added))
     centers, _ = warm_start(vectors, saved["cluster_centers"])
     clusters = materialize(assign_users(vectors, centers, saved["user_clusters"]))
+    scored = centroid_similarity(data.posts, clusters, centers, encoder, data.post_loads)
     return {
         "author_vectors": vectors,
         "user_clusters": clusters,
         "cluster_centers": centers,
         "cluster_labels": saved["cluster_labels"],
-        "central_posts": central_posts(centroid_similarity(posts, clusters, centers, encoder)),
+        "central_posts": central_posts(scored),
     }
