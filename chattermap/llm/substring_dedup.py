@@ -4,7 +4,7 @@ One suffix array of a whole corpus fits no machine. But only suffixes that agree
 have to meet, and those have the same anchor. So the suffix array is built in blocks of anchors:
 
 1. Texts are cut into segments, of which only places and hashes are kept. An anchor that is seen
-   once belongs to no repeat, so most of the corpus is never shuffled.
+   once belongs to no repeat, so most of the corpus is never indexed.
 2. Equal segments are folded into one with a count, however many copies there are.
 3. The segments of some anchors make a block, whose Burrows-Wheeler transform shows the repeats.
 4. A common line or passage gives an anchor more segments than a block can hold. These go through
@@ -34,6 +34,8 @@ from chattermap.operators.skew import KeyLoad
 from chattermap.sources.workspace import Scratch, materialize
 
 MIN_LENGTH = 400
+# The anchors' lengths as shares of a window. Short ones give few segments, long ones small crowds.
+ANCHOR_SHARES = (0.32, 0.92, 1)
 # A block closes at about this many bytes of segments, and no anchor brings more.
 BLOCK_BYTES = 1 << 17
 # Searching costs far more than reading, so a task gets only a few seconds of it.
@@ -68,7 +70,7 @@ def remove_repeats(
     texts = texts_of(documents).selectExpr(
         "doc_id AS key", "xxhash64(text) AS subkey", "binary(text) AS bytes", "1L AS copies"
     )
-    anchor_sizes = sorted({math.ceil(min_length * share) for share in (0.32, 0.92, 1)})
+    anchor_sizes = sorted({math.ceil(min_length * share) for share in ANCHOR_SHARES})
     with Scratch(documents.sparkSession, "repeats") as scratch:
         spans = _Search(scratch, min_length, block_bytes).spans(texts, anchor_sizes, alike=False)
         # A text has fewer spans than bytes.
