@@ -1,6 +1,6 @@
 """Each author's nearest authors, exactly or to a chosen recall, without comparing all pairs.
 
-The approximate search is NN-descent, whose work per author hardly grows with their number.
+The approximate search is NN-descent, whose work per author grows slowly with their number.
 
 For the exact search, the space is cut into cells around k-means centers. An author first searches
 their own cell, which gives a radius that the true neighbours lie within. Another cell can hold one
@@ -63,13 +63,13 @@ def nearest_neighbours(
     # and the first can search for all. Lists are one longer as they may hold the user too.
     listed = count + 1
     residents = materialize(top_per_group(vectors, "vector_id", ["user_id"], listed, rank="copy"))
-    distinct = VectorSet(residents.where("copy = 1").select("user_id", "embedding"))
-    if not distinct.size:
-        return vectors.sparkSession.createDataFrame([], _RESULT_SCHEMA)
-    if recall is None or distinct.size == 1:
-        candidates = _CellIndex(VectorSet(residents), listed, tile_rows).candidates()
-    else:
+    firsts = residents.where("copy = 1").select("user_id", "embedding")
+    if recall is not None and (distinct := VectorSet(firsts)).size > 1:
         candidates = _graph_candidates(neighbour_graph(distinct, count, recall).nodes, residents)
+    elif (points := VectorSet(residents)).size:
+        candidates = _CellIndex(points, listed, tile_rows).candidates()
+    else:
+        return vectors.sparkSession.createDataFrame([], _RESULT_SCHEMA)
     lists = (
         top_per_group(candidates, "user_id", [rounded("distance"), "neighbour_id"], listed)
         .groupBy("user_id")
