@@ -1,15 +1,20 @@
 """Candidate neighbours within one task: finding them in small circles, and keeping the nearest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from chattermap.functions.vectors import CHUNK_CELLS, squared_norms
+from chattermap.functions.vectors import squared_norms
 
 # Single precision gives squared distances to about this share of the squared lengths.
 _SINGLE_NOISE = np.float32(1e-5)
+# The differences of this many pairs stay in the processor's cache.
+_PAIRS_AT_ONCE = 1024
+
+# The positions of some guests, and of the company that each of them meets.
+Circle = tuple[np.ndarray, np.ndarray]
 
 
 class Links(NamedTuple):
@@ -44,34 +49,32 @@ class Links(NamedTuple):
         return type(self)(*(column[chosen] for column in self))
 
 
-def links_within(circles: np.ndarray, points: np.ndarray, radii: np.ndarray, count: int) -> Links:
-    """For each point, the ``count`` nearest inside its radius that share a circle with it.
+def links_within(
+    circles: Iterable[Circle], points: np.ndarray, radii: np.ndarray, count: int
+) -> Links:
+    """For each point, the ``count`` nearest inside its radius that it meets in some circles.
 
-    A circle is a row of positions in ``points``, filled up with -1. Batched products in single
-    precision find the contenders, whose distances are then worked out precisely, once per pair.
+    Products in single precision find the contenders, whose distances are then worked out precisely,
+    once per pair.
     """
-    seats, width = circles.shape[1], points.shape[1]
-    pairs = []
-    for some in np.array_split(circles, -(-circles.size * max(seats, width) // CHUNK_CELLS)):
-        lower, upper = squared_distance_bounds(points[some] - points[some[:, :1]])
-        absent = (some < 0)[:, None] | np.eye(seats, dtype=bool)
-        limits = np.where(some < 0, -1, radii[some] ** 2)
-        if seats > count + 1:
-            upper[absent] = np.inf
-            limits = np.minimum(limits, np.partition(upper, count - 1)[:, :, count - 1])
-        circle, one, other = np.nonzero((lower <= limits[:, :, None]) & ~absent)
-        pairs.append(some[circle, one] * len(points) + some[circle, other])
+    limits, pairs = radii**2, [np.empty(0, np.int64)]
+    for guests, company in circles:
+        lower, upper = squared_distance_bounds(points[guests], points[company])
+        if len(company) > count + 1:
+            limits[guests] = np.minimum(limits[guests], np.partition(upper, count)[:, count])
+        for own, others, squares in ((guests, company, lower), (company, guests, lower.T)):
+            pairs.append(np.add.outer(own * len(points), others)[squares <= limits[own, None]])
     pairs = np.sort(np.concatenate(pairs))
     nodes, found = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(points))
-    pieces = np.array_split(np.arange(len(nodes)), 1 + 8 * len(nodes) * width // CHUNK_CELLS)
+    nodes, found = nodes[nodes != found], found[nodes != found]
+    pieces = np.array_split(np.arange(len(nodes)), 1 + len(nodes) // _PAIRS_AT_ONCE)
     squares = [squared_norms(points[nodes[piece]] - points[found[piece]]) for piece in pieces]
     return Links.nearest([Links(nodes, found, np.sqrt(np.concatenate(squares)))], count)
 
 
-def squared_distance_bounds(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each matrix of a stack, a close lower and upper bound for every two of its rows."""
-    groups = groups.astype(np.float32)
-    norms = np.einsum("gij,gij->gi", groups, groups)
-    sums = norms[:, :, None] + norms[:, None, :]
-    squares, noise = sums + (-2 * groups) @ groups.transpose(0, 2, 1), _SINGLE_NOISE * sums
-    return np.maximum(squares - noise, 0), squares + noise
+def squared_distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A close lower and upper bound between every row of one matrix and every row of another."""
+    left, right = ((side - right[0]).astype(np.float32) for side in (left, right))
+    sums = np.add.outer(squared_norms(left), squared_norms(right))
+    squares, noise = sums - 2 * left @ right.T, _SINGLE_NOISE * sums
+    return squares - noise, squares + noise

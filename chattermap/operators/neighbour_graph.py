@@ -1,20 +1,21 @@
 """Nearly all of every vector's nearest neighbours, by NN-descent (Dong et al., 2011).
 
 A neighbour's neighbour is likely to be a neighbour. Every vector keeps a list of the nearest found
-so far, first from the leaves of a few random trees. In each round it then hosts a *circle* of some
-that it lists and some that list it, and all members of a circle are compared. So a round costs each
-vector a fixed number of distances, whatever the size of the table and however many list it.
+so far, first from the leaves of a few random trees. In each round it is the *guest* of some that it
+lists, and meets the *company* on each host's own list; both sides keep what is near enough. So each
+vector gets the same, fixed number of distances per round, however many or few list it.
 
 A few random *probes* are compared with all vectors once. Rounds go on until the probes' lists reach
-the wanted recall, and lists and circles are widened if they settle short of it.
+the wanted recall, and lists and visits are widened if they settle short of it.
 
 Vectors are numbered as ``node`` in the order of the first tree. Consecutive nodes share many of
-their neighbours, so a vector is shuffled once per block of hosts and not once per circle.
+their neighbours, so a vector is shuffled once per block of hosts and not once per visit. A block
+that too many visit is salted.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.links import Links, links_within
+from chattermap.functions.links import Circle, Links, links_within
 from chattermap.functions.split_tree import SplitTree
 from chattermap.functions.vectors import CHUNK_CELLS, DistancesTo, to_lists, to_matrix
-from chattermap.operators.skew import rank_in_group, top_per_group
+from chattermap.operators.skew import KeyLoad, rank_in_group, top_per_group
 from chattermap.operators.vector_set import SEED, VectorSet
 from chattermap.sources.workspace import Scratch, materialize, run_together
 
@@ -38,14 +39,16 @@ TREES = 3
 TREE_SAMPLE = 4096
 LEAF_ROWS = 256
 # Shorter lists than this lead to too few new candidates.
-MIN_WIDTH = 30
-# About how many of its list a node meets in one round, at first and at most.
+MIN_WIDTH = 60
+# About how many of its list a node visits in one round, at first and at most.
 DRAWS, MAX_DRAWS = 30, 240
 # A task compares about this many pairs at a time.
 BLOCK_PAIRS = 1 << 22
 # Lists have settled once a round replaces less than this share of their entries.
 SETTLED = 0.05
 MAX_ROUNDS = 40
+# A host receives this many guests at a time.
+_CIRCLE_GUESTS = 1024
 
 _LISTS = "found array<bigint>, distances array<double>"
 
@@ -95,7 +98,7 @@ def neighbour_graph(
 
 @dataclass(frozen=True)
 class _Descent:
-    """The steps for ``size`` nodes with lists of ``width``, of which about ``draws`` are met."""
+    """The steps for ``size`` nodes with lists of ``width``, of which each visits ``draws``."""
 
     size: int
     width: int
@@ -103,7 +106,7 @@ class _Descent:
     seed: int
 
     def widened(self) -> "_Descent":
-        """The same with longer lists and larger circles, as far as a task can hold them."""
+        """The same with longer lists and more visits, as far as a task can hold them."""
         if self.draws >= MAX_DRAWS:
             return self
         return replace(self, width=self.width * 3 // 2, draws=self.draws * 3 // 2)
@@ -115,8 +118,8 @@ class _Descent:
 
         def search_leaf(leaf: pa.Table) -> pa.Table:
             leaf = leaf.drop_columns(["tree", "leaf"]).sort_by("node")
-            everyone = np.arange(len(leaf))[None]
-            lists = _meet(everyone, leaf, np.full(len(leaf), np.inf), width)
+            everyone = np.arange(len(leaf))
+            lists = _meet([(everyone, everyone)], leaf, np.full(len(leaf), np.inf), width)
             return pa.table({**dict(zip(leaf.column_names, leaf.columns)), **lists})
 
         nodes = points.frame.join(_tree_places(points, sample, self.seed), "user_id")
@@ -143,26 +146,30 @@ class _Descent:
             wanted = np.asarray(offers["found"].value_lengths()) > 0
             return pa.table({"node": members["node"], **offers}).filter(wanted)
 
-        seats = self._seats(lists, number)
+        seats, piece = self._seats(lists, number)
         radius = f"coalesce(get(distances, {width - 1}), double('Infinity')) AS radius"
+        seated = "explode(coalesce(company, array(guest))) AS node"
+        # Both sides stem from one frame, and a cogroup needs columns that it can tell apart.
         members = (
-            seats.selectExpr("block AS block", "member AS node")
+            seats.selectExpr(*(f"{name} AS {name}" for name in piece), seated)
             .distinct()
             .join(lists.selectExpr("node", "embedding", radius).hint("merge"), "node")
         )
-        blocks = seats.groupBy("block").cogroup(members.groupBy("block"))
-        offers = blocks.applyInArrow(search_circles, f"node bigint, {_LISTS}")
+        pieces = seats.groupBy(*piece).cogroup(members.groupBy(*piece))
+        offers = pieces.applyInArrow(search_circles, f"node bigint, {_LISTS}")
         return self._merged(lists.unionByName(offers, allowMissingColumns=True))
 
-    def _seats(self, lists: DataFrame, number: int) -> DataFrame:
-        """Each ``host``'s circle: itself, a draw from its list, and some of those that drew it."""
-        links = lists.selectExpr("node", "explode(array_append(found, node)) AS other")
-        links = links.withColumn("luck", F.expr(f"xxhash64(node, other, {number}, {self.seed})"))
-        drawn = links.where(f"other = node OR pmod(luck, {self.width}) < {self.draws}")
-        both_ways = "stack(2, node, other, false, other, node, true) AS (host, member, is_caller)"
-        order = ["is_caller", "luck", "member"]
-        seats = top_per_group(drawn.selectExpr("luck", both_ways), "host", order, 2 * self.draws)
-        return seats.selectExpr(f"host DIV {self._block_rows(lists)} AS block", "host", "member")
+    def _seats(self, lists: DataFrame, number: int) -> tuple[DataFrame, list[str]]:
+        """Each ``host`` with its ``company`` and with each ``guest``, and what to group them by."""
+        block_rows = self._block_rows(lists)
+        block = F.expr(f"host DIV {block_rows}")
+        hosts = lists.selectExpr("node AS host", "array_prepend(found, node) AS company")
+        draw = f"pmod(xxhash64(guest, host, {number}, {self.seed}), {self.width})"
+        visits = lists.selectExpr("node AS guest", "explode(found) AS host")
+        visits = visits.where(f"{draw} < {self.draws}").withColumn("block", block)
+        load = KeyLoad.measure(visits, "block", min_rows=3 * block_rows * self.draws)
+        hosts = load.replicate(hosts.withColumn("block", block))
+        return hosts.unionByName(load.salt(visits), allowMissingColumns=True), load.join_keys
 
     def _merged(self, offers: DataFrame) -> DataFrame:
         """Each node's one row that has a ``user_id``, with the nearest from all of its rows."""
@@ -184,7 +191,7 @@ class _Descent:
 
     def _block_rows(self, frame: DataFrame) -> int:
         cores = frame.sparkSession.sparkContext.defaultParallelism
-        return min(BLOCK_PAIRS // (2 * self.draws) ** 2, math.ceil(self.size / (2 * cores)))
+        return min(BLOCK_PAIRS // (self.draws * self.width), math.ceil(self.size / (2 * cores)))
 
 
 class _Probes:
@@ -241,18 +248,19 @@ def _tree_places(points: VectorSet, sample: np.ndarray, seed: int) -> DataFrame:
     return ranked.groupBy("user_id").agg(F.expr(f"array({places}) AS places")).hint("merge")
 
 
-def _circles(seats: pa.Table, nodes: np.ndarray) -> np.ndarray:
-    """A row for each host, of its distinct members' positions among the rising ``nodes``."""
-    hosts, members = (np.searchsorted(nodes, seats[name]) for name in ("host", "member"))
-    hosts, members = np.divmod(np.unique(hosts * len(nodes) + members), len(nodes))
-    sizes = np.unique(hosts, return_counts=True)[1]
-    circles = np.full((len(sizes), sizes.max()), -1)
-    circles[np.arange(sizes.max()) < sizes[:, None]] = members
-    return circles
+def _circles(seats: pa.Table, nodes: np.ndarray) -> Iterator[Circle]:
+    """Each host's guests and company, as positions among the rising ``nodes``."""
+    hosts = seats.select(["host", "company"]).drop_null()
+    visits = seats.select(["host", "guest"]).drop_null().sort_by("host")
+    guests = np.searchsorted(nodes, visits["guest"])
+    firsts, stops = (np.searchsorted(visits["host"], hosts["host"], s) for s in ("left", "right"))
+    for company, first, stop in zip(hosts["company"].to_numpy(), firsts, stops):
+        for start in range(first, stop, _CIRCLE_GUESTS):
+            yield guests[start:stop][:_CIRCLE_GUESTS], np.searchsorted(nodes, company)
 
 
 def _meet(
-    circles: np.ndarray, members: pa.Table, radii: np.ndarray, count: int
+    circles: Iterable[Circle], members: pa.Table, radii: np.ndarray, count: int
 ) -> dict[str, pa.Array]:
     """What each of the members, in the order of their nodes, finds in the circles."""
     nodes = np.asarray(members["node"])

@@ -47,9 +47,9 @@ def test_the_graph_of_the_map_holds_nearly_all_true_neighbours(spark, large_dir)
 def test_a_round_takes_linear_work_and_four_times_the_vectors_one_more(spark, monkeypatch):
     measured, bounds = spark.sparkContext.accumulator(0), links.squared_distance_bounds
 
-    def counting(groups: np.ndarray):
-        measured.add(len(groups) * groups.shape[1] ** 2)
-        return bounds(groups)
+    def counting(left: np.ndarray, right: np.ndarray):
+        measured.add(len(left) * len(right))
+        return bounds(left, right)
 
     monkeypatch.setattr(links, "squared_distance_bounds", counting)
     rounds = []
@@ -58,8 +58,8 @@ def test_a_round_takes_linear_work_and_four_times_the_vectors_one_more(spark, mo
         graph = graph_of(spark, vectors, 10, 0.95)
         assert true_recall(graph, vectors, 10, size // 400) >= 0.93
         rounds.append(len(graph.recalls) - 1)
-        each = 1.1 * descent.TREES * descent.LEAF_ROWS + rounds[-1] * (2 * descent.DRAWS) ** 2
-        assert 0 < measured.value - before <= size * each
+        each = descent.TREES * descent.LEAF_ROWS + rounds[-1] * descent.DRAWS * descent.MIN_WIDTH
+        assert measured.value - before == pytest.approx(size * each, rel=0.05)
     assert 1 <= rounds[1] <= rounds[0] + 1
 
 
@@ -72,6 +72,19 @@ def test_narrow_lists_are_widened_and_a_hub_does_no_harm(spark, monkeypatch):
     assert graph.recalls[1] < 0.8 and true_recall(graph, vectors, 5) == graph.recalls[-1] >= 0.93
 
 
+def test_a_block_that_everyone_visits_is_salted_and_turns_no_guest_away(spark, monkeypatch):
+    vectors = np.vstack([np.zeros(40), np.random.default_rng(0).normal(size=(300, 40))])
+    steps = descent._Descent(len(vectors), width=4, draws=4, seed=0)
+    lists = materialize(steps.start(VectorSet(vectors_frame(spark, vectors)), vectors))
+    unsalted = rows_of(steps.improve(lists, 1))
+    monkeypatch.setattr(descent, "BLOCK_PAIRS", 100)
+    lists = materialize(lists.repartition(6))
+    seats, piece = steps._seats(lists, 1)
+    crowds = column(seats.where("guest IS NOT NULL").groupBy(*piece).count().toArrow(), "count")
+    assert crowds.sum() == 4 * len(vectors) and crowds.max() < len(vectors) / 2
+    assert "_salt" in piece and rows_of(steps.improve(lists, 1)) == unsalted
+
+
 def test_many_rounds_stay_quick_to_plan_and_a_missed_recall_is_reported(spark, monkeypatch, caplog):
     stunted = {"MIN_WIDTH": 2, "DRAWS": 1, "MAX_DRAWS": 1, "LEAF_ROWS": 4, "MAX_ROUNDS": 16}
     for name, value in stunted.items():
@@ -95,7 +108,8 @@ def test_ties_far_from_the_origin_give_one_graph_in_any_layout(spark, monkeypatc
 
 def test_circles_give_each_member_its_nearest_companions_within_its_radius():
     points = np.array([[0.0], [1.0], [3.0], [7.0], [-1.0]])
-    circles, radii = np.array([[0, 1, 2, 4], [2, 3, 1, -1]]), np.array([9, 9, 2.5, np.inf, 0.5])
+    circles = [(np.array([0, 2]), np.array([0, 1, 2, 4])), (np.array([1, 2]), np.array([3]))]
+    radii = np.array([9, 9, 2.5, np.inf, 0.5])
     found = np.column_stack(links.links_within(circles, points, radii, 2)).tolist()
     assert found == [[0, 1, 1], [0, 4, 1], [1, 0, 1], [1, 2, 2], [2, 1, 2], [3, 2, 4], [3, 1, 6]]
 
