@@ -120,7 +120,8 @@ def _refreshed(saved: Tables, data: Dataset, encoder: Encoder) -> Tables:
     added = user_embeddings(data.posts, encoder, data.post_loads)
     vectors = materialize(merge_embeddings(saved["author_vectors"], added))
     centers, _ = warm_start(vectors, saved["cluster_centers"])
-    clusters = materialize(assign_users(vectors, centers, saved["user_clusters"]))
+    earlier = saved["user_clusters"].selectExpr("user_id", "bigint(cluster) AS cluster")
+    clusters = materialize(assign_users(vectors, centers, earlier))
     scored = centroid_similarity(data.posts, clusters, centers, encoder, data.post_loads)
     return {
         "author_vectors": vectors,
