@@ -1,11 +1,11 @@
 """The scans of k-means, which skip the vectors whose cluster cannot have changed (Hamerly, 2010).
 
-A *survey* notes, for every vector and set of centers, the nearest center and the margin by which it
+A *census* notes, for every vector and set of centers, the nearest center and the margin by which it
 beats the next. By the triangle inequality, the vector stays with it until that center and another
 have together moved farther than the margin. Later scans measure only the other vectors, and correct
-the survey's sums by those that did change sides.
+the census's sums by those that did change sides.
 
-A survey is a function of the vectors and of centers that its plan carries, so it is merely cached:
+A census is a function of the vectors and of centers that its plan carries, so it is merely cached:
 a lost part is worked out again, and lineage does not grow with the iterations.
 """
 
@@ -26,11 +26,11 @@ from chattermap.functions.vectors import (
 )
 from chattermap.operators.vector_set import ROWS_PER_CALL, VectorSet
 
-# A survey costs about as much as measuring every vector twice, and this many distances more.
-SURVEY_OVERHEAD = 20_000_000
+# A census costs about as much as measuring every vector twice, and this many distances more.
+CENSUS_OVERHEAD = 20_000_000
 # Margins are lowered by this share of the vectors' length, which covers all rounding.
 _SLACK = 4e-6
-_SURVEY_TYPES = {"counted": "f8", "sums": "f8", "nearest": "u2", "margins": "f4"}
+_CENSUS_TYPES = {"counted": "f8", "sums": "f8", "nearest": "u2", "margins": "f4"}
 
 # Sets of centers by number. A number stays with its set from one iteration to the next.
 Trials = Mapping[int, np.ndarray]
@@ -46,9 +46,9 @@ class ClusterSums:
     def __init__(self, points: VectorSet):
         self.measured = self.spared = 0
         self._points = points
-        self._survey: DataFrame | None = None
-        self._surveyed: Trials = {}
-        self._since_survey = 0
+        self._census: DataFrame | None = None
+        self._census_trials: Trials = {}
+        self._since_census = 0
 
     def __enter__(self) -> Self:
         return self
@@ -60,32 +60,32 @@ class ClusterSums:
         """For each set of centers, a row per center: the number of its vectors, then their sum."""
         ends = np.cumsum([len(centers) for centers in trials.values()])
         everything, measured = self._points.size * int(ends[-1]), 0
-        covered = all(len(self._surveyed.get(n, ())) == len(trials[n]) for n in trials)
-        # A new survey is due once the bounds have lost as much as it would cost.
-        if not covered or self._since_survey > 2 * everything + SURVEY_OVERHEAD:
-            self._take_survey(trials)
+        covered = all(len(self._census_trials.get(n, ())) == len(trials[n]) for n in trials)
+        # A new census is due once the bounds have lost as much as it would cost.
+        if not covered or self._since_census > 2 * everything + CENSUS_OVERHEAD:
+            self._take_census(trials)
             measured = everything
-        losses = {n: _greatest_loss(self._surveyed[n], trials[n]) for n in trials}
-        counts = {number: len(centers) for number, centers in self._surveyed.items()}
-        totals = self._points.sum(partial(_corrected_sums, counts, trials, losses), self._survey)
-        self._since_survey += int(totals[-1])
+        losses = {n: _greatest_loss(self._census_trials[n], trials[n]) for n in trials}
+        counts = {number: len(centers) for number, centers in self._census_trials.items()}
+        totals = self._points.sum(partial(_corrected_sums, counts, trials, losses), self._census)
+        self._since_census += int(totals[-1])
         measured += int(totals[-1])
         self.measured, self.spared = self.measured + measured, self.spared + everything - measured
         return np.split(totals[:-1].reshape(ends[-1], -1), ends[:-1])
 
-    def _take_survey(self, trials: Trials) -> None:
+    def _take_census(self, trials: Trials) -> None:
         self._release()
-        schema = ", ".join(f"{name} binary" for name in _SURVEY_TYPES)
+        schema = ", ".join(f"{name} binary" for name in _CENSUS_TYPES)
         vectors = self._points.frame.select("embedding")
-        self._survey = vectors.mapInArrow(partial(_survey, [*trials.values()]), schema).persist()
-        self._surveyed, self._since_survey = dict(trials), 0
+        self._census = vectors.mapInArrow(partial(_census, [*trials.values()]), schema).persist()
+        self._census_trials, self._since_census = dict(trials), 0
 
     def _release(self) -> None:
-        if self._survey is not None:
-            self._survey.unpersist()
+        if self._census is not None:
+            self._census.unpersist()
 
 
-def _survey(
+def _census(
     trials: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row of packed arrays for every few thousand vectors."""
@@ -96,7 +96,7 @@ def _survey(
             lengths = np.sqrt(squared_norms(vectors))
             nearest, margins = zip(*(_margins(vectors, lengths, centers) for centers in trials))
             sums = [group_sums(counted, own, len(each)) for own, each in zip(nearest, trials)]
-            arrays = zip(_SURVEY_TYPES.items(), (counted, np.vstack(sums), nearest, margins))
+            arrays = zip(_CENSUS_TYPES.items(), (counted, np.vstack(sums), nearest, margins))
             yield pa.record_batch(
                 {name: [np.asarray(array, kind).tobytes()] for (name, kind), array in arrays}
             )
@@ -116,18 +116,18 @@ def _margins(
 
 
 def _corrected_sums(
-    surveyed: Mapping[int, int], trials: Trials, losses: Trials, batch: pa.RecordBatch
+    set_sizes: Mapping[int, int], trials: Trials, losses: Trials, batch: pa.RecordBatch
 ) -> np.ndarray:
-    """The flattened sums of some rows of a survey, followed by the distances that they took.
+    """The flattened sums of some rows of a census, followed by the distances that they took.
 
-    ``surveyed`` gives the size of each set of centers that the survey holds, in its order.
+    ``set_sizes`` gives the size of each set of centers that the census holds, in its order.
     """
-    place = {number: place for place, number in enumerate(surveyed)}
-    ends = np.cumsum([*surveyed.values()])
+    place = {number: place for place, number in enumerate(set_sizes)}
+    ends = np.cumsum([*set_sizes.values()])
     totals, measured = dict.fromkeys(trials, 0), 0
     for row in range(len(batch)):
         counted, sums, nearest, margins = (
-            np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _SURVEY_TYPES.items()
+            np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _CENSUS_TYPES.items()
         )
         nearest, margins = nearest.reshape(len(place), -1), margins.reshape(len(place), -1)
         counted, sums = counted.reshape(nearest.shape[1], -1), sums.reshape(ends[-1], -1)

@@ -33,8 +33,8 @@ def test_a_hundred_thousand_vectors_get_the_same_clusters_from_far_fewer_distanc
 
 
 @pytest.mark.parametrize("offset", [0, 1e6])
-def test_ties_jumps_ended_trials_and_a_lost_survey_change_nothing(spark, monkeypatch, offset):
-    monkeypatch.setattr(lloyd, "SURVEY_OVERHEAD", 0)
+def test_ties_jumps_ended_trials_and_a_lost_census_change_nothing(spark, monkeypatch, offset):
+    monkeypatch.setattr(lloyd, "CENSUS_OVERHEAD", 0)
     vectors = offset + np.random.default_rng(0).integers(0, 9, (600, 1))
     steps = [
         {0: [0, 4, 8], 1: [5], 2: [1, 1, 7]},
