@@ -8,11 +8,15 @@ Buckets can be huge, so their pairs are never listed, and yet no pair in a bucke
 3. Each remaining document is compared with one *anchor*, the most typical document in its buckets.
    That settles a group of near copies in linear time, however large it is.
 4. An anchor's documents form *crews*, by whether they matched it and whether they are *distant*.
-   Crews that share a bucket are compared in small tiles. Documents that matched one anchor need no
-   look at each other, and two distant ones have too many shingles of their own to be alike.
-
-Every link rests on the exact Jaccard similarity of two whole sets. Step 4 is quadratic in the
-documents that come close to the threshold without reaching it, and is spread evenly over tasks.
+   Crews that share a bucket meet in large tiles, which hold only parity bitmaps. Documents that
+   matched one anchor need no look at each other, and two distant ones have too many shingles of
+   their own to be alike.
+5. The documents that a tile cannot tell apart form *circles*. Only they fetch their whole sets, and
+   each circle is compared by itself in small tiles. Pages that fill one template with different
+   common values never get that far.
+
+Every link rests on the exact Jaccard similarity of two whole sets. Step 4 is quadratic in the size
+of a crew, on a few bits per shingle, and is spread evenly over tasks.
 """
 
 from abc import ABC, abstractmethod
@@ -31,6 +35,7 @@ from chattermap.llm.arrays import Ragged, in_chunks
 from chattermap.llm.components import LINK_SCHEMA, components
 from chattermap.llm.corpus import texts_of
 from chattermap.llm.joins import salted_join
+from chattermap.llm.parities import circles, parity_bitmap
 from chattermap.llm.selection import flag_possible
 from chattermap.llm.shingles import SHINGLE_WORDS, shingle_sets
 from chattermap.operators.skew import spread
@@ -40,6 +45,14 @@ SIMILARITY = 0.8
 # One side of a tile holds about this many documents, or this many shingles if they are long.
 TILE_DOCUMENTS = 64
 TILE_SHINGLES = 1 << 16
+# The same for a tile of bitmaps, in which that many shingles take at most 4 MB.
+SCREEN_DOCUMENTS = 1 << 14
+SCREEN_SHINGLES = 1 << 23
+
+_CIRCLE_SCHEMA = (
+    "tile string, doc_id long, asks boolean, answers boolean, circle long, parts long,"
+    " rival_parts long"
+)
 
 
 @dataclass(frozen=True)
@@ -158,20 +171,27 @@ def _links(buckets: DataFrame, sets: DataFrame, sketch: Sketch, scratch: Scratch
         for batch in batches:
             own, anchors = _as_sets(batch["shingles"]), _as_sets(batch["anchor_shingles"])
             found = [sketch.alike(own[n], anchors.between(n, n + 1))[0] for n in range(len(own))]
-            matched = pa.array(found, pa.bool_())
-            yield batch.drop_columns("anchor_shingles").append_column("matched", matched)
+            bitmaps = [parity_bitmap(own[n]) for n in range(len(own))]
+            yield (
+                batch.drop_columns(["shingles", "anchor_shingles"])
+                .append_column("matched", pa.array(found, pa.bool_()))
+                .append_column("size", own.sizes)
+                .append_column("bitmap", pa.array(bitmaps, pa.binary()))
+            )
 
     anchored = scratch.table(_anchored(buckets.join(_viable(sets, sketch), "doc_id"), scratch))
     with_anchors = salted_join(anchored, sets.toDF("anchor", "anchor_shingles"), "anchor")
     pairs = with_anchors.join(sets, "doc_id")
-    schema = f"{pairs.drop('anchor_shingles').schema.toDDL()}, matched boolean"
+    carried = pairs.drop("shingles", "anchor_shingles").schema.toDDL()
+    compared = pairs.mapInArrow(compare, f"{carried}, matched boolean, size long, bitmap binary")
     members = scratch.table(
-        pairs.mapInArrow(compare, schema).selectExpr(
-            "doc_id", "buckets", "shingles", "struct(anchor, matched, distant) AS crew"
+        compared.selectExpr(
+            "doc_id", "buckets", "size", "bitmap", "struct(anchor, matched, distant) AS crew"
         )
     )
     matches = members.where("crew.matched").selectExpr("doc_id AS node", "crew.anchor AS other")
-    tiles = _tiles(members).groupBy("tile")
+    close = scratch.table(_screened(members, sketch))
+    tiles = _tiles(salted_join(close, sets, "doc_id"), "shingles").groupBy("tile")
     return matches.union(tiles.applyInArrow(lambda tile: _tile_links(tile, sketch), LINK_SCHEMA))
 
 
@@ -212,9 +232,21 @@ def _anchored(entries: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """The members, once for each ``tile`` in which their part of a crew meets another part."""
-    weight = f"greatest(size(shingles) / {TILE_SHINGLES}, 1 / {TILE_DOCUMENTS})"
+def _screened(members: DataFrame, sketch: Sketch) -> DataFrame:
+    """The members that bitmaps leave in a circle. Each side of a circle is a crew of its own."""
+    tiles = _tiles(_with_rivals(members), "size", "bitmap").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: _tile_circles(tile, sketch), _CIRCLE_SCHEMA).selectExpr(
+        "doc_id",
+        "struct(tile, circle, asks AS side) AS crew",
+        "struct(tile, circle, answers AS side) AS rival",
+        "parts",
+        "rival_parts",
+    )
+
+
+def _with_rivals(members: DataFrame) -> DataFrame:
+    """The members, once for each ``rival`` crew that theirs meets, with the ``parts`` of both."""
+    weight = f"greatest(size / {SCREEN_SHINGLES}, 1 / {SCREEN_DOCUMENTS})"
     crews = members.groupBy("crew").agg(F.expr(f"least(count(*), ceil(sum({weight}))) AS parts"))
     present = members.selectExpr("explode(buckets) AS bucket", "crew").distinct()
     meetings = (
@@ -226,25 +258,48 @@ def _tiles(members: DataFrame) -> DataFrame:
         .join(crews.toDF("rival", "rival_parts"), "rival")
         .join(crews, "crew")
     )
+    return salted_join(members.drop("buckets"), meetings, "crew")
+
+
+def _tiles(rows: DataFrame, *carried: str) -> DataFrame:
+    """The rows, once for each ``tile`` in which their part of a crew meets a part of its rival."""
     return (
-        salted_join(members.drop("buckets"), meetings, "crew")
-        .withColumn("rival_part", F.expr("explode(sequence(0L, rival_parts - 1))"))
+        rows.withColumn("rival_part", F.expr("explode(sequence(0L, rival_parts - 1))"))
         .selectExpr(
             "doc_id",
-            "shingles",
-            "struct(crew, pmod(xxhash64(doc_id), parts) AS part) AS home",
+            *carried,
+            "struct(crew, pmod(xxhash64(doc_id, crew), parts) AS part) AS home",
             "struct(rival AS crew, rival_part AS part) AS away",
         )
         .selectExpr(
-            "to_json(array_sort(array(home, away))) AS tile",
+            "md5(to_json(array_sort(array(home, away)))) AS tile",
             "doc_id",
-            "shingles",
+            *carried,
             "home <= away AS asks",
             "home >= away AS answers",
         )
     )
 
 
+def _tile_circles(tile: pa.Table, sketch: Sketch) -> pa.Table:
+    """A tile's documents that may have a link in it, and how to cut their circles into tiles."""
+    sizes, asks, answers = (tile[name].to_numpy() for name in ("size", "asks", "answers"))
+    bitmaps = Ragged.from_binary(tile["bitmap"], np.uint64)
+    circle = circles(bitmaps, sizes, asks, answers, sketch.ratio)
+    weights = np.clip(sizes / TILE_SHINGLES, 1 / TILE_DOCUMENTS, 1)
+    asking, answering = (
+        np.ceil(np.bincount(circle, weights * side)).astype(np.int64)[circle]
+        for side in (asks, answers)
+    )
+    return (
+        tile.select(["tile", "doc_id", "asks", "answers"])
+        .append_column("circle", pa.array(circle))
+        .append_column("parts", pa.array(np.where(asks, asking, answering)))
+        .append_column("rival_parts", pa.array(np.where(asks, answering, asking)))
+        .filter(np.bincount(circle)[circle] > 1)
+    )
+
+
 def _tile_links(tile: pa.Table, sketch: Sketch) -> pa.Table:
     """Compare a tile's two sides, skipping documents that are connected already."""
     sets, doc_ids = _as_sets(tile["shingles"].combine_chunks()), tile["doc_id"].to_numpy()

@@ -5,11 +5,16 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 
-from chattermap.llm import jobs
+from chattermap.llm import jobs, joins, linking
+from chattermap.llm.arrays import Ragged
 from chattermap.llm.components import LINK_SCHEMA, components
 from chattermap.llm.fingerprints import MinHash
 from chattermap.llm.near_dedup import BottomK, drop_near_copies, near_copies
+from chattermap.llm.parities import circles, parity_bitmap
 from chattermap.llm.shingles import shingle_sets
 from chattermap.operators import skew
 from chattermap.sources.workspace import Scratch
@@ -31,7 +36,8 @@ ROWS = near_copy_rows()
 @pytest.fixture
 def as_on_large_tables(settings, monkeypatch):
     """Nothing is broadcast or merged by size, and a few rows are enough to make a key hot."""
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_SALT", 20)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 20)
+    monkeypatch.setattr(linking, "SCREEN_DOCUMENTS", 100)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,9 +51,62 @@ def expected_components(rows: list[tuple], threshold: str) -> list[tuple]:
     return [(i, len(shingles_of(text)), group[i], group[i] == i) for i, text in identified(rows)]
 
 
-def test_components_are_those_of_all_pairs(spark, as_on_large_tables):
+def templated_rows(count: int, values: int) -> list[tuple[int, str]]:
+    """Pages of one 200-word template, with one of so many values in each of ten slots."""
+    draw, words = random.Random(0), [f"word{place}" for place in range(200)]
+    rows = []
+    for doc_id in range(count):
+        words[10::20] = [f"value{draw.randrange(values)}" for _ in range(10)]
+        rows.append((doc_id, " ".join(words)))
+    return rows
+
+
+def test_components_are_those_of_all_pairs(spark, as_on_large_tables, monkeypatch):
+    salted, join = set(), skew.KeyLoad.join
+
+    def watched_join(load, *arguments):
+        salted.update([load.key] if load.salts else [])
+        return join(load, *arguments)
+
+    monkeypatch.setattr(skew.KeyLoad, "join", watched_join)
     found = near_copies(documents_of(spark, ROWS), 0.85)
     assert sorted(rows_of(found)) == expected_components(ROWS, "0.85")
+    assert {"digest", "bucket", "anchor", "crew"} <= salted
+
+
+def test_links_among_templated_pages_are_those_of_all_pairs(spark):
+    rows = templated_rows(500, 4)
+    expected = expected_components(rows, "0.85")
+    assert 20 < sum(kept for *_, kept in expected) < 400
+    assert sorted(rows_of(near_copies(documents_of(spark, rows), 0.85))) == expected
+
+
+def test_templated_pages_send_little_to_tiles(spark, monkeypatch):
+    sent, tiles = [], linking._tiles
+
+    def weighed_tiles(rows, *carried):
+        found = tiles(rows, *carried)
+        size = "length(bitmap)" if "bitmap" in carried else "8 * size(shingles)"
+        sent[-1] += found.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+        return found
+
+    monkeypatch.setattr(linking, "_tiles", weighed_tiles)
+    for count in (2000, 8000):
+        sent.append(0)
+        rows = templated_rows(count, 20)
+        assert near_copies(documents_of(spark, rows), 0.85).count() == count
+        assert sent[-1] < 0.1 * sum(len(text) for _, text in rows)
+    assert sent[1] < 4.5 * sent[0]
+
+
+@examples(deadline=None)
+@given(st.integers(1, 700), st.integers(0, 300), st.integers(0, 300))
+def test_bitmaps_never_part_sets_that_just_reach_the_threshold(common, left, right):
+    members = np.random.default_rng(common).integers(0, 2**64, left + common + right, np.uint64)
+    sets = members[: left + common], members[left:]
+    bitmaps = Ragged.from_binary(pa.array(map(parity_bitmap, sets)), np.uint64)
+    sizes, asks = np.array([len(each) for each in sets]), np.array([True, False])
+    assert len(set(circles(bitmaps, sizes, asks, ~asks, (common, len(members))))) == 1
 
 
 def test_bands_find_the_classes_of_all_pairs(spark):
