@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from chattermap.llm.arrays import CHUNK_BYTES, Ragged, in_chunks
 from chattermap.llm.corpus import texts_of
-from chattermap.llm.shards import in_shards
+from chattermap.llm.shards import Shards
 from chattermap.llm.tokenizing import SharedTokenizer
 
 # What the last token of a sentence ends with.
@@ -57,25 +57,27 @@ def pack(
     A piece has ``length`` ``ids`` (little-endian 32-bit numbers) from ``start`` on, of the
     ``doc_tokens`` of document ``doc_id``, and lies at ``offset`` of sequence ``sequence_id``.
     Sequence ids ascend with the corpus but are not consecutive. The result does not depend on how
-    the input is partitioned.
+    the input is partitioned, nor on how many runs of ``shard_bytes`` a task takes.
 
     Every document ends with ``end_id``, so a null or empty text is a piece of one id. Rows that
-    share an id are all packed, in the order of their texts.
+    share an id are all packed, in the order of their texts. An empty corpus has no pieces.
     """
     encoder = tokenizer.encoder()
     endings = tuple(end.encode() + encoder.word_suffix for end in SENTENCE_ENDS)
     closing = [token for token, piece in encoder.pieces().items() if piece.endswith(endings)]
+    texts = texts_of(documents)
+    shards = Shards(texts, shard_bytes)
 
     def to_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = 0
-        for chunk in in_chunks(batches):
-            ids = tokenizer.encoder().encode_texts(chunk["text"], end_id)
-            cuts = cheapest_cuts(*possible_cuts(ids, closing, costs), costs.window)
-            first_sequence = (chunk["shard"][0].as_py() << 32) + packed
-            yield _pieces(chunk["doc_id"], ids, cuts, first_sequence)
-            packed += len(cuts) - 1
-
-    return in_shards(texts_of(documents), shard_bytes).mapInArrow(to_pieces, _PIECE_SCHEMA)
+        for number, run in shards.runs(batches):
+            sequence = number << 32
+            for chunk in in_chunks(run, limit=shard_bytes):
+                ids = tokenizer.encoder().encode_texts(chunk["text"], end_id)
+                cuts = cheapest_cuts(*possible_cuts(ids, closing, costs), costs.window)
+                yield _pieces(chunk["doc_id"], ids, cuts, sequence)
+                sequence += len(cuts) - 1
+
+    return shards.gather(texts).mapInArrow(to_pieces, _PIECE_SCHEMA)
 
 
 def possible_cuts(

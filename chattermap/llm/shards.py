@@ -6,27 +6,36 @@ rows, not bytes. These cuts come from exact running totals and depend on the doc
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.llm.arrays import CHUNK_BYTES, ROW_BYTES
+from chattermap.functions.columns import aggregates
+from chattermap.llm.arrays import CHUNK_BYTES, ROW_BYTES, run_starts
 from chattermap.sources.workspace import materialize
 
-# Shards grow once there would be more, so their first ids never take over 8 MB.
+# Shards take several runs each once there would be more, so their list never takes over 16 MB.
 MAX_SHARDS = 1 << 20
 
 
 class Shards:
-    """The shards of some texts, numbered from 0 in the order of their ids."""
+    """The shards of some texts, numbered from 0 in the order of their ids.
 
-    def __init__(self, texts: DataFrame, shard_bytes: int = CHUNK_BYTES):
-        first_ids = _first_ids(texts, shard_bytes)
+    Run n holds the ids whose text begins in the n-th stretch of ``run_bytes`` of the whole corpus.
+    A shard holds one or more whole runs, so the runs are the same however many shards there are.
+    """
+
+    def __init__(self, texts: DataFrame, run_bytes: int = CHUNK_BYTES):
+        first_ids, starts = _openings(texts, run_bytes)
         self.count = max(1, len(first_ids))
+        self._run_bytes = run_bytes
         self._first_ids = texts.sparkSession.sparkContext.broadcast(first_ids)
+        self._starts = texts.sparkSession.sparkContext.broadcast(starts)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``shard`` of each row's ``doc_id``, and whether that id ``opens`` the shard."""
@@ -41,19 +50,43 @@ class Shards:
 
         return rows.mapInArrow(place, f"{rows.schema.toDDL()}, shard int, opens boolean")
 
+    def gather(self, texts: DataFrame) -> DataFrame:
+        """The texts with their ``shard``, in order, each shard in a partition of its own."""
+        return (
+            self.assign(texts)
+            .drop("opens")
+            .repartitionById(self.count, "shard")
+            .sortWithinPartitions("doc_id", "text")
+        )
+
+    def runs(
+        self, shard: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+        """The number and the rows of each run in one gathered shard."""
+        for number, slices in itertools.groupby(self._slices(shard), itemgetter(0)):
+            yield number, map(itemgetter(1), slices)
+
+    def _slices(self, shard: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed, last_id, last_run = 0, None, 0
+        for batch in filter(len, shard):
+            ids = batch["doc_id"].to_numpy()
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
+            starts = self._starts.value[batch["shard"][0].as_py()] + passed + sizes.cumsum() - sizes
+            new_id = run_starts(ids)
+            new_id[0] = ids[0] != last_id
+            runs = np.maximum.accumulate(np.where(new_id, starts // self._run_bytes, last_run))
+            for first, stop in itertools.pairwise([*np.flatnonzero(run_starts(runs)), len(batch)]):
+                yield int(runs[first]), batch[first:stop]
+            passed, last_id, last_run = passed + sizes.sum(), ids[-1], runs[-1]
+
 
 def in_shards(texts: DataFrame, shard_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The texts with their ``shard``, in order, each shard in a partition of its own."""
-    shards = Shards(texts, shard_bytes)
-    return (
-        shards.assign(texts)
-        .drop("opens")
-        .repartitionById(shards.count, "shard")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    """The texts, gathered into shards of about ``shard_bytes``."""
+    return Shards(texts, shard_bytes).gather(texts)
 
 
-def _first_ids(texts: DataFrame, shard_bytes: int) -> np.ndarray:
+def _openings(texts: DataFrame, run_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first id of each shard, and the bytes of the corpus before it."""
     sizes = materialize(
         texts.groupBy("doc_id")
         .agg(F.expr(f"sum(octet_length(text) + {ROW_BYTES}L) AS size"))
@@ -62,16 +95,18 @@ def _first_ids(texts: DataFrame, shard_bytes: int) -> np.ndarray:
     )
     totals = dict(sorted(sizes.groupBy("slice").sum("size").collect()))
     if not totals:
-        return np.zeros(0, np.int64)
-    shard_bytes = max(shard_bytes, math.ceil(sum(totals.values()) / MAX_SHARDS))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    shard_bytes = run_bytes * math.ceil(sum(totals.values()) / (MAX_SHARDS * run_bytes))
     earlier = list(itertools.accumulate(totals.values(), initial=0))[:-1]
     offsets = pa.table({"slice": list(totals), "earlier": earlier})
     slices = texts.sparkSession.createDataFrame(offsets)
     before = "earlier + sum(size) OVER (PARTITION BY slice ORDER BY doc_id) - size"
     firsts = (
         sizes.join(F.broadcast(slices), "slice")
-        .selectExpr("doc_id", f"({before}) DIV {shard_bytes} AS shard")
-        .groupBy("shard")
-        .agg(F.expr("min(doc_id) AS doc_id"))
+        .selectExpr("doc_id", f"{before} AS start")
+        .groupBy(F.expr(f"start DIV {shard_bytes} AS shard"))
+        .agg(*aggregates("min", "doc_id", "start"))
+        .drop("shard")
+        .toArrow()
     )
-    return np.sort(firsts.toArrow()["doc_id"].to_numpy())
+    return np.sort(firsts["doc_id"].to_numpy()), np.sort(firsts["start"].to_numpy())

@@ -1,6 +1,7 @@
 """Packing loses no id, keeps the order, and finds the cheapest cuts."""
 
 import itertools
+import zlib
 
 import numpy as np
 import pytest
@@ -8,10 +9,10 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from chattermap.llm import jobs
+from chattermap.llm import jobs, shards
 from chattermap.llm.packing import PackingCosts, cheapest_cuts, pack
 from tests.llm.corpora import documents_of, identified, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, run_sql
 
 ROWS = odd_rows() + [(100 + seed, prose(seed, 5 * seed)) for seed in range(60)]
 
@@ -69,6 +70,16 @@ def test_the_layout_of_the_input_makes_no_difference(spark, word_tokenizers):
     assert_same_rows(*(pack(rows, word_tokenizers[0], 1, shard_bytes=30_000) for rows in layouts))
 
 
+def test_cuts_stay_when_shards_take_several_runs(spark, word_tokenizers, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    documents = documents_of(spark, ROWS + [(130, prose(seed, 100)) for seed in range(30)])
+    run_by_run = pack(documents, word_tokenizers[0], 1, shard_bytes=9_000)
+    monkeypatch.setattr(shards, "MAX_SHARDS", 9)
+    in_few_tasks = pack(documents, word_tokenizers[0], 1, shard_bytes=9_000)
+    assert 1 < in_few_tasks.rdd.getNumPartitions() < run_by_run.rdd.getNumPartitions()
+    assert_same_rows(in_few_tasks, run_by_run)
+
+
 def test_no_documents(spark, word_tokenizers):
     assert pack(documents_of(spark, []), word_tokenizers[0], 1).count() == 0
 
@@ -76,3 +87,10 @@ def test_no_documents(spark, word_tokenizers):
 def test_the_job_pads_little(spark, sample_dir):
     pieces = jobs.packed_sequences(spark, sample_dir)
     assert pieces.selectExpr("sum(length) / count(DISTINCT sequence_id) / 2048").first()[0] > 0.985
+
+
+def test_the_job_gives_the_checksum_of_each_piece(spark, word_tokenizers, tiny_dir):
+    texts = dict(identified(rows_of(run_sql(tiny_dir, "SELECT doc_id, text FROM documents"))))
+    for piece in jobs.packed_sequences(spark, tiny_dir).collect():
+        ids = [*word_tokenizers[1].encode(texts[piece.doc_id], add_special_tokens=False).ids, 1]
+        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.start :][: piece.length], "<u4"))
