@@ -7,6 +7,7 @@ turns can always be read back. A control string inside a text is defused by a ba
 first character. Text without control strings is never changed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,12 @@ from chattermap.llm.selection import flag_possible
 from chattermap.operators.skew import rank_in_group
 from chattermap.sources.workspace import materialize
 
-# A longer conversation is formatted in several parts, so that no task has to hold all of it.
-PART_TURNS = 1024
 # Control strings of widely used chat models, which their tokenizers would act on.
 RESERVED = ("<s>", "</s>", "[INST]", "[/INST]", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
 
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
+# The decoder takes a first U+FEFF for a byte order mark, so it is given one besides the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -82,9 +83,14 @@ class ChatTemplate:
 
     def read_trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """All the text under the loss mask, unescaped, with nothing between the spans."""
-        texts = F.transform(
-            loss_spans, lambda span: self.unescape(formatted.substr(span.start + 1, span.length))
-        )
+
+        def read(wide: Column, span: Column) -> Column:
+            cut = wide.substr(4 * span.start + 1, 4 * span.length)
+            return self.unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32"))
+
+        # At four bytes a code point, a span is found without walking through the text before it.
+        wide = F.encode(formatted, "UTF-32")
+        texts = _given(wide, lambda wide: F.transform(loss_spans, lambda span: read(wide, span)))
         return F.array_join(texts, "")
 
     @property
@@ -99,18 +105,21 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None
 ) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one training example per part.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one example per conversation.
 
     The columns are ``conv_id``, ``part`` (from 0), ``n_turns``, ``n_messages``, ``formatted`` and
     ``loss_spans``: the ``start`` (from 0) and ``length``, in code points, of each trained text.
 
-    In order, the parts add up to the text of the uncut conversation. A message that runs across a
-    cut is counted where it begins; the next part has its role as ``continued_role``, else null.
+    If a conversation could outgrow a task, set ``part_turns``: each is then cut into parts of that
+    many turns, which are formatted apart. In order, they add up to the uncut text. A message that
+    runs across a cut is counted where it begins, and the next part has its role as
+    ``continued_role``, which is otherwise null.
 
     A null text or role is empty. Turns without a number come last, and ties go by role and text.
-    A repeated row is a further turn. Rows without a ``conv_id`` are left out.
+    A repeated row is a further turn. Rows without a ``conv_id`` are left out, and no turns give no
+    rows.
     """
     rows = turns.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
@@ -119,17 +128,10 @@ def format_conversations(
         "coalesce(CAST(role AS STRING), '') AS role",
         "coalesce(CAST(text AS STRING), '') AS text",
     )
-    own_turn = F.when(F.col("text").isNotNull(), F.struct(*_TURN_ORDER))
     continued = F.expr("role_before <=> try_element_at(turns, 1).role")
     unfinished = F.expr("role_after <=> try_element_at(turns, -1).role")
     return (
-        _in_parts(rows, part_turns)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.sort_array(F.collect_list(own_turn)).alias("turns"),
-            *aggregates("max", "role_before", "role_after"),
-        )
-        .where("size(turns) > 0")
+        (_whole(rows) if part_turns is None else _in_parts(rows, part_turns))
         .withColumn("messages", _merge_adjacent(F.col("turns")))
         .withColumn("segments", _segments(F.col("messages"), template, continued, unfinished))
         .select(
@@ -148,8 +150,18 @@ def _literally(text: str) -> str:
     return rf"\Q{text}\E"
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    """The sorted ``turns`` of each conversation, as its only part."""
+    no_role = F.lit(None).cast("string")
+    return (
+        rows.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .withColumns({"part": F.expr("0L"), "role_before": no_role, "role_after": no_role})
+    )
+
+
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations need ranking for that.
+    """The sorted ``turns`` of each ``part``. Only long conversations need ranking for that.
 
     The turns beside a cut send a row without text across it, as ``role_before`` or ``role_after``.
     """
@@ -163,27 +175,58 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     firsts = ranked.where(f"part > 0 AND (rank - 1) % {part_turns} = 0").selectExpr(
         "conv_id", "part - 1 AS part", "role AS role_after"
     )
+    own_turn = F.when(F.col("text").isNotNull(), F.struct(*_TURN_ORDER))
     return (
         ranked.select(*rows.columns, "part")
         .union(flagged.where("NOT possible").selectExpr(*rows.columns, "0L"))
         .unionByName(lasts, allowMissingColumns=True)
         .unionByName(firsts, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(
+            F.sort_array(F.collect_list(own_turn)).alias("turns"),
+            *aggregates("max", "role_before", "role_after"),
+        )
+        .where("size(turns) > 0")
     )
 
 
 def _merge_adjacent(turns: Column) -> Column:
-    def add(messages: Column, turn: Column) -> Column:
-        def closing_with(earlier: Column, texts: Column) -> Column:
-            return F.array_append(earlier, F.struct(turn.role.alias("role"), texts.alias("texts")))
+    """Aggregate the turns into messages. Each step joins neighbouring lists of messages in pairs.
+
+    Arrays are copied whenever they grow, so adding one turn at a time would take quadratic time.
+    """
+
+    def one_message(role: Column, texts: Column) -> Column:
+        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-        last = F.try_element_at(messages, F.lit(-1))
-        merged = closing_with(
-            F.slice(messages, 1, F.size(messages) - 1), F.array_append(last.texts, turn.text)
+    def join(left: Column, right: Column) -> Column:
+        last, first = F.element_at(left, -1), right[0]
+        merged = F.concat(
+            F.slice(left, 1, F.size(left) - 1),
+            one_message(last.role, F.concat(last.texts, first.texts)),
+            F.slice(right, 2, F.size(right)),
         )
-        opened = closing_with(messages, F.array(turn.text))
-        return F.when(last.role == turn.role, merged).otherwise(opened)
+        joined = F.when(right.isNull(), left).when(last.role == first.role, merged)
+        return joined.otherwise(F.concat(left, right))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
+    def halve(lists: Column, _step: Column) -> Column:
+        lefts = F.sequence(F.lit(0), F.size(lists) - 1, F.lit(2))
+        return F.transform(lefts, lambda place: join(lists[place], F.get(lists, place + 1)))
+
+    singles = F.transform(turns, lambda turn: one_message(turn.role, F.array(turn.text)))
+    outset = singles.cast("array<array<struct<role:string,texts:array<string>>>>")
+    return F.aggregate(_doublings(turns), outset, halve)[0]
+
+
+def _doublings(items: Column) -> Column:
+    """The powers of two from 1 up to the number of items."""
+    exponents = F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1)
+    return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a value that is computed once. Named inside a lambda, it would be for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _segments(
@@ -216,14 +259,16 @@ def _marked_text(segment: Column) -> Column:
 
 
 def _loss_spans(segments: Column) -> Column:
-    def advance(state: Column, segment: Column) -> Column:
-        start, length = state.at + F.length(segment.lead), F.length(segment.text)
-        marked = F.array_append(state.spans, F.struct(start.alias("start"), length.alias("length")))
-        return F.struct(
-            (start + length + F.length(segment.tail)).alias("at"),
-            F.when(segment.trained, marked).otherwise(state.spans).alias("spans"),
-        )
+    """Where each trained text lies. The running totals are Hillis and Steele's (1986)."""
+
+    def add_earlier(totals: Column, reach: Column) -> Column:
+        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
+
+    def span(segment: Column, end: Column) -> Column:
+        length = F.length(segment.text)
+        start = end - F.length(segment.tail) - length
+        return F.when(segment.trained, F.struct(start.alias("start"), length.alias("length")))
 
-    no_spans = F.array().cast("array<struct<start:int,length:int>>")
-    outset = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
-    return F.aggregate(segments, outset, advance).spans
+    lengths = F.transform(segments, lambda segment: F.length(_marked_text(segment)))
+    ends = F.aggregate(_doublings(segments), lengths.cast("array<int>"), add_earlier)
+    return F.array_compact(F.zip_with(segments, ends, span))

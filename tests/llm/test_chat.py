@@ -10,7 +10,10 @@ from chattermap.llm.chat import ChatTemplate, format_conversations
 from tests.support import plan_of, rows_of
 
 BRACKETED = ChatTemplate("[ROLE]", "[SAYS]", "[AND]", "</s>")
-FRAGMENTS = [*"<[\\|>]\n a👩$", *"<|end|> <|turn|> |more|> <\\|text|> /s> [INST] AND]".split()]
+FRAGMENTS = [
+    *"<[\\|>]\n a👩$\ufeff",
+    *"<|end|> <|turn|> |more|> <\\|text|> /s> [INST] AND]".split(),
+]
 
 
 def turns_of(spark, rows):
@@ -37,7 +40,8 @@ def test_adjacent_turns_are_merged_and_only_answers_are_trained_on(spark):
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), BRACKETED])
-def test_any_turns_are_read_back_from_parts_of_bounded_length(spark, template):
+@pytest.mark.parametrize("part_turns", [None, 64])
+def test_any_turns_are_read_back_whole_or_from_bounded_parts(spark, template, part_turns):
     draw = random.Random(0)
 
     def noise(most: int) -> str:
@@ -54,21 +58,32 @@ def test_any_turns_are_read_back_from_parts_of_bounded_length(spark, template):
     ]
     rows += [*rows[:50], (500, 0, "assistant", "<" + "\\" * 300_000 + "|end|>")]
     formatted = F.col("formatted")
-    parts = format_conversations(turns_of(spark, rows), template, part_turns=64).select(
+    parts = format_conversations(turns_of(spark, rows), template, part_turns).select(
         "conv_id",
         "part",
         template.read_turns(formatted, F.col("continued_role")),
         template.read_trained_text(formatted, F.col("loss_spans")),
     )
     found = []
-    for conv_id, _, turns, trained in sorted(parts.collect()):
-        assert len(turns) <= 64
+    for conv_id, part, turns, trained in sorted(parts.collect()):
+        assert len(turns) <= part_turns if part_turns else part == 0
         assert trained == "".join(text for role, text in turns if role == "assistant")
         found += [(conv_id, *turn) for turn in turns]
     ordered = sorted((c, n is None, n or 0, role or "", text or "") for c, n, role, text in rows)
     assert found == [(conv_id, role, text) for conv_id, _, _, role, text in ordered]
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 1024, 1025, 60_000])
+def test_a_conversation_of_any_length_is_one_row(spark, count):
+    rows = [(1, n, "assistant" if n % 3 else "user", f"é{n}") for n in range(count)]
+    trained = ChatTemplate().read_trained_text(F.col("formatted"), F.col("loss_spans"))
+    [found] = format_conversations(turns_of(spark, rows)).withColumn("trained", trained).collect()
+    answers = [text for _, _, role, text in rows if role == "assistant"]
+    assert (found.n_turns, found.n_messages) == (count, sum(n % 3 < 2 for n in range(count)))
+    assert [found.formatted[at : at + length] for at, length in found.loss_spans] == answers
+    assert found.trained == "".join(answers)
+
+
 @pytest.mark.parametrize("part_turns", [1, 3])
 def test_a_message_stays_merged_across_cuts(spark, part_turns):
     roles = ["user", *["assistant"] * 6, None, None]
