@@ -1,6 +1,6 @@
-"""The join that the corpus operators use wherever a key can be hot."""
+"""The join and the grouping by which the corpus operators keep their tasks small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from chattermap.operators.skew import KeyLoad
 
@@ -11,3 +11,8 @@ MIN_ROWS_PER_SALT = 256
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join stored rows to a lookup of any size, with the rows of heavy keys split over tasks."""
     return KeyLoad.measure(rows, key, MIN_ROWS_PER_SALT).join(rows, lookup, how)
+
+
+def grouped_in(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+    """Group rows in that many tasks. The session's own number does not grow with the corpus."""
+    return rows.repartition(tasks, key).groupBy(key)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from chattermap.llm.arrays import Ragged, in_chunks, run_starts, squeeze, unsqueeze
 from chattermap.llm.corpus import texts_of
+from chattermap.llm.joins import grouped_in
 from chattermap.llm.shingles import ngrams, numbered_words
 from chattermap.operators.skew import spread
 from chattermap.sources.workspace import Scratch, materialize
@@ -29,7 +30,7 @@ from chattermap.sources.workspace import Scratch, materialize
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
-# There are enough hash partitions for each to get at most about this many n-grams.
+# There are enough hash partitions, and tasks, for each to get at most about this many n-grams.
 PARTITION_NGRAMS = 1 << 20
 
 _BLOCK_SCHEMA = "n_words long, doc_ids binary, lengths binary, vocabulary binary, slots binary"
@@ -49,7 +50,8 @@ def backoff_scores(
     scored on the counts of all the *other* rows, or else every one would predict itself. Copies and
     repeated rows do predict each other.
 
-    A null or blank text has no words, a log score of 0 and a null perplexity.
+    A null or blank text has no words, a log score of 0 and a null perplexity. No documents give
+    no rows.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
@@ -73,8 +75,8 @@ def backoff_scores(
         for size in range(2, order + 1):
             totals = totals.union(scratch.table(_corpus_totals(blocks, size, partitions)))
         scores = materialize(
-            blocks.groupBy("block")
-            .cogroup(totals.groupBy("block"))
+            grouped_in(blocks, "block", partitions)
+            .cogroup(grouped_in(totals, "block", partitions))
             .applyInArrow(score, "doc_id long, n_words long, log_score double")
         )
     return scores.withColumn("perplexity", F.expr("exp(-try_divide(log_score, n_words))"))
@@ -107,10 +109,10 @@ def _corpus_totals(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
                 yield _block_ngrams(batch.slice(row, 1).to_pylist()[0], size, partitions)
 
     schema = "block long, partition long, ngrams binary, counts binary"
-    by_partition = blocks.mapInArrow(explode, schema).groupBy("partition")
+    by_partition = grouped_in(blocks.mapInArrow(explode, schema), "partition", partitions)
     counts = by_partition.applyInArrow(_count, "partition long, ngrams binary, totals binary")
     return (
-        by_partition.cogroup(counts.groupBy("partition"))
+        by_partition.cogroup(grouped_in(counts, "partition", partitions))
         .applyInArrow(_look_up, "block long, partition long, totals binary")
         .withColumn("size", F.lit(size))
     )
