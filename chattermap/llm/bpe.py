@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from chattermap.llm.arrays import Ragged, in_chunks, run_starts, squeeze, unsqueeze
 from chattermap.llm.corpus import texts_of
+from chattermap.llm.joins import grouped_in
 from chattermap.llm.shingles import string_hashes
 from chattermap.llm.tokenizing import ID_TYPE, SharedTokenizer, split_words
 from chattermap.operators.skew import spread
 
 BLOCK_BYTES = 32 << 20
-# The word table has a partition for this much text, which bounds the words in any one of them.
+# The word table has a partition, and each join a task, for this much text.
 PARTITION_BYTES = 16 << 20
 # How many of a block's words are turned into ids at a time.
 _WORDS_PER_BATCH = 1 << 18
@@ -65,17 +66,18 @@ def encode(
 
     texts = spread(texts).sortWithinPartitions("doc_id", "text")
     blocks = texts.mapInArrow(lambda batches: map(_Block.row, split(batches)), _BLOCK_SCHEMA)
-    uses = texts.mapInArrow(
+    used = texts.mapInArrow(
         lambda batches: map(_Block.uses, split(batches)),
         f"block long, partition long, {_WORD_COLUMNS}",
-    ).groupBy("partition")
+    )
+    uses = grouped_in(used, "partition", partitions)
     table = uses.applyInArrow(encode_distinct, f"partition long, {_WORD_COLUMNS}, {_ID_COLUMNS}")
-    answers = uses.cogroup(table.groupBy("partition")).applyInArrow(
+    answers = uses.cogroup(grouped_in(table, "partition", partitions)).applyInArrow(
         _join_ids, f"block long, partition long, {_ID_COLUMNS}"
     )
     return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        grouped_in(blocks, "block", partitions)
+        .cogroup(grouped_in(answers, "block", partitions))
         .applyInArrow(partial(_fill_positions, short_id), "doc_id long, ids binary")
     )
 
