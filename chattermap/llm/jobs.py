@@ -19,7 +19,15 @@ from chattermap.llm.resampling import resample
 from chattermap.llm.substring_dedup import remove_repeats
 from chattermap.llm.token_store import TokenStore
 from chattermap.llm.tokenizing import ID_TYPE, SharedTokenizer, tokenizer_path
-from chattermap.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, mine_rules, parse_urls
+from chattermap.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    examples_of,
+    judge_urls,
+    mine_rules,
+    parse_urls,
+)
 from chattermap.sources.workspace import materialize, scratch_folder, setting
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -59,19 +67,18 @@ def bpe_round_trip(
         return materialize(digests)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+) -> DataFrame:
     """Every page's URL, allowed or blocked.
 
-    Rules are mined from the pages that a curated rule decides, and from the others that have a
-    label under their id. Of those, a page is bad if it is toxic or of low quality.
+    Rules are mined from the pages that a curated rule labels, and from any further ``labelled``
+    rows of ``url`` and ``bad``. A repeated page is judged once, and no pages give no rows.
     """
     parsed = parse_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
-    labels = read_corpus_table(spark, data_dir, "labels").selectExpr(
-        "doc_id AS page_id", "quality = 0 OR toxic = 1 AS flagged"
-    )
-    examples = parsed.join(labels, "page_id", "left").selectExpr(
-        "tokens", f"coalesce(verdict = '{BLOCK}', flagged) AS bad"
-    )
+    examples = parsed.selectExpr("tokens", f"verdict = '{BLOCK}' AS bad")
+    if labelled is not None:
+        examples = examples.union(examples_of(labelled))
     return judge_urls(parsed, mine_rules(examples))
 
 

@@ -70,11 +70,7 @@ def parse_urls(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     ``#``. Both are empty if the URL is null or has no ``://``. Of the rules that fit, the longest
     wins, and of equally long ones the first.
     """
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
-    parsed = pages.select(
-        "page_id", host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")
-    )
+    parsed = pages.select("page_id", *_host_and_path())
     fits = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}")
@@ -84,18 +80,23 @@ def parse_urls(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     longest = F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
-    tokens = F.array_distinct(F.concat(_tokens("host"), _tokens("path")))
-    return parsed.withColumns({"tokens": tokens, "fit": longest}).select(
+    return parsed.withColumns({"tokens": _url_tokens(), "fit": longest}).select(
         "page_id", "host", "path", "tokens", "fit.*"
     )
 
 
+def examples_of(labelled: DataFrame) -> DataFrame:
+    """Rows of ``url`` and ``bad`` as the examples that ``mine_rules`` takes."""
+    parsed = labelled.select(F.col("bad").cast("boolean"), *_host_and_path())
+    return parsed.select(_url_tokens().alias("tokens"), "bad")
+
+
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Blocking rules from rows of ``tokens`` and ``bad``: ``needs``, ``support``, ``confidence``.
 
-    Rows with a null label are ignored, and without bad examples there are no rules. A rule is left
-    out if a part of it is a rule already, so only *weak* sets are extended: those that have the
-    support but not the confidence.
+    Rows with a null label are ignored, a repeated row counts each time, and without bad examples
+    there are no rules. A rule is left out if a part of it is a rule already, so only *weak* sets
+    are extended: those that have the support but not the confidence.
     """
     examples = materialize(examples.where("bad IS NOT NULL").select("tokens", "bad"))
     bad_examples = examples.where("bad").count()
@@ -150,6 +151,16 @@ def judge_urls(parsed: DataFrame, mined: DataFrame) -> DataFrame:
     )
 
 
+def _host_and_path() -> list[Column]:
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
+    return [host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")]
+
+
+def _url_tokens() -> Column:
+    return F.array_distinct(F.concat(_tokens("host"), _tokens("path")))
+
+
 def _tokens(part: str) -> Column:
     words = F.regexp_extract_all(F.lower(part), F.lit(_TOKEN), 0)
     return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))

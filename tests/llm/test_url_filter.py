@@ -114,3 +114,37 @@ def test_the_job_judges_every_page(spark, sample_dir):
     verdicts = jobs.url_verdicts(spark, sample_dir).toArrow()
     assert verdicts.num_rows == read_corpus_table(spark, sample_dir, "pages").count()
     assert set(verdicts["verdict"].to_pylist()) == {"allow", "block"}
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_the_job_learns_from_curated_verdicts_and_labelled_urls(spark, tmp_path, count):
+    draw = random.Random(2)
+    parts = (("a", "b", "c"), ("com", "net", "org"), ("de", "fr", "it"), ("win", "news", "help"))
+    pages, judged = ([tuple(map(draw.choice, parts)) for _ in range(n)] for n in (count, 150))
+    labels = [(("promo", *url[1:]), url[3] == "win") for url in judged] * 2
+    pages += [url for url, _ in labels[: count // 5]]
+
+    def tokens(url: tuple) -> set:
+        return set(zip(("host", "host", "path", "path"), url))
+
+    def curated(url: tuple) -> bool | None:
+        by_path = {("com", "de"): True, ("com", "fr"): False}
+        return False if url[1] == "org" else by_path.get(url[1:3])
+
+    seen, bad = Counter(), Counter()
+    for url, label in labels + [(url, curated(url)) for url in pages if curated(url) is not None]:
+        sets = [frozenset(p) for n in (1, 2, 3) for p in itertools.combinations(tokens(url), n)]
+        seen.update(sets)
+        bad.update(sets * label)
+    rules = [needs for needs, support in bad.items() if support >= max(10, 0.8 * seen[needs])]
+    mined = [any(needs <= tokens(url) for needs in rules) for url in pages]
+    expected = [hit if curated(url) is None else curated(url) for url, hit in zip(pages, mined)]
+
+    address = "http://{}.{}/{}/{}".format
+    pages_of(spark, [address(*url) for url in pages]).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = [*((address(*url), label) for url, label in labels), (None, True), ("http://a/", None)]
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    found = jobs.url_verdicts(spark, str(tmp_path), labelled)
+    blocked = found.selectExpr("page_id", "verdict = 'block'")
+    assert sorted(rows_of(blocked)) == list(enumerate(expected))
+    assert found.where("mined_rule LIKE '%win%'").isEmpty() == (count == 0)
