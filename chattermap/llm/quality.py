@@ -3,12 +3,14 @@
 One classifier sees a document's text and another its metadata. Both start from a bounded sample of
 labelled documents. In each round, each looks over the whole corpus and hands the other some
 documents that it is sure about. Their calibrated odds are then multiplied to score every document.
-The texts are read once; the rounds scan only their short descriptions.
+The texts are read once; the rounds scan only their descriptions.
 """
 
 import itertools
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.llm.logistic import LinearModel, base_log_odds, fit_calibrated, probability
-from chattermap.llm.quality_views import describe, metadata_view, text_view
+from chattermap.llm.quality_views import (
+    count_lexicon,
+    cross_fitted_text_view,
+    describe,
+    metadata_view,
+    text_view,
+)
 from chattermap.llm.selection import without
 from chattermap.sources.workspace import materialize
 
-type View = Callable[[pa.RecordBatch | pa.Table], np.ndarray]
+logger = logging.getLogger(__name__)
 
 # The ridge penalty of each view. Categories with few examples need the stronger one.
-_PENALTIES = {text_view: 0.01, metadata_view: 1.0}
+TEXT_PENALTY = 0.01
+METADATA_PENALTY = 1.0
 
 
 @dataclass(frozen=True)
@@ -44,18 +53,34 @@ class CoTraining:
     threshold: float = 0.5
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A calibrated model of one ``view``, which reads those ``columns`` of the descriptions."""
+
+    columns: tuple[str, ...]
+    view: Callable[[pa.RecordBatch | pa.Table], np.ndarray]
+    model: LinearModel
+
+    def log_odds(self, described: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The log odds that each described document is good."""
+        return self.model.log_odds(self.view(described))
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """A calibrated model for each view, and the log odds of a good document before either."""
+    """The classifier of each view, and the log odds of a good document before either.
 
-    text: LinearModel
-    metadata: LinearModel
+    ``taught`` tells, round by round, how many pseudo-labels each view handed to the other.
+    """
+
+    text: Classifier
+    metadata: Classifier
     base: float
+    taught: tuple[dict[str, int], ...]
 
     def scores(self, described: pa.RecordBatch) -> dict[str, np.ndarray]:
         """The probability of being good by each view, and by both as independent evidence."""
-        by_text = self.text.log_odds(text_view(described))
-        by_metadata = self.metadata.log_odds(metadata_view(described))
+        by_text, by_metadata = self.text.log_odds(described), self.metadata.log_odds(described)
         return {
             "text_score": probability(by_text),
             "metadata_score": probability(by_metadata),
@@ -71,7 +96,7 @@ def quality_scores(
     ``labels`` has ``doc_id`` and a ``quality`` of 0 or 1. Null labels and those of absent documents
     are ignored, and of several for one document the lowest counts. Unless both classes occur there
     is nothing to learn: scores are then null and reject nothing. A null or blank text is never
-    kept. A repeated row gets the same answer as its twin.
+    kept. A repeated row gets the same answer as its twin, and no documents give no rows.
     """
     described = materialize(describe(documents, options.metadata))
     model = co_train(described, labels, options)
@@ -103,20 +128,36 @@ def co_train(described: DataFrame, labels: DataFrame, options: CoTraining) -> Qu
     if len(np.unique(truth)) < 2:
         return None
 
-    def learn(view: View, *lessons: pa.Table) -> LinearModel:
-        rows = pa.concat_tables([sample, *lessons], promote_options="default")
-        return fit_calibrated(view(rows), rows["good"].to_numpy(), len(sample), _PENALTIES[view])
-
-    models = {view: learn(view) for view in _PENALTIES}
-    labelled_ids = sample["doc_id"].to_numpy()
+    learners = {"text": learn_text, "metadata": learn_metadata}
+    views = {name: learn(sample, len(sample)) for name, learn in learners.items()}
+    labelled_ids, taught = sample["doc_id"].to_numpy(), []
     for done in range(1, options.rounds + 1):
         count = done * min(options.per_round, len(sample))
-        lessons = {}
-        for teacher, pupil in itertools.permutations(models):
-            sure = _sure(described, teacher, models[teacher], labelled_ids, options)
-            lessons[pupil] = _draw(sure, count).toArrow()
-        models |= {pupil: learn(pupil, lesson) for pupil, lesson in lessons.items() if len(lesson)}
-    return QualityModel(models[text_view], models[metadata_view], base_log_odds(truth))
+        lessons = {
+            name: _examples(described, _sure(described, view, labelled_ids, options), count)
+            for name, view in views.items()
+        }
+        for teacher, pupil in itertools.permutations(learners):
+            if len(lessons[teacher]):
+                examples = pa.concat_tables([sample, lessons[teacher]], promote_options="default")
+                views[pupil] = learners[pupil](examples, len(sample))
+        taught.append({name: len(lesson) for name, lesson in lessons.items()})
+        logger.info("Pseudo-labels from each view in exchange %d: %s", done, taught[-1])
+    return QualityModel(**views, base=base_log_odds(truth), taught=tuple(taught))
+
+
+def learn_text(examples: pa.Table, trusted: int) -> Classifier:
+    """Fit the text view to described examples, of which the first ``trusted`` have true labels."""
+    good = examples["good"].to_numpy()
+    model = fit_calibrated(cross_fitted_text_view(examples), good, trusted, TEXT_PENALTY)
+    return Classifier(("form", "words"), partial(text_view, lexicon=count_lexicon(examples)), model)
+
+
+def learn_metadata(examples: pa.Table, trusted: int) -> Classifier:
+    """Fit the metadata view likewise."""
+    good = examples["good"].to_numpy()
+    model = fit_calibrated(metadata_view(examples), good, trusted, METADATA_PENALTY)
+    return Classifier(("categories",), metadata_view, model)
 
 
 def _labelled_sample(described: DataFrame, labels: DataFrame, count: int) -> pa.Table:
@@ -125,30 +166,39 @@ def _labelled_sample(described: DataFrame, labels: DataFrame, count: int) -> pa.
         .groupBy("doc_id")
         .agg(F.expr("min(CAST(quality AS INT)) > 0 AS good"))
     )
-    worded = described.where("has_words")
-    chosen = _draw(verdicts.join(worded, "doc_id", "left_semi"), count)
-    return _draw(worded.join(F.broadcast(chosen), "doc_id"), count).toArrow()
+    present = verdicts.join(described.where("has_words"), "doc_id", "left_semi")
+    return _examples(described, present, count)
+
+
+def _examples(described: DataFrame, verdicts: DataFrame, count: int) -> pa.Table:
+    """The descriptions of up to ``count`` documents, drawn from those that have a verdict."""
+    chosen = _draw(materialize(verdicts), count).distinct()
+    rows = described.where("has_words").join(F.broadcast(chosen), "doc_id")
+    return _first_by_hash(rows, count).toArrow()
 
 
 def _draw(rows: DataFrame, count: int) -> DataFrame:
     """A repeatable random draw from all rows: the first ``count`` by a hash of their ids."""
     # Dropping hopeless draws in the scan keeps the final sort small however many tasks run.
     share = (2 * count + 100) / max(rows.count(), 1)
-    likely = rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
-    return likely.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)
+    return _first_by_hash(rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share), count)
+
+
+def _first_by_hash(rows: DataFrame, count: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)
 
 
 def _sure(
-    described: DataFrame, view: View, model: LinearModel, known: np.ndarray, options: CoTraining
+    described: DataFrame, view: Classifier, known: np.ndarray, options: CoTraining
 ) -> DataFrame:
-    """The documents outside ``known`` that one view is sure about, with its verdict as ``good``."""
+    """The ids outside ``known`` that one view is sure about, with its verdict as ``good``."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            chance = probability(model.log_odds(view(batch)))
+            chance = probability(view.log_odds(batch))
             sure = np.maximum(chance, 1 - chance) >= options.confidence
-            labelled = batch.append_column("good", pa.array(chance > 0.5))
+            labelled = pa.record_batch({"doc_id": batch["doc_id"], "good": chance > 0.5})
             yield labelled.filter(sure & ~np.isin(batch["doc_id"], known))
 
-    schema = f"{described.schema.toDDL()}, good boolean"
-    return described.where("has_words").mapInArrow(label, schema)
+    seen = described.where("has_words").select("doc_id", *view.columns)
+    return seen.mapInArrow(label, "doc_id long, good boolean")

@@ -15,10 +15,13 @@ from chattermap.llm.corpus import texts_of
 from chattermap.llm.shingles import distinct, hashed_words, ngrams
 from chattermap.operators.skew import spread
 
-WORD_BUCKETS = 96
+WORD_BUCKETS = 1 << 18
 METADATA_BUCKETS = 128
-# Single words say less about quality than a text's form does, so they count for less.
-WORD_WEIGHT = 0.25
+# Every word counts as seen in so many more documents at the base rate, so rare ones say little.
+PRIOR_DOCUMENTS = 3
+# A document's words are counted by whether they move the log odds at least this far, either way.
+TELLING_LEVELS = (1, 2, 3, 4)
+LEXICON_FOLDS = 5
 
 # Each of these is one class of bytes. All remaining bytes form class 0.
 _BYTE_CLASSES = (
@@ -33,23 +36,26 @@ _LEVELS = 255
 
 
 def describe(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    """For each row: ``doc_id``, ``has_words``, and both views in under 200 bytes.
+    """For each row: ``doc_id``, ``has_words``, ``form``, ``words`` and ``categories``.
 
-    Each metadata column that the documents have is one category, and null is a value like any
-    other. Numbers count by their order of magnitude.
+    The form takes 42 bytes, and each distinct word four for its bucket. Each metadata column that
+    the documents have is one category, and null is a value like any other. Numbers count by their
+    order of magnitude.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words = hashed_words(chunk["text"])
-            shares = _text_features(Ragged.from_binary(chunk["text"], np.uint8), words)
+            shares = _form_features(Ragged.from_binary(chunk["text"], np.uint8), words)
             levels = np.rint(shares * _LEVELS).astype(np.uint8)
             rows = Ragged.from_sizes(levels.ravel(), np.full(len(levels), levels.shape[1]))
+            buckets = Ragged((words.values % WORD_BUCKETS).astype(np.uint32), words.offsets)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "has_words": words.sizes > 0,
-                    "content": rows.to_binary(),
+                    "form": rows.to_binary(),
+                    "words": distinct(buckets).to_binary(),
                     "categories": chunk["categories"],
                 }
             )
@@ -61,14 +67,44 @@ def describe(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
             value = F.floor(F.log2(F.abs(value.cast("double")) + 1))
         categories.append(F.pmod(F.xxhash64(F.lit(field.name), value), METADATA_BUCKETS))
     rows = texts_of(documents, F.array(*categories).cast("array<int>").alias("categories"))
-    schema = "doc_id long, has_words boolean, content binary, categories array<int>"
+    schema = "doc_id long, has_words boolean, form binary, words binary, categories array<int>"
     return spread(rows).mapInArrow(summarise, schema)
 
 
-def text_view(described: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """One row of features from 0 to 1 for each described document."""
-    levels = Ragged.from_binary(described["content"], np.uint8).values
-    return levels.reshape(len(described), -1) / _LEVELS
+def count_lexicon(examples: pa.Table) -> np.ndarray:
+    """For each bucket of words, by how much it raises the log odds that an example is ``good``."""
+    words, good = Ragged.from_binary(examples["words"], np.uint32), examples["good"].to_numpy()
+    in_good, in_bad = (
+        np.bincount(words.values[np.repeat(rows, words.sizes)], minlength=WORD_BUCKETS)
+        * ((len(good) + 2) / (rows.sum() + 1))
+        for rows in (good, ~good)
+    )
+    return np.log((in_good + PRIOR_DOCUMENTS) / (in_bad + PRIOR_DOCUMENTS)).astype(np.float32)
+
+
+def text_view(described: pa.RecordBatch | pa.Table, lexicon: np.ndarray) -> np.ndarray:
+    """For each described document: its form, and how many of its words are telling in a lexicon.
+
+    These are counts and not shares, so that a few such words show in a text of any length.
+    """
+    form = Ragged.from_binary(described["form"], np.uint8).values.reshape(len(described), -1)
+    words = Ragged.from_binary(described["words"], np.uint32)
+    evidence, count = lexicon[words.values], np.maximum(words.sizes, 1)
+    telling = Ragged(evidence, words.offsets).where(abs(evidence) >= min(TELLING_LEVELS))
+    tallies = [telling.sums(way * telling.values >= n) for n in TELLING_LEVELS for way in (-1, 1)]
+    return np.column_stack(
+        (form / _LEVELS, words.sums(evidence) / count, np.log(count), *np.log1p(tallies))
+    )
+
+
+def cross_fitted_text_view(examples: pa.Table) -> np.ndarray:
+    """The text view of each example by a lexicon counted without it, as new documents are seen."""
+    fold = np.arange(len(examples)) % LEXICON_FOLDS
+    views = [
+        text_view(examples.filter(fold == number), count_lexicon(examples.filter(fold != number)))
+        for number in np.unique(fold)
+    ]
+    return np.vstack(views)[np.argsort(np.argsort(fold, kind="stable"))]
 
 
 def metadata_view(described: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -79,8 +115,8 @@ def metadata_view(described: pa.RecordBatch | pa.Table) -> np.ndarray:
     return features
 
 
-def _text_features(data: Ragged, words: Ragged) -> np.ndarray:
-    """The mix of characters, how much the text repeats itself, and the mix of hashed words."""
+def _form_features(data: Ragged, words: Ragged) -> np.ndarray:
+    """The mix of characters, and how much the text repeats itself."""
     class_of = np.zeros(256, np.uint8)
     for number, members in enumerate(_BYTE_CLASSES, start=1):
         class_of[list(members.encode())] = number
@@ -93,7 +129,6 @@ def _text_features(data: Ragged, words: Ragged) -> np.ndarray:
             words.sums(~run_starts(words.values) & (words.places > 0)) / count,
             (words.sizes - distinct(words).sizes) / count,
             (words.sizes - distinct(ngrams(words, 3)).sizes) / count,
-            WORD_WEIGHT * np.sqrt(_shares(words, words.values % WORD_BUCKETS, WORD_BUCKETS)),
         )
     )
 

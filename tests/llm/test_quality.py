@@ -2,12 +2,22 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chattermap.llm import jobs
 from chattermap.llm.corpus import read_corpus_table
-from chattermap.llm.quality import CoTraining, drop_low_quality, quality_scores
+from chattermap.llm.quality import (
+    CoTraining,
+    co_train,
+    drop_low_quality,
+    learn_metadata,
+    learn_text,
+    quality_scores,
+)
+from chattermap.llm.quality_views import describe
 from tests.llm.corpora import documents_of, identified, odd_rows, prose, words_of
 from tests.support import rows_of
 
@@ -28,6 +38,42 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert held_out.selectExpr("avg(pow(score - quality, 2))").first()[0] < 0.02
 
 
+def test_words_give_away_held_out_toxic_documents(spark, large_dir):
+    documents, labels = (read_corpus_table(spark, large_dir, t) for t in ("documents", "labels"))
+    harmless = labels.where("doc_id % 2 = 0").selectExpr("doc_id", "1 - toxic AS quality")
+    held_out = quality_scores(documents, harmless).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    share_kept = dict(held_out.groupBy("toxic").agg(F.expr("avg(int(kept))")).collect())
+    assert share_kept[0] > 0.99 and share_kept[1] <= 0.2
+
+
+def test_scores_are_those_of_a_plain_exchange_in_which_both_views_teach(spark):
+    rows = [(n, prose(n, 60), "press") if n % 2 else (n, junk(n, "#"), "farm") for n in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(250)], LABEL_SCHEMA)
+    described, options = describe(documents, ["source"]), CoTraining(rounds=2)
+
+    table = described.orderBy(F.xxhash64("doc_id")).toArrow()
+    ids = table["doc_id"].to_numpy()
+    known = table.append_column("good", pa.array(ids % 2 == 1)).filter(ids < 250)
+
+    def with_lesson_of(teacher) -> pa.Table:
+        odds = teacher.log_odds(table)
+        guessed = table.append_column("good", pa.array(odds > 0))
+        return pa.concat_tables([known, guessed.filter((ids >= 250) & (abs(odds) >= np.log(19)))])
+
+    text, metadata, taught = learn_text(known, 250), learn_metadata(known, 250), []
+    for _ in range(options.rounds):
+        for_text, for_metadata = with_lesson_of(metadata), with_lesson_of(text)
+        text, metadata = learn_text(for_text, 250), learn_metadata(for_metadata, 250)
+        taught.append({"text": len(for_metadata) - 250, "metadata": len(for_text) - 250})
+        assert min(taught[-1].values()) > 100
+    expected = 1 / (1 + np.exp(-text.log_odds(table) - metadata.log_odds(table)))
+
+    found = dict(rows_of(quality_scores(documents, labels, options).select("doc_id", "score")))
+    assert [found[doc_id] for doc_id in ids] == pytest.approx(expected)
+    assert co_train(described, labels, options).taught == tuple(taught)
+
+
 def test_the_job_scores_every_document(spark, tiny_dir):
     scores = jobs.quality_classifier(spark, tiny_dir).where("score BETWEEN 0 AND 1")
     assert scores.count() == read_corpus_table(spark, tiny_dir, "documents").count()
