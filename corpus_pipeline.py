@@ -2,9 +2,15 @@
 
 Junk goes first, then exact copies, then near copies, and what is left is tokenized and packed. Each
 stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus. All but the
-last return some of the rows that they were given, with all their columns.
+last return some of the rows that they were given, with all their columns. In every stage a null
+text is empty, a row without an id goes, texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chattermap.llm.corpus import read_corpus_table
@@ -14,26 +20,41 @@ from chattermap.llm.near_dedup import drop_near_copies
 from chattermap.llm.packing import pack
 from chattermap.llm.quality import drop_low_quality
 from chattermap.llm.tokenizing import SharedTokenizer, tokenizer_path
+from chattermap.session import build_session
+from chattermap.sources.stages import StageStore
+from chattermap.sources.versions import describe_files
 from chattermap.sources.workspace import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop blank documents, and those rejected by a classifier trained on the corpus's labels."""
+    """Drop blank documents, and those rejected by a classifier trained on the corpus's labels.
+
+    Rows that share an id stay or go together. Without labels of both classes, only blank ones go.
+    """
     return drop_low_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def dedup_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of the texts that differ only in their white space."""
+    """Keep one row, with the smallest id, of the texts that differ only in their white space.
+
+    Of repeated rows, one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def dedup_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a shingle similarity of 0.8 or more."""
+    """Keep the smallest id of each group linked by a shingle similarity of 0.8 or more.
+
+    Rows that share an id stay or go together. A blank text is linked to nothing, and so stays.
+    """
     return drop_near_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences of at most 2048 tokens."""
+    """The pieces, with their token ids, of sequences of at most 2048 tokens.
+
+    A repeated row is packed again, and an empty text is a piece of only the end id.
+    """
     return pack(docs, SharedTokenizer(spark, tokenizer_path(WORD_TOKENIZER)), END_ID)
 
 
@@ -46,10 +67,33 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in a new folder under its name."""
-    folder = output_dir or scratch_folder(spark, "corpus")
+    """Apply the stages to ``documents``, saving each result as Parquet for the next to read.
+
+    A run into the ``output_dir`` of an earlier one goes on after the last stage that is complete
+    there, provided that documents, labels and tokenizer are unchanged. Nothing is overwritten.
+    """
+    store = StageStore(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
+    source = {
+        "documents": describe_files(spark, f"{sf_dir}/documents.parquet"),
+        "labels": describe_files(spark, f"{sf_dir}/labels.parquet"),
+        "tokenizer": hashlib.sha256(Path(tokenizer_path(WORD_TOKENIZER)).read_bytes()).hexdigest(),
+    }
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        saved = store.run(name, source, lambda: {"rows": stage(spark, docs, sf_dir)}, reuse=True)
+        docs, source = saved.tables["rows"], {"after": saved.token}
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the stages; a stopped run in it is resumed")
+    given = parser.parse_args(arguments)
+    pieces = run(build_session(), given.corpus, given.output)
+    print(f"Packed {pieces.count()} pieces under {given.output}")
+
+
+if __name__ == "__main__":
+    main()
