@@ -6,13 +6,17 @@ import pytest
 
 import corpus_pipeline
 from chattermap.llm.corpus import read_corpus_table
+from chattermap.sources.stages import StageStore
 from tests.llm.corpora import brute_force_groups, documents_of, odd_rows
 from tests.support import rows_of
 
+NAMES = [name for name, _ in corpus_pipeline.STAGES]
+
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
-    stored = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    store = StageStore(spark, str(tmp_path))
+    stored = [store.latest(name).tables["rows"] for name, _ in corpus_pipeline.STAGES[:-1]]
     columns = read_corpus_table(spark, sample_dir, "documents").dtypes
     assert all(stage.dtypes == columns for stage in stored)
     good, distinct, unlike = (dict(rows_of(stage.select("doc_id", "text"))) for stage in stored)
@@ -32,3 +36,39 @@ def test_awkward_corpora_pass_through(spark, tmp_path, rows, survivors):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
     no_labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").count() == survivors
+
+
+@pytest.mark.parametrize("stopped", range(len(NAMES)))
+def test_a_run_resumes_where_it_stopped_until_the_corpus_changes(
+    spark, tmp_path, monkeypatch, stopped
+):
+    called, failing = [], {stopped}
+
+    def dropping(number: int):
+        """Stands in for a stage: it drops one id, and may fail while its rows are being written."""
+
+        def stage(_spark, docs, _folder):
+            called.append(NAMES[number])
+            works = f"assert_true(doc_id < 9 OR {number not in failing}, 'stopped') IS NULL"
+            return docs.where(f"doc_id != {number} AND {works}")
+
+        return stage
+
+    def write_corpus(count: int) -> None:
+        documents = spark.range(count).toDF("doc_id")
+        documents.write.parquet(f"{tmp_path}/documents.parquet", "overwrite")
+
+    def run() -> list[int]:
+        called.clear()
+        kept = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/output")
+        return sorted(doc_id for (doc_id,) in rows_of(kept))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, dropping(i)) for i, n in enumerate(NAMES)])
+    write_corpus(10)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    failing.clear()
+    assert (run(), called) == (list(range(4, 10)), NAMES[stopped:])
+    assert (run(), called) == (list(range(4, 10)), [])
+    write_corpus(12)
+    assert (run(), called) == (list(range(4, 12)), NAMES)
