@@ -27,7 +27,8 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 def fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> LinearModel:
     """Newton's method on the log loss with a ridge penalty. Targets lie between 0 and 1."""
-    design = np.column_stack((features, np.ones(len(features))))
+    used = features.any(axis=0)
+    design = np.column_stack((features[:, used], np.ones(len(features))))
     ridge = penalty * np.eye(design.shape[1])
     solution = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
@@ -38,7 +39,9 @@ def fit(features: np.ndarray, targets: np.ndarray, penalty: float) -> LinearMode
         solution -= step
         if gradient @ step < 0.01:
             break
-    return LinearModel(solution[:-1], solution[-1])
+    weights = np.zeros(len(used))
+    weights[used] = solution[:-1]
+    return LinearModel(weights, solution[-1])
 
 
 def fit_calibrated(

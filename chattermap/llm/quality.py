@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattermap.llm.arrays import in_chunks
 from chattermap.llm.logistic import LinearModel, base_log_odds, fit_calibrated, probability
 from chattermap.llm.quality_views import (
     count_lexicon,
     cross_fitted_text_view,
     describe,
     metadata_view,
+    stretches,
     text_view,
 )
 from chattermap.llm.selection import without
@@ -63,7 +65,8 @@ class Classifier:
 
     def log_odds(self, described: pa.RecordBatch | pa.Table) -> np.ndarray:
         """The log odds that each described document is good."""
-        return self.model.log_odds(self.view(described))
+        views = (self.view(described[rows]) for rows in stretches(len(described)))
+        return np.concatenate([self.model.log_odds(view) for view in views])
 
 
 @dataclass(frozen=True)
@@ -100,10 +103,12 @@ def quality_scores(
     """
     described = materialize(describe(documents, options.metadata))
     model = co_train(described, labels, options)
+    # Arrow would keep the memory of the examples for as long as the session lasts.
+    pa.default_memory_pool().release_unused()
     names = ("text_score", "metadata_score", "score")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in in_chunks(batches, "words"):
             unknown = dict.fromkeys(names, pa.nulls(len(batch), pa.float64()))
             scores = model.scores(batch) if model else unknown
             yield pa.record_batch({"doc_id": batch["doc_id"], **scores, "kept": batch["has_words"]})

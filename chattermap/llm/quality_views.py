@@ -22,6 +22,8 @@ PRIOR_DOCUMENTS = 3
 # A document's words are counted by whether they move the log odds at least this far, either way.
 TELLING_LEVELS = (1, 2, 3, 4)
 LEXICON_FOLDS = 5
+# The words of this many documents are looked at together.
+ROWS_AT_ONCE = 500
 
 # Each of these is one class of bytes. All remaining bytes form class 0.
 _BYTE_CLASSES = (
@@ -71,14 +73,21 @@ def describe(documents: DataFrame, metadata: Sequence[str]) -> DataFrame:
     return spread(rows).mapInArrow(summarise, schema)
 
 
-def count_lexicon(examples: pa.Table) -> np.ndarray:
+def stretches(count: int) -> Iterator[slice]:
+    """That many rows, a few hundred at a time."""
+    return (slice(start, start + ROWS_AT_ONCE) for start in range(0, count, ROWS_AT_ONCE))
+
+
+def count_lexicon(examples: pa.Table, counted: np.ndarray | bool = True) -> np.ndarray:
     """For each bucket of words, by how much it raises the log odds that an example is ``good``."""
-    words, good = Ragged.from_binary(examples["words"], np.uint32), examples["good"].to_numpy()
-    in_good, in_bad = (
-        np.bincount(words.values[np.repeat(rows, words.sizes)], minlength=WORD_BUCKETS)
-        * ((len(good) + 2) / (rows.sum() + 1))
-        for rows in (good, ~good)
-    )
+    good = examples["good"].to_numpy()
+    classes = np.stack((counted & good, counted & ~good))
+    holders = np.zeros((2, WORD_BUCKETS), np.int64)
+    for rows in stretches(len(examples)):
+        words = Ragged.from_binary(examples["words"][rows], np.uint32)
+        for tally, members in zip(holders, classes):
+            np.add.at(tally, words.values[np.repeat(members[rows], words.sizes)], 1)
+    in_good, in_bad = holders * (classes.sum() + 2) / (classes.sum(axis=1, keepdims=True) + 1)
     return np.log((in_good + PRIOR_DOCUMENTS) / (in_bad + PRIOR_DOCUMENTS)).astype(np.float32)
 
 
@@ -100,17 +109,18 @@ def text_view(described: pa.RecordBatch | pa.Table, lexicon: np.ndarray) -> np.n
 def cross_fitted_text_view(examples: pa.Table) -> np.ndarray:
     """The text view of each example by a lexicon counted without it, as new documents are seen."""
     fold = np.arange(len(examples)) % LEXICON_FOLDS
-    views = [
-        text_view(examples.filter(fold == number), count_lexicon(examples.filter(fold != number)))
-        for number in np.unique(fold)
-    ]
+    views = []
+    for own in (fold == number for number in range(LEXICON_FOLDS)):
+        lexicon = count_lexicon(examples, ~own)
+        parts = (examples[rows].filter(own[rows]) for rows in stretches(len(examples)))
+        views += [text_view(part, lexicon) for part in filter(len, parts)]
     return np.vstack(views)[np.argsort(np.argsort(fold, kind="stable"))]
 
 
 def metadata_view(described: pa.RecordBatch | pa.Table) -> np.ndarray:
     """One row for each described document, with a 1 in the bucket of each of its categories."""
     categories = described["categories"]
-    features = np.zeros((len(described), METADATA_BUCKETS))
+    features = np.zeros((len(described), METADATA_BUCKETS), np.uint8)
     features[pc.list_parent_indices(categories), pc.list_flatten(categories)] = 1
     return features
 
