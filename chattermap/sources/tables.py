@@ -1,22 +1,17 @@
 """Stored tables that are replaced or extended atomically, at most once per batch."""
 
-import math
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chattermap.sources.reports import Edition, Report, publish, reports_in
 from chattermap.sources.versions import Versions
-from chattermap.sources.workspace import materialize, scratch_folder
+from chattermap.sources.workspace import scratch_folder
 
 # This many parts that hold equally many batches are rewritten as one.
 PARTS_PER_COMPACTION = 8
-# A part of a ledger is cut into slots of at most about this many rows, and into no more slots.
-ROWS_PER_SLOT = 1 << 17
-MAX_SLOTS = 1 << 16
 # The subfolder of each report that has one.
 REPORT_FOLDERS = {
     "silhouette_scores": "clusters/",
@@ -100,9 +95,6 @@ class Table:
         reader = self._spark.read.option("recursiveFileLookup", "true")
         return reader.load(paths, "parquet", StructType.fromJson(schema))
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
-
     def _write(
         self,
         rows: DataFrame,
@@ -113,7 +105,7 @@ class Table:
     ) -> str:
         before = self._state()
         version = self._versions.next()
-        self._save(rows, self._versions.path(version))
+        rows.write.parquet(self._versions.path(version))
         parts = {**kept, version: batch_count}
         applied = {**before["applied"], **({batch.name: batch.number} if batch else {})}
         schema = rows.schema.jsonValue()
@@ -166,42 +158,6 @@ class MergingTable(Table):
             self._write(self._merge(self._load(peers, state["schema"])), kept, batch_count=size)
 
 
-class Ledger(MergingTable):
-    """A merging table in which the earlier rows of some keys are found without reading the rest.
-
-    Every part is Parquet partitioned by ``bucket``, which names one of as many hash slots as the
-    part's size calls for. Spark prunes a lookup of a key to one slot of bounded size in each part.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, key: str, merge: Merge):
-        super().__init__(spark, folder, merge)
-        self._key = key
-
-    def history_near(self, wanted: DataFrame) -> DataFrame:
-        """The unmerged rows from before the last batch that share a slot with a wanted key."""
-        state = self._state()
-        buckets = [self._bucket(1 << power) for power in range(MAX_SLOTS.bit_length())]
-        touched = wanted.select(F.explode(F.array(*buckets))).agg(F.collect_set("col")).scalar()
-        # A part that was written without buckets is read whole.
-        is_near = F.col("bucket").isNull() | F.array_contains(touched, F.col("bucket"))
-        schema = StructType.fromJson(state["schema"]).add("bucket", "long")
-        history = self._load([], state["schema"])
-        for part in list(state["parts"])[:-1]:
-            rows = self._spark.read.schema(schema).parquet(self._versions.path(part))
-            history = history.union(rows.where(is_near).select(history.columns))
-        return history
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows = materialize(rows)
-        slots = min(MAX_SLOTS, 2 ** math.ceil(math.log2(max(rows.count() / ROWS_PER_SLOT, 1))))
-        bucketed = rows.withColumn("bucket", self._bucket(slots)).hint("rebalance", "bucket")
-        bucketed.write.parquet(path, partitionBy="bucket")
-
-    def _bucket(self, slots: int) -> Column:
-        """Counted from ``slots``, a power of two, so that one filter fits parts of every size."""
-        return slots + F.pmod(F.xxhash64(self._key), slots)
-
-
 class Output:
     """The folder that a job writes to; by default a new one in shared scratch storage."""
 
@@ -228,10 +184,6 @@ class Output:
         """A Parquet table that grows batch by batch."""
         return MergingTable(self.spark, f"{self.folder}/tables/{name}", merge)
 
-    def ledger(self, name: str, key: str, merge: Merge) -> Ledger:
-        """A Parquet table that grows batch by batch and is looked up by key."""
-        return Ledger(self.spark, f"{self.folder}/tables/{name}", key, merge)
-
     def csv(self, name: str) -> Report:
         """A UTF-8 CSV report with a header. Null and empty values are both written as nothing."""
         return self._report(name, "csv")

@@ -9,35 +9,13 @@ from chattermap.operators.cleaning import keyed
 from chattermap.operators.engagement import REACTION_COUNTS, reaction_events
 from chattermap.operators.skew import top_per_group
 from chattermap.plans.inputs import NORMALISED_REACTIONS_SQL
-from chattermap.sources.tables import Batch, Merge, Output
-from chattermap.sources.workspace import drain
-from chattermap.streaming.job import StreamingJob
+from chattermap.sources.tables import Output
+from chattermap.streaming.job import RunningTotals
 
 TRENDING_POSTS = 10
 
 
-class _RunningTotals(StreamingJob):
-    """Publishes the totals that each batch of a streaming aggregation has changed."""
-
-    output_mode = "update"
-
-    def __init__(self, output: Output, name: str, merge: Merge):
-        super().__init__(output)
-        self.table = output.merging_table(name, merge)
-
-    def apply(self, changes: DataFrame, batch: Batch) -> None:
-        if not self.table.add(self._worth_keeping(changes), batch):
-            # The table has seen this batch, but Spark's state advances only if it is computed.
-            drain(changes)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def _worth_keeping(self, totals: DataFrame) -> DataFrame:
-        return totals
-
-
-class LiveReactionCounts(_RunningTotals):
+class LiveReactionCounts(RunningTotals):
     """Reactions, likes and reposts per post, and the time of the last reaction."""
 
     def __init__(self, output: Output):
@@ -56,7 +34,7 @@ class LiveReactionCounts(_RunningTotals):
         return totals.groupBy("post_key").agg(*highest)
 
 
-class TrendingPosts(_RunningTotals):
+class TrendingPosts(RunningTotals):
     """Each day's posts with the most likes and reposts. A late reaction corrects its own day.
 
     Scores only grow, so a day's leaders are among its earlier leaders and the best of the posts

@@ -88,36 +88,6 @@ def test_batches_are_merged_once_each_and_compacted(spark, output, monkeypatch):
     assert table.last_batch().first().n == 1_000_000
 
 
-def test_a_ledger_reads_no_more_for_a_key_as_its_history_grows(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "ROWS_PER_SLOT", 500)
-    wanted = spark.range(7, 8).selectExpr("id", "1L AS n")
-    for size in (1000, 16_000):
-        ledger = output.ledger(f"sums of {size}", "id", sum_by_id)
-        history = spark.range(size).selectExpr("id", "5L AS n")
-        for number, rows in enumerate([history, wanted, wanted]):
-            ledger.add(rows, Batch("feed", number))
-        near = ledger.history_near(wanted)
-        assert rows_of(near.where("id = 7")) == [(7, 1), (7, 5)] and near.count() < 600
-        assert ledger.read().count() == size
-
-
-def test_spark_prunes_a_ledger_without_side_files(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "ROWS_PER_SLOT", 25)
-    ledger = output.ledger("sums", "id", sum_by_id)
-    wanted = spark.range(7, 8).selectExpr("id", "1L AS n")
-    output.merging_table("sums").add(wanted, Batch("unbucketed"))
-    for number, rows in enumerate([spark.range(100).selectExpr("id", "5L AS n"), wanted]):
-        ledger.add(rows, Batch("feed", number))
-    part = Path(ledger.locations()[1])
-    assert {file.name for file in part.glob("_*")} == {"_SUCCESS", "_manifest.json"}
-    home = f"bucket={spark.read.parquet(str(part)).where('id = 7').first().bucket}"
-    others = [file for file in part.glob("*/*.parquet") if file.parent.name != home]
-    for file in others:
-        # The damage is made up for the test: reading any other bucket would fail.
-        file.write_text("not Parquet")
-    assert others and rows_of(ledger.history_near(wanted).where("id = 7")) == [(7, 1), (7, 5)]
-
-
 @pytest.mark.parametrize("kind", ["csv", "json"])
 def test_any_reader_finds_just_the_latest_report_at_its_path(spark, output, kind):
     for rows in (spark.range(5), spark.range(7, 9)):
