@@ -11,6 +11,7 @@ words of one block and partition travel in one row. Decoding likewise joins each
 few documents to its piece once, and spreads the pieces over the positions.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 
@@ -87,7 +88,7 @@ def decode(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
 
     Special tokens are spelled out. As in the library, unknown ids are skipped and bytes that are no
     UTF-8 become U+FFFD. Null or no ids give an empty text. The vocabulary has a fixed size and is
-    broadcast, so rows stay in order and nothing is shuffled.
+    broadcast, so nothing is shuffled. No rows give no rows.
     """
     if tokenizer.decoder_kind() != "ByteLevel":
         raise ValueError("Only a tokenizer with a byte-level decoder can give texts back")
@@ -188,17 +189,26 @@ def _announce_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the ``piece`` that each announced id has met, and put the documents' texts together."""
+    """Keep the ``piece`` that each announced id has met, and put the documents' texts together.
+
+    Documents wait until the join has answered for all their ids, so rows may come in any order.
+    """
     _shed_memory()
     known = pa.record_batch({"id": pa.array([], pa.uint32()), "piece": pa.array([], pa.binary())})
+    waiting: deque[pa.RecordBatch] = deque()
     for batch in batches:
-        announced = batch.select(["id", "piece"]).drop_null().cast(known.schema)
-        known = pa.concat_batches([known, announced])
-        pieces = pa.concat_arrays([known["piece"], pa.array([b""])])
+        announced = batch.select(["id", "piece"]).filter(batch["id"].is_valid())
+        known = pa.concat_batches([known, announced.cast(known.schema)])
+        pieces = known["piece"].fill_null(b"")
         documents = batch.select(["doc_id", "ids"]).filter(batch["ids"].is_valid())
-        for chunk in in_chunks([documents], "ids"):
-            ids = Ragged.from_binary(chunk["ids"], ID_TYPE)
-            entries = pc.index_in(ids.values, value_set=known["id"]).fill_null(len(known))
+        waiting.extend(in_chunks([documents], "ids"))
+        while waiting:
+            ids = Ragged.from_binary(waiting[0]["ids"], ID_TYPE)
+            entries = pc.index_in(ids.values, value_set=known["id"])
+            if entries.null_count:
+                break
             spelled = Ragged(entries.to_numpy(), ids.offsets).expand(pieces, np.uint8).to_binary()
             texts = [text.decode(errors="replace") for text in spelled.to_pylist()]
-            yield chunk.append_column("text", pa.array(texts))
+            yield waiting.popleft().append_column("text", pa.array(texts))
+    if waiting:
+        raise RuntimeError("The join with the vocabulary parted some documents from their ids")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer, models
 
 from chattermap.llm import bpe, jobs, tokenizing
@@ -75,6 +75,18 @@ def test_decoding_gives_what_the_library_gives(spark, byte_tokenizers):
     assert sorted(rows_of(decoded)) == sorted(expected)
 
 
+def test_decoding_waits_for_late_ids_and_refuses_lost_ones(spark, byte_tokenizers, monkeypatch):
+    (shared, plain), announce = byte_tokenizers, bpe._announce_ids
+    texts = [(seed, prose(seed, 20)) for seed in range(600)]
+    rows = [(doc_id, packed(ids_of(plain, text))) for doc_id, text in texts]
+    encoded = spark.createDataFrame(rows, ["doc_id", "ids"]).coalesce(1)
+    monkeypatch.setattr(bpe, "_announce_ids", lambda batches: reversed([*announce(batches)]))
+    assert sorted(rows_of(bpe.decode(encoded, shared).drop("ids"))) == texts
+    monkeypatch.setattr(bpe, "_announce_ids", lambda batches: iter([*announce(batches)][1:]))
+    with pytest.raises(PythonException, match="parted some documents"):
+        bpe.decode(encoded, shared).collect()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "")], [(1, "two words")] * 3])
 def test_no_documents_no_words_and_equal_blocks(spark, byte_tokenizers, rows):
     shared, _ = byte_tokenizers
