@@ -23,6 +23,7 @@ from chattermap.llm.url_filter import (
     ALLOW,
     BLOCK,
     Rule,
+    apply_rule_table,
     examples_of,
     judge_urls,
     mine_rules,
@@ -68,14 +69,20 @@ def bpe_round_trip(
 
 
 def url_verdicts(
-    spark: SparkSession, data_dir: str, labelled: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    labelled: DataFrame | None = None,
+    curated: DataFrame | None = None,
 ) -> DataFrame:
     """Every page's URL, allowed or blocked.
 
     Rules are mined from the pages that a curated rule labels, and from any further ``labelled``
-    rows of ``url`` and ``bad``. A repeated page is judged once, and no pages give no rows.
+    rows of ``url`` and ``bad``. A table of ``curated`` rules, such as a blocklist, adds to the
+    built-in ones. A repeated page is judged once, and no pages give no rows.
     """
     parsed = parse_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+    if curated is not None:
+        parsed = materialize(apply_rule_table(parsed, curated))
     examples = parsed.selectExpr("tokens", f"verdict = '{BLOCK}' AS bad")
     if labelled is not None:
         examples = examples.union(examples_of(labelled))

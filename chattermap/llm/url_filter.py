@@ -1,8 +1,7 @@
 """Judge URLs by curated rules and, where none fits, by association rules mined from labels.
 
-FP-growth finds the combinations of URL tokens that are frequent among bad pages; in long URLs they
-are counted size by size. All with enough support and confidence become blocking rules, which an
-inverted index matches against every URL.
+FP-growth finds the combinations of URL tokens that are frequent among bad pages. All with enough
+support and confidence become blocking rules, which an inverted index matches against every URL.
 """
 
 import math
@@ -10,20 +9,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattermap.functions.columns import aggregates, expressions
-from chattermap.operators.skew import MAX_BROADCAST_ROWS, join_small
+from chattermap.llm.fp_growth import least_sets
+from chattermap.operators.skew import join_small
 from chattermap.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
-# Fewer token sets than this do not repay the start of another task.
-SETS_PER_TASK = 10_000
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
-_TALLIES = ("count(*) AS pages", "count_if(bad) AS support")
 
 
 @dataclass(frozen=True)
@@ -51,16 +46,12 @@ class Mining:
     Its bad examples must number ``min_count`` and make up ``min_support`` of all bad examples, and
     ``min_confidence`` of the examples that it matches must be bad. It has up to ``rule_tokens``
     tokens.
-
-    A URL of n tokens has 2^n combinations, so FP-growth takes only the URLs with up to
-    ``growth_tokens`` usable ones. That number chooses a method and never changes the rules.
     """
 
     min_support: float = 0.005
     min_count: int = 10
     min_confidence: float = 0.8
     rule_tokens: int = 3
-    growth_tokens: int = 12
 
 
 def parse_urls(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -85,6 +76,40 @@ def parse_urls(pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     )
 
 
+def apply_rule_table(parsed: DataFrame, table: DataFrame) -> DataFrame:
+    """The parsed URLs, also judged by curated rows of ``verdict``, ``host`` and ``path``.
+
+    The table may have any size: a URL looks up the suffixes of its host, and then those prefixes of
+    its path that are as long as a rule of that host. The longest rule wins, be it from the table or
+    from ``parse_urls``, and of equally long ones a block. A null path is ``/``, and a row without a
+    host or a known verdict is ignored. Repeated rules count once, and so do repeated URL rows.
+    """
+    rules = materialize(
+        table.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("host").isNotNull())
+        .groupBy(_lower_ascii("host").alias("suffix"), F.expr("coalesce(path, '/') AS prefix"))
+        .agg(F.max("verdict").alias("listed"))
+    )
+    hosts = materialize(rules.groupBy("suffix").agg(F.expr("collect_set(length(prefix)) AS cuts")))
+    labels = "size(split({}, '[.]'))"
+    [deepest] = rules.selectExpr(f"coalesce(max({labels.format('suffix')}), 1)").first()
+
+    depths = f"sequence(1, least({labels.format('host')}, {deepest}))"
+    suffixes = f"explode(transform({depths}, n -> substring_index(host, '.', -n)))"
+    near = join_small(parsed.withColumn("suffix", F.expr(suffixes)), hosts, "suffix")
+    names = "explode(transform(cuts, n -> suffix || left(path, n)))"
+    fits = join_small(
+        near.withColumn("rule", F.expr(names)).drop("verdict"),
+        rules.selectExpr("suffix || prefix AS rule", "listed AS verdict"),
+        "rule",
+    )
+    return (
+        parsed.union(fits.select(parsed.columns))
+        .groupBy("page_id", "host", "path")
+        .agg(F.expr("max(struct(length(rule), verdict, rule)) AS fit"))
+        .select("page_id", "host", "path", _url_tokens().alias("tokens"), "fit.rule", "fit.verdict")
+    )
+
+
 def examples_of(labelled: DataFrame) -> DataFrame:
     """Rows of ``url`` and ``bad`` as the examples that ``mine_rules`` takes."""
     parsed = labelled.select(F.col("bad").cast("boolean"), *_host_and_path())
@@ -95,41 +120,15 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Blocking rules from rows of ``tokens`` and ``bad``: ``needs``, ``support``, ``confidence``.
 
     Rows with a null label are ignored, a repeated row counts each time, and without bad examples
-    there are no rules. A rule is left out if a part of it is a rule already, so only *weak* sets
-    are extended: those that have the support but not the confidence.
+    there are no rules. A rule is left out if a part of it is a rule already.
     """
-    examples = materialize(examples.where("bad IS NOT NULL").select("tokens", "bad"))
-    bad_examples = examples.where("bad").count()
-    needed = math.ceil(max(mining.min_count, mining.min_support * bad_examples, 1))
-    confidence = F.col("support") / F.col("pages")
-    is_weak = confidence < mining.min_confidence
-
-    frequent = level = _stored(
-        examples.selectExpr("bad", "explode(tokens) AS token")
-        .groupBy("token")
-        .agg(*expressions(*_TALLIES))
-        .where(F.col("support") >= needed)
-        .selectExpr("array(token) AS needs", "pages", "support")
+    baskets = examples.where("bad IS NOT NULL").selectExpr(
+        "array_distinct(array_compact(tokens)) AS tokens", "1L AS total", "bigint(bad) AS support"
     )
-    baskets = materialize(_baskets(examples, level.where(is_weak)))
-    folded = materialize(
-        baskets.groupBy(F.col("basket.token").alias("tokens")).agg(*expressions(*_TALLIES))
-    )
-    short = baskets.where(f"bad AND size(basket) <= {mining.growth_tokens}")
-    long = folded.where(f"support > 0 AND size(tokens) > {mining.growth_tokens}")
-    [long_examples] = long.selectExpr("coalesce(sum(support), 0)").first()
-    # A frequent set is in more than `spare` long baskets, or else in `needed - spare` short ones.
-    spare = min(long_examples, needed // 2)
-    grown = _grown_sets(short, needed - spare, mining.rule_tokens)
-
-    for size in range(2, mining.rule_tokens + 1):
-        weak = level.where(is_weak)
-        candidates = grown.where(f"size(needs) = {size}")
-        if long_examples > spare:
-            candidates = _stored(candidates.union(_extended(long, weak, spare + 1)).distinct())
-        level = _stored(_narrower(folded, candidates, weak).where(F.col("support") >= needed))
-        frequent = frequent.unionByName(level)
-    return frequent.where(~is_weak).select("needs", "support", confidence.alias("confidence"))
+    needed = math.ceil(max(mining.min_count, mining.min_support * examples.where("bad").count(), 1))
+    confidence = F.col("support") / F.col("total")
+    rules = least_sets(baskets, needed, mining.rule_tokens, confidence >= mining.min_confidence)
+    return rules.select("needs", "support", confidence.alias("confidence"))
 
 
 def judge_urls(parsed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -139,10 +138,13 @@ def judge_urls(parsed: DataFrame, mined: DataFrame) -> DataFrame:
     a mined rule needs; ``mined_rule`` names the most confident of those. Any other URL is allowed,
     an empty one too. Repeated rows are judged once, and a null ``page_id`` is an id like any other.
     """
-    undecided = parsed.withColumn("tokens", F.expr("if(rule IS NULL, tokens, NULL)"))
+    # A rule is listed under its rarest token. The null token keeps a URL that meets no rule.
+    asked = "explode(array_append(if(rule IS NULL, tokens, array()), NULL))"
+    index = mined.withColumn("token", F.expr("needs[0]"))
     best = "max(struct(confidence, support, sort_array(needs) AS needs)).needs"
     return (
-        _matches(undecided, mined, "left")
+        join_small(parsed.withColumn("token", F.expr(asked)), index, "token", "left")
+        .where("token IS NULL OR size(array_except(needs, tokens)) = 0")
         .groupBy("page_id", "host", "path", "rule", "verdict")
         .agg(F.expr(f"array_join({best}, ' ') AS mined_rule"))
         .withColumn(
@@ -153,7 +155,7 @@ def judge_urls(parsed: DataFrame, mined: DataFrame) -> DataFrame:
 
 def _host_and_path() -> list[Column]:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
+    host = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
     return [host.alias("host"), F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path")]
 
 
@@ -166,77 +168,5 @@ def _tokens(part: str) -> Column:
     return F.transform(words, lambda word: F.concat(F.lit(f"{part}:"), word))
 
 
-def _stored(sets: DataFrame) -> DataFrame:
-    """Token sets, materialized in no more partitions than their number calls for."""
-    sets = materialize(sets)
-    return materialize(sets.coalesce(sets.count() // SETS_PER_TASK + 1))
-
-
-def _baskets(examples: DataFrame, singles: DataFrame) -> DataFrame:
-    """Each example's label and ``basket``: all of those tokens that it has, the rarest first."""
-    uses = examples.withColumn("example", F.monotonically_increasing_id()).selectExpr(
-        "example", "bad", "explode(tokens) AS token"
-    )
-    return (
-        join_small(uses, singles.selectExpr("needs[0] AS token", "pages"), "token")
-        .groupBy("example", "bad")
-        .agg(F.expr("sort_array(collect_list(struct(pages, token))) AS basket"))
-        .drop("example")
-    )
-
-
-def _grown_sets(baskets: DataFrame, least: int, most_tokens: int) -> DataFrame:
-    """By FP-growth, the sets of up to ``most_tokens`` that are in ``least`` baskets or more."""
-    # Spark rounds the count up, and half a basket keeps rounding errors from raising it by one.
-    growth = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / max(baskets.count(), least))
-    found = growth.fit(baskets).freqItemsets.where(f"size(items) <= {most_tokens}")
-    return _stored(found.selectExpr("sort_array(items).token AS needs"))
-
-
-def _extended(folded: DataFrame, weak: DataFrame, least: int) -> DataFrame:
-    """The weak sets with one more token, where that has ``least`` support in these baskets."""
-    later = "slice(tokens, array_position(tokens, element_at(needs, -1)) + 1, size(tokens))"
-    return (
-        _matches(folded, weak.select("needs"), "inner")
-        .selectExpr("needs", "support", f"explode({later}) AS added")
-        .groupBy(F.expr("array_append(needs, added) AS needs"))
-        .agg(*aggregates("sum", "support"))
-        .where(F.col("support") >= least)
-        .select("needs")
-    )
-
-
-def _narrower(folded: DataFrame, candidates: DataFrame, weak: DataFrame) -> DataFrame:
-    """The ``pages`` and ``support``, in all baskets, of the candidates with only weak parts.
-
-    A set that matches the same pages as one of its parts is left out: any rule that held it would
-    be a rule without the idle token too. So the tokens of a long URL template are not multiplied.
-    """
-    parts = candidates.selectExpr(
-        "needs", "explode(transform(needs, token -> array_remove(needs, token))) AS part"
-    )
-    viable = (
-        join_small(parts, weak.selectExpr("needs AS part", "pages"), "part")
-        .groupBy("needs")
-        .agg(*expressions("count(*) AS weak_parts", "min(pages) AS part_pages"))
-        .where("weak_parts = size(needs)")
-    )
-    return (
-        _matches(folded, _stored(viable), "inner")
-        .groupBy("needs", "part_pages")
-        .agg(*aggregates("sum", "pages", "support"))
-        .where("pages < part_pages")
-        .drop("part_pages")
-    )
-
-
-def _matches(urls: DataFrame, rules: DataFrame, how: str) -> DataFrame:
-    """Pair URLs with the rules that they meet. Each is listed under its first, rarest token.
-
-    The rules are broadcast if a count shows that they are few, so they should be stored.
-    """
-    index = rules.withColumn("listed_under", F.expr("needs[0]"))
-    if rules.count() <= MAX_BROADCAST_ROWS:
-        index = F.broadcast(index)
-    meets = F.expr("token = listed_under AND size(array_except(needs, tokens)) = 0")
-    return urls.withColumn("token", F.explode_outer("tokens")).join(index, meets, how)
+def _lower_ascii(text: Column | str) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

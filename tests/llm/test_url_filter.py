@@ -8,10 +8,11 @@ import pytest
 
 from chattermap.llm import jobs
 from chattermap.llm.corpus import read_corpus_table
-from chattermap.llm.url_filter import Mining, judge_urls, mine_rules, parse_urls
+from chattermap.llm.url_filter import Mining, apply_rule_table, judge_urls, mine_rules, parse_urls
 from tests.support import rows_of
 
 EXAMPLE_SCHEMA = "tokens array<string>, bad boolean"
+RULE_SCHEMA = "verdict string, host string, path string"
 CURATED = [
     ("https://WWW.Example.ORG/es/1?x#y", "www.example.org", "/es/1", "example.org/es/", "block"),
     ("http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
@@ -41,6 +42,30 @@ def test_the_longest_curated_rule_decides(spark):
     assert judge_urls(parse_urls(pages_of(spark, [])), no_rules).count() == 0
 
 
+def test_a_table_of_rules_decides_like_the_same_rules_in_a_list(spark):
+    pages = pages_of(spark, [url for url, *_ in CURATED])
+    rows = [(rule.verdict, rule.host.upper(), rule.path) for rule in jobs.URL_RULES] * 2
+    rows += [("block", None, "/"), (None, "com", "/"), ("maybe", "a.com", "/de/")]
+    filler = spark.range(50_000).selectExpr("'block'", "'example.org'", "'/other/' || id")
+    table = spark.createDataFrame(rows, RULE_SCHEMA).union(filler)
+    found = apply_rule_table(parse_urls(pages.union(pages)), table)
+    assert sorted(rows_of(found)) == sorted(rows_of(parse_urls(pages, jobs.URL_RULES)))
+    assert apply_rule_table(parse_urls(pages), table.limit(0)).where("rule IS NULL").count() == 12
+
+
+def test_the_job_takes_a_blocklist(spark, tmp_path):
+    urls = ["http://a.spam.org/x", "http://nospam.org/x", "http://b.com/fr/", "://" + "." * 9999]
+    pages_of(spark, urls).write.parquet(f"{tmp_path}/pages.parquet")
+    rows = [("block", "spam.org", None), ("block", "com", "/fr/")]
+    found = jobs.url_verdicts(spark, str(tmp_path), None, spark.createDataFrame(rows, RULE_SCHEMA))
+    assert sorted(rows_of(found.select("page_id", "rule", "verdict"))) == [
+        (0, "spam.org/", "block"),
+        (1, "org/", "allow"),
+        (2, "com/fr/", "block"),
+        (3, None, "allow"),
+    ]
+
+
 def test_mined_rules_are_all_the_least_combinations_that_qualify(spark):
     draw = random.Random(0)
     baskets = [sorted(draw.sample("abcdefghij", draw.randint(0, 6))) for _ in range(1500)]
@@ -90,15 +115,17 @@ def test_a_long_template_does_not_hide_a_general_rule(spark):
     assert rows_of(unseen.select("verdict", "mined_rule")) == [("block", "path:casino")]
 
 
-@pytest.mark.parametrize("mining", [Mining(), Mining(min_count=60, min_confidence=0.6)])
+@pytest.mark.parametrize(
+    "mining", [Mining(), Mining(min_count=60, min_confidence=0.6), Mining(rule_tokens=4)]
+)
 def test_support_is_summed_over_short_and_long_urls(spark, mining):
     draw = random.Random(1)
     baskets = [draw.sample("abcdefghijklmnopqrst", draw.randint(0, 15)) for _ in range(600)]
     rows = [(b, {"a", "b"} <= set(b) or draw.random() < 0.4) for b in baskets]
     rows += [(["c", *(f"t{n}" for n in range(20))], bad) for bad in (True, False)] * 70
-    seen, bad = Counter(), Counter()
+    seen, bad, sizes = Counter(), Counter(), range(1, mining.rule_tokens + 1)
     for basket, label in rows:
-        parts = [frozenset(p) for size in (1, 2, 3) for p in itertools.combinations(basket, size)]
+        parts = [frozenset(p) for size in sizes for p in itertools.combinations(basket, size)]
         seen.update(parts)
         bad.update(parts * label)
     frequent = {part: (n, n / seen[part]) for part, n in bad.items() if n >= mining.min_count}
