@@ -32,6 +32,8 @@ BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 # There are enough hash partitions, and tasks, for each to get at most about this many n-grams.
 PARTITION_NGRAMS = 1 << 20
+# A total travels as one byte. The few from this value on are listed in full beside the bytes.
+_LARGE = 255
 
 _BLOCK_SCHEMA = "n_words long, doc_ids binary, lengths binary, vocabulary binary, slots binary"
 
@@ -113,7 +115,7 @@ def _corpus_totals(blocks: DataFrame, size: int, partitions: int) -> DataFrame:
     counts = by_partition.applyInArrow(_count, "partition long, ngrams binary, totals binary")
     return (
         by_partition.cogroup(grouped_in(counts, "partition", partitions))
-        .applyInArrow(_look_up, "block long, partition long, totals binary")
+        .applyInArrow(_look_up, "block long, partition long, totals binary, large binary")
         .withColumn("size", F.lit(size))
     )
 
@@ -157,8 +159,16 @@ def _look_up(entries: pa.Table, counts: pa.Table) -> pa.Table:
     listed = pa.array(Ragged.from_binary(counts["ngrams"], np.uint64).values)
     totals = pa.array(Ragged.from_binary(counts["totals"], np.int64).values)
     found = totals.take(pc.index_in(wanted.values, value_set=listed)).fill_null(1).to_numpy()
-    answers = Ragged(found, wanted.offsets).to_binary()
-    return entries.select(["block", "partition"]).append_column("totals", answers)
+    small = Ragged(np.minimum(found, _LARGE).astype(np.uint8), wanted.offsets)
+    large = Ragged(found, wanted.offsets).where(found >= _LARGE)
+    keys = entries.select(["block", "partition"])
+    return keys.append_column("totals", small.to_binary()).append_column("large", large.to_binary())
+
+
+def _unpacked(answers: pa.Table) -> np.ndarray:
+    totals = Ragged.from_binary(answers["totals"], np.uint8).values.astype(np.int64)
+    totals[totals == _LARGE] = Ragged.from_binary(answers["large"], np.int64).values
+    return totals
 
 
 def _score_block(
@@ -173,9 +183,9 @@ def _score_block(
         ends = np.flatnonzero(places >= size - 1)
         ngram, _ = _ranks(ngrams(words, size).values[ends])
         in_document, own = _ranks(ngram * len(words) + owners[ends])
-        answers = totals.filter(pc.field("size") == size).sort_by("partition")["totals"]
+        answers = totals.filter(pc.field("size") == size).sort_by("partition")
         elsewhere = np.zeros(len(owners), np.int64)
-        elsewhere[ends] = Ragged.from_binary(answers, np.int64).values[ngram] - own[in_document]
+        elsewhere[ends] = _unpacked(answers)[ngram] - own[in_document]
 
         scores[ends] += math.log(backoff)
         seen = np.flatnonzero(elsewhere)
