@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from chattermap.functions.vectors import DistancesTo, to_lists
 from chattermap.operators import silhouette as scoring
 from chattermap.operators.vector_set import VectorSet
 from chattermap.plans import saved_clusters
@@ -70,3 +72,22 @@ def test_thousands_of_clusters_are_estimated_page_by_page(spark, settings):
     vectors = draw.normal(size=(3000, 6))[labels] + draw.normal(scale=0.15, size=(7000, 6))
     expected = (7000, 3000, pytest.approx(brute_force_silhouette(vectors, labels), abs=0.01))
     assert rows_of(scoring.silhouette_estimate(vectors_frame(spark, vectors, labels))) == [expected]
+
+
+def test_a_large_tile_is_summed_in_strips_that_fit_the_cache(monkeypatch):
+    shapes, squared = [], DistancesTo.squared
+
+    def recording(targets: DistancesTo, points: np.ndarray) -> np.ndarray:
+        squares = squared(targets, points)
+        shapes.append(squares.shape)
+        return squares
+
+    monkeypatch.setattr(DistancesTo, "squared", recording)
+    ids = np.arange(3000)
+    spots, clusters, copies, blocks = ids % 101.0, ids % 3, 1 + ids % 5, ids % 2
+    tile = {"user_id": ids, "cluster": clusters, "copies": copies, "block": blocks}
+    tile |= {"partner": 1 - blocks, "embedding": to_lists(spots[:, None])}
+    sums = scoring._tile_sums(pa.table(tile)).sort_by("user_id")
+    distances = np.abs(spots[:, None] - spots) * (blocks[:, None] != blocks) * copies
+    assert np.allclose(sums["total"], (distances @ (clusters[:, None] == range(3))).ravel())
+    assert np.max(shapes) <= 512
