@@ -19,6 +19,9 @@ from chattermap.functions.replies import (
 )
 from chattermap.operators.model_clients import ModelClient, request_keys
 
+# Requests and answers take several times their size as Python objects, so few are held at a time.
+REQUESTS_AT_ONCE = 256
+
 _OUTCOME_SCHEMA = pa.schema(
     {"attempts": pa.int32(), "response": pa.string(), "error": pa.string(), "reply": REPLY_TYPE}
 )
@@ -52,10 +55,12 @@ def ask_model(requests: DataFrame, client: ModelClient, carried: Sequence[str] =
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [ask(request) for request in batch.to_pylist()]
-            outcomes = pa.RecordBatch.from_pylist(answers, _OUTCOME_SCHEMA)
-            columns = [*batch.select(keys).columns, *outcomes.columns]
-            yield pa.record_batch(columns, names=[*keys, *_OUTCOME_SCHEMA.names])
+            for start in range(0, len(batch), REQUESTS_AT_ONCE):
+                some = batch.slice(start, REQUESTS_AT_ONCE)
+                answers = [ask(request) for request in some.to_pylist()]
+                outcomes = pa.RecordBatch.from_pylist(answers, _OUTCOME_SCHEMA)
+                columns = [*some.select(keys).columns, *outcomes.columns]
+                yield pa.record_batch(columns, names=[*keys, *_OUTCOME_SCHEMA.names])
 
     schema = StructType([*requests.select(keys).schema, *from_arrow_schema(_OUTCOME_SCHEMA)])
     answered = client.prepare(requests).mapInArrow(ask_all, schema)

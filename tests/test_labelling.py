@@ -1,6 +1,7 @@
 """Prompts, replies and retries. All replies and the API key are made up for these tests."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from time import monotonic
@@ -11,7 +12,12 @@ from hypothesis import strategies as st
 
 from chattermap.functions.replies import parse_reply
 from chattermap.operators.labelling import ask_model, label_outcomes
-from chattermap.operators.model_clients import API_KEY_VARIABLE, function_client, hosted_client
+from chattermap.operators.model_clients import (
+    API_KEY_VARIABLE,
+    ModelClient,
+    function_client,
+    hosted_client,
+)
 from chattermap.plans import labels, representatives
 from tests.support import json_records, rows_of, run_sql
 
@@ -163,3 +169,20 @@ def test_prompts_quote_the_raw_texts_in_rank_order(spark, odd_dir):
         assert (count, block) == (len(quoted), "\n\n".join(quoted))
         for part in (block, f"{count} posts", "cluster_theme", "at most 5", "3 to 5", "2 to 5"):
             assert part in prompt
+
+
+def test_only_a_few_answers_are_held_at_a_time(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})
+
+    def report_memory(request, _attempt) -> str:
+        if request["cluster"] == 0:
+            tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if request["cluster"] == 2999:
+            tracemalloc.stop()
+        return json.dumps({"cluster_theme": str(held), "padding": "x" * 5000})
+
+    client = ModelClient(report_memory, prepare=lambda requests: requests)
+    answers = ask_model(spark.range(3000, numPartitions=1).toDF("cluster"), client)
+    answered, most = answers.selectExpr("count_if(labelled)", "max(bigint(theme))").first()
+    assert answered == 3000 and most < 10_000_000
