@@ -64,13 +64,14 @@ class PostEmbeddingStore:
     """One vector per current usable post. A text is encoded again only if it has changed."""
 
     def __init__(self, output: Output, encoder: Encoder):
-        self.table = output.table("post_embeddings")
+        self.table = output.table("post_embeddings", compression="zstd")
         self._encoder = encoder
 
     def load(self, posts: DataFrame) -> DataFrame:
         """Make the table hold exactly the usable posts of a snapshot, and return it.
 
         Loads are numbered from 1, and ``encoded_in`` is the one that last had to encode a post.
+        A load writes only the posts that are new or have changed.
         """
         batch = Batch("load", (self.table.latest_number("load") or 0) + 1)
         # The digest covers the encoder too, so a new encoder renews every vector.
@@ -81,23 +82,19 @@ class PostEmbeddingStore:
         if not self.table.exists():
             return self.table.replace(self._encode(current, batch.number), batch)
         stored = self.table.read()
-        before = stored.selectExpr("post_key", "fid AS old_fid", "digest AS old_digest")
+        before = stored.selectExpr("post_key", "fid AS old_fid", "unhex(digest) AS old_digest")
         changes = materialize(
             current.join(before, "post_key", "full")
-            .withColumn("same_text", F.expr("digest <=> old_digest"))
+            .withColumn("same_text", F.expr("unhex(digest) <=> old_digest"))
             .where("NOT (same_text AND fid <=> old_fid)")
         )
-        # Few stored posts change between loads, so the stored vectors are seldom shuffled.
-        edits = changes.where("old_digest IS NOT NULL")
-        edits = edits.selectExpr("post_key", "same_text", "fid AS new_fid")
-        kept = (
-            join_small(stored, edits, "post_key", "left")
-            .where("same_text IS NOT FALSE")
-            .withColumn("fid", F.expr("IF(same_text, new_fid, fid)"))
-        )
+        # Few stored posts change their author, so the stored vectors are seldom shuffled.
+        authors = changes.where("same_text").select("post_key", "fid")
+        moved = join_small(stored.drop("fid"), authors, "post_key")
         fresh = changes.where("digest IS NOT NULL AND NOT same_text").select(current.columns)
-        renewed = self._encode(fresh, batch.number).unionByName(kept[stored.columns])
-        return self.table.replace(renewed, batch)
+        outdated = changes.where("old_digest IS NOT NULL").select("post_key")
+        renewed = self._encode(fresh, batch.number).unionByName(moved)
+        return self.table.patch(outdated, renewed, batch)
 
     def _encode(self, posts: DataFrame, number: int) -> DataFrame:
         encoded = self._encoder.encode(posts).drop("cleaned_text")

@@ -91,8 +91,8 @@ def test_the_embedding_job_encodes_nothing_on_unchanged_posts(spark, odd_dir, ou
     log.write_text("")
     again = stores.post_embedding_store(spark, odd_dir, output.folder, encoder)
     assert rows_of(again) == first and log.read_text() == ""
-    versions = Path(output.table("post_embeddings").folder).iterdir()
-    assert [spark.read.parquet(str(version)).count() for version in versions] == [len(first)] * 2
+    versions = sorted(Path(output.table("post_embeddings").folder).iterdir())
+    assert [spark.read.parquet(str(version)).count() for version in versions] == [len(first), 0]
 
 
 def test_the_merge_job_tells_periods_by_their_posts(spark, output, tmp_path, caplog):
@@ -103,3 +103,19 @@ def test_the_merge_job_tells_periods_by_their_posts(spark, output, tmp_path, cap
 
     assert [merged_count("a", "b"), merged_count("c", "d"), merged_count("b", "a")] == [2, 4, 4]
     assert caplog.text.count("is skipped") == 1
+
+
+def test_patches_write_only_their_rows_until_the_table_is_rewritten(spark, output, monkeypatch):
+    monkeypatch.setattr("chattermap.sources.tables.MAX_REMOVED_KEYS", 3)
+    table, schema = output.table("patched"), "value string, id bigint"
+
+    def patch(removed: list[int], *added: tuple) -> tuple[list[tuple], list[int]]:
+        keys = spark.createDataFrame([[key] for key in removed], "id bigint")
+        table.patch(keys, spark.createDataFrame(list(added), schema))
+        written = [spark.read.parquet(folder).count() for folder in table.locations()]
+        return rows_of(output.table("patched").read()), written
+
+    table.replace(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], schema))
+    assert patch([1, 2], ("d", 2)) == ([("c", 3), ("d", 2)], [3, 1])
+    assert patch([2], ("e", 1)) == ([("c", 3), ("e", 1)], [3, 1, 1])
+    assert patch([3], ("f", 4)) == ([("e", 1), ("f", 4)], [2])
