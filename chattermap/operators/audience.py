@@ -9,28 +9,49 @@ from chattermap.operators.cleaning import usable_posts
 from chattermap.operators.embeddings import directed_vectors
 from chattermap.operators.encoders import Encoder
 from chattermap.operators.engagement import reaction_events
-from chattermap.operators.skew import join_lookup
+from chattermap.operators.skew import KeyLoad, co_locate, join_lookup
 from chattermap.operators.vector_sums import mean_vector, sum_weighted_vectors
 from chattermap.sources.workspace import materialize
 
+# A longer text takes more room in a shuffle than a small vector does.
+MAX_TRAVELLING_BYTES = 400
+
 
 def account_interests(
     unique_posts: DataFrame, unique_reactions: DataFrame, encoder: Encoder
 ) -> DataFrame:
     """Each account's ``total_weight`` and ``interest``: the weighted mean of its posts' vectors.
 
-    Most posts draw no reaction and are never encoded; a viral one is encoded once.
+    Most posts draw no reaction and are never encoded. Under a cheap encoder, short ones travel to
+    their accounts as text and are encoded again there. Any other post is encoded once.
     """
     events = reaction_events(unique_reactions, "fid")
     events = materialize(events.select("post_key", "fid", reaction_score().alias("weight")))
     noticed = unique_posts.select("post_key", "text").join(
         events.select("post_key").distinct(), "post_key", "left_semi"
     )
-    vectors = directed_vectors(usable_posts(noticed), encoder).select("post_key", "embedding")
-    sums = sum_weighted_vectors(join_lookup(events, vectors, "post_key"), "fid", "weight")
+    vectors = directed_vectors(usable_posts(noticed), encoder)
+    if encoder.cheap:
+        reacted = _gathered_as_text(events, vectors, encoder)
+    else:
+        reacted = join_lookup(events, vectors.select("post_key", "embedding"), "post_key")
+    sums = sum_weighted_vectors(reacted, "fid", "weight")
     return sums.select("fid", "vector_count", mean_vector()).toDF("fid", "total_weight", "interest")
 
 
+def _gathered_as_text(events: DataFrame, vectors: DataFrame, encoder: Encoder) -> DataFrame:
+    """The events with their post's ``embedding``, those of each account together."""
+    is_short = f"octet_length(cleaned_text) <= {MAX_TRAVELLING_BYTES}"
+    posts = vectors.selectExpr(
+        "post_key",
+        f"IF({is_short}, cleaned_text, '') AS cleaned_text",
+        f"IF({is_short}, NULL, embedding) AS carried",
+    )
+    reacted = join_lookup(events, posts, "post_key").drop("post_key")
+    encoded = encoder.encode(co_locate(reacted, KeyLoad.measure(events, "fid")))
+    return encoded.withColumn("embedding", F.coalesce("carried", "embedding"))
+
+
 def place_accounts(interests: DataFrame, centers: DataFrame, posts: DataFrame) -> DataFrame:
     """Add whether each account ``is_author``, and the nearest ``cluster`` if there is any."""
     if centers.isEmpty():

@@ -74,9 +74,11 @@ class Encoder(ABC):
     """Gives posts with a ``cleaned_text`` an ``embedding``.
 
     ``name`` must change whenever the vectors do: saved stages are reused only under the same name.
+    An encoder is ``cheap`` if encoding a short text again costs less than shuffling its vector.
     """
 
     name: str
+    cheap = False
 
     @abstractmethod
     def encode(self, posts: DataFrame) -> DataFrame:
@@ -93,12 +95,15 @@ class BatchEncoder(Encoder):
     Copies of a text within a batch, such as a bot's, are passed to the function once.
     """
 
-    def __init__(self, name: str, encode_batch: Callable[[pa.Array], np.ndarray]):
+    def __init__(
+        self, name: str, encode_batch: Callable[[pa.Array], np.ndarray], cheap: bool = False
+    ):
         def to_vectors(texts: pa.Array) -> np.ndarray:
             coded = texts.dictionary_encode()
             return unit_rows(encode_batch(coded.dictionary))[np.asarray(coded.indices)]
 
         self.name = name
+        self.cheap = cheap
         self._to_vectors = to_vectors
 
     def encode(self, posts: DataFrame) -> DataFrame:
@@ -144,7 +149,7 @@ def token_encoder(token_vectors: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
         sums = [np.bincount(rows, values[known], len(texts)) for values in dimensions]
         return np.column_stack(sums)
 
-    return BatchEncoder(name, add_words)
+    return BatchEncoder(name, add_words, cheap=True)
 
 
 class _JoinedTokenEncoder(Encoder):
