@@ -1,6 +1,6 @@
 """Candidate neighbours within one task: finding them in small circles, and keeping the nearest."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,6 +12,11 @@ from chattermap.functions.vectors import squared_norms
 _SINGLE_NOISE = np.float32(1e-5)
 # The differences of this many pairs stay in the processor's cache.
 _PAIRS_AT_ONCE = 1024
+# So do the products of this many guests and hosts.
+_GUESTS_AT_ONCE, _HOSTS_AT_ONCE = 256, 1024
+# A contender is one number, which sorts quickly: its guest, its squared distance and its host.
+_GUEST_SHIFT, _HOST_BITS = 51, 20
+MAX_GUESTS = 1 << (63 - _GUEST_SHIFT)
 
 # The positions of some guests, and of the company that each of them meets.
 Circle = tuple[np.ndarray, np.ndarray]
@@ -67,9 +72,73 @@ def links_within(
     pairs = np.sort(np.concatenate(pairs))
     nodes, found = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(points))
     nodes, found = nodes[nodes != found], found[nodes != found]
+    return Links.nearest([_measured(points, nodes, points, found)], count)
+
+
+def links_in_cells(
+    visits: Iterable[tuple[np.ndarray, range]],
+    guests: np.ndarray,
+    hosts: np.ndarray,
+    radii: np.ndarray,
+    count: int,
+) -> Links:
+    """For each of up to ``MAX_GUESTS``, the ``count`` nearest hosts that it visits in its radius.
+
+    A visit is the positions of some guests, and the range of hosts that they meet. The nearest are
+    chosen in single precision, and their distances are then worked out precisely.
+    """
+    limits = (radii**2).astype(np.float32)
+
+    def narrowed(contenders: list[np.ndarray]) -> np.ndarray:
+        keys = np.sort(np.concatenate(contenders))
+        sizes = np.bincount(keys >> _GUEST_SHIFT, minlength=len(guests))
+        firsts, full = sizes.cumsum() - sizes, sizes >= count
+        last = (keys[firsts[full] + count - 1] % (1 << _GUEST_SHIFT)) >> _HOST_BITS
+        limits[full] = last.astype(np.int32).view(np.float32)
+        return keys[np.arange(len(keys)) < np.repeat(firsts + count, sizes)]
+
+    kept, fresh = [np.empty(0, np.int64)], 0
+    for callers, first, squares in _rough_squares(visits, guests, hosts):
+        near = squares <= limits[callers, None]
+        if np.count_nonzero(near) > 2 * count * len(callers):
+            last = np.partition(squares, count - 1)[:, count - 1]
+            limits[callers] = np.minimum(limits[callers], last)
+            near = squares <= limits[callers, None]
+        places = np.flatnonzero(near)
+        rows, columns = np.divmod(places, squares.shape[1])
+        bits = squares.ravel()[places].view(np.int32).clip(0).astype(np.int64)
+        kept.append(callers[rows] << _GUEST_SHIFT | bits << _HOST_BITS | first + columns)
+        if (fresh := fresh + len(places)) > count * len(guests):
+            kept, fresh = [narrowed(kept)], 0
+    keys = narrowed(kept)
+    return _measured(guests, keys >> _GUEST_SHIFT, hosts, keys % (1 << _HOST_BITS))
+
+
+def _rough_squares(
+    visits: Iterable[tuple[np.ndarray, range]], guests: np.ndarray, hosts: np.ndarray
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Some guests, the first of some hosts, and their squared distances in single precision."""
+
+    def lifted(vectors: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        rows = np.ones((len(vectors), len(origin) + 2), np.float32)
+        rows[:, :-2] = vectors - origin
+        rows[:, -1] = squared_norms(rows[:, :-2])
+        return rows
+
+    for callers, cell in visits:
+        for first in cell[::_HOSTS_AT_ONCE]:
+            company = lifted(hosts[first : cell.stop][:_HOSTS_AT_ONCE], hosts[first])
+            factors = np.vstack([-2 * company.T[:-2], company.T[-1], company.T[-2]])
+            step = _GUESTS_AT_ONCE * (_HOSTS_AT_ONCE // len(company))
+            for some in np.split(callers, range(step, len(callers), step)):
+                yield some, first, lifted(guests[some], hosts[first]) @ factors
+
+
+def _measured(left: np.ndarray, nodes: np.ndarray, right: np.ndarray, found: np.ndarray) -> Links:
+    """Links between rows of two matrices, with their precise distances."""
     pieces = np.array_split(np.arange(len(nodes)), 1 + len(nodes) // _PAIRS_AT_ONCE)
-    squares = [squared_norms(points[nodes[piece]] - points[found[piece]]) for piece in pieces]
-    return Links.nearest([Links(nodes, found, np.sqrt(np.concatenate(squares)))], count)
+    squares = [squared_norms(left[nodes[piece]] - right[found[piece]]) for piece in pieces]
+    return Links(nodes, found, np.sqrt(np.concatenate(squares)))
 
 
 def squared_distance_bounds(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

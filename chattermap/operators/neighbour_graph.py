@@ -11,12 +11,17 @@ the wanted recall, and lists and visits are widened if they settle short of it.
 Vectors are numbered as ``node`` in the order of the first tree. Consecutive nodes share many of
 their neighbours, so a vector is shuffled once per block of hosts and not once per visit. A block
 that too many visit is salted.
+
+In a large table a leaf holds few of a vector's neighbours, and a block shares few, so it would take
+many rounds that each shuffle every vector dozens of times. There the first lists come from a search
+of the nearest cells, which aims at the wanted recall. Rounds follow only if it falls short.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 from chattermap.functions.links import Circle, Links, links_within
 from chattermap.functions.split_tree import SplitTree
 from chattermap.functions.vectors import CHUNK_CELLS, DistancesTo, to_lists, to_matrix
+from chattermap.operators.cell_search import LISTS, CellSearch
 from chattermap.operators.skew import KeyLoad, rank_in_group, top_per_group
 from chattermap.operators.vector_set import SEED, VectorSet
 from chattermap.sources.workspace import Scratch, materialize, run_together
@@ -38,6 +44,8 @@ TREES = 3
 # The trees are fitted on this many vectors. They give only the first lists and the order of nodes.
 TREE_SAMPLE = 4096
 LEAF_ROWS = 256
+# Leaves give the first lists of up to this many vectors.
+MAX_LEAF_START = 32_768
 # Shorter lists than this lead to too few new candidates.
 MIN_WIDTH = 60
 # About how many of its list a node visits in one round, at first and at most.
@@ -50,8 +58,6 @@ MAX_ROUNDS = 40
 # A host receives this many guests at a time.
 _CIRCLE_GUESTS = 1024
 
-_LISTS = "found array<bigint>, distances array<double>"
-
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -76,15 +82,18 @@ def neighbour_graph(
     spark, count = points.frame.sparkSession, min(count, points.size - 1)
     sample = points.sample(TREE_SAMPLE, seed).select("user_id", "embedding").toArrow()
     descent = _Descent(points.size, max(count, MIN_WIDTH), DRAWS, seed)
-    lists, probes = run_together(
-        spark,
-        [
-            lambda: materialize(descent.start(points, to_matrix(sample["embedding"]))),
-            lambda: _Probes(points, sample[:PROBES], count),
-        ],
-    )
-    recalls = [probes.recall(lists)]
+    vectors = to_matrix(sample["embedding"])
+    draw_probes = partial(_Probes, points, sample[:PROBES], count)
     with Scratch(spark, "neighbours") as scratch:
+        if points.size <= MAX_LEAF_START:
+            steps = [lambda: materialize(descent.start(points, vectors)), draw_probes]
+            lists, probes = run_together(spark, steps)
+        else:
+            probes = draw_probes()
+            search = CellSearch.fit(points, probes.vectors, probes.radii, count, recall, seed)
+            lists = descent.start_in_cells(points, vectors, search, scratch)
+            lists = scratch.table(lists, release_shuffles=False)
+        recalls = [probes.recall(lists)]
         while recalls[-1] < recall and len(recalls) <= MAX_ROUNDS:
             descent = descent.widened() if probes.replaced < SETTLED else descent
             lists = scratch.table(descent.improve(lists, len(recalls)), release_shuffles=False)
@@ -122,7 +131,7 @@ class _Descent:
             lists = _meet([(everyone, everyone)], leaf, np.full(len(leaf), np.inf), width)
             return pa.table({**dict(zip(leaf.column_names, leaf.columns)), **lists})
 
-        nodes = points.frame.join(_tree_places(points, sample, self.seed), "user_id")
+        nodes = points.frame.join(_tree_places(points, sample, self.seed, TREES), "user_id")
         nodes = nodes.selectExpr("places[0] AS node", "user_id", "embedding", "places")
         placed = nodes.selectExpr(
             "node",
@@ -130,11 +139,19 @@ class _Descent:
             "embedding",
             f"posexplode(transform(places, at -> at * {leaves} DIV {self.size})) AS (tree, leaf)",
         ).withColumn("user_id", F.expr("IF(tree = 0, user_id, NULL)"))
-        schema = f"{placed.drop('tree', 'leaf').schema.toDDL()}, {_LISTS}"
+        schema = f"{placed.drop('tree', 'leaf').schema.toDDL()}, {LISTS}"
         offers = placed.groupBy("tree", "leaf").applyInArrow(search_leaf, schema)
         only_once = F.expr("IF(user_id IS NULL, NULL, embedding)")
         return self._merged(offers.withColumn("embedding", only_once))
 
+    def start_in_cells(
+        self, points: VectorSet, sample: np.ndarray, search: CellSearch, scratch: Scratch
+    ) -> DataFrame:
+        """The first lists from a search of cells. The first tree still numbers the nodes."""
+        nodes = points.frame.join(_tree_places(points, sample, self.seed, 1), "user_id")
+        nodes = nodes.selectExpr("places[0] AS node", "user_id", "embedding")
+        return self._merged(search.offers(nodes, scratch))
+
     def improve(self, lists: DataFrame, number: int) -> DataFrame:
         """The lists after one more round."""
         width = self.width
@@ -156,7 +173,7 @@ class _Descent:
             .join(lists.selectExpr("node", "embedding", radius).hint("merge"), "node")
         )
         pieces = seats.groupBy(*piece).cogroup(members.groupBy(*piece))
-        offers = pieces.applyInArrow(search_circles, f"node bigint, {_LISTS}")
+        offers = pieces.applyInArrow(search_circles, f"node bigint, {LISTS}")
         return self._merged(lists.unionByName(offers, allowMissingColumns=True))
 
     def _seats(self, lists: DataFrame, number: int) -> tuple[DataFrame, list[str]]:
@@ -217,6 +234,7 @@ class _Probes:
         self._radii = dict(last.selectExpr("probe", "sqrt(square) * (1 + 1e-6)").collect())
         # Products cannot tell apart vectors that are this close.
         self._blur = 1e-6 * np.linalg.norm(vectors - vectors[0], axis=1).mean()
+        self.vectors, self.radii = vectors, np.array([self._radii[n] for n in ids]) + self._blur
         self._count, self._links, self.replaced = count, set(), 1.0
 
     def recall(self, lists: DataFrame) -> float:
@@ -232,9 +250,9 @@ class _Probes:
         return hits / (self._count * len(rows))
 
 
-def _tree_places(points: VectorSet, sample: np.ndarray, seed: int) -> DataFrame:
-    """Each vector's ``places``, from 0, in the orders of all trees. Only ids are sorted."""
-    trees = [SplitTree(sample, np.random.default_rng([seed, tree])) for tree in range(TREES)]
+def _tree_places(points: VectorSet, sample: np.ndarray, seed: int, count: int) -> DataFrame:
+    """Each vector's ``places``, from 0, in the orders of ``count`` trees. Only ids are sorted."""
+    trees = [SplitTree(sample, np.random.default_rng([seed, tree])) for tree in range(count)]
 
     @F.arrow_udf("array<bigint>")
     def tree_keys(embeddings: pa.Array) -> pa.Array:
@@ -243,7 +261,7 @@ def _tree_places(points: VectorSet, sample: np.ndarray, seed: int) -> DataFrame:
 
     keys = materialize(points.frame.select("user_id", tree_keys("embedding").alias("keys")))
     keys = keys.selectExpr("user_id", "posexplode(keys) AS (tree, key)")
-    places = ", ".join(f"max(IF(tree = {tree}, rank - 1, NULL))" for tree in range(TREES))
+    places = ", ".join(f"max(IF(tree = {tree}, rank - 1, NULL))" for tree in range(count))
     ranked = rank_in_group(keys, "tree", ["key", "user_id"])
     return ranked.groupBy("user_id").agg(F.expr(f"array({places}) AS places")).hint("merge")
 
