@@ -9,16 +9,17 @@ and in one round every block takes many steps by itself:
 - Neighbours outside it attract from where they were when the round began.
 - Everyone else repels from a grid of counts and mean positions, summed when the round began.
 
-That grid, of a fixed size, is all that is ever collected.
+Only that grid, of a fixed size, and one boundary per block are collected. Each author's spot is
+stored once per round. Edges and spots travel between two blocks as packed arrays.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattermap.functions.columns import aggregates, expressions
@@ -26,7 +27,7 @@ from chattermap.functions.layout import Surroundings, affinities, repulsion
 from chattermap.functions.vectors import fingerprint, to_matrix
 from chattermap.operators.neighbour_graph import neighbour_graph
 from chattermap.operators.pca import with_principal_components
-from chattermap.operators.skew import join_lookup, join_small
+from chattermap.operators.skew import join_lookup
 from chattermap.operators.vector_set import SEED, VectorSet
 from chattermap.sources.workspace import cached, materialize, run_together
 
@@ -40,12 +41,15 @@ STARTING_SPREAD = 10.0
 MIN_BLOCKS = 8
 BLOCK_ROWS = 2048
 GRID_SIDE = 48
+_LISTS_AT_ONCE = 4096
 
-_SPOT_SCHEMA = "block bigint, node bigint, x double, y double, at_home boolean"
+_SPOT_SCHEMA = "block int, node bigint, x double, y double"
+_EDGE_TYPES = {"tails": "i4", "heads": "i8", "weights": "f4"}
+_EDGE_SCHEMA = "block int, tails binary, heads binary, weights binary"
 _GRAPH_SCHEMA = (
-    "block bigint, tails binary, heads binary, weights binary, watched binary,"
-    " known array<struct<node: bigint, at_home: boolean>>"
+    "block int, degrees binary, heads binary, weights binary, watchers binary, watched binary"
 )
+_NEWS_SCHEMA = "block int, source int, first bigint, places binary"
 
 
 def with_map_coordinates(
@@ -71,54 +75,68 @@ def with_map_coordinates(
     graph, spots = _blocks(nodes, points.size, perplexity)
     with cached(_dealt_in_turn(graph)) as graph:
         for steps, exaggeration in schedule:
-            move = partial(_move_block, _Grid(spots.where("at_home")), steps, exaggeration)
-            blocks = graph.groupBy("block").cogroup(_dealt_in_turn(spots).groupBy("block"))
-            spots = materialize(blocks.applyInArrow(move, _SPOT_SCHEMA))
-    placed = spots.where("at_home").join(nodes, "node").join(kinds, "user_id")
+            move = partial(_move_block, _Grid(spots), steps, exaggeration)
+            news = _by_block(graph["block", "watchers", "watched"], spots, _tell, _NEWS_SCHEMA)
+            edges = graph.drop("watchers", "watched")
+            spots = materialize(_by_block(edges, news, move, _SPOT_SCHEMA))
+    placed = spots.join(nodes, "node").join(kinds, "user_id")
     return join_lookup(vectors.drop("embedding"), placed["_kind", "x", "y"], "_kind").drop("_kind")
 
 
 def _dealt_in_turn(rows: DataFrame) -> DataFrame:
     """Equally many blocks for each task. A hash would give some tasks several times their share."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
+    return rows.repartitionById(tasks, "block")
+
+
+def _by_block(
+    graph: DataFrame, rows: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What a function makes of each block's row of the graph and its other rows."""
+    blocks = graph.groupBy("block").cogroup(_dealt_in_turn(rows).groupBy("block"))
+    return blocks.applyInArrow(work, schema)
 
 
 def _blocks(nodes: DataFrame, size: int, perplexity: float) -> tuple[DataFrame, DataFrame]:
-    """Each block's edges in one row, and the spots that each block needs to know."""
+    """Each block's edges in one row, and each node's block and first spot."""
+    bounds = _block_bounds(nodes, size)
 
-    def pack() -> DataFrame:
-        edges = _with_blocks(_edges(nodes, perplexity), nodes, size)
-        return materialize(edges.groupBy("tail_block").applyInArrow(_pack_edges, _GRAPH_SCHEMA))
+    @F.arrow_udf("int")
+    def block_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(_block_of(bounds, np.asarray(numbers)))
 
-    graph, starts = run_together(nodes.sparkSession, [pack, partial(_starting_spots, nodes)])
-    spots = graph.selectExpr("block", "inline(known)").join(starts, "node")
-    return graph.drop("known"), materialize(spots.select("block", "node", "x", "y", "at_home"))
+    def pack() -> DataFrame:
+        edges = _dealt_in_turn(_edges(nodes, bounds, perplexity)).groupBy("block")
+        graph = edges.applyInArrow(lambda rows: _pack_edges(bounds, rows), _GRAPH_SCHEMA)
+        return materialize(graph)
 
+    def place() -> DataFrame:
+        spots = _starting_spots(nodes)
+        return materialize(spots.select(block_of("node").alias("block"), "node", "x", "y"))
 
-def _with_blocks(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """Add the block of both ends. Each stretch of nodes is cut where the fewest links cross."""
-    blocks = max(MIN_BLOCKS, math.ceil(size / BLOCK_ROWS))
+    return tuple(run_together(nodes.sparkSession, [pack, place]))
 
-    def stretch(node: str) -> Column:
-        return F.expr(f"({node} * {blocks} + {size // 2}) DIV {size}")
 
+def _block_bounds(nodes: DataFrame, size: int) -> np.ndarray:
+    """Where each block starts. Each stretch of nodes is cut where the fewest links cross."""
+    blocks = max(MIN_BLOCKS, math.ceil(size / BLOCK_ROWS))
+    stretch = F.expr(f"(node * {blocks} + {size // 2}) DIV {size}")
     ends = "stack(2, least(node, other), 1, greatest(node, other), -1) AS (node, change)"
     crossing = "sum(change) OVER (PARTITION BY stretch ORDER BY node)"
-    cuts = materialize(
+    cuts = (
         nodes.selectExpr("node", "explode(found) AS other")
         .selectExpr(ends)
-        .groupBy(stretch("node").alias("stretch"), "node")
+        .groupBy(stretch.alias("stretch"), "node")
         .agg(*aggregates("sum", "change"))
         .withColumn("crossing", F.expr(crossing))
         .groupBy("stretch")
         .agg(F.expr("IF(stretch = 0, -1, min(struct(crossing, node)).node) AS cut"))
     )
-    for end in ("tail", "head"):
-        edges = join_small(edges.withColumn("stretch", stretch(end)), cuts, "stretch")
-        edges = edges.withColumn(f"{end}_block", F.expr(f"stretch + int({end} > cut)"))
-        edges = edges.drop("stretch", "cut")
-    return edges
+    return np.sort(cuts.toArrow()["cut"]) + 1
+
+
+def _block_of(bounds: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return (np.searchsorted(bounds, nodes, "right") - 1).astype(np.int32)
 
 
 def _starting_spots(nodes: DataFrame) -> DataFrame:
@@ -128,44 +146,57 @@ def _starting_spots(nodes: DataFrame) -> DataFrame:
     return spots.withColumns({axis: F.round(F.col(axis) * scale, 4) for axis in "xy"})
 
 
-def _edges(nodes: DataFrame, perplexity: float) -> DataFrame:
-    """The ``weight`` with which each ``head`` attracts each ``tail``, in both directions."""
+def _edges(nodes: DataFrame, bounds: np.ndarray, perplexity: float) -> DataFrame:
+    """The weights with which heads attract tails, in both directions, packed by the tails' block."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            weights = affinities(to_matrix(batch["distances"]), perplexity)
-            ends = [np.repeat(batch["node"], weights.shape[1]), batch["found"].flatten()]
-            for tail, head in (ends, ends[::-1]):
-                yield pa.record_batch({"tail": tail, "head": head, "weight": weights.ravel() / 2})
+        for batch in batches:
+            for start in range(0, len(batch), _LISTS_AT_ONCE):
+                yield packed(batch.slice(start, _LISTS_AT_ONCE))
+
+    def packed(lists: pa.RecordBatch) -> pa.RecordBatch:
+        weights = affinities(to_matrix(lists["distances"]), perplexity)
+        ends = [np.repeat(lists["node"], weights.shape[1]), np.asarray(lists["found"].flatten())]
+        order = np.argsort(np.concatenate(ends), kind="stable")
+        halves = [weights.ravel() / 2] * 2
+        edges = [np.concatenate(both)[order] for both in (ends, ends[::-1], halves)]
+        blocks, firsts = np.unique(_block_of(bounds, edges[0]), return_index=True)
+        edges[0] -= bounds[_block_of(bounds, edges[0])]
+        arrays = {
+            name: [part.tobytes() for part in np.split(array.astype(kind), firsts[1:])]
+            for (name, kind), array in zip(_EDGE_TYPES.items(), edges)
+        }
+        return pa.record_batch({"block": blocks, **arrays})
 
-    lists = nodes.select("node", "found", "distances")
-    return lists.mapInArrow(weigh, "tail bigint, head bigint, weight double")
+    return nodes.select("node", "found", "distances").mapInArrow(weigh, _EDGE_SCHEMA)
 
 
-def _pack_edges(edges: pa.Table) -> pa.Table:
+def _pack_edges(bounds: np.ndarray, edges: pa.Table) -> pa.Table:
     """Number a block's authors, and after them its outside neighbours, in the order of nodes.
 
-    ``known`` lists them all. ``watched`` pairs an author with each other block in which they have a
-    neighbour.
+    ``watchers`` pairs each block that holds such neighbours with the number of this block's authors
+    that they are linked to. ``watched`` lists those authors, for one watcher after another.
     """
-    edges = edges.sort_by([("tail", "ascending"), ("head", "ascending"), ("weight", "ascending")])
-    block = edges["tail_block"][:1]
-    heads, head_blocks = np.asarray(edges["head"]), np.asarray(edges["head_block"])
-    own, tails = np.unique(edges["tail"], return_inverse=True)
+    block = edges["block"][:1]
+    tails, heads, weights = (
+        np.frombuffer(b"".join(edges[name].to_pylist()), kind) for name, kind in _EDGE_TYPES.items()
+    )
+    order = np.lexsort([weights, heads, tails])
+    tails, heads, weights = tails[order], heads[order], weights[order]
+    degrees, head_blocks = np.bincount(tails), _block_of(bounds, heads).astype(np.int64)
     outside = head_blocks != block[0].as_py()
-    others = np.unique(heads[outside])
-    beyond = len(own) + np.searchsorted(others, heads)
+    places = heads - bounds[block[0].as_py()]
+    places[outside] = len(degrees) + np.unique(heads[outside], return_inverse=True)[1]
+    pairs = np.unique(head_blocks[outside] * len(degrees) + tails[outside])
+    watchers, watched = np.divmod(pairs, len(degrees))
     arrays = {
-        "tails": tails.astype(np.int32),
-        "heads": np.where(outside, beyond, np.searchsorted(own, heads)).astype(np.int32),
-        "weights": np.asarray(edges["weight"], np.float32),
-        "watched": np.unique(np.column_stack([tails, head_blocks])[outside], axis=0),
+        "degrees": degrees.astype(np.int32),
+        "heads": places.astype(np.int32),
+        "weights": weights,
+        "watchers": np.column_stack(np.unique(watchers, return_counts=True)).astype(np.int32),
+        "watched": watched.astype(np.int32),
     }
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    everyone = np.concatenate([own, others])
-    known = pa.record_batch({"node": everyone, "at_home": np.arange(len(everyone)) < len(own)})
-    known = pa.ListArray.from_arrays([0, len(known)], known.to_struct_array())
-    return pa.table({"block": block, **packed, "known": known})
+    return pa.table({"block": block, **{name: [array.tobytes()] for name, array in arrays.items()}})
 
 
 class _Grid:
@@ -192,29 +223,50 @@ class _Grid:
         return totals[:, 1:] / totals[:, :1], totals[:, 0]
 
 
+def _tell(graph: pa.Table, spots: pa.Table) -> pa.Table:
+    """A block's spots for itself, and for each watcher those that it needs.
+
+    The latter only attract, which is worked out in single precision.
+    """
+    [packed] = graph.to_pylist()
+    spots = spots.sort_by("node")
+    places = np.column_stack([spots["x"], spots["y"]])
+    watchers, sizes = np.frombuffer(packed["watchers"], np.int32).reshape(-1, 2).T
+    watched = places[np.frombuffer(packed["watched"], np.int32)].astype(np.float32)
+    parts = [places, *np.split(watched, sizes.cumsum())[:-1]]
+    return pa.table(
+        {
+            "block": np.append(packed["block"], watchers).astype(np.int32),
+            "source": np.full(len(parts), packed["block"], np.int32),
+            "first": np.full(len(parts), spots["node"][0].as_py()),
+            "places": [part.tobytes() for part in parts],
+        }
+    )
+
+
 def _move_block(
-    grid: _Grid, steps: int, exaggeration: float, graph: pa.Table, spots: pa.Table
+    grid: _Grid, steps: int, exaggeration: float, graph: pa.Table, news: pa.Table
 ) -> pa.Table:
-    """A block's new spots, for itself and for each block that watches some of them."""
+    """A block's new spots. Blocks hold consecutive nodes, so news in their order is in order."""
     [packed] = graph.to_pylist()
-    spots = spots.sort_by("node")
-    at_home, places = np.asarray(spots["at_home"]), np.column_stack([spots["x"], spots["y"]])
+    at_home = np.asarray(news["source"]) == packed["block"]
+    [own] = news.filter(at_home).to_pylist()
+    places = np.frombuffer(own["places"]).reshape(-1, 2)
+    others = b"".join(news.filter(~at_home).sort_by("source")["places"].to_pylist())
     surroundings = Surroundings(
-        *(np.frombuffer(packed[end], np.int32).astype(np.intp) for end in ("tails", "heads")),
+        np.repeat(np.arange(len(places)), np.frombuffer(packed["degrees"], np.int32)),
+        np.frombuffer(packed["heads"], np.int32).astype(np.intp),
         np.frombuffer(packed["weights"], np.float32),
-        places[~at_home],
-        *grid.without(places[at_home]),
+        np.frombuffer(others, np.float32).reshape(-1, 2),
+        *grid.without(places),
         grid.mean_closeness,
     )
-    moved = surroundings.descend(places[at_home], steps, exaggeration)
-    for_itself = np.column_stack([np.arange(len(moved)), np.full(len(moved), packed["block"])])
-    authors, blocks = np.vstack([for_itself, np.frombuffer(packed["watched"], "(2,)i8")]).T
+    moved = surroundings.descend(places, steps, exaggeration)
     return pa.table(
         {
-            "block": blocks,
-            "node": spots["node"].filter(at_home).take(authors),
-            "x": moved[authors, 0],
-            "y": moved[authors, 1],
-            "at_home": blocks == packed["block"],
+            "block": np.full(len(moved), packed["block"], np.int32),
+            "node": own["first"] + np.arange(len(moved)),
+            "x": moved[:, 0],
+            "y": moved[:, 1],
         }
     )
