@@ -7,11 +7,11 @@ their own cell, which gives a radius that the true neighbours lie within. Anothe
 only if the plane halfway between the two centers, and the ball around that cell's vectors, are both
 nearer than that radius, so just those cells are visited. Nearby cells are packed into *districts*
 as large as a task can hold. A visitor is shuffled once for each district, however many of its cells
-it has to search.
+it has to search, and keeps one list for all of them.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chattermap.functions.columns import expressions, pin_column
+from chattermap.functions.columns import element_of, expressions, pin_column
+from chattermap.functions.links import Links
 from chattermap.functions.scores import RANK_DECIMALS, rounded
 from chattermap.functions.vectors import (
     ROUNDING_NOISE,
     DistancesTo,
     fingerprint,
     nearest_rows,
-    to_lists,
     to_matrix,
 )
+from chattermap.operators.cell_search import CELL_ITERATIONS, pack_districts, with_arrays
 from chattermap.operators.kmeans import quantize
 from chattermap.operators.neighbour_graph import neighbour_graph
 from chattermap.operators.skew import join_lookup, top_per_group
@@ -37,17 +38,18 @@ from chattermap.operators.vector_set import VectorSet
 from chattermap.sources.workspace import materialize
 
 NEIGHBOURS = 10
-CELL_ITERATIONS = 4
 # A task holds at most about this many residents and as many visitors. Crowded cells are split.
 TILE_ROWS = 65_536
 # Distances this close can be equal as rankings compare them, which leaves the choice to the ids.
 TIE_MARGIN = 2 * 10.0**-RANK_DECIMALS
+# A task keeps lists for this many guests at a time, and compares them with this many hosts.
+_GUESTS_AT_ONCE, _HOSTS_AT_ONCE = 2048, 1024
 
 _RESULT_SCHEMA = "user_id bigint, rank int, neighbour_id bigint, distance double"
 _CANDIDATES = pa.schema({"user_id": "i8", "neighbour_id": "i8", "distance": "f8"})
 _HOME_COLUMNS = (
     "district bigint, found array<bigint>, distances array<double>, radius double,"
-    " visits array<struct<cell: bigint, district: bigint>>"
+    " visits array<bigint>"
 )
 
 
@@ -117,21 +119,24 @@ class _CellIndex:
             sizes[cell], spreads[cell] = size, spread
         pieces = -(-sizes // tile_rows)
         district_rows = min(tile_rows, residents.size // math.isqrt(2 * self._cores))
-        cells = _Cells(centers, spreads, pieces, _districts(centers, sizes, pieces, district_rows))
-
-        def search_home(piece: pa.Table) -> pa.Table:
-            ids, distances = _closest(piece, piece, listed)
-            radii = distances[:, -1] + (TIE_MARGIN if ids.shape[1] == listed else np.inf)
-            found = {
-                "district": cells.districts[piece["cell"]] + np.asarray(piece["piece"]),
-                "found": to_lists(ids),
-                "distances": to_lists(distances),
-                "radius": radii,
-                "visits": cells.within(piece, radii),
-            }
-            return pa.table({**dict(zip(piece.column_names, piece.columns)), **found})
-
-        piece = F.pmod(F.hash("user_id"), _element(pieces.clip(1), "cell"))
+        districts = pack_districts(centers, sizes, pieces, district_rows)
+        self._cells = cells = _Cells(centers, spreads, pieces, districts)
+
+        def search_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            piece = pa.Table.from_batches(batches).combine_chunks()
+            ids, hosts = np.asarray(piece["user_id"]), to_matrix(piece["embedding"])
+            for guests in piece.to_batches(_GUESTS_AT_ONCE):
+                lists = _Lists(guests, np.full(len(guests), np.inf), listed)
+                lists.meet(np.arange(len(guests)), ids, hosts)
+                found = {
+                    "district": cells.districts[guests["cell"]] + np.asarray(guests["piece"]),
+                    **lists.narrow().to_lists(np.arange(len(guests))),
+                    "radius": lists.radii,
+                    "visits": cells.visits(guests, lists.radii),
+                }
+                yield with_arrays(guests, found)
+
+        piece = F.pmod(F.hash("user_id"), element_of(pieces.clip(1), "cell"))
         placed = placed.drop("offset").withColumn("piece", piece)
         schema = f"{placed.schema.toDDL()}, {_HOME_COLUMNS}"
         self.homes = materialize(placed.groupBy("cell", "piece").applyInArrow(search_home, schema))
@@ -139,9 +144,9 @@ class _CellIndex:
     def candidates(self) -> DataFrame:
         """What the first copy of each vector finds in the cells that begin within its radius."""
         searchers = self.homes.where("copy = 1")
-        stops = "filter(visits, visit -> visit.district = district).cell AS stops"
-        trips = searchers.withColumn("district", F.expr("explode(array_distinct(visits.district))"))
-        trips = trips.selectExpr("user_id", "embedding", "radius", "district", stops)
+        trips = searchers.selectExpr(
+            "user_id", "embedding", "radius", "cell", "piece", "explode(visits) AS district"
+        )
         at_home = "inline(arrays_zip(found, distances)) AS (neighbour_id, distance)"
         return searchers.selectExpr("user_id", at_home).unionByName(self._visit(trips))
 
@@ -150,17 +155,18 @@ class _CellIndex:
         crowds = dict(trips.groupBy("district").count().collect())
         crowds = np.array([crowds.get(number, 0) for number in range(max(crowds, default=0) + 1)])
         lane_rows = min(self._tile_rows, 2 * crowds.sum() // self._cores + 1)
-        lanes = _element(np.ceil(crowds / lane_rows), "district")
+        lanes = element_of(np.ceil(crowds / lane_rows), "district")
         visitors = trips.withColumn("lane", F.pmod(F.hash("user_id"), lanes))
         # Both sides stem from one frame, and a cogroup needs columns that it can tell apart.
         hosts = self.homes.where(lanes > 0).select(
             *(F.col(name).alias(name) for name in ("user_id", "embedding", "cell", "district")),
             F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
         )
-        listed = self._listed
+        listed, cells = self._listed, self._cells
 
         def search_tile(guests: pa.Table, residents: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_search_cells(guests, residents, listed), _CANDIDATES)
+            found = _search_cells(cells, guests, residents, listed)
+            return pa.Table.from_batches(found, _CANDIDATES)
 
         tiles = visitors.groupBy("district", "lane").cogroup(hosts.groupBy("district", "lane"))
         return tiles.applyInArrow(search_tile, from_arrow_schema(_CANDIDATES))
@@ -175,51 +181,100 @@ class _Cells:
     pieces: np.ndarray
     districts: np.ndarray
 
-    def within(self, piece: pa.Table, radii: np.ndarray) -> pa.ChunkedArray:
-        """The other pieces that begin inside each vector's radius."""
-        home, to_centers = piece["cell"][0].as_py(), DistancesTo(self.centers)
-        spans = 2 * np.linalg.norm(self.centers - self.centers[home], axis=1)
-        spans[spans == 0] = np.inf
+    def within(self, guests: pa.RecordBatch, radii: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each of some cells begins inside each guest's radius."""
+        points, homes = to_matrix(guests["embedding"]), np.asarray(guests["cell"])
+        reached = np.empty((len(guests), len(cells)), bool)
+        for home in np.unique(homes):
+            own = np.flatnonzero(homes == home)
+            to_centers = DistancesTo(self.centers[[home, *cells]])
+            spans = 2 * np.linalg.norm(self.centers[cells] - self.centers[home], axis=1)
+            spans[spans == 0] = np.inf
+            for rows, squares in to_centers.squared_in_chunks(points[own]):
+                to_plane = np.maximum(squares[:, 1:] - squares[:, :1], 0) / spans
+                gaps = np.maximum(to_plane, np.sqrt(squares[:, 1:]) - self.spreads[cells])
+                reached[own[rows]] = gaps < radii[own[rows], None]
+        return reached
+
+    def visits(self, guests: pa.RecordBatch, radii: np.ndarray) -> pa.Array:
+        """For guests of one piece, the districts of other pieces that begin inside their radii."""
         cells = np.repeat(np.arange(len(self.centers)), self.pieces)
         numbers = np.arange(len(cells)) - np.searchsorted(cells, cells)
-        elsewhere = (cells != home) | (numbers != piece["piece"][0].as_py())
-        lists = []
-        for rows, squares in to_centers.squared_in_chunks(to_matrix(piece["embedding"])):
-            to_plane = np.maximum(squares - squares[:, [home]], 0) / spans
-            gaps = np.maximum(to_plane, np.sqrt(squares) - self.spreads)[:, cells]
-            vector, stop = np.nonzero((gaps < radii[rows, None]) & elsewhere)
-            visits = {"cell": cells[stop], "district": self.districts[cells[stop]] + numbers[stop]}
-            ends = np.searchsorted(vector, np.arange(len(squares) + 1)).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(ends, pa.record_batch(visits).to_struct_array()))
-        return pa.chunked_array(lists)
-
-
-def _element(numbers: Iterable[float], position: str) -> Column:
-    return F.expr(f"get(array({', '.join(str(int(n)) for n in numbers)}), {position})")
-
-
-def _districts(centers: np.ndarray, sizes: np.ndarray, pieces: np.ndarray, rows: int) -> np.ndarray:
-    """Join each free cell with the nearest others that fit. A split cell has one per piece."""
-    districts, number = np.full(len(centers), -1), 0
-    while len(free := np.flatnonzero(districts < 0)):
-        near = free[np.argsort(np.linalg.norm(centers[free] - centers[free[0]], axis=1))]
-        joined = near[: max(np.searchsorted(sizes[near].cumsum(), rows), 1)]
-        districts[joined] = number
-        number += pieces[joined].max()
-    return districts
-
-
-def _search_cells(guests: pa.Table, residents: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
-    """What each guest finds within their radius, in each cell at which they stop."""
-    stops = guests["stops"].combine_chunks()
-    owners, cells = np.asarray(stops.value_parent_indices()), np.asarray(stops.flatten())
-    for cell in np.unique(cells):
-        callers = guests.drop_columns("stops").take(owners[cells == cell])
-        hosts = residents.filter(np.asarray(residents["cell"]) == cell)
-        ids, distances = _closest(callers, hosts, count)
-        rows, places = np.nonzero(distances <= np.asarray(callers["radius"])[:, None])
-        found = [np.asarray(callers["user_id"])[rows], ids[rows, places], distances[rows, places]]
-        yield pa.record_batch(found, schema=_CANDIDATES)
+        elsewhere = (cells != guests["cell"][0].as_py()) | (numbers != guests["piece"][0].as_py())
+        guest, stop = np.nonzero(self.within(guests, radii, cells) & elsewhere)
+        districts = self.districts[cells] + numbers
+        visited = np.zeros((len(guests), districts.max() + 1), bool)
+        visited[guest, districts[stop]] = True
+        ends = np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.nonzero(visited)[1])
+
+
+class _Lists:
+    """The first ``count`` hosts that each guest has met. ``radii`` shrink as the lists fill."""
+
+    def __init__(self, guests: pa.RecordBatch, radii: np.ndarray, count: int):
+        self.radii = radii.copy()
+        self._points, self._count = to_matrix(guests["embedding"]), count
+        self._parts, self._fresh = [Links(*np.empty((2, 0), np.int64), np.empty(0))], 0
+
+    def meet(self, callers: np.ndarray, ids: np.ndarray, hosts: np.ndarray) -> None:
+        """Let the guests at some positions meet hosts."""
+        points = self._points[callers]
+        for first in range(0, len(hosts), _HOSTS_AT_ONCE):
+            others = hosts[first : first + _HOSTS_AT_ONCE]
+            for rows, squares in DistancesTo(others).squared_in_chunks(points):
+                # A product finds the contenders; their distances are then worked out precisely.
+                guest, other = self._contenders(squares, self.radii[callers[rows]])
+                pieces = np.array_split(np.arange(len(guest)), 1 + len(guest) // _HOSTS_AT_ONCE)
+                gaps = (points[rows][guest[piece]] - others[other[piece]] for piece in pieces)
+                precise = np.concatenate([np.linalg.norm(each, axis=1) for each in gaps])
+                self._parts.append(Links(callers[rows][guest], ids[first + other], precise))
+                self._fresh += len(guest)
+                if self._fresh > self._count * len(self.radii):
+                    self.narrow()
+
+    def narrow(self) -> Links:
+        """Drop all but the first of each list, and return those in rank order."""
+        guests, ids, distances = map(np.concatenate, zip(*self._parts))
+        order = np.lexsort([ids, np.floor(distances * 10**RANK_DECIMALS + 0.5), guests])
+        places = np.arange(len(order)) - np.searchsorted(guests[order], guests[order])
+        kept, last = order[places < self._count], order[places == self._count - 1]
+        np.minimum.at(self.radii, guests[last], distances[last] + TIE_MARGIN)
+        self._parts, self._fresh = [Links(guests[kept], ids[kept], distances[kept])], 0
+        return self._parts[0]
+
+    def _contenders(self, squares: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and columns that may be inside the radii and among their row's first."""
+
+        def inside(limits: np.ndarray) -> np.ndarray:
+            return squares <= (limits**2 + ROUNDING_NOISE * (limits**2 + squares[:, 0]))[:, None]
+
+        near = inside(radii)
+        if np.count_nonzero(near) > self._count * len(squares):
+            last = np.sqrt(_value_above_smallest(squares, self._count))
+            near = inside(np.minimum(radii, last + TIE_MARGIN))
+        return np.divmod(np.flatnonzero(near), squares.shape[1])
+
+
+def _search_cells(
+    index: _Cells, visitors: pa.Table, residents: pa.Table, count: int
+) -> Iterator[pa.RecordBatch]:
+    """The first ``count`` that each visitor finds within their radius in a district's cells."""
+    if not len(residents):
+        return
+    residents = residents.sort_by("cell")
+    ids, hosts = np.asarray(residents["user_id"]), to_matrix(residents["embedding"])
+    cells, firsts = np.unique(residents["cell"], return_index=True)
+    pieces = residents["district"][0].as_py() - index.districts[cells]
+    for guests in filter(len, visitors.sort_by("cell").to_batches(_GUESTS_AT_ONCE)):
+        lists = _Lists(guests, np.asarray(guests["radius"]), count)
+        at_home = np.equal.outer(guests["cell"], cells) & np.equal.outer(guests["piece"], pieces)
+        stops = index.within(guests, lists.radii, cells) & ~at_home
+        for calls, *cell in zip(stops.T, np.split(ids, firsts[1:]), np.split(hosts, firsts[1:])):
+            if calls.any():
+                lists.meet(np.flatnonzero(calls), *cell)
+        owners, *found = lists.narrow()
+        yield pa.record_batch([np.asarray(guests["user_id"])[owners], *found], schema=_CANDIDATES)
 
 
 def _place_among(centers: np.ndarray) -> Column:
@@ -236,27 +291,6 @@ def _place_among(centers: np.ndarray) -> Column:
     return place("embedding")
 
 
-def _closest(guests: pa.Table, residents: pa.Table, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each guest, the ids and distances of the first ``count`` residents in rank order."""
-    count = min(count, residents.num_rows)
-    found = np.empty((guests.num_rows, count), dtype=np.int64)
-    distances = np.empty(found.shape)
-    if not found.size:
-        return found, distances
-    points, others = to_matrix(guests["embedding"]), to_matrix(residents["embedding"])
-    ids = np.asarray(residents["user_id"])
-    for rows, squares in DistancesTo(others).squared_in_chunks(points):
-        # A matrix product finds the contenders; their distances are then worked out precisely.
-        last = _value_above_smallest(squares, count)
-        cut = (np.sqrt(last) + TIE_MARGIN) ** 2 + ROUNDING_NOISE * squares[:, 0]
-        guest, other = np.divmod(np.flatnonzero(squares <= cut[:, None]), len(others))
-        precise = np.linalg.norm(points[rows][guest] - others[other], axis=1)
-        order = np.lexsort([ids[other], np.floor(precise * 10**RANK_DECIMALS + 0.5), guest])
-        best = order[np.searchsorted(guest, np.arange(len(last)))[:, None] + np.arange(count)]
-        found[rows], distances[rows] = ids[other[best]], precise[best]
-    return found, distances
-
-
 def _value_above_smallest(matrix: np.ndarray, count: int) -> np.ndarray:
     """For each row, a value that its ``count`` smallest do not exceed, and few others undercut.
 
