@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark import Accumulator
 
 from chattermap.functions.vectors import nearest_rows
-from chattermap.operators import lloyd
+from chattermap.operators import lloyd, vector_set
 from chattermap.operators.lloyd import ClusterSums
 from chattermap.operators.vector_set import VectorSet
 from chattermap.sources.workspace import materialize
@@ -48,3 +49,28 @@ def test_ties_jumps_ended_trials_and_a_lost_census_change_nothing(spark, monkeyp
             trials = {n: offset + np.array(spots, float)[:, None] for n, spots in step.items()}
             assert_plain_sums(scans.under(trials), vectors, trials)
             spark.catalog.clearCache()
+
+
+def watch_scans(spark, monkeypatch, measure) -> Accumulator:
+    """Adds up a measure of every batch that a scan of the census gives to Python."""
+    total, corrected_sums = spark.sparkContext.accumulator(0), lloyd._corrected_sums
+
+    def watched(*arguments) -> np.ndarray:
+        total.add(measure(arguments[-1]))
+        return corrected_sums(*arguments)
+
+    monkeypatch.setattr(lloyd, "_corrected_sums", watched)
+    return total
+
+
+def test_a_task_holds_little_of_a_large_census_at_a_time(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})
+    monkeypatch.setattr(vector_set, "MIN_ROWS_PER_TASK", 100_000)
+    overfull = watch_scans(spark, monkeypatch, lambda rows: rows.get_total_buffer_size() > 8 << 20)
+    vectors = spark.range(100_000, numPartitions=1).selectExpr(
+        "id AS user_id", "array_repeat(double(id % 2), 64) AS embedding"
+    )
+    with ClusterSums(VectorSet(vectors)) as scans:
+        [sums] = scans.under({0: np.stack([np.zeros(64), np.ones(64)])})
+    assert sums[:, :2].tolist() == [[50_000, 0], [50_000, 50_000]]
+    assert overfull.value == 0
