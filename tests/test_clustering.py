@@ -6,6 +6,7 @@ import pytest
 from chattermap.operators import vector_set
 from chattermap.operators.centers import center_table, with_nearest_center
 from chattermap.operators.kmeans import KMeans, warm_start
+from chattermap.operators.seeding import farthest
 from chattermap.operators.sweep import Sweep, choose_clustering, sweep_cluster_counts
 from chattermap.plans import clustering, saved_clusters
 from chattermap.plans.cleaning import CLEANED_TEXT_SQL, DEDUP_POSTS_SQL
@@ -100,6 +101,14 @@ def test_a_center_without_vectors_moves_to_the_worst_served_one(spark):
     assert sorted(fit.centers.ravel()) == [0.5, 10]
 
 
+def test_the_farthest_vectors_are_ranked_across_batches_with_ties_to_the_smaller_key(spark):
+    spots = np.random.default_rng(0).integers(-200, 201, (3000, 1)).astype(float)
+    points = vector_set.VectorSet(vectors_frame(spark, spots).repartition(3))
+    ranked = spots[np.argsort(-np.abs(spots.ravel()), kind="stable")]
+    assert (farthest(points, np.zeros((1, 1)), 40) == ranked[:40]).all()
+    assert len(farthest(points, np.zeros((1, 1)), 3000)) == np.count_nonzero(spots)
+
+
 def test_a_few_tiny_distant_groups_are_found_among_many_vectors(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"})
     vectors, groups = planted(groups=5, size=20_000, noise=1)

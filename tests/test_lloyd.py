@@ -74,3 +74,14 @@ def test_a_task_holds_little_of_a_large_census_at_a_time(spark, settings, monkey
         [sums] = scans.under({0: np.stack([np.zeros(64), np.ones(64)])})
     assert sums[:, :2].tolist() == [[50_000, 0], [50_000, 50_000]]
     assert overfull.value == 0
+
+
+def test_settled_vectors_are_not_sent_to_python(spark, monkeypatch):
+    sent = watch_scans(spark, monkeypatch, len)
+    vectors = np.arange(5000.0)[:, None]
+    steps = [{0: [0, 9], 1: [1000, 4000], 2: [500, 2000]}, {1: [1010, 4010], 2: [490, 1990]}]
+    with ClusterSums(VectorSet(vectors_frame(spark, vectors))) as scans:
+        for step in steps:
+            trials = {number: np.array(spots, float)[:, None] for number, spots in step.items()}
+            assert_plain_sums(scans.under(trials), vectors, trials)
+    assert 0 < sent.value < 500
