@@ -95,16 +95,18 @@ def theme_fit(answers: DataFrame, centers: DataFrame, encoder: Encoder) -> DataF
     directions = centers.where("exists(center, value -> value != 0)").select(
         "cluster", unit_vector("center").alias("center")
     )
-    matched = with_most_similar_center(directed_vectors(described, encoder), directions)
-    compared = join_small(matched, directions, "cluster", "left", MAX_BROADCAST_CENTERS)
-    return described.join(compared, ["run_id", "cluster"], "left").select(
-        "run_id",
-        "cluster",
+    keys = ["run_id", "cluster"]
+    # A task that both encoded and matched would keep a Python worker for each step.
+    encoded = materialize(directed_vectors(described, encoder).select(*keys, "embedding"))
+    matched = with_most_similar_center(encoded, directions)
+    compared = join_small(matched, directions, "cluster", "left", MAX_BROADCAST_CENTERS).select(
+        *keys,
         dot("embedding", "center").alias("own_similarity"),
         "best_cluster",
         "best_similarity",
         F.expr("IF(center IS NULL, NULL, best_cluster = cluster) AS fits"),
     )
+    return described.select(keys).join(compared, keys, "left")
 
 
 def cluster_overview(clusters: DataFrame, metrics: DataFrame, themes: DataFrame) -> DataFrame:

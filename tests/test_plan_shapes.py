@@ -6,7 +6,7 @@ import pytest
 
 from chattermap.operators.engagement import engagement_counts
 from chattermap.operators.skew import semi_join
-from chattermap.plans import cleaning, embeddings, engagement, ranking, timelines, topics
+from chattermap.plans import cleaning, discovery, embeddings, engagement, ranking, timelines, topics
 from chattermap.sources.inputs import Dataset
 from tests.support import plan_of
 
@@ -70,3 +70,7 @@ def test_counts_for_a_few_posts_are_narrowed_before_the_shuffle(spark, tiny_dir)
     counts = engagement_counts(data.posts, data.reactions)
     plan = plan_of(semi_join(counts, data.posts.where("fid = 1"), "post_key"))
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_themes_are_matched_by_a_single_python_step(spark, tiny_dir):
+    assert plan_of(discovery.theme_fit(spark, tiny_dir)).count("ArrowEvalPython") == 1
