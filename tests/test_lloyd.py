@@ -77,7 +77,11 @@ def test_a_task_holds_little_of_a_large_census_at_a_time(spark, settings, monkey
 
 
 def test_settled_vectors_are_not_sent_to_python(spark, monkeypatch):
-    sent = watch_scans(spark, monkeypatch, len)
+    def vectors_in(rows) -> int:
+        """Each takes two doubles here: its count and its one component."""
+        return sum(map(len, rows["counted"].to_pylist())) // 16
+
+    sent = watch_scans(spark, monkeypatch, vectors_in)
     vectors = np.arange(5000.0)[:, None]
     steps = [{0: [0, 9], 1: [1000, 4000], 2: [500, 2000]}, {1: [1010, 4010], 2: [490, 1990]}]
     with ClusterSums(VectorSet(vectors_frame(spark, vectors))) as scans:
