@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 
 from chattermap.functions.vectors import DistancesTo, to_lists
 from chattermap.operators import silhouette as scoring
@@ -12,7 +13,34 @@ from chattermap.operators.vector_set import VectorSet
 from chattermap.plans import saved_clusters
 from chattermap.sources.inputs import Dataset
 from tests.datasets import planted, vectors_frame
-from tests.support import assert_same_rows, brute_force_silhouette, rows_of, run_sql
+from tests.support import all_distances, assert_same_rows, brute_force_silhouette, rows_of, run_sql
+
+
+@pytest.fixture
+def measured(spark, monkeypatch) -> Accumulator:
+    """How many distances the tiles have added to some user's sums."""
+    count, tile_sums = spark.sparkContext.accumulator(0), scoring._tile_sums
+
+    def counting(tile: pa.Table) -> pa.Table:
+        sums = tile_sums(tile)
+        count.add(int(np.sum(sums["partners"].to_numpy())))
+        return sums
+
+    monkeypatch.setattr(scoring, "_tile_sums", counting)
+    return count
+
+
+def assert_exact_scores(spark, vectors: np.ndarray, labels: np.ndarray, block_rows: int) -> None:
+    users = vectors_frame(spark, vectors, labels)
+    found = scoring.user_silhouettes(users, block_rows).toPandas().sort_values("user_id")
+    clusters = np.unique(labels)
+    is_own = labels[:, None] == clusters
+    partners = is_own.sum(axis=0) - is_own
+    means = all_distances(vectors, vectors) @ is_own / np.where(partners > 0, partners, np.nan)
+    others = np.where(is_own, np.inf, means)
+    assert found.other_cluster.tolist() == clusters[others.round(10).argmin(axis=1)].tolist()
+    np.testing.assert_allclose(found.own_distance, means[is_own], rtol=1e-9)
+    np.testing.assert_allclose(found.other_distance, others.min(axis=1), rtol=1e-9)
 
 
 @pytest.mark.parametrize("block_rows", [2, 15])
@@ -91,3 +119,39 @@ def test_a_large_tile_is_summed_in_strips_that_fit_the_cache(monkeypatch):
     distances = np.abs(spots[:, None] - spots) * (blocks[:, None] != blocks) * copies
     assert np.allclose(sums["total"], (distances @ (clusters[:, None] == range(3))).ravel())
     assert np.max(shapes) <= 512
+
+
+def test_users_are_not_measured_against_clusters_that_cannot_be_next_best(spark, measured):
+    draw = np.random.default_rng(0)
+    labels = np.arange(2000) % 10
+    vectors = draw.normal(scale=5, size=(10, 8))[labels] + draw.normal(size=(2000, 8))
+    assert_exact_scores(spark, vectors, labels, block_rows=90)
+    assert measured.value < 0.3 * len(vectors) ** 2
+
+
+def test_ruling_clusters_out_keeps_ties_copies_outliers_and_small_clusters(spark, measured):
+    draw = np.random.default_rng(1)
+    labels = np.arange(2000) % 10
+    vectors = draw.normal(scale=5, size=(10, 8))[labels] + draw.normal(size=(2000, 8))
+    vectors[labels == 7] = vectors[labels == 3]
+    vectors[:800:10] = vectors[0]
+    vectors[[1, 2]] *= 50
+    labels[[4, 5, 15, 6, 16, 8]] = -1, 2**40, 2**40, 9, 8, 0
+    assert_exact_scores(spark, vectors + 1e6, labels, block_rows=90)
+    assert measured.value < 0.5 * len(vectors) ** 2
+
+
+def test_clusters_without_structure_are_measured_in_full(spark, measured):
+    vectors = np.random.default_rng(2).normal(size=(600, 8))
+    assert_exact_scores(spark, vectors, np.arange(600) % 4, block_rows=90)
+    assert measured.value == len(vectors) ** 2
+
+
+def test_a_block_that_meets_itself_counts_every_pair_once_for_each_side():
+    ids = np.arange(1500)
+    spots, clusters, copies = ids % 101.0, ids % 4, 1 + ids % 5
+    tile = {"user_id": ids, "cluster": clusters, "copies": copies, "block": 0 * ids}
+    tile |= {"partner": 0 * ids, "embedding": to_lists(spots[:, None])}
+    sums = scoring._tile_sums(pa.table(tile)).sort_by("user_id")
+    distances = np.abs(spots[:, None] - spots) * copies
+    assert np.allclose(sums["total"], (distances @ (clusters[:, None] == range(4))).ravel())
